@@ -1,0 +1,40 @@
+"""Locality-sensitive hashes: texts that share most character trigrams tend to share one."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Tasks receive this module's code with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BANDS = 16
+HASHES_PER_BAND = 5
+CODE_POINT_BITS = 21
+
+
+def band_batch(texts: pa.Array) -> pa.Array:
+    """``BANDS`` hashes for each non-empty text."""
+    padded = [f" {text} " for text in texts.to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    lengths = np.array([len(text) for text in padded], dtype=np.int64)
+    owner = np.repeat(np.arange(len(padded)), lengths)
+    trigrams = (codes[:-2] << 2 * CODE_POINT_BITS) | (codes[1:-1] << CODE_POINT_BITS) | codes[2:]
+    trigrams = trigrams[owner[:-2] == owner[2:]]
+    starts = np.cumsum(lengths - 2) - (lengths - 2)
+
+    odd_numbers = np.random.PCG64(0).random_raw((BANDS, HASHES_PER_BAND)) | 1
+    bands = np.zeros((len(padded), BANDS), dtype=np.uint64)
+    for band, multipliers in enumerate(odd_numbers):
+        for multiplier in multipliers:
+            bands[:, band] ^= np.minimum.reduceat(trigrams * multiplier, starts)
+    offsets = np.arange(len(padded) + 1, dtype=np.int32) * BANDS
+    return pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel())
+
+
+def minhash_bands(text: Column | str) -> Column:
+    return F.arrow_udf(band_batch, T.ArrayType(T.LongType()))(text)
