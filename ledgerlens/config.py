@@ -41,6 +41,10 @@ class MatchSettings:
         _require_choice("fuzzy_scope", self.fuzzy_scope, FuzzyScope)
         _require(0 <= self.min_score <= 100, "min_score must lie between 0 and 100")
         _require(self.window_days >= 0, "window_days must not be negative")
+        _require(
+            not (self.null_ids_match and self.fuzzy_scope == "missing_id"),
+            "rows without an ID are matched either with each other or by description, not both",
+        )
 
     @property
     def window(self) -> TimeWindow:

@@ -1 +1,8 @@
 """Column expressions, and the few small array kernels that run inside tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the kernels' code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

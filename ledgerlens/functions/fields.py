@@ -24,7 +24,8 @@ PLAIN_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
 def split_record(record: Column) -> Column:
     """The fields of a record, still quoted; null if the record breaks the quoting rules."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(record.rlike(RECORD), fields)
+    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    return F.when(plain, F.split(record, ",")).when(record.rlike(RECORD), fields)
 
 
 def unquote(field: Column) -> Column:

@@ -6,14 +6,9 @@ a row costs one binary search however many trees there are.
 """
 
 import math
-import sys
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with the job, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOURS = 24
 
@@ -47,34 +42,38 @@ def _grow_leaves(
     """
     features, trees, sample_size = samples.shape
     max_depth = math.ceil(math.log2(sample_size))
+    further_splits = expected_path(np.arange(1, sample_size + 1))
     points = samples.reshape(features, -1)
     node = np.repeat(np.arange(trees), sample_size)
     lower, upper = np.full((features, trees), -np.inf), np.full((features, trees), np.inf)
     leaves = []
 
     for depth in range(max_depth + 1):
-        least, most = np.full(lower.shape, np.inf), np.full(lower.shape, -np.inf)
-        for feature in range(features):
-            np.minimum.at(least[feature], node, points[feature])
-            np.maximum.at(most[feature], node, points[feature])
-        varies = least < most
-        is_leaf = ~varies.any(axis=0) | (depth == max_depth)
-        paths = depth + expected_path(np.bincount(node)[is_leaf])
-        leaves.append((lower[:, is_leaf], upper[:, is_leaf], paths))
-        inner = np.flatnonzero(~is_leaf)
+        # Points that have reached their leaf rest in one spare node after the real ones.
+        nodes = lower.shape[1]
+        least, most = (np.full((features, nodes + 1), start) for start in (np.inf, -np.inf))
+        for feature, values in enumerate(points):
+            np.minimum.at(least[feature], node, values)
+            np.maximum.at(most[feature], node, values)
+        varies = (least < most)[:, :nodes]
+        is_inner = varies.any(axis=0) & (depth < max_depth)
+        inner, done = np.flatnonzero(is_inner), np.flatnonzero(~is_inner)
+        paths = depth + further_splits[np.bincount(node)[done] - 1]
+        leaves.append((lower.take(done, axis=1), upper.take(done, axis=1), paths))
         if not inner.size:
             break
 
-        chosen = (varies[:, inner] + random.random((features, inner.size))).argmax(axis=0)
+        chosen = (varies.take(inner, axis=1) + random.random((features, inner.size))).argmax(axis=0)
         low, high = least[chosen, inner], most[chosen, inner]
-        split = np.minimum(random.uniform(low, high), np.nextafter(high, low))
+        split = low + (high - low) * random.random(inner.size)
+        split = np.where(split < high, split, low)
         left_child = 2 * np.arange(inner.size)
-        lower, upper = lower[:, inner].repeat(2, axis=1), upper[:, inner].repeat(2, axis=1)
+        lower, upper = (bounds.take(inner.repeat(2), axis=1) for bounds in (lower, upper))
         upper[chosen, left_child] = lower[chosen, left_child + 1] = split
 
-        moving = np.flatnonzero(~is_leaf[node])
-        points, parent = points.take(moving, axis=1), (np.cumsum(~is_leaf) - 1)[node[moving]]
-        node = 2 * parent + (points[chosen[parent], np.arange(moving.size)] > split[parent])
+        thresholds, successor = np.full(least.shape, np.inf), np.full(nodes + 1, 2 * inner.size)
+        thresholds[chosen, inner], successor[inner] = split, left_child
+        node = successor.take(node) + (points > thresholds.take(node, axis=1)).any(axis=0)
 
     lower, upper, paths = (np.concatenate(part, axis=-1) for part in zip(*leaves))
     return lower, upper, paths
@@ -89,7 +88,10 @@ def grow_forest(
         return Forest(np.empty(0), np.full((1, HOURS), 0.5))
 
     random = np.random.default_rng(seed)
-    picks = np.stack([random.choice(len(amounts), sample_size, replace=False) for _ in range(trees)])
+    if sample_size == len(amounts):
+        picks = np.tile(np.arange(sample_size), (trees, 1))
+    else:
+        picks = np.stack([random.choice(len(amounts), sample_size, False) for _ in range(trees)])
     lower, upper, paths = _grow_leaves(np.stack([amounts[picks], hours[picks]]), random)
 
     # Each leaf adds its path length to a rectangle of cells: mark its corners, then accumulate.
@@ -98,8 +100,9 @@ def grow_forest(
     left, right = (np.clip(np.floor(hour[1]) + 1, 0, HOURS).astype(int) for hour in (lower, upper))
     units = np.rint(paths / PATH_UNIT).astype(np.int64)
     corners = np.zeros((len(edges), HOURS + 1), dtype=np.int64)
-    for row, column, sign in (top, left, 1), (top, right, -1), (bottom, left, -1), (bottom, right, 1):
-        np.add.at(corners, (row, column), sign * units)
+    for row, change in (top, units), (bottom, -units):
+        np.add.at(corners, (row, left), change)
+        np.add.at(corners, (row, right), -change)
     mean_path = corners.cumsum(axis=0).cumsum(axis=1)[:-1, :-1] * (PATH_UNIT / trees)
 
     scores = np.exp2(-mean_path / expected_path(np.array(sample_size)))

@@ -1,17 +1,12 @@
 """The sequential step of one-to-one matching, run on a bounded batch of rows."""
 
 import math
-import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with the job, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ACCEPTED = pa.schema(
     [("ledger_row_id", pa.int64()), ("bank_row_id", pa.int64()), ("score", pa.int32())]

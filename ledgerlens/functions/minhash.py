@@ -1,16 +1,13 @@
 """Locality-sensitive hashes: texts that share most character trigrams tend to share one."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tasks receive this module's code with the job, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ledgerlens.functions.similarity import code_points
 
 BANDS = 16
 HASHES_PER_BAND = 5
@@ -19,9 +16,9 @@ CODE_POINT_BITS = 21
 
 def band_batch(texts: pa.Array) -> pa.Array:
     """``BANDS`` hashes for each non-empty text."""
-    padded = [f" {text} " for text in texts.to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    lengths = np.array([len(text) for text in padded], dtype=np.int64)
+    padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()), " ", "")
+    codes, lengths = code_points(padded)
+    codes = codes.astype(np.uint64)
     owner = np.repeat(np.arange(len(padded)), lengths)
     trigrams = (codes[:-2] << 2 * CODE_POINT_BITS) | (codes[1:-1] << CODE_POINT_BITS) | codes[2:]
     trigrams = trigrams[owner[:-2] == owner[2:]]

@@ -3,24 +3,30 @@
 Spark's ``levenshtein`` cannot stand in for it, because a substitution costs one edit there and
 two here. The subsequence length comes from the bit-vector recurrence of Crochemore, Iliopoulos,
 Pinzon and Reid, "A fast and practical bit-vector algorithm for the longest common subsequence
-problem" (2001).
+problem" (2001). A cheap upper bound, tested in the JVM, decides which pairs get that far.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tasks receive this module's code with the job, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 WORD_BITS = 64
 
+# A profile counts each character up to this many times.
+PROFILE_DEPTH = 4
+PROFILE_FIELDS = ("length", *(f"over{count}" for count in range(PROFILE_DEPTH)))
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts end to end, and each text's length. Null counts as empty."""
+    texts = texts.fill_null("").cast(pa.string())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+    codes = np.frombuffer(joined.encode("utf-32-le"), dtype="<i4")
+    return codes, pc.utf8_length(texts).to_numpy().astype(np.int64)
+
 
 def _common_length(left: str, right: str) -> int:
     """The subsequence length for one pair of any size, on Python's unbounded integers."""
@@ -34,21 +40,19 @@ def _common_length(left: str, right: str) -> int:
     return len(left) - unused.bit_count()
 
 
-def _code_points(texts: pa.Array, lengths: np.ndarray, width: int, filler: int) -> np.ndarray:
-    """One row of code points per text, filled up to ``width``."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")
-    grid = np.full((len(texts), width), filler, dtype=np.int32)
-    grid[np.arange(width) < lengths[:, None]] = np.frombuffer(
-        joined[0].as_py().encode("utf-32-le"), dtype="<i4"
-    )
+def _as_grid(texts: pa.Array, filler: int, width: int | None = None) -> np.ndarray:
+    codes, lengths = code_points(texts)
+    grid = np.full((len(texts), width or lengths.max()), filler, dtype=np.int32)
+    grid[np.arange(grid.shape[1]) < lengths[:, None]] = codes
     return grid
 
 
-def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _common_lengths(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The same recurrence for a whole batch at once, where the texts fit one machine word."""
+    patterns = _as_grid(left, filler=-1, width=WORD_BITS)
     unused = np.full(len(left), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for characters in right.T:
-        places = np.packbits(left == characters[:, None], bitorder="little").view("<u8")
+    for characters in _as_grid(right, filler=-2).T:
+        places = np.packbits(patterns == characters[:, None], bitorder="little").view("<u8")
         taken = unused & places
         unused = (unused + taken) | (unused - taken)
     return np.bitwise_count(~unused)
@@ -64,10 +68,7 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
 
     short = np.flatnonzero(differs & fits)
     if short.size:
-        common[short] = _common_lengths(
-            _code_points(left.take(short), left_length[short], WORD_BITS, -1),
-            _code_points(right.take(short), right_length[short], right_length[short].max(), -2),
-        )
+        common[short] = _common_lengths(left.take(short), right.take(short))
     for pair in np.flatnonzero(differs & ~fits):
         common[pair] = _common_length(left[pair].as_py(), right[pair].as_py())
 
@@ -82,3 +83,44 @@ def similarity(left: Column | str, right: Column | str) -> Column:
     """
     # The flag stops Spark from copying the call into a later filter and scoring every pair twice.
     return F.arrow_udf(score_batch, T.IntegerType()).asNondeterministic()(left, right)
+
+
+def profile_batch(texts: pa.Array) -> pa.Array:
+    codes, lengths = code_points(texts)
+    # Moving space and digits down by 32 keeps them clear of the Latin letters' bits.
+    bits = np.where(codes < WORD_BITS, codes - 32, codes) % WORD_BITS
+    slots = np.repeat(np.arange(len(texts)) * WORD_BITS, lengths) + bits
+    counts = np.bincount(slots, minlength=len(texts) * WORD_BITS)
+    masks = [np.packbits(counts > count).view(np.int64) for count in range(PROFILE_DEPTH)]
+    return pa.StructArray.from_arrays([lengths, *masks], PROFILE_FIELDS)
+
+
+def character_profile(text: Column | str) -> Column:
+    """A text's length and character counts, packed for ``may_score_above``.
+
+    A character's bit in ``over<k>`` is set when it occurs more than ``k`` times. Characters that
+    share a bit are counted together, which loosens the bound but keeps it true.
+    """
+    layout = T.StructType([T.StructField(field, T.LongType()) for field in PROFILE_FIELDS])
+    return F.arrow_udf(profile_batch, layout)(text)
+
+
+def profile_columns(prefix: str) -> list[str]:
+    """SQL that flattens the column ``profile``; a join reads flat columns faster than fields."""
+    return [f"profile.{field} AS {prefix}_{field}" for field in PROFILE_FIELDS]
+
+
+def may_score_above(left: str, right: str, min_score: int) -> Column:
+    """False only when two texts cannot score above ``min_score``.
+
+    ``left`` and ``right`` are prefixes given to ``profile_columns``. A common subsequence leaves
+    out every character that one text has more often than the other, so a few bit counts rule
+    out nearly all unrelated texts without reading them.
+    """
+    surplus = " + ".join(
+        f"bit_count({left}_{field} & ~{right}_{field})" for field in PROFILE_FIELDS[1:]
+    )
+    most_in_common = f"least({left}_length - ({surplus}), {right}_length)"
+    return F.expr(
+        f"400 * {most_in_common} >= {2 * min_score + 1} * ({left}_length + {right}_length)"
+    )

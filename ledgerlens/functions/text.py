@@ -1,20 +1,14 @@
-"""Normal form of descriptions, and a cheap upper bound on how alike two of them can be."""
-
-from functools import reduce
-from operator import add
+"""The words of a description, and the normal form in which descriptions are compared."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}]+"
 
-# A profile counts each character up to this many times.
-PROFILE_DEPTH = 4
-
 
 def has_words(description: str = "description") -> Column:
     """Whether there is anything to compare; null for a null description."""
-    return F.col(description).rlike(WORD)
+    return F.rlike(description, F.lit(WORD))
 
 
 def words(description: Column | str = "description", pattern: str = WORD) -> Column:
@@ -25,56 +19,3 @@ def words(description: Column | str = "description", pattern: str = WORD) -> Col
 def normal_form(description: Column | str = "description") -> Column:
     """The words sorted by code point, so that case, word order and separators do not matter."""
     return F.array_join(F.sort_array(words(description)), " ")
-
-
-def _character_bit(character: Column) -> Column:
-    # Moving space and digits down by 32 keeps them clear of the Latin letters' bits.
-    code = F.ascii(character)
-    position = F.when(code < 64, code - 32).otherwise(code % 64)
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
-def character_profile(text: Column | str) -> Column:
-    """A text's length and character counts, packed for ``may_score_above``.
-
-    Bit ``c`` of field ``over<k>`` is set when character ``c`` occurs more than ``k`` times.
-    Characters that share a bit are counted together, which loosens the bound but keeps it true.
-    """
-    levels = [f"over{count}" for count in range(PROFILE_DEPTH)]
-
-    def count_one(profile: Column, bit: Column) -> Column:
-        carries = [bit, *(profile[level].bitwiseAND(bit) for level in levels[:-1])]
-        return F.struct(
-            profile["length"].alias("length"),
-            *(profile[level].bitwiseOR(carry).alias(level) for level, carry in zip(levels, carries)),
-        )
-
-    empty = F.struct(
-        F.length(text).alias("length"), *(F.lit(0).cast("long").alias(level) for level in levels)
-    )
-    return F.aggregate(F.transform(F.split(text, ""), _character_bit), empty, count_one)
-
-
-def profile_columns(profile: str, prefix: str) -> list[Column]:
-    """A profile as flat columns, which a join condition reads faster than struct fields."""
-    fields = ["length", *(f"over{count}" for count in range(PROFILE_DEPTH))]
-    return [F.col(profile)[field].alias(f"{prefix}_{field}") for field in fields]
-
-
-def may_score_above(left: str, right: str, min_score: int) -> Column:
-    """False only when two texts cannot score above ``min_score``.
-
-    ``left`` and ``right`` are prefixes given to ``profile_columns``. A common subsequence leaves
-    out every character that one text has more often than the other, so a few bit counts rule
-    out nearly all unrelated texts without reading them.
-    """
-    surplus = reduce(
-        add,
-        (
-            F.bit_count(F.col(f"{left}_over{n}").bitwiseAND(F.bitwise_not(f"{right}_over{n}")))
-            for n in range(PROFILE_DEPTH)
-        ),
-    )
-    left_length, right_length = F.col(f"{left}_length"), F.col(f"{right}_length")
-    most_in_common = F.least(left_length - surplus, right_length)
-    return most_in_common * 200.0 >= (left_length + right_length) * (min_score + 0.5)

@@ -23,13 +23,12 @@ def hours(count: int) -> Column:
 
 def micros(column: str) -> Column:
     """Microseconds since 1970, read off the wall clock so that no daylight-saving gap applies."""
-    seconds = (F.col(column) - local_time(datetime(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("long")
+    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def floor_div(column: str, divisor: int) -> Column:
     """Whole-number division that goes towards minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.expr(f"({column} - pmod({column}, {divisor})) DIV {divisor}")
 
 
 def month_of(column: str) -> Column:

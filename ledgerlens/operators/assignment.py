@@ -22,7 +22,7 @@ from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import Groups, Running, lookup, memory_rows, piece_rows
 from ledgerlens.schema import BANK, LEDGER
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 SEAT_BLOCK = ["lane", "wording"]
 

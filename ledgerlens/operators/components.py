@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import lookup, memory_rows
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

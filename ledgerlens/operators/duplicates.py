@@ -11,7 +11,7 @@ from ledgerlens.operators.findings import BANK_DUPLICATE, LEDGER_DUPLICATE, to_f
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import Groups, Running, lookup
 from ledgerlens.schema import FINDING_COLUMNS, MONEY_TOTAL, is_bank, is_ledger, stack_books
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 # Rows of one book are copies when these columns are exactly equal, nulls included.
 COPY_KEY = ("txn_ts", "amount", "description")

@@ -14,7 +14,6 @@ from ledgerlens.operators.ordered import aggregate_as_of
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import Running
 from ledgerlens.schema import BANK, LEDGER, is_bank
-from ledgerlens.session import checkpoint
 
 
 def similar_rows(
@@ -45,21 +44,17 @@ def fuzzy_unmatched(
     books: DataFrame, settings: MatchSettings = MatchSettings(), by: Sequence[str] = ()
 ) -> DataFrame:
     """A finding for each row that no near row of the other book reads like."""
-    matched = similar_rows(books, settings, by).matched()
-    identity = [*by, "side", "row_id"]
     kind = LEDGER_UNMATCHED.unless(is_bank(), BANK_ONLY)
-    return to_findings(books.join(matched, identity, "anti"), kind, identity)
+    return to_findings(similar_rows(books, settings, by).unmatched(), kind, [*by, "side", "row_id"])
 
 
 def fuzzy_match_orphan_ids(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """Each ledger row whose ID the bank lacks, with its best match among the bank's orphans."""
-    orphans = checkpoint(
-        orphan_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
-    )
-    best = similar_rows(orphans, settings, carry=["txn_id"]).best()
-    return one_side(orphans, LEDGER, [], "row_id", "txn_id").join(
-        best.select("ledger_row_id", "bank_row_id", "bank_txn_id", "score"), "ledger_row_id", "left"
-    )
+    orphans = orphan_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
+    similar = similar_rows(orphans, settings, carry=["txn_id"])
+    best = similar.best().select("ledger_row_id", "bank_row_id", "bank_txn_id", "score")
+    ledger = one_side(similar.source, LEDGER, [], "row_id", "txn_id")
+    return ledger.join(best, "ledger_row_id", "left")
 
 
 def _partners_per_setting(

@@ -13,7 +13,7 @@ from ledgerlens.schema import BANK, LEDGER, is_bank, is_ledger
 
 
 def has_id() -> Column:
-    return F.col("txn_id").isNotNull()
+    return F.isnotnull("txn_id")
 
 
 def on_side(side: str, value: Column | str) -> Column:
@@ -50,9 +50,9 @@ def open_rows(books: DataFrame, by: Sequence[str] = (), null_ids_match: bool = F
     return with_id_match(books, by, null_ids_match).where("NOT id_matched").drop("id_matched")
 
 
-def orphan_rows(books: DataFrame) -> DataFrame:
+def orphan_rows(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows that have an ID which the other book lacks."""
-    return open_rows(books.where(has_id()))
+    return open_rows(books.where(has_id()), by, null_ids_match=True)
 
 
 def one_sided_findings(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

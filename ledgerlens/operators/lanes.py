@@ -19,35 +19,35 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.times import TimeWindow, floor_div, micros
 from ledgerlens.operators.skew import Groups, Running, tiled_join
 from ledgerlens.schema import BANK, LEDGER, is_bank, is_ledger
+from ledgerlens.storage import checkpoint
 
 
 def in_lanes(books: DataFrame, window: TimeWindow) -> DataFrame:
     """Each dated row twice, with its ``lane`` and its ``reach`` there."""
     start = micros("txn_ts") + F.when(is_ledger(), window.min_lag).otherwise(0)
-    lane = 2 * floor_div(F.col("_start"), window.width)
-    offset = F.pmod("_start", F.lit(window.width))
-
-    def place(number: Column, reach: Column) -> Column:
-        return F.struct(number.alias("lane"), reach.alias("reach"))
-
-    places = F.when(
-        is_ledger(), F.array(place(lane, -offset), place(lane + 1, offset - 1))
-    ).otherwise(F.array(place(lane, offset), place(lane - 1, -offset)))
+    places = F.expr(
+        f"""if(side = '{LEDGER}',
+            array((2 * _cell, -_offset), (2 * _cell + 1, _offset - 1)),
+            array((2 * _cell, +_offset), (2 * _cell - 1, -_offset)))"""
+    )
+    cell, offset = floor_div("_start", window.width), F.pmod("_start", window.width)
     return (
-        books.where(F.col("txn_ts").isNotNull())
+        books.where("txn_ts IS NOT NULL")
         .withColumn("_start", start)
-        .select(*books.columns, F.inline(places))
+        .withColumns({"_cell": cell, "_offset": offset})
+        .select("*", F.inline(places).alias("lane", "reach"))
+        .drop("_start", "_cell", "_offset")
     )
 
 
 def one_side(rows: DataFrame, side: str, keys: Sequence[str], *columns: str) -> DataFrame:
     """The rows of one book with ``keys``, and with ``columns`` named ``<side>_<column>``."""
-    renamed = [F.col(column).alias(f"{side}_{column}") for column in columns]
-    return rows.where(F.col("side") == side).select(*keys, *renamed)
+    renamed = [f"{column} AS {side}_{column}" for column in columns]
+    return rows.where(f"side = '{side}'").selectExpr(*keys, *renamed)
 
 
 def within_reach() -> Column:
-    return F.col("ledger_reach") + F.col("bank_reach") >= 0
+    return F.expr("ledger_reach + bank_reach >= 0")
 
 
 def date_window_pairs(books: DataFrame, window: TimeWindow, by: Sequence[str]) -> DataFrame:
@@ -98,10 +98,10 @@ def partner_counts(books: DataFrame, window: TimeWindow, by: Sequence[str] = ())
 def adjacent_partners(books: DataFrame, window: TimeWindow, by: Sequence[str]) -> DataFrame:
     """For each ledger row, the closest near bank rows before and after it that agree in ``by``.
 
-    Returns ``by``, ``ledger_row_id``, ``bank_row_id`` and ``lag``, at most two rows per ledger
-    row. Among simultaneous bank rows the lowest ``row_id`` is taken.
+    ``books`` gives its times as ``micros`` in the column ``at``. Returns ``by``, ``ledger_row_id``,
+    ``bank_row_id`` and ``lag``. Among simultaneous bank rows the lowest ``row_id`` is taken.
     """
-    dated = books.select("side", "row_id", *by, micros("txn_ts").alias("at")).dropna()
+    dated = books.select("side", "row_id", "at", *by).dropna()
     at = F.col("at")
 
     def closest(distance: Column) -> Running:
@@ -129,12 +129,14 @@ def adjacent_partners(books: DataFrame, window: TimeWindow, by: Sequence[str]) -
 
 def date_window_candidates(books: DataFrame, window: TimeWindow) -> DataFrame:
     """For every ledger row: how many bank rows are near it, with its amount, and the nearest."""
+    books = checkpoint(books.select("side", "row_id", "txn_ts", "amount"))
     candidates = partner_counts(books, window).toDF("ledger_row_id", "candidates")
     same_amount = partner_counts(books, window, ["amount"]).toDF(
         "ledger_row_id", "same_amount_candidates"
     )
+    timed = in_lanes(books.withColumn("at", micros("txn_ts")), window)
     nearest = (
-        adjacent_partners(in_lanes(books, window), window, ["lane"])
+        adjacent_partners(timed, window, ["lane"])
         .groupBy("ledger_row_id")
         .agg(
             F.min_by("bank_row_id", F.struct(F.abs("lag"), "bank_row_id")).alias(

@@ -12,18 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.minhash import minhash_bands
-from ledgerlens.functions.similarity import similarity
-from ledgerlens.functions.text import (
+from ledgerlens.functions.similarity import (
     character_profile,
-    has_words,
     may_score_above,
-    normal_form,
     profile_columns,
+    similarity,
 )
+from ledgerlens.functions.text import has_words, normal_form
 from ledgerlens.operators.id_matching import on_side, open_rows
 from ledgerlens.operators.skew import Groups, lookup, tiled_join
 from ledgerlens.schema import BANK, LEDGER, is_ledger
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 # One lookalike is enough, so a bucket is opened in portions that grow by this factor, and a text
 # that has found one goes no further.
@@ -49,10 +48,8 @@ def _buckets() -> Column:
 
 def _compare(seekers: DataFrame, targets: DataFrame, min_score: int) -> DataFrame:
     """For each seeker ``text``, the best target among those in the same ``bucket``."""
-    ledger = seekers.select("bucket", "text", "rows", *profile_columns("profile", LEDGER))
-    bank = targets.select(
-        "bucket", F.col("text").alias("bank_text"), "first", *profile_columns("profile", BANK)
-    )
+    ledger = seekers.selectExpr("bucket", "text", "rows", *profile_columns(LEDGER))
+    bank = targets.selectExpr("bucket", "text AS bank_text", "first", *profile_columns(BANK))
     return (
         tiled_join(ledger, bank, ["bucket"], ["text"], ["bank_text"])
         .where(may_score_above(LEDGER, BANK, min_score))

@@ -7,7 +7,7 @@ from ledgerlens.operators.id_matching import orphan_rows
 from ledgerlens.operators.lanes import one_side
 from ledgerlens.operators.skew import tiled_join
 from ledgerlens.schema import BANK, LEDGER
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 SHARED = ("account_id", "amount")
 

@@ -102,7 +102,7 @@ def settlement_lag_by_account(books: DataFrame, window: TimeWindow) -> DataFrame
     quantiles = {"median_lag_seconds": 50, "p95_lag_seconds": 95, "max_lag_seconds": 100}
     return (
         ranked_values(lags, "lag", ["account_id"])
-        .withColumn("seconds", floor_div(F.col("lag"), SECOND))
+        .withColumn("seconds", floor_div("lag", SECOND))
         .groupBy("account_id")
         .agg(
             F.sum("copies").alias("matched_ids"),

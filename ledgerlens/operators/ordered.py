@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import Groups, Running, run_in_slices
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 
 def aggregate_as_of(

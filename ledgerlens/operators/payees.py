@@ -14,9 +14,9 @@ from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.id_matching import on_side
 from ledgerlens.operators.skew import Groups, lookup
 from ledgerlens.schema import BANK, LEDGER, is_bank, is_ledger
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
-LETTERS = r"[\p{L}\p{M}]+"
+LETTERS = r"\p{L}+"
 
 # Boilerplate is sought among this many of the commonest words, and must be in this share of the
 # distinct phrases and in at least this many.
@@ -30,27 +30,30 @@ COMPANION_SHARE = 0.55
 # A name is merged only into one that holds this share of all rows it could stand for.
 DOMINANCE = 0.6
 
-SHORTEST_VARIANT = 6
+SHORTEST_VARIANT_BYTES = 6
 LONGEST_PAYEE_WORDS = 4
 
 
+def _phrase() -> Column:
+    """A description's words without numbers, spelt as they come back from a bank's capitals."""
+    folded = F.upper(F.regexp_replace("description", r"\p{M}", ""))
+    return F.array_join(words(folded, LETTERS), " ")
+
+
 def learn_boilerplate(phrases: DataFrame) -> list[str]:
     """Words such as "invoice" or "ltd": common in ``phrases``, and next to ever-changing others.
 
-    ``phrases`` has an array column ``words``. Counting distinct phrases keeps a much-used payee
-    from looking like boilerplate, and so does the constant company that its words keep.
+    ``phrases`` holds each ``phrase`` once. That keeps a much-used payee from looking like
+    boilerplate, and so does the constant company that its words keep.
     """
-    distinct = checkpoint(phrases.select("words").distinct())
-    least = max(BOILERPLATE_PHRASES, BOILERPLATE_SHARE * distinct.count())
-
-    def with_neighbours(word: Column, place: Column) -> Column:
-        neighbours = F.lit(""), F.get("words", place - 1), F.get("words", place + 1)
-        return F.array(*(F.struct(word.alias("word"), one.alias("companion")) for one in neighbours))
+    least = max(BOILERPLATE_PHRASES, BOILERPLATE_SHARE * phrases.count())
 
+    neighbours = F.expr("array_distinct(array('', get(words, place - 1), get(words, place + 1)))")
     alone = F.col("companion") == ""
     common = (
-        distinct.select(F.inline(F.array_distinct(F.flatten(F.transform("words", with_neighbours)))))
-        .dropna()
+        phrases.select(F.array_distinct(F.split("phrase", " ")).alias("words"))
+        .select("words", F.posexplode("words").alias("place", "word"))
+        .select("word", F.explode(neighbours).alias("companion"))
         .groupBy("word", "companion")
         .count()
         .groupBy("word")
@@ -92,7 +95,7 @@ def _variant_edges(names: DataFrame) -> DataFrame:
 
     def keyed(rows: DataFrame, keys: Column) -> DataFrame:
         exploded = rows.select("name_id", "rows", F.explode(F.array_distinct(keys)).alias("key"))
-        return exploded.where(F.length("key") >= SHORTEST_VARIANT)
+        return exploded.where(F.octet_length("key") >= SHORTEST_VARIANT_BYTES)
 
     name, standing = F.col("name"), F.struct("rows", "name_id")
     sources = (
@@ -123,17 +126,17 @@ def payee_name_groups(books: DataFrame) -> DataFrame:
             total(on_side(BANK, "amount")).alias("bank_total"),
         )
         .where(F.col("description").rlike(LETTERS))
-        .withColumn("words", words(pattern=LETTERS))
+        .withColumn("phrase", _phrase())
     )
-    boilerplate = F.lit(learn_boilerplate(descriptions)).cast("array<string>")
-    telling = F.array_except("words", boilerplate)
-    named = descriptions.withColumn(
-        "name", F.array_join(F.when(F.size(telling) > 0, telling).otherwise(F.col("words")), " ")
+    phrases = checkpoint(
+        descriptions.groupBy("phrase").agg(F.expr("sum(ledger_rows + bank_rows) AS rows"))
     )
+    boilerplate = learn_boilerplate(phrases)
+    telling = F.filter(F.split("phrase", " "), lambda word: ~word.isin(boilerplate))
+    name = F.coalesce(F.nullif(F.array_join(telling, " "), F.lit("")), "phrase")
+    named = checkpoint(phrases.withColumn("name", name))
     names = checkpoint(
-        named.groupBy("name")
-        .agg(F.sum(F.col("ledger_rows") + F.col("bank_rows")).alias("rows"))
-        .withColumn("name_id", F.xxhash64("name"))
+        named.groupBy("name").agg(F.sum("rows").alias("rows"), F.xxhash64("name").alias("name_id"))
     )
     components = connected_components(_variant_edges(names)).toDF("name_id", "component")
     grouped = checkpoint(
@@ -143,7 +146,8 @@ def payee_name_groups(books: DataFrame) -> DataFrame:
     )
     commonest = F.max_by("name", F.struct("rows", "name_id"))
     payees = Groups.of(grouped, ["component"]).with_totals(payee=commonest).rows()
-    return lookup(named, payees.select("name", "payee"), ["name"], spread=["description"]).select(
+    by_phrase = lookup(named, payees.select("name", "payee"), ["name"], spread=["phrase"])
+    return lookup(descriptions, by_phrase, ["phrase"], spread=["description"]).select(
         "description", "payee", "ledger_rows", "bank_rows", "ledger_total", "bank_total"
     )
 

@@ -1,13 +1,12 @@
 """A match model that learns from pairs known by ID, and then works without IDs.
 
-A candidate is described by what it shares with the ledger row (the amount, the numbers in the
-description, the whole description) and by how long before or after it lies. The model is bound to
-value agreement and to dislike distance. The best of all candidates is therefore the closest one
-on either side under some combination of agreements, and a dozen neighbours per row stand in
-exactly for a window that may hold millions.
+A candidate is described by what it shares with the ledger row (the amount, the label) and by how
+long before or after it lies. The model is bound to value agreement and to dislike distance. The
+best of all candidates is therefore the closest one on either side under some combination of
+agreements, and eight neighbours per row stand in exactly for a window that may hold millions.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -18,68 +17,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import words
-from ledgerlens.functions.times import HOUR, TimeWindow, floor_div
+from ledgerlens.functions.times import HOUR, TimeWindow, floor_div, micros
 from ledgerlens.operators.id_matching import unique_id_pairs
 from ledgerlens.operators.lanes import adjacent_partners
-from ledgerlens.session import checkpoint
-
-# What the model believes before it has seen a pair: (same_amount, text_level, lag_hours, label).
-# These examples also let it be fitted to books that have no known pairs at all.
-PRIOR_EXAMPLES = ((1, 2, 0, 1), (1, 0, 0, 1), (0, 0, 24, 0), (0, 0, -24, 0))
+from ledgerlens.storage import checkpoint
+
+# Each feature is signed so that more of it can only make a match likelier.
+FEATURES = {
+    "same_amount": "same_amount",
+    "same_label": "same_label",
+    "cleared_after_booking": "lag_hours >= 0",
+    "days_late": "-greatest(lag_hours, 0) / 24",
+    "days_early": "least(lag_hours, 0) / 24",
+}
+
+# What the model believes before it has seen a pair. These examples also let it be fitted to
+# books that have no known pairs at all.
+PRIOR_EXAMPLES = """
+    VALUES (true, true, 0, 1), (true, false, 0, 1), (false, false, 0, 0), (false, false, 24, 0)
+    AS prior(same_amount, same_label, lag_hours, is_partner)"""
 
 REGULARISATION = 1e-4
 
+# Weak candidates count as implausible as long as that loses at most this share of known pairs.
+TOLERATED_LOSS = 0.004
+
+
+def _feature(name: str) -> Column:
+    return F.expr(FEATURES[name]).cast("double")
 
-def _features() -> dict[str, Column]:
-    """Each is signed so that more of it can only make a match likelier."""
-    lag_days = F.col("lag_hours") / 24
-    return {
-        "same_amount": F.col("same_amount").cast("double"),
-        "same_numbers": (F.col("text_level") >= 1).cast("double"),
-        "same_text": (F.col("text_level") >= 2).cast("double"),
-        "cleared_after_booking": (lag_days >= 0).cast("double"),
-        "days_late": -F.greatest(lag_days, F.lit(0.0)),
-        "days_early": F.least(lag_days, F.lit(0.0)),
-    }
+
+def _label() -> Column:
+    """A hash of the numbers in a description, which survive rewording, or else of its words."""
+    numbers = words(pattern=r"\p{N}+")
+    tokens = F.when(F.size(numbers) > 0, numbers).otherwise(words())
+    return F.when(F.size(tokens) > 0, F.xxhash64(F.sort_array(tokens)))
 
 
 def match_candidates(books: DataFrame, window: TimeWindow) -> DataFrame:
     """The bank rows of each ledger row's account that could be its best match.
 
-    ``text_level`` is 2 for the same normalised description, 1 for the same numbers in it and
-    otherwise 0. ``txn_id`` is not read.
+    ``txn_id`` is not read.
     """
-
-    def digest(tokens: Column) -> Column:
-        return F.when(F.size(tokens) > 0, F.xxhash64(F.sort_array(tokens)))
-
-    rows = checkpoint(
-        books.select(
-            "side",
-            "row_id",
-            "account_id",
-            "txn_ts",
-            "amount",
-            digest(words(pattern=r"\p{N}+")).alias("numbers"),
-            digest(words()).alias("text"),
-        )
+    features = micros("txn_ts").alias("at"), _label().alias("label")
+    rows = checkpoint(books.select("side", "row_id", "account_id", "amount", *features))
+    keys = ["amount", "label", "same_amount", "same_label"]
+    agreements = F.expr(
+        """stack(4, amount, label, true, true,
+                    amount, 0L, true, false,
+                    CAST(0 AS DECIMAL(18, 4)), label, false, true,
+                    CAST(0 AS DECIMAL(18, 4)), 0L, false, false)"""
     )
-    amounts, texts = [F.lit(0), F.col("amount")], [F.lit(0), F.col("numbers"), F.col("text")]
-    agreements = [
-        F.struct(
-            F.when(amount.isNotNull() & text.isNotNull(), F.xxhash64(amount, text)).alias("shared"),
-            F.lit(same_amount).alias("same_amount"),
-            F.lit(text_level).alias("text_level"),
-        )
-        for same_amount, amount in enumerate(amounts)
-        for text_level, text in enumerate(texts)
-    ]
-    keys = ["shared", "account_id", "same_amount", "text_level"]
+    groups = rows.select("side", "row_id", "account_id", "at", agreements.alias(*keys))
     return (
-        adjacent_partners(rows.select("*", F.inline(F.array(*agreements))), window, keys)
+        adjacent_partners(groups, window, ["account_id", *keys])
         .groupBy("ledger_row_id", "bank_row_id", "lag")
-        .agg(F.max("same_amount").alias("same_amount"), F.max("text_level").alias("text_level"))
-        .withColumn("lag_hours", floor_div(F.col("lag"), HOUR))
+        .agg(F.max("same_amount").alias("same_amount"), F.max("same_label").alias("same_label"))
+        .withColumn("lag_hours", floor_div("lag", HOUR))
     )
 
 
@@ -91,54 +85,59 @@ def known_pairs(books: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MatchModel:
-    """A logistic model of whether a candidate is the true partner."""
+    """A logistic model of whether a candidate is the true partner.
+
+    A candidate below ``min_probability`` is not worth proposing.
+    """
 
     intercept: float
     weights: dict[str, float]
+    min_probability: float = 0.0
 
     @classmethod
     def fit(cls, candidates: DataFrame, known: DataFrame) -> "MatchModel":
         """Learn from the ``match_candidates`` of the ledger rows in ``known``."""
-        truth = known.select("ledger_row_id", F.col("bank_row_id").alias("partner_id"))
-        label = (F.col("bank_row_id") == F.col("partner_id")).cast("int").alias("label")
-        examples = candidates.join(truth, "ledger_row_id").select(
-            "same_amount", "text_level", "lag_hours", label
+        truth = known.selectExpr("ledger_row_id", "bank_row_id AS partner_id")
+        examples = candidates.join(truth, "ledger_row_id").selectExpr(
+            "same_amount", "same_label", "lag_hours", "int(bank_row_id = partner_id) AS is_partner"
         )
-        prior = F.array(*(F.struct(*map(F.lit, example)) for example in PRIOR_EXAMPLES))
-        examples = examples.union(candidates.sparkSession.range(1).select(F.inline(prior)))
-
-        # Counting leaves twelve rows per hour of the window. In one sorted partition they give
+        # Counting leaves eight rows per hour of the window. In one sorted partition they give
         # the same weights on every run.
-        features = _features()
         counted = checkpoint(
-            examples.groupBy(*examples.columns)
+            examples.union(candidates.sparkSession.sql(PRIOR_EXAMPLES))
+            .groupBy(*examples.columns)
             .count()
             .repartition(1)
             .sortWithinPartitions(*examples.columns)
-            .withColumn("features", array_to_vector(F.array(*features.values())))
         )
         fitted = LogisticRegression(
+            labelCol="is_partner",
             weightCol="count",
             regParam=REGULARISATION,
-            lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0.0] * len(features)),
-        ).fit(counted)
-        return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+            lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
+        ).fit(counted.withColumn("features", array_to_vector(F.array(*map(_feature, FEATURES)))))
+        model = cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
+        return replace(model, min_probability=model._plausible_from(counted))
+
+    def _plausible_from(self, counted: DataFrame) -> float:
+        partners = counted.where("is_partner = 1")
+        weakest = F.percentile(self.probability(), TOLERATED_LOSS, F.col("count"))
+        bound, pairs = partners.agg(weakest, F.sum("count")).first()
+        return min(bound, 0.5) if pairs * TOLERATED_LOSS >= 1 else 0.0
 
     def probability(self) -> Column:
-        terms = (feature * self.weights[name] for name, feature in _features().items())
+        terms = (_feature(name) * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-reduce(add, terms, self.intercept)))
 
-    def propose(self, candidates: DataFrame, min_probability: float = 0.002) -> DataFrame:
-        """Each ledger row's likeliest candidate, if it is at all plausible.
+    def propose(self, candidates: DataFrame) -> DataFrame:
+        """Each ledger row's likeliest candidate, if it is plausible.
 
         Ties go to the equal amount, then the closer time, then the lower ``row_id``.
         """
-        preference = F.struct(
-            -F.col("probability"), -F.col("same_amount"), F.abs("lag"), "bank_row_id"
-        )
+        preference = F.expr("(-probability, NOT same_amount, abs(lag), bank_row_id)")
         return (
             candidates.withColumn("probability", self.probability())
-            .where(F.col("probability") >= min_probability)
+            .where(F.col("probability") >= self.min_probability)
             .groupBy("ledger_row_id")
             .agg(
                 F.min_by("bank_row_id", preference).alias("bank_row_id"),

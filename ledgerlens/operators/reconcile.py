@@ -14,12 +14,13 @@ from ledgerlens.operators.id_matching import (
     on_side,
     one_sided_findings,
     open_rows,
+    orphan_rows,
     with_id_match,
 )
 from ledgerlens.operators.lanes import near_rows
 from ledgerlens.operators.skew import Groups
 from ledgerlens.schema import LEDGER, MONEY_TOTAL, TRANSACTION_COLUMNS, is_bank, is_ledger
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 ROW = ["side", "row_id"]
 
@@ -35,12 +36,12 @@ def reconcile_accounts(
     partner gets a second finding if its description finds none either.
     """
     books = books.select(*by, *ROW, *TRANSACTION_COLUMNS)
+    if settings.fuzzy_scope == "missing_id":
+        by_description = fuzzy_unmatched(books.where(~has_id()), settings, by)
+        return one_sided_findings(orphan_rows(books, by), by).union(by_description)
     leftover = open_rows(books, by, settings.null_ids_match)
-    if settings.fuzzy_scope == "off":
+    if settings.fuzzy_scope != "unmatched_id":
         return one_sided_findings(leftover, by)
-    if settings.fuzzy_scope == "missing_id":
-        by_description = fuzzy_unmatched(leftover.where(~has_id()), settings, by)
-        return one_sided_findings(leftover.where(has_id()), by).union(by_description)
     leftover = checkpoint(leftover)
     by_description = fuzzy_unmatched(leftover.where(has_id()), settings, by).where(is_ledger())
     return one_sided_findings(leftover, by).union(by_description)

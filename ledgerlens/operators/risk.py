@@ -16,7 +16,7 @@ from ledgerlens.functions.times import month_of
 from ledgerlens.operators.findings import HIGH_RISK, to_findings
 from ledgerlens.operators.ordered import percentiles, ranked_values
 from ledgerlens.operators.skew import Groups, memory_rows
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 MODEL_SCHEMA = "amount_splits array<double>, scores array<double>, training_rows long, cut double"
 

@@ -6,20 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.similarity import similarity
-from ledgerlens.functions.text import (
+from ledgerlens.functions.similarity import (
     character_profile,
-    has_words,
     may_score_above,
-    normal_form,
     profile_columns,
+    similarity,
 )
+from ledgerlens.functions.text import normal_form
 from ledgerlens.functions.times import TimeWindow
 from ledgerlens.operators.lanes import in_lanes, one_side, within_reach
 from ledgerlens.operators.ordered import aggregate_as_of
 from ledgerlens.operators.skew import Groups, Running, lookup, tiled_join
 from ledgerlens.schema import BANK, LEDGER
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 
 def _gather_wordings(placed: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -37,13 +36,11 @@ def _gather_wordings(placed: DataFrame, block: Sequence[str]) -> DataFrame:
 
 def _link_wordings(rows: DataFrame, block: Sequence[str], min_score: int) -> DataFrame:
     def delegates(side: str) -> DataFrame:
-        return rows.where((F.col("side") == side) & F.col("text").isNotNull()).select(
+        return rows.where(f"side = '{side}' AND text IS NOT NULL").selectExpr(
             *block,
-            F.col("wording").alias(f"{side}_wording"),
-            F.col("row_id").alias(f"{side}_delegate"),
-            F.col("reach").alias(f"{side}_reach"),
-            F.col("text").alias(f"{side}_text"),
-            *profile_columns("profile", side),
+            f"row_id AS {side}_delegate",
+            *(f"{column} AS {side}_{column}" for column in ("wording", "reach", "text")),
+            *profile_columns(side),
         )
 
     candidates = tiled_join(
@@ -67,12 +64,14 @@ class SimilarRows:
     Attributes:
         block: The columns that partners agree in, ending with ``lane``.
         carry: Columns of the input that are passed on to the results.
+        source: The input, stored so that it is computed only once.
         rows: Each comparable row, once per lane, with its ``wording`` and ``reach``.
         links: One row per pair of similar wordings, with their delegates and ``score``.
     """
 
     block: tuple[str, ...]
     carry: tuple[str, ...]
+    source: DataFrame
     rows: DataFrame
     links: DataFrame
 
@@ -88,11 +87,11 @@ class SimilarRows:
         """Link rows that agree in ``by``, lie within ``window`` and score above ``min_score``."""
         block = (*by, "lane")
         kept = ["side", "row_id", *by, *carry]
-        comparable = books.where(has_words()).withColumn("text", normal_form())
-        placed = in_lanes(comparable, window).select(*kept, "lane", "reach", "text")
+        source = checkpoint(books.withColumn("text", normal_form()))
+        placed = in_lanes(source.where("text != ''"), window).select(*kept, "lane", "reach", "text")
         rows = checkpoint(_gather_wordings(placed, block))
         links = checkpoint(_link_wordings(rows, block, min_score))
-        return cls(block, tuple(carry), rows.drop("text", "profile"), links)
+        return cls(block, tuple(carry), source.drop("text"), rows.drop("text", "profile"), links)
 
     def members(self, side: str) -> DataFrame:
         """``rows`` of one book, with columns named ``<side>_<column>``."""
@@ -159,6 +158,10 @@ class SimilarRows:
             .select(*self.block, "side", "row_id", "partner_id")
         )
 
+    def unmatched(self) -> DataFrame:
+        """The rows of the input that have no partner."""
+        return self.source.join(self.matched(), [*self.block[:-1], "side", "row_id"], "anti")
+
     def edges(self) -> DataFrame:
         """A few of the pairs, as ``(first, second)``, that connect the same rows as all do."""
         between_wordings = self.links.select("ledger_delegate", "bank_delegate")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint, reads_at_most
 
 # A key with more rows than this setting is split into pieces of about that size.
 PIECE_ROWS = "spark.ledgerlens.pieceRows"
@@ -25,6 +25,9 @@ DEFAULT_PIECE_ROWS = 10_000
 # Steps that hold their input in Python memory take at most this many pieces at a time.
 PIECES_IN_MEMORY = 25
 
+# Inputs of at most this many bytes per row of a piece are too small to be worth sampling.
+SMALL_INPUT_BYTES_PER_ROW = 200
+
 SAMPLES_PER_PIECE = 20
 MAX_PIECES = 65_536
 
@@ -53,6 +56,9 @@ class HotKeys:
     def find(cls, keys: Sequence[str], *frames: DataFrame) -> list["HotKeys"]:
         """Sample all ``frames`` in one job and return the hot keys of each."""
         limit = piece_rows(frames[0].sparkSession)
+        found = [cls(tuple(keys), {}) for _ in frames]
+        if all(reads_at_most(rows, limit * SMALL_INPUT_BYTES_PER_ROW) for rows in frames):
+            return found
         fraction = min(1.0, SAMPLES_PER_PIECE / limit)
         samples = [
             rows.select(*keys)
@@ -69,7 +75,6 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
             .collect()
         )
-        found = [cls(tuple(keys), {}) for _ in frames]
         for frame, key, pieces in largest:
             found[frame].pieces[key] = min(pieces, MAX_PIECES)
         return found

@@ -12,7 +12,7 @@ from ledgerlens.config import MatchSettings
 from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.skew import Groups, Running, lookup, tiled_join
 from ledgerlens.schema import MONEY_TOTAL, is_ledger
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 MAX_PIECES = 4
 

@@ -31,8 +31,8 @@ from ledgerlens.operators.validation import (
     split_valid,
 )
 from ledgerlens.schema import FINDING_COLUMNS, is_bank, is_ledger
-from ledgerlens.session import checkpoint
 from ledgerlens.sources.csv_files import write_csv, write_findings_csv, write_summary
+from ledgerlens.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -74,21 +74,19 @@ class Audit:
         books: All input rows.
         rules: The input rules that decided which of them were audited.
         findings: What the checks found, and any previous findings, before repeats are removed.
+        report: Each finding once.
     """
 
     books: DataFrame
     rules: Rules
     config: AuditConfig
     findings: DataFrame
+    report: DataFrame
 
     def quarantine(self) -> DataFrame:
         """The rows that were set aside, with their ``reasons``."""
         return split_valid(self.books, self.rules)[1]
 
-    def report(self) -> DataFrame:
-        """Each finding once."""
-        return dedup_findings(self.findings, "run_seq").select(*FINDING_COLUMNS)
-
     def metrics(self) -> DataFrame:
         """One row of control figures: rows read and refused, pairs matched, findings per check."""
         invalid = breaks_any(self.rules)
@@ -103,7 +101,7 @@ class Audit:
         found = self.findings.where("run_seq > 0").agg(
             *(F.count_if(is_kind(*counted)).alias(name) for name, counted in CHECK_COUNTS.items())
         )
-        reported = self.report().agg(
+        reported = self.report.agg(
             F.count_if(~is_kind(kinds.HIGH_RISK)).alias("reported_by_rules"),
             F.count("*").alias("reported_total"),
         )
@@ -113,11 +111,10 @@ class Audit:
 
     def write(self, folder: str) -> None:
         """Replace the audit's outputs under ``folder``; ``metrics`` is written last."""
-        report = checkpoint(self.report())
         self.quarantine().write.parquet(f"{folder}/quarantine", mode="overwrite")
-        write_findings_csv(report, folder)
-        write_summary(findings_summary(report), folder)
-        write_csv(findings_rollup(report), f"{folder}/breakdown")
+        write_findings_csv(self.report, folder)
+        write_summary(findings_summary(self.report), folder)
+        write_csv(findings_rollup(self.report), f"{folder}/breakdown")
         write_csv(self.metrics(), f"{folder}/metrics")
         logger.info("Wrote the audit's outputs to %s", folder)
 
@@ -158,7 +155,8 @@ def run_audit(
     if strict:
         _refuse_violations(quarantine)
     findings = checkpoint(union_findings(*all_checks(valid, config), previous=previous))
-    audit = Audit(books, rules, config, findings)
+    report = checkpoint(dedup_findings(findings, "run_seq").select(*FINDING_COLUMNS))
+    audit = Audit(books, rules, config, findings, report)
     if output_dir:
         audit.write(output_dir)
     return audit

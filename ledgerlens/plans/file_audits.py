@@ -20,7 +20,6 @@ from ledgerlens.operators.findings import (
 from ledgerlens.operators.skew import lookup
 from ledgerlens.plans.audit import all_checks, rule_checks
 from ledgerlens.schema import BANK, FINDING_COLUMNS, LEDGER, TRANSACTION_COLUMNS
-from ledgerlens.session import checkpoint
 from ledgerlens.sources.csv_files import write_csv, write_findings_csv
 from ledgerlens.sources.exports import (
     current_files,
@@ -29,6 +28,7 @@ from ledgerlens.sources.exports import (
     input_gate,
     parse_records,
 )
+from ledgerlens.storage import checkpoint
 
 AUDIT = ["audit_id"]
 

@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.validation import checked_books, validate_inputs
 from ledgerlens.schema import EXPORT_FILES, FINDINGS, TRANSACTION_COLUMNS, struct_of
-from ledgerlens.session import checkpoint
 from ledgerlens.sources.exports import RECORD_COLUMNS, current_files, file_layouts, parse_records
 from ledgerlens.sources.loads import LOAD_NO, LoadTable
+from ledgerlens.storage import checkpoint
 
 APPLIED_FILES = T.StructType(
     [EXPORT_FILES[name] for name in ("audit_id", "side", "file_id", "received_ts")]

@@ -12,8 +12,8 @@ from ledgerlens.plans.intake import screen_books
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import AUDIT_TIME
 from ledgerlens.schema import TRANSACTION_COLUMNS
-from ledgerlens.session import new_work_folder
 from ledgerlens.sources.tables import read_books, read_books_as_stored, read_exports
+from ledgerlens.storage import new_work_folder
 
 
 def _violations(quarantine: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def audit_books(
 ) -> DataFrame:
     """Audit the ledger against the statement, write all outputs and return the report."""
     folder = output_dir or new_work_folder(spark, "audit")
-    return run_audit(*read_books_as_stored(spark, data_dir), as_of, folder).report()
+    return run_audit(*read_books_as_stored(spark, data_dir), as_of, folder).report
 
 
 # The report of ``audit_books`` without the findings of the risk model.
@@ -87,7 +87,7 @@ SELECT {sql.FINDING} FROM rule_findings"""
 
 def audit_books_lenient(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
     """The report under the lenient settings: any ID passes and matching is by ID alone."""
-    return run_audit(*read_books_as_stored(spark, data_dir), as_of, config=LENIENT).report()
+    return run_audit(*read_books_as_stored(spark, data_dir), as_of, config=LENIENT).report
 
 
 # The report of ``audit_books_lenient`` without the findings of the risk model.

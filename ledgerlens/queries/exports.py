@@ -8,10 +8,10 @@ from ledgerlens.functions.times import micros
 from ledgerlens.plans.intake import CurrentRecords, load_exports
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import AUDIT_TIME
-from ledgerlens.session import new_work_folder
 from ledgerlens.sources import exports
 from ledgerlens.sources.tables import read_exports
-from ledgerlens.streaming.feeds import periods
+from ledgerlens.storage import new_work_folder
+from ledgerlens.streaming.feeds import period_number
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,8 +55,9 @@ def upsert_resent_exports(
     """The table of current transactions after all files, corrections included, are applied."""
     files, lines = read_exports(spark, data_dir)
     table = CurrentRecords(spark, output_dir or new_work_folder(spark, "current-records"))
-    for period in periods(files, micros("received_ts"), loads):
-        table.apply(files.where(period), lines)
+    period = period_number(files, micros("received_ts"), loads)
+    for load in range(loads):
+        table.apply(files.where(period == load), lines)
     return table.read()
 
 

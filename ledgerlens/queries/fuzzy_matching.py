@@ -11,8 +11,8 @@ from ledgerlens.operators import assignment, fuzzy, lanes, lookalikes, ranking,
 from ledgerlens.operators.id_matching import has_id
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import SECOND_YEAR_START
-from ledgerlens.session import checkpoint
 from ledgerlens.sources.tables import read_books, read_ledger
+from ledgerlens.storage import checkpoint
 
 _PAIRS = f"{sql.BOOKS}, {sql.similar_pairs(sql.WITHOUT_ID)}"
 

@@ -12,9 +12,9 @@ from ledgerlens.plans.audit import rule_checks
 from ledgerlens.plans.register import FindingsRegister
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import INTERIM_AUDIT_TIME
-from ledgerlens.session import checkpoint, new_work_folder
 from ledgerlens.sources.csv_files import read_findings_csv, write_findings_csv, write_summary
 from ledgerlens.sources.tables import read_books, read_findings_log
+from ledgerlens.storage import checkpoint, new_work_folder
 
 
 def dedup_findings(spark: SparkSession, data_dir: str) -> DataFrame:

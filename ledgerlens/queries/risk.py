@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.times import local_time
 from ledgerlens.operators import risk
 from ledgerlens.queries.period import FIRST_YEAR_START, SECOND_YEAR_START
-from ledgerlens.session import new_work_folder
 from ledgerlens.sources.tables import read_ledger
+from ledgerlens.storage import new_work_folder
 
 
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from ledgerlens.functions.times import local_time, micros
 from ledgerlens.operators.risk import fit_risk_model, risk_features
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import AUDIT_TIME, SECOND_YEAR_START
-from ledgerlens.session import new_work_folder
 from ledgerlens.sources.tables import read_findings_log, read_ledger, read_table
+from ledgerlens.storage import new_work_folder
 from ledgerlens.streaming.alerts import DuplicateAlerts, FuzzyMatcher, OverdueAlerts, RiskAlerts
 from ledgerlens.streaming.feeds import BOOK_FEEDS, backfill
 from ledgerlens.streaming.intake import EntryIntake, ExportAuditor

@@ -93,8 +93,8 @@ def stack_books(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 
 
 def is_ledger() -> Column:
-    return F.col("side") == LEDGER
+    return F.expr(f"side = '{LEDGER}'")
 
 
 def is_bank() -> Column:
-    return F.col("side") == BANK
+    return F.expr(f"side = '{BANK}'")

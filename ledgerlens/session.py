@@ -1,17 +1,17 @@
-"""The Spark session, and the shared storage in which jobs keep intermediate results."""
+"""A Spark session with the library's preferred settings. Any other session works too."""
 
-import tempfile
-import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An audit has several hundred generated classes, and streams reuse them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,35 +21,8 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's preferred settings. Any other session works too."""
+    """Start a session; ``settings`` override the defaults."""
     builder = SparkSession.builder.appName("ledgerlens")
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_work_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in shared storage, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

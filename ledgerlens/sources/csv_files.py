@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time
 from ledgerlens.operators.skew import Running, run_in_slices
 from ledgerlens.schema import FINDINGS, REPORT_HEADERS, TRANSACTION_HEADERS, SchemaError, struct_of
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 # RFC 4180 with a header. Spark would otherwise escape with backslashes and trim what it writes.
 DIALECT = {

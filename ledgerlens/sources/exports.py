@@ -14,7 +14,7 @@ from ledgerlens.operators.id_matching import on_side
 from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.validation import input_rules
 from ledgerlens.schema import BANK, LEDGER, TRANSACTION_COLUMNS, TRANSACTION_HEADERS
-from ledgerlens.session import checkpoint
+from ledgerlens.storage import checkpoint
 
 HEADER_LINE = 1
 RECORD_COLUMNS = ("file_id", "line_no", "audit_id", "side", *TRANSACTION_COLUMNS, "malformed")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.storage import locate
+
 LOAD_NO = "load_no"
 
 
@@ -25,8 +27,8 @@ class LoadTable:
 
     def completed(self) -> list[int]:
         """The numbers of the complete loads, in rising order."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{LOAD_NO}=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
+        files, markers = locate(self.spark, f"{self.path}/{LOAD_NO}=*/_SUCCESS")
+        found = files.globStatus(markers)
         partitions = (marker.getPath().getParent().getName() for marker in found or ())
         return sorted(int(partition.removeprefix(f"{LOAD_NO}=")) for partition in partitions)
 
@@ -34,20 +36,25 @@ class LoadTable:
         return max(self.completed(), default=-1) + 1
 
     def write(self, load_no: int, rows: DataFrame) -> None:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema.toNullable()]
-        writer = rows.select(*columns).write.mode("overwrite")
+        writer = rows.selectExpr(*self.schema.names).to(self.schema).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{LOAD_NO}={load_no}")
 
+    def _scan(self, loads: Sequence[int]) -> DataFrame:
+        schema = T.StructType([*self.schema, T.StructField(LOAD_NO, T.LongType())])
+        reader = self.spark.read.schema(schema)
+        if not loads:
+            return reader.parquet().limit(0)
+        partitions = (f"{self.path}/{LOAD_NO}={load}" for load in loads)
+        return reader.option("basePath", self.path).parquet(*partitions)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete loads, or of those ``before`` a number, with ``load_no``."""
-        loads = [load for load in self.completed() if before is None or load < before]
-        schema = T.StructType([*self.schema, T.StructField(LOAD_NO, T.LongType())]).toNullable()
-        if not loads:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{LOAD_NO}={load}" for load in loads))
+        return self._scan([load for load in self.completed() if before is None or load < before])
+
+    def read_load(self, load_no: int) -> DataFrame:
+        """The rows of one load; none if it is not complete."""
+        return self._scan([load for load in self.completed() if load == load_no]).drop(LOAD_NO)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """For a table of upserts: the row of each key from the last load that wrote it."""

@@ -1,10 +1,11 @@
 """Jobs that append an alert or a match as soon as the rows behind it have arrived.
 
-Their memory of earlier rows is a stored table, not per-key streaming state. A batch can then use
-the same skew-proof operators as a full audit, and reads only the history of the days it touches.
+Where a job has to remember earlier rows by key, a streaming aggregate does so, and its updates
+travel in the same micro-batch as the new rows. The batch then joins the two with the same
+skew-proof operators as a full audit, and no key's rows pass through one stateful call.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import MatchSettings
@@ -12,66 +13,58 @@ from ledgerlens.functions.text import has_words
 from ledgerlens.functions.times import hours
 from ledgerlens.operators.duplicates import COPY_KEY
 from ledgerlens.operators.fuzzy import similar_rows
-from ledgerlens.operators.id_matching import has_id
+from ledgerlens.operators.id_matching import has_id, on_side
 from ledgerlens.operators.risk import RiskModel, risk_features
 from ledgerlens.operators.skew import Groups, Running, lookup
-from ledgerlens.schema import is_bank, is_ledger
+from ledgerlens.schema import BANK, is_ledger
 from ledgerlens.sources.loads import LOAD_NO
+from ledgerlens.storage import checkpoint
 from ledgerlens.streaming.job import StreamJob
 
 # A batch that touches more days than this is compared with the whole history.
-MAX_LISTED_DAYS = 400
+MAX_LISTED_DAYS = 1000
 
 
-def _day() -> Column:
-    return F.col("txn_ts").cast("date").alias("day")
-
-
-def _around(history: DataFrame, batch: DataFrame, margin_days: int = 0) -> DataFrame:
+def _around(history: DataFrame, batch: DataFrame, margin_days: int) -> DataFrame:
     """Narrow ``history`` to the days near those of ``batch``, by a filter that Parquet applies."""
-    nearby = F.sequence(F.date_sub("day", margin_days), F.date_add("day", margin_days))
-    days = batch.select("day").distinct().select(F.explode(nearby)).distinct()
-    listed = [day for (day,) in days.limit(MAX_LISTED_DAYS + 1).collect()]
-    if len(listed) > MAX_LISTED_DAYS:
+    nearby = F.sequence(F.col("day") - margin_days, F.col("day") + margin_days)
+    days = batch.select(F.explode(nearby)).distinct().limit(MAX_LISTED_DAYS + 1).collect()
+    if len(days) > MAX_LISTED_DAYS:
         return history
-    return history.where(F.col("day").isin(listed) | F.col("day").isNull())
+    return history.where(f"day IN ({', '.join(str(day) for (day,) in days) or 'NULL'})")
 
 
 class DuplicateAlerts(StreamJob):
     """Alerts on each row that repeats an earlier arrival in its book. Reads both books."""
 
+    output_mode = "update"
+    keys = (*COPY_KEY, "side")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        alert = (
+        self.alerts = self.table(
+            "alerts",
             "side string, row_id long, txn_id string, amount decimal(18,4), "
-            "received_ts timestamp_ntz, first_row_id long, copy_no long"
+            "received_ts timestamp_ntz, first_row_id long, copy_no long",
         )
-        self.alerts = self.table("alerts", alert)
-        self.seen = self.table("seen", f"{alert}, txn_ts timestamp_ntz, description string, day date")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.select("side", "row_id", "txn_id", "received_ts", *COPY_KEY, _day())
+        first = F.min_by("row_id", F.struct("received_ts", "row_id"))
+        groups = feed.groupBy(*self.keys).agg(F.count("*").alias("size"), first.alias("first"))
+        arrivals = feed.select(*self.keys, "row_id", "txn_id", "received_ts")
+        return arrivals.unionByName(groups.where("size > 1"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        keys = [*COPY_KEY, "side"]
-        # Each earlier group takes part as a single row that sorts first and weighs its size.
-        earlier = (
-            _around(self.seen.read(before=batch_no), batch)
-            .groupBy(*keys)
-            .agg(F.min("first_row_id").alias("row_id"), F.count("*").alias("earlier_copies"))
+        # A group's size includes this batch, so its new rows are numbered back from the last.
+        numbered = (
+            Groups.of(checkpoint(batch), self.keys)
+            .with_totals(copies=F.max("size"), first_row_id=F.max("first"))
+            .where("copies > 1 AND size IS NULL")
+            .with_running([F.desc("received_ts"), F.desc("row_id")], from_last=Running.sum(F.lit(1)))
+            .rows()
+            .withColumn("copy_no", F.expr("copies - from_last + 1"))
         )
-        arrival = ["received_ts", "row_id"]
-        numbered = Groups.of(
-            batch.unionByName(earlier, allowMissingColumns=True), keys, sample_from=batch
-        ).with_running(
-            arrival,
-            first=Running.min(F.struct(*arrival)),
-            copy_no=Running.sum(F.coalesce("earlier_copies", F.lit(1))),
-        )
-        new = numbered.rows().where(F.col("earlier_copies").isNull())
-        self.seen.write(batch_no, new.withColumn("first_row_id", F.col("first.row_id")))
-        stored = self.seen.read().where(F.col(LOAD_NO) == batch_no)
-        self.alerts.write(batch_no, stored.where("copy_no > 1"))
+        self.alerts.write(batch_no, numbered.where("copy_no > 1"))
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop(LOAD_NO)
@@ -80,10 +73,13 @@ class DuplicateAlerts(StreamJob):
 class OverdueAlerts(StreamJob):
     """Alerts when a ledger row's ID has not reached the bank feed in time. Reads both books.
 
-    The clock is the latest delivery of the bank feed, which must come in order of delivery. A row
-    is judged in the first batch in which it has arrived and the clock has passed its deadline.
+    The clock is the latest delivery of the bank feed, which must come in order of delivery. A
+    ledger row stays pending from batch to batch until its ID shows up or the clock passes its
+    deadline. The two feeds need not keep pace with each other.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 48):
         super().__init__(spark, folder)
         self.grace_hours = grace_hours
@@ -91,37 +87,44 @@ class OverdueAlerts(StreamJob):
             "row_id long, txn_id string, account_id long, amount decimal(18,4), "
             "deadline_ts timestamp_ntz"
         )
-        self.entries = self.table("entries", entry)
-        self.bank_ids = self.table("bank_ids", "txn_id string, first_ts timestamp_ntz")
-        self.clock = self.table("clock", "clock_ts timestamp_ntz")
+        self.clock = self.table("clock", "last_ts timestamp_ntz")
+        self.uncleared = self.table("uncleared", f"{entry}, overdue boolean")
         self.alerts = self.table("alerts", entry)
 
-    def _clock_before(self, batch_no: int) -> Column:
-        return self.clock.read(before=batch_no).agg(F.max("clock_ts")).scalar()
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        ledger, bank = batch.where(is_ledger() & has_id()), batch.where(is_bank())
+    def transform(self, feed: DataFrame) -> DataFrame:
+        at_bank = on_side(BANK, "received_ts")
+        sightings = feed.groupBy("txn_id").agg(
+            F.min(at_bank).alias("first_ts"), F.max(at_bank).alias("last_ts")
+        )
         deadline = F.col("received_ts") + hours(self.grace_hours)
-        first_seen = F.min("received_ts").alias("first_ts")
-        self.entries.write(batch_no, ledger.withColumn("deadline_ts", deadline))
-        self.bank_ids.write(batch_no, bank.where(has_id()).groupBy("txn_id").agg(first_seen))
-        self.clock.write(batch_no, bank.agg(F.max("received_ts").alias("clock_ts")))
-
-        deadline = F.col("deadline_ts")
-        judged = (F.col(LOAD_NO) < batch_no) & (deadline < self._clock_before(batch_no))
-        due = self.entries.read(before=batch_no + 1).where(
-            (deadline < self._clock_before(batch_no + 1)) & ~F.coalesce(judged, F.lit(False))
+        entries = feed.where(is_ledger() & has_id()).withColumn("deadline_ts", deadline)
+        return entries.select(*self.alerts.schema.names).unionByName(
+            sightings.where("first_ts IS NOT NULL"), allowMissingColumns=True
         )
-        cleared = self.bank_ids.read(before=batch_no + 1).groupBy("txn_id")
-        checked = lookup(due, cleared.agg(F.min("first_ts").alias("first_ts")), ["txn_id"], "left")
-        self.alerts.write(batch_no, checked.where("first_ts IS NULL OR first_ts > deadline_ts"))
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        batch = checkpoint(batch)
+        deliveries = batch.select("last_ts").union(self.clock.read_load(batch_no - 1))
+        self.clock.write(batch_no, deliveries.agg(F.max("last_ts").alias("last_ts")))
+        overdue = F.col("deadline_ts") < self.clock.read_load(batch_no).scalar()
+
+        pending = self.uncleared.read_load(batch_no - 1).where("overdue IS NOT TRUE").drop("overdue")
+        entries = batch.where("first_ts IS NULL").select(*pending.columns).union(pending)
+        sightings = batch.where("first_ts IS NOT NULL").select("txn_id", "first_ts")
+        checked = lookup(entries, sightings, ["txn_id"], "left")
+        uncleared = checked.where("first_ts IS NULL OR first_ts > deadline_ts")
+        self.uncleared.write(batch_no, uncleared.withColumn("overdue", overdue))
+        self.alerts.write(batch_no, self.uncleared.read_load(batch_no).where("overdue"))
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop(LOAD_NO)
 
 
 class FuzzyMatcher(StreamJob):
-    """Pairs rows without an ID by account, date and description. Reads both books."""
+    """Pairs rows without an ID by account, date and description. Reads both books.
+
+    Earlier rows are kept in a table, of which a batch reads only the days that it touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: MatchSettings = MatchSettings()):
         super().__init__(spark, folder)
@@ -129,7 +132,7 @@ class FuzzyMatcher(StreamJob):
         self.waiting = self.table(
             "rows",
             "side string, row_id long, account_id long, txn_ts timestamp_ntz, description string, "
-            "received_ts timestamp_ntz, day date",
+            "received_ts timestamp_ntz, day int",
         )
         self.pairs = self.table(
             "pairs",
@@ -138,7 +141,8 @@ class FuzzyMatcher(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.where(~has_id() & F.col("txn_ts").isNotNull() & has_words()).select("*", _day())
+        comparable = feed.where(~has_id() & F.isnotnull("txn_ts") & has_words())
+        return comparable.withColumn("day", F.unix_date(F.col("txn_ts").cast("date")))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.waiting.write(batch_no, batch.sortWithinPartitions("day"))

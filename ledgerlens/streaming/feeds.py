@@ -1,12 +1,14 @@
 """Feeds: folders in which Parquet files land, one subfolder per table, read as streams."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import stack_books
 from ledgerlens.sources.tables import TABLES
+from ledgerlens.storage import locate
 from ledgerlens.streaming.job import StreamJob
 
 BOOK_FEEDS = ("ledger_entries", "bank_entries")
@@ -14,22 +16,18 @@ BOOK_FEEDS = ("ledger_entries", "bank_entries")
 
 def read_feed(spark: SparkSession, feed_dir: str, tables: Sequence[str]) -> DataFrame:
     """One table as a stream with its declared schema, or both ``BOOK_FEEDS`` as ``books``."""
-    streams = [spark.readStream.schema(TABLES[name]).parquet(f"{feed_dir}/{name}") for name in tables]
+    streams = [
+        spark.readStream.schema(TABLES[name]).parquet(f"{feed_dir}/{name}", recursiveFileLookup=True)
+        for name in tables
+    ]
     return stack_books(*streams) if tuple(tables) == BOOK_FEEDS else streams[0]
 
 
-def periods(rows: DataFrame, order: Column, count: int) -> Iterator[Column]:
-    """Conditions that cut all values of the number ``order`` into consecutive ranges.
-
-    The ranges hold about equally many of ``rows``; there are fewer where values repeat.
-    """
-    shares = [step / count for step in range(1, count)]
-    (bounds,) = rows.agg(F.percentile_approx(order, shares, 100)).first() if shares else ([],)
-    after = F.lit(True)
-    for bound in sorted(set(bounds or ())):
-        yield after & (order <= bound)
-        after = order > bound
-    yield after
+def period_number(rows: DataFrame, order: Column, count: int) -> Column:
+    """Cut the number ``order`` into periods 0 to ``count - 1`` with about equally many ``rows``."""
+    shares = [step / count for step in range(1, count + 1)]
+    (bounds,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
+    return sum(((order > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
 
 
 def backfill(
@@ -38,11 +36,21 @@ def backfill(
     """Take a new job through stored history in its original ``order``, and return its result.
 
     The rows are delivered to ``<job folder>/feed`` a period at a time, and the job is run after
-    each delivery, as a scheduler would run it. It can then go on with live files in that folder.
+    each delivery, as it would be by a nightly schedule. It can then go on with live files there.
     """
-    feed_dir = f"{job.folder}/feed"
-    for period in periods(next(iter(history.values())), order, deliveries):
-        for name, rows in history.items():
-            rows.where(period).write.parquet(f"{feed_dir}/{name}", mode="append")
+    staging_dir, feed_dir = f"{job.folder}/staging", f"{job.folder}/feed"
+    rows = reduce(
+        DataFrame.union, (table.withColumn("feed", F.lit(name)) for name, table in history.items())
+    )
+    rows = rows.withColumn("delivery", period_number(rows, order, deliveries))
+    rows.write.partitionBy("feed", "delivery").parquet(staging_dir)
+
+    for delivery in range(deliveries):
+        for name in history:
+            files, staged = locate(job.spark, f"{staging_dir}/feed={name}/delivery={delivery}")
+            _, landed = locate(job.spark, f"{feed_dir}/{name}/backfill-{delivery}")
+            files.mkdirs(landed.getParent())
+            if files.exists(staged) and not files.rename(staged, landed):
+                raise OSError(f"could not deliver {staged} to {landed}")
         job.catch_up(read_feed(job.spark, feed_dir, list(history)))
     return job.read()
