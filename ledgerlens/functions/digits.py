@@ -1,31 +1,27 @@
 """Leading digits of amounts, and the statistics of Benford's law."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DigitRule
 from ledgerlens.schema import MONEY
 
-DIGITS = range(1, 10)
-
 # Smaller p-values are reported as 0; they carry no more meaning and soon underflow.
 SMALLEST_P_VALUE = 1e-200
 
 
-def benford_share(digits: int) -> float:
+def benford_share(digits: Column) -> Column:
     """The share of natural amounts that start with ``digits``."""
-    return math.log10(1 + 1 / digits)
+    return F.log10(1 + 1 / digits)
 
 
-def significant_digits(amount: Column | str, count: int) -> Column:
+def significant_digits(amount: str, count: int) -> Column:
     """The first ``count`` significant digits: with two, 0.07 gives 70. Null for 0."""
-    units = (F.abs(amount) * 10**MONEY.scale).cast("long")
-    return F.when(units > 0, F.rpad(units.cast("string"), count, "0").cast("int"))
+    units = f"bigint(abs({amount}) * {10**MONEY.scale})"
+    return F.expr(f"if({amount} = 0, NULL, int(rpad(string({units}), {count}, '0')))")
 
 
-def leading_digit(amount: Column | str, rule: DigitRule) -> Column:
+def leading_digit(amount: str, rule: DigitRule) -> Column:
     """The digit under which an amount is tested, or null if it takes no part.
 
     Under ``integer_part``, magnitudes below 1 give 0: they are tested but fit no digit.
@@ -34,8 +30,8 @@ def leading_digit(amount: Column | str, rule: DigitRule) -> Column:
     return F.when(F.abs(amount) < 1, 0).otherwise(digit) if rule == "integer_part" else digit
 
 
-def chi_square_tail(statistic: Column) -> Column:
+def chi_square_tail(statistic: str) -> Column:
     """The upper tail with eight degrees of freedom, which has a closed form."""
-    half = statistic / 2
-    tail = F.exp(-half) * (1 + half * (1 + half / 2 * (1 + half / 3)))
-    return F.when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail)
+    half = f"({statistic} / 2)"
+    tail = f"exp(-{half}) * (1 + {half} + pow({half}, 2) / 2 + pow({half}, 3) / 6)"
+    return F.expr(f"if({tail} < {SMALLEST_P_VALUE}, 0, {tail})")

@@ -16,6 +16,7 @@ NULL_MARKERS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None")
 # RFC 4180. Possessive quantifiers keep matching linear, and off the stack, for fields of any size.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+UNQUOTED_RECORD = r'\A[^"\r\n]*+\z'
 
 ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 PLAIN_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
@@ -24,21 +25,21 @@ PLAIN_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
 def split_record(record: Column) -> Column:
     """The fields of a record, still quoted; null if the record breaks the quoting rules."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    return F.when(plain, F.split(record, ",")).when(record.rlike(RECORD), fields)
+    without_quotes = F.when(record.rlike(UNQUOTED_RECORD), F.split(record, ","))
+    return without_quotes.when(record.rlike(RECORD), fields)
 
 
 def unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def without_byte_order_mark(header: Column | str) -> Column:
     return F.regexp_replace(header, r"\A\uFEFF", "")
 
 
-def null_if_marker(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_MARKERS), text)
+def null_if_marker(column: str) -> Column:
+    return F.expr(f"if({column} IN {NULL_MARKERS}, NULL, {column})")
 
 
 def parse_time(text: Column, time_format: str | None = None) -> Column:

@@ -56,14 +56,16 @@ def award_seats(batch: pa.Table) -> pa.Table:
     lowest_score = dict(_tuples(seats, "row_id", "score"))
     free = _FreeSeats(seats["row_id"].to_pylist())
 
+    def lowest_within(lane: int, wording: int, reach: int) -> float:
+        start = bisect_left(places, (lane, wording))
+        return free.lowest(start, bisect_right(places, (lane, wording, reach), start))
+
     accepted = {}
-    turns = groupby(_tuples(bids, "score", "row_id", "lane", "wording", "reach"), lambda b: b[:2])
-    for (score, ledger_row_id), turn in turns:
+    queue = _tuples(bids, "score", "row_id", "lane", "wording", "reach")
+    for (score, ledger_row_id), turn in groupby(queue, lambda bid: bid[:2]):
         if ledger_row_id in accepted:
             continue
-        choice = min(
-            free.lowest(bisect_left(places, bid[2:4]), bisect_right(places, bid[2:])) for bid in turn
-        )
+        choice = min(lowest_within(*bid[2:]) for bid in turn)
         if score >= lowest_score.get(choice, math.inf):
             free.take(choice)
             accepted[ledger_row_id] = dict(zip(ACCEPTED.names, (ledger_row_id, choice, score)))

@@ -20,7 +20,7 @@ from ledgerlens.functions.greedy import award_seats
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.similar import SimilarRows
-from ledgerlens.operators.skew import Groups, Running, lookup, memory_rows, piece_rows
+from ledgerlens.operators.skew import Groups, Running, for_python, lookup, memory_rows, piece_rows
 from ledgerlens.schema import BANK, LEDGER
 from ledgerlens.storage import checkpoint
 
@@ -29,21 +29,21 @@ SEAT_BLOCK = ["lane", "wording"]
 
 def _bids_and_seats(similar: SimilarRows) -> DataFrame:
     """Both in one frame. A seat's ``score`` is the lowest at which it may be awarded."""
-    names = ["is_bid", "row_id", "reach", *SEAT_BLOCK, "score", "bidder_wording"]
-    bids = similar.links_by_row(LEDGER).select(
-        F.lit(True), "ledger_row_id", "ledger_reach", "lane", "bank_wording", "score", "ledger_wording"
-    )
-    seats = similar.members(BANK).select(
-        F.lit(False), "bank_row_id", "bank_reach", "lane", "bank_wording", F.lit(0), F.lit(None)
-    )
-    return bids.union(seats).toDF(*names)
+
+    def placed(side: str) -> list[str]:
+        own = (f"{side}_{column} AS {column}" for column in ("row_id", "reach"))
+        return [f"{side == LEDGER} AS is_bid", *own, "lane", "bank_wording AS wording"]
+
+    bids = similar.links_by_row(LEDGER).selectExpr(*placed(LEDGER), "score", "ledger_wording")
+    seats = similar.members(BANK).selectExpr(*placed(BANK), "0 AS score")
+    return bids.unionByName(seats, allowMissingColumns=True)
 
 
 def _with_components(market: DataFrame) -> DataFrame:
     # The complement keeps ledger wordings apart from bank wordings. A clash could only merge two
     # components, which does not change who gets which seat.
     edges = market.where("is_bid").select(
-        F.bitwise_not("bidder_wording").alias("first"), F.col("wording").alias("second")
+        F.bitwise_not("ledger_wording").alias("first"), F.col("wording").alias("second")
     )
     components = connected_components(edges.distinct()).toDF("wording", "component")
     return lookup(market, components, ["wording"])
@@ -88,11 +88,9 @@ def _serve(market: DataFrame, size: int) -> DataFrame:
     """Award seats, with many small components sharing one Python call."""
     spark = market.sparkSession
     batches = max(math.ceil(size / piece_rows(spark)), spark.sparkContext.defaultParallelism)
-    return (
-        market.withColumn("batch", F.pmod(F.xxhash64("component"), F.lit(batches)))
-        .groupBy("batch")
-        .applyInArrow(award_seats, "ledger_row_id long, bank_row_id long, score int")
-    )
+    batched = market.withColumn("batch", F.pmod(F.xxhash64("component"), F.lit(batches)))
+    accepted = "ledger_row_id long, bank_row_id long, score int"
+    return for_python(batched, ["batch"]).applyInArrow(award_seats, accepted)
 
 
 def _still_open(market: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -104,7 +102,9 @@ def _still_open(market: DataFrame, accepted: DataFrame) -> DataFrame:
     is_bid, reach = F.col("is_bid"), F.col("reach")
     return (
         Groups.of(free, SEAT_BLOCK, sample_from=market)
-        .with_totals(bid_reach=F.max(F.when(is_bid, reach)), seat_reach=F.max(F.when(~is_bid, reach)))
+        .with_totals(
+            bid_reach=F.max(F.when(is_bid, reach)), seat_reach=F.max(F.when(~is_bid, reach))
+        )
         .rows()
         .where(reach + F.when(is_bid, F.col("seat_reach")).otherwise(F.col("bid_reach")) >= 0)
         .drop("bid_reach", "seat_reach", "component")

@@ -4,15 +4,12 @@ However large the ledger, each task passes on only nine counters per group.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import BenfordSettings, DigitRule
 from ledgerlens.functions.digits import (
-    DIGITS,
     benford_share,
     chi_square_tail,
     leading_digit,
@@ -30,38 +27,32 @@ def digit_counts(
     ledger: DataFrame, rule: DigitRule = "significant", by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the ``n`` tested amounts and their ``counts`` by digit. Works on streams."""
-    digit = F.col("digit")
+    counters = ", ".join(f"count_if(digit = {digit})" for digit in range(1, 10))
     return (
         ledger.select(*by, leading_digit("amount", rule).alias("digit"))
         .groupBy(*by)
-        .agg(
-            F.count(digit).alias("n"),
-            F.array(*(F.count_if(digit == value) for value in DIGITS)).alias("counts"),
-        )
+        .agg(F.count("digit").alias("n"), F.expr(f"array({counters}) AS counts"))
     )
 
 
-def _deviations() -> list[Column]:
-    """Observed minus expected share of each digit, over ``digit_counts``."""
-    return [
-        F.try_divide(F.col("counts")[digit - 1], F.col("n")) - benford_share(digit)
-        for digit in DIGITS
-    ]
+def _add_up(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def with_verdict(counts: DataFrame, settings: BenfordSettings = BenfordSettings()) -> DataFrame:
     """Add ``statistic``, ``p_value`` and ``anomalous`` to ``digit_counts``.
 
-    A group with too few amounts has null figures and is not anomalous.
+    ``gaps`` holds each digit's observed share less its expected share. A group with too few
+    amounts has null figures and is not anomalous.
     """
-    distance = reduce(
-        add, (F.pow(gap, 2) / benford_share(digit) for digit, gap in zip(DIGITS, _deviations()))
-    )
-    statistic = distance * F.col("n") if settings.basis == "counts" else distance
+    n = F.col("n")
+    gaps = F.transform("counts", lambda count, place: count / n - benford_share(place + 1))
+    distance = _add_up(F.transform("gaps", lambda gap, place: gap * gap / benford_share(place + 1)))
     return (
-        counts.withColumn("statistic", F.when(F.col("n") >= settings.min_rows, statistic))
-        .withColumn("p_value", chi_square_tail(F.col("statistic")))
-        .withColumn("anomalous", F.coalesce(F.col("p_value") < settings.alpha, F.lit(False)))
+        counts.withColumn("gaps", F.when(n >= settings.min_rows, gaps))
+        .withColumn("statistic", distance * n if settings.basis == "counts" else distance)
+        .withColumn("p_value", chi_square_tail("statistic"))
+        .withColumn("anomalous", F.expr(f"(p_value < {settings.alpha}) IS TRUE"))
     )
 
 
@@ -97,7 +88,7 @@ def benford_findings(
     ledger: DataFrame, settings: BenfordSettings = BenfordSettings(), by: Sequence[str] = ()
 ) -> DataFrame:
     """One finding for the ledger, or for each group of it, that fails the test."""
-    failed = with_verdict(digit_counts(ledger, settings.digit_rule, by), settings).where("anomalous")
+    tested = with_verdict(digit_counts(ledger, settings.digit_rule, by), settings)
     subject = {
         "txn_id": F.lit(WHOLE_LEDGER_ID),
         "txn_ts": F.lit(None).cast("timestamp_ntz"),
@@ -105,20 +96,17 @@ def benford_findings(
         "description": F.lit(WHOLE_LEDGER_DESCRIPTION),
     }
     kind = BENFORD_ANOMALY._replace(notes=F.format_string(BENFORD_ANOMALY.notes, "p_value"))
-    return to_findings(failed.withColumns(subject), kind, by)
+    return to_findings(tested.where("anomalous").withColumns(subject), kind, by)
 
 
 def benford_by_group(
     ledger: DataFrame, by: Sequence[str], settings: BenfordSettings = BenfordSettings()
 ) -> DataFrame:
     """The test for every group, with the size of its departure and its most overused digit."""
-    tested = F.col("n") >= settings.min_rows
-    gaps = F.col("gaps")
-    mean_deviation = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + F.abs(gap)) / 9
-    excess_digit = F.array_position(gaps, F.array_max(gaps)).cast("int")
+    mean_deviation = _add_up(F.transform("gaps", F.abs)) / 9
+    excess_digit = F.expr("int(array_position(gaps, array_max(gaps)))")
     return (
         with_verdict(digit_counts(ledger, settings.digit_rule, by), settings)
-        .withColumn("gaps", F.when(tested, F.array(*_deviations())))
         .withColumns({"mean_deviation": mean_deviation, "excess_digit": excess_digit})
         .select(*by, "n", "statistic", "p_value", "mean_deviation", "excess_digit", "anomalous")
     )

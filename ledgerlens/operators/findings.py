@@ -20,7 +20,8 @@ class Kind(NamedTuple):
 
     def unless(self, condition: Column, other: "Kind") -> "Kind":
         """These labels, but those of ``other`` on the rows that meet ``condition``."""
-        return Kind(*(F.when(condition, theirs).otherwise(ours) for ours, theirs in zip(self, other)))
+        labels = zip(self, other)
+        return Kind(*(F.when(condition, theirs).otherwise(ours) for ours, theirs in labels))
 
 
 # The type, severity and note of each kind of finding, as they appear in the report.
@@ -29,7 +30,9 @@ BANK_ONLY = Kind("Bank Only", "High", "Transaction in bank but not in ledger")
 LEDGER_UNMATCHED = Kind(
     "Ledger Unmatched", "Medium", "No matching bank transaction found within date window"
 )
-LEDGER_DUPLICATE = Kind("Duplicate in Ledger", "Medium", "Potential duplicate transaction in ledger")
+LEDGER_DUPLICATE = Kind(
+    "Duplicate in Ledger", "Medium", "Potential duplicate transaction in ledger"
+)
 BANK_DUPLICATE = Kind("Duplicate in Bank", "Medium", "Potential duplicate transaction in bank")
 ZERO_AMOUNT = Kind("Zero Bank Amount", "Low", "Bank transaction with zero amount")
 BENFORD_ANOMALY = Kind(

@@ -28,7 +28,9 @@ def fuzzy_residuals(books: DataFrame) -> DataFrame:
     return open_rows(books).withColumn("scope", scope)
 
 
-def fuzzy_description_join(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def fuzzy_description_join(
+    books: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """Every ledger and bank row that are near and read alike, with their ``score``."""
     return similar_rows(books, settings).pairs()
 
@@ -48,7 +50,9 @@ def fuzzy_unmatched(
     return to_findings(similar_rows(books, settings, by).unmatched(), kind, [*by, "side", "row_id"])
 
 
-def fuzzy_match_orphan_ids(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def fuzzy_match_orphan_ids(
+    books: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """Each ledger row whose ID the bank lacks, with its best match among the bank's orphans."""
     orphans = orphan_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
     similar = similar_rows(orphans, settings, carry=["txn_id"])

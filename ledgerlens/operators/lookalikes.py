@@ -122,7 +122,7 @@ def approx_late_matches(books: DataFrame, min_score: int = 90, recall: float = 0
     rows = checkpoint(
         open_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
         .where(has_words())
-        .select("side", "row_id", F.col("txn_ts").cast("date").alias("day"), normal_form().alias("text"))
+        .select("side", "row_id", F.expr("date(txn_ts) AS day"), normal_form().alias("text"))
     )
     texts = checkpoint(
         rows.groupBy("text")

@@ -67,7 +67,9 @@ def mistyped_id_pairs(books: DataFrame) -> DataFrame:
         one_side(orphans, side, SHARED, "digits", "row_id", "txn_id") for side in (LEDGER, BANK)
     )
     close = checkpoint(_close_digits(orphans))
-    halves = tiled_join(ledger, close, [*SHARED, "ledger_digits"], ["ledger_row_id"], ["bank_digits"])
+    halves = tiled_join(
+        ledger, close, [*SHARED, "ledger_digits"], ["ledger_row_id"], ["bank_digits"]
+    )
     pairs = tiled_join(halves, bank, [*SHARED, "bank_digits"], ["ledger_row_id"], ["bank_row_id"])
     return pairs.select(
         "ledger_row_id", "bank_row_id", "ledger_txn_id", "bank_txn_id", "amount", "slip"

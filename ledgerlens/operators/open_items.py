@@ -56,10 +56,11 @@ def month_end_open_items(books: DataFrame, first_month: date, last_month: date)
     )
     start = F.greatest(opened, F.lit(first_month.replace(day=1)))
     stop = F.least(F.add_months(cleared, -1), F.lit(last_month.replace(day=1)))
+    steps = F.sequence(F.lit(0), F.months_between(stop, start).cast("int"))
     month = F.add_months(start, F.col("step"))
     return (
         spans.where(start <= stop)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.months_between(stop, start).cast("int"))))
+        .withColumn("step", F.explode(steps))
         .groupBy(F.last_day(month).alias("month_end"), "account_id", "side")
         .agg(
             F.sum("rows").alias("open_rows"),

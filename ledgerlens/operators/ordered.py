@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import Groups, Running, run_in_slices
+from ledgerlens.operators.skew import Groups, Running
 from ledgerlens.storage import checkpoint
 
 
@@ -32,7 +32,7 @@ def aggregate_as_of(
     )
 
 
-def ranked_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def ranked_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The distinct non-null values of each group, with their place in rising order.
 
     ``copies`` is the number of rows with the value, ``rank`` the position of the last of them
@@ -41,12 +41,8 @@ def ranked_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
     counted = checkpoint(
         rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("copies"))
     )
-    rank = Running.sum(F.col("copies"))
-    if by:
-        groups = Groups.of(counted, by).with_totals(n=F.sum("copies"))
-        return groups.with_running([value], rank=rank).rows()
-    size = counted.agg(F.sum("copies")).scalar()
-    return run_in_slices(counted, [], [value], rank=rank).withColumn("n", size)
+    groups = Groups.of(counted, by).with_totals(n=F.sum("copies"))
+    return groups.with_running([value], rank=Running.sum(F.col("copies"))).rows()
 
 
 def percentiles(value: str, percents: Mapping[str, int]) -> list[Column]:

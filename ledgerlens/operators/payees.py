@@ -18,14 +18,13 @@ from ledgerlens.storage import checkpoint
 
 LETTERS = r"\p{L}+"
 
-# Boilerplate is sought among this many of the commonest words, and must be in this share of the
-# distinct phrases and in at least this many.
-COMMON_WORDS = 500
+# Boilerplate must be in this share of the distinct phrases, and in at least this many. The share
+# also bounds how many such words there can be.
 BOILERPLATE_SHARE = 0.004
 BOILERPLATE_PHRASES = 5
 
-# A word that has one companion in more than this share of its phrases belongs to a name.
-COMPANION_SHARE = 0.55
+# A word that spends more than this share of its rows with one payee is part of that payee's name.
+ONE_PAYEE_SHARE = 1 / 3
 
 # A name is merged only into one that holds this share of all rows it could stand for.
 DOMINANCE = 0.6
@@ -36,37 +35,43 @@ LONGEST_PAYEE_WORDS = 4
 
 def _phrase() -> Column:
     """A description's words without numbers, spelt as they come back from a bank's capitals."""
-    folded = F.upper(F.regexp_replace("description", r"\p{M}", ""))
+    folded = F.regexp_replace(F.upper("description"), r"\p{M}", "")
     return F.array_join(words(folded, LETTERS), " ")
 
 
-def learn_boilerplate(phrases: DataFrame) -> list[str]:
-    """Words such as "invoice" or "ltd": common in ``phrases``, and next to ever-changing others.
+def learn_boilerplate(phrases: DataFrame) -> DataFrame:
+    """Each ``word``, such as "invoice" or "ltd", that is common and goes with many payees.
 
-    ``phrases`` holds each ``phrase`` once. That keeps a much-used payee from looking like
-    boilerplate, and so does the constant company that its words keep.
+    ``phrases`` holds each ``phrase`` once, with its ``rows``. The rarest word of a phrase stands
+    in for its payee, which is not known yet.
     """
+    each_word = F.explode(F.array_distinct(F.split("phrase", " ")))
+    uses = phrases.withColumn("word", each_word)
+    frequencies = uses.groupBy("word").count()
     least = max(BOILERPLATE_PHRASES, BOILERPLATE_SHARE * phrases.count())
-
-    neighbours = F.expr("array_distinct(array('', get(words, place - 1), get(words, place + 1)))")
-    alone = F.col("companion") == ""
-    common = (
-        phrases.select(F.array_distinct(F.split("phrase", " ")).alias("words"))
-        .select("words", F.posexplode("words").alias("place", "word"))
-        .select("word", F.explode(neighbours).alias("companion"))
-        .groupBy("word", "companion")
-        .count()
+    return (
+        lookup(uses, frequencies, ["word"], spread=["phrase"])
+        .groupBy("phrase", "rows")
+        .agg(F.min_by("word", F.struct("count", "word")).alias("rarest"))
+        .withColumn("word", each_word)
+        .groupBy("word", "rarest")
+        .agg(F.count("*").alias("phrases"), F.sum("rows").alias("rows"))
         .groupBy("word")
-        .agg(
-            F.max(F.when(alone, F.col("count"))).alias("phrases"),
-            F.max(F.when(~alone, F.col("count"))).alias("with_best_companion"),
-        )
-        .where(F.col("phrases") >= least)
-        .where(F.col("with_best_companion") <= F.col("phrases") * COMPANION_SHARE)
-        .orderBy(F.desc("phrases"), "word")
-        .limit(COMMON_WORDS)
+        .agg(F.sum("phrases").alias("phrases"), F.expr("max(rows) / sum(rows) AS with_one_payee"))
+        .where((F.col("phrases") >= least) & (F.col("with_one_payee") <= ONE_PAYEE_SHARE))
+        .select("word")
+    )
+
+
+def _with_names(phrases: DataFrame) -> DataFrame:
+    """Add the ``name`` that is left without boilerplate; the whole phrase if nothing is."""
+    alternatives = F.array_join(F.collect_list("word"), "|")
+    pattern = F.format_string(r"(?:^| )(?:%s)(?= |$)", alternatives)
+    boilerplate = learn_boilerplate(phrases).agg(pattern).scalar()
+    name = F.trim(F.regexp_replace("phrase", boilerplate, F.lit("")))
+    return phrases.withColumn("name", name).withColumn(
+        "name", F.expr("if(name = '', phrase, name)")
     )
-    return [row.word for row in common.collect()]
 
 
 def _corruptions(name: Column) -> Column:
@@ -131,10 +136,7 @@ def payee_name_groups(books: DataFrame) -> DataFrame:
     phrases = checkpoint(
         descriptions.groupBy("phrase").agg(F.expr("sum(ledger_rows + bank_rows) AS rows"))
     )
-    boilerplate = learn_boilerplate(phrases)
-    telling = F.filter(F.split("phrase", " "), lambda word: ~word.isin(boilerplate))
-    name = F.coalesce(F.nullif(F.array_join(telling, " "), F.lit("")), "phrase")
-    named = checkpoint(phrases.withColumn("name", name))
+    named = checkpoint(_with_names(phrases))
     names = checkpoint(
         named.groupBy("name").agg(F.sum("rows").alias("rows"), F.xxhash64("name").alias("name_id"))
     )

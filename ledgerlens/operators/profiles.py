@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.id_matching import has_id, on_side
-from ledgerlens.operators.ordered import percentiles, ranked_values
-from ledgerlens.schema import BANK, LEDGER
+from ledgerlens.schema import BANK, LEDGER, MONEY
 
-# 2**16 registers give a standard error of about 0.4%; a sketch of a small account stays small.
-SKETCH_BITS = 16
+# 2**16 registers give a standard error of about 0.4%; a small account's sketch stays small.
+ID_SKETCH_BITS = 16
 
-QUANTILES = {"p50": 50, "p95": 95, "p99": 99}
+# Keeps a quantile's position within about 0.02% of the group's size. Smaller groups are exact.
+QUANTILE_SKETCH_SIZE = 16_384
+QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# A quantile's position is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 10_000
+TASKS_PER_BUNDLE = 512
 
-# The quantile sketch holds doubles, which keep all four decimals only below this magnitude.
-LARGEST_SKETCHED_AMOUNT = 10**11
+
+def _bundle() -> Column:
+    """Every task has a sketch of a large account; merging by bundle first shares out that work."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("bundle")
 
 
 def approx_id_overlap(books: DataFrame) -> DataFrame:
@@ -24,47 +26,49 @@ def approx_id_overlap(books: DataFrame) -> DataFrame:
 
     One row per account, and one with a null ``account_id`` for the whole books.
     """
+    sides = LEDGER, BANK
     identity = F.when(has_id(), F.xxhash64("txn_id"))
-    per_account = books.groupBy("account_id").agg(
-        *(F.hll_sketch_agg(on_side(s, identity), SKETCH_BITS).alias(s) for s in (LEDGER, BANK))
-    )
-    overall = per_account.agg(F.lit(None), F.hll_union_agg(LEDGER), F.hll_union_agg(BANK))
+    sketched = [F.hll_sketch_agg(on_side(s, identity), ID_SKETCH_BITS).alias(s) for s in sides]
+    merged = [F.hll_union_agg(side).alias(side) for side in sides]
+    bundles = books.groupBy("account_id", _bundle()).agg(*sketched)
+    per_account = bundles.groupBy("account_id").agg(*merged)
+
     ledger, bank = F.col("ledger_ids"), F.col("bank_ids")
-    united = F.hll_sketch_estimate(F.hll_union(LEDGER, BANK))
+    united = F.hll_sketch_estimate(F.hll_union(*sides))
     return (
-        per_account.union(overall)
-        .withColumns({f"{side}_ids": F.hll_sketch_estimate(side) for side in (LEDGER, BANK)})
+        per_account.union(bundles.agg(F.lit(None), *merged))
+        .withColumns({f"{side}_ids": F.hll_sketch_estimate(side) for side in sides})
         .withColumn("either_ids", F.least(F.greatest(united, ledger, bank), ledger + bank))
         .withColumn("shared_ids", ledger + bank - F.col("either_ids"))
-        .drop(LEDGER, BANK)
-    )
-
-
-def _profile(rows: DataFrame, size: Column, quantiles: list[Column]) -> DataFrame:
-    return rows.groupBy("side", "account_id").agg(
-        size.alias("n"),
-        F.min("amount").alias("min_amount"),
-        *quantiles,
-        F.max("amount").alias("max_amount"),
+        .drop(*sides)
     )
 
 
 def approx_amount_quantiles(books: DataFrame) -> DataFrame:
-    """The count, extremes and approximate quantiles of the amounts; each is an actual amount.
+    """The count, extremes and approximate quantiles of the amounts.
 
-    One row per book and account, and one per book with a null ``account_id``. Books with
-    amounts too large for the sketch are ranked exactly instead.
+    One row per book and account, and one per book with a null ``account_id``. Amounts are
+    sketched as whole numbers of their smallest unit, so each quantile is an actual amount.
     """
-    amounts = books.where(F.col("amount").isNotNull())
-    rows = amounts.select(
-        "side", F.explode(F.array("account_id", F.lit(None))).alias("account_id"), "amount"
+    units = (F.col("amount") * 10**MONEY.scale).cast("long")
+    bundles = (
+        books.where("amount IS NOT NULL")
+        .groupBy("side", "account_id", _bundle())
+        .agg(
+            F.count("*").alias("n"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("most"),
+            F.kll_sketch_agg_bigint(units, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    sketchable = F.col("amount").between(-LARGEST_SKETCHED_AMOUNT, LARGEST_SKETCHED_AMOUNT)
-    if not amounts.where(~sketchable).isEmpty():
-        ranked = ranked_values(rows, "amount", ["side", "account_id"])
-        return _profile(ranked, F.sum("copies"), percentiles("amount", QUANTILES))
-    shares = [percent / 100 for percent in QUANTILES.values()]
-    sketch = F.percentile_approx("amount", shares, QUANTILE_ACCURACY)
-    return _profile(
-        rows, F.count("*"), [sketch[place].alias(name) for place, name in enumerate(QUANTILES)]
+
+    def quantile(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(share))
+        return (found.cast("decimal(18,0)") / 10**MONEY.scale).cast(MONEY)
+
+    return bundles.groupingSets([["side", "account_id"], ["side"]], "side", "account_id").agg(
+        F.sum("n").alias("n"),
+        F.min("least").alias("min_amount"),
+        *(quantile(share).alias(name) for name, share in QUANTILES.items()),
+        F.max("most").alias("max_amount"),
     )

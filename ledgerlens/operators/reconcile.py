@@ -74,7 +74,8 @@ def match_waterfall(books: DataFrame, settings: MatchSettings = MatchSettings())
         return rows.join(cleared.select(*ROW, F.lit(True).alias(flag)).distinct(), ROW, "left")
 
     rest = flagged.where(is_open)
-    rest = checkpoint(mark(rest, near_rows(rest, settings.window, ["account_id", "amount"]), "by_amount"))
+    equal_amounts = near_rows(rest, settings.window, ["account_id", "amount"])
+    rest = checkpoint(mark(rest, equal_amounts, "by_amount"))
     similar = similar_rows(rest.where(F.col("by_amount").isNull()), settings, ["account_id"])
     stage = (
         F.when(F.col("by_amount"), "amount_date")
@@ -103,7 +104,8 @@ def reconciliation_groups(books: DataFrame, settings: MatchSettings = MatchSetti
     nodes = rows.withColumn("row_id", F.col("node"))
     by_amount = near_rows(nodes, settings.window, ["account_id", "amount"]).select("row_id", "hub")
     edges = similar_rows(nodes, settings, ["account_id"]).edges().union(by_amount)
-    linked = checkpoint(rows.select(*ROW, "amount", "node").join(connected_components(edges), "node"))
+    components = connected_components(edges)
+    linked = checkpoint(rows.select(*ROW, "amount", "node").join(components, "node"))
 
     signed = F.when(is_ledger(), F.col("amount")).otherwise(-F.col("amount"))
     difference = F.coalesce("net", F.lit(0)).cast(MONEY_TOTAL)

@@ -15,8 +15,8 @@ from ledgerlens.functions.money import absolute_total, total
 from ledgerlens.functions.times import month_of
 from ledgerlens.operators.findings import HIGH_RISK, to_findings
 from ledgerlens.operators.ordered import percentiles, ranked_values
-from ledgerlens.operators.skew import Groups, memory_rows
-from ledgerlens.storage import checkpoint
+from ledgerlens.operators.skew import Groups, for_python, lookup, memory_rows
+from ledgerlens.storage import checkpoint, write_output
 
 MODEL_SCHEMA = "amount_splits array<double>, scores array<double>, training_rows long, cut double"
 
@@ -36,13 +36,13 @@ def _is_drawn(rows: Column, settings: RiskSettings) -> Column:
     return F.xxhash64("row_id", F.lit(settings.seed)) / 2.0**64 + 0.5 <= chance
 
 
-def _score_percentile(scored: DataFrame, share: Column) -> DataFrame:
-    """One row with the exact, interpolated percentile of ``score``.
+def _cuts(scored: DataFrame, contamination: float, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``cut``: the exact, interpolated percentile of ``score`` for the quota.
 
-    A forest has a fixed number of cells and so of distinct scores, whatever the ledger's size.
+    A forest has a fixed number of cells and so of distinct scores, whatever the group's size.
     """
-    histogram = scored.groupBy("score").count()
-    return histogram.agg(F.percentile("score", share, F.col("count")))
+    cut = F.percentile("score", 1 - contamination, F.col("count")).alias("cut")
+    return scored.groupBy(*by, "score").count().groupBy(*by).agg(cut)
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class RiskModel:
     def with_cut(self, features: DataFrame, contamination: float) -> "RiskModel":
         """Place the cut so that the share ``contamination`` of ``features`` lies above it."""
         scored = features.select(self.score().alias("score"))
-        (cut,) = _score_percentile(scored, F.lit(1 - contamination)).first()
+        (cut,) = _cuts(scored, contamination).first()
         return RiskModel(self.forest, self.training_rows, 1.0 if cut is None else cut)
 
     def score(self, amount: Column | str = "amount", hour: Column | str = "hour_of_day") -> Column:
@@ -108,7 +108,7 @@ class RiskModel:
                 "cut": pa.array([self.cut], pa.float64()),
             }
         )
-        spark.createDataFrame(row).write.parquet(f"{folder}/risk_model", mode="overwrite")
+        write_output(spark.createDataFrame(row), f"{folder}/risk_model")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
@@ -151,7 +151,7 @@ def _score_each_group(features: DataFrame, by: Sequence[str], settings: RiskSett
     drawn = _is_drawn(F.col("_rows"), settings)
     destinations = F.when(drawn, F.sequence(F.lit(0), shards - 1)).otherwise(F.array(home))
     scored = features.withColumn("score", F.lit(None).cast("double")).schema.toNullable()
-    return (
+    sharded = (
         Groups.of(features, by)
         .with_totals(_rows=F.count("*"))
         .rows()
@@ -163,9 +163,8 @@ def _score_each_group(features: DataFrame, by: Sequence[str], settings: RiskSett
                 "_value": F.col("amount").cast("double"),
             }
         )
-        .groupBy(*by, "_shard")
-        .applyInArrow(fit_and_score, scored)
     )
+    return for_python(sharded, [*by, "_shard"]).applyInArrow(fit_and_score, scored)
 
 
 def isolation_scores_by_group(
@@ -173,12 +172,8 @@ def isolation_scores_by_group(
 ) -> DataFrame:
     """``risk_features`` with ``score`` and ``high_risk`` under each group's own forest and cut."""
     scored = checkpoint(_score_each_group(risk_features(ledger), by, settings))
-    return (
-        Groups.of(scored, by)
-        .with_totals(cut=F.percentile("score", 1 - settings.contamination))
-        .rows()
-        .select(*scored.columns, (F.col("score") > F.col("cut")).alias("high_risk"))
-    )
+    with_cuts = lookup(scored, _cuts(scored, settings.contamination, by), by)
+    return with_cuts.select(*scored.columns, F.expr("score > cut AS high_risk"))
 
 
 def high_risk_transactions(

@@ -1,6 +1,7 @@
 """Views that set the results of several checks side by side."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +79,10 @@ def multi_flag_entries(
         "duplicated": copies.rows(),
         "high_risk": fit_risk_model(features, config.risk).flag(features),
     }
-    first, *others = (rows.select(*shown, F.lit(name).alias("flag")) for name, rows in checks.items())
-    for flagged in others:
-        first = first.union(flagged)
+    flagged = (rows.select(*shown, F.lit(name).alias("flag")) for name, rows in checks.items())
     return (
-        first.groupBy(*shown)
+        reduce(DataFrame.union, flagged)
+        .groupBy(*shown)
         .agg(
             *(F.max(F.col("flag") == name).alias(name) for name in checks),
             F.count("*").cast("int").alias("flag_count"),

@@ -46,7 +46,8 @@ def _link_wordings(rows: DataFrame, block: Sequence[str], min_score: int) -> Dat
     candidates = tiled_join(
         delegates(LEDGER), delegates(BANK), block, ["ledger_wording"], ["bank_wording"]
     ).where(within_reach() & may_score_above(LEDGER, BANK, min_score))
-    ends = [f"{side}_{name}" for side in (LEDGER, BANK) for name in ("wording", "delegate", "reach")]
+    kept = "wording", "delegate", "reach"
+    ends = [f"{side}_{column}" for side in (LEDGER, BANK) for column in kept]
     score = similarity("ledger_text", "bank_text").alias("score")
     return candidates.select(*block, *ends, score).where(F.col("score") > min_score)
 

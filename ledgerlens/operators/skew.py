@@ -13,7 +13,7 @@ from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.storage import checkpoint, reads_at_most
@@ -45,6 +45,15 @@ def memory_rows(spark: SparkSession) -> int:
     return PIECES_IN_MEMORY * piece_rows(spark)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_python(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for a Python step. Spark would merge its tasks by bytes, not by their work."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a frame that are too big for one task, as ``{key hash: pieces}``."""
@@ -198,16 +207,21 @@ def _run_in_window(
 
 
 def run_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **figures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    pieces: int = MAX_PIECES,
+    **figures: Running,
 ) -> DataFrame:
     """Running figures over a few large groups, or over the whole table if ``keys`` is empty.
 
-    The rows are range-partitioned into slices. Each slice runs on its own and then takes over
-    the total of the slices before it.
+    The rows are range-partitioned into at most ``pieces`` slices. Each slice runs on its own and
+    then takes over the total of the slices before it.
     """
+    slices = min(pieces, shuffle_partitions(rows.sparkSession))
     # The checkpoint freezes the sampled slice bounds for the two readers below.
     sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -217,7 +231,7 @@ def run_in_slices(
             for name, figure in figures.items()
         )
     )
-    within = _run_in_window(sliced, slice_keys, order, figures)
+    within = _run_in_window(sliced.repartitionById(slices, "_slice"), slice_keys, order, figures)
     merged = {
         name: figure.merge(F.col(f"_carried_{name}"), F.col(name))
         for name, figure in figures.items()
@@ -240,7 +254,8 @@ class Groups:
 
     keys: tuple[str, ...]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    hot_pieces: int = 0
 
     @classmethod
     def of(
@@ -249,12 +264,13 @@ class Groups:
         """Group ``rows`` by ``keys``, in which nulls are equal. See ``lookup`` for sampling."""
         (hot,) = HotKeys.find(keys, rows if sample_from is None else sample_from)
         if not hot:
-            return cls(hot.keys, rows, None)
+            return cls(hot.keys, rows)
         marked = hot.mark(rows)
         return cls(
             hot.keys,
             marked.where("_pieces = 1").drop("_pieces"),
             marked.where("_pieces > 1").drop("_pieces"),
+            sum(hot.pieces.values()),
         )
 
     def _apply(
@@ -282,7 +298,7 @@ class Groups:
         """Add aggregates over each row and the rows that precede it in ``order``."""
         return self._apply(
             lambda rows: _run_in_window(rows, self.keys, order, figures),
-            lambda rows: run_in_slices(rows, self.keys, order, **figures),
+            lambda rows: run_in_slices(rows, self.keys, order, self.hot_pieces, **figures),
         )
 
     def where(self, condition: Column | str) -> "Groups":

@@ -32,7 +32,7 @@ from ledgerlens.operators.validation import (
 )
 from ledgerlens.schema import FINDING_COLUMNS, is_bank, is_ledger
 from ledgerlens.sources.csv_files import write_csv, write_findings_csv, write_summary
-from ledgerlens.storage import checkpoint
+from ledgerlens.storage import checkpoint, write_output
 
 logger = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ class Audit:
             F.count_if(is_ledger() & invalid).alias("ledger_invalid"),
             F.count_if(is_bank() & invalid).alias("bank_invalid"),
         )
-        pairs = "matched_pairs_with_nulls" if self.config.matching.null_ids_match else "matched_pairs"
+        null_ids_match = self.config.matching.null_ids_match
+        pairs = "matched_pairs_with_nulls" if null_ids_match else "matched_pairs"
         matched = matched_count(self.books.where(~invalid)).select(pairs).toDF("matched_pairs")
         found = self.findings.where("run_seq > 0").agg(
             *(F.count_if(is_kind(*counted)).alias(name) for name, counted in CHECK_COUNTS.items())
@@ -111,7 +112,7 @@ class Audit:
 
     def write(self, folder: str) -> None:
         """Replace the audit's outputs under ``folder``; ``metrics`` is written last."""
-        self.quarantine().write.parquet(f"{folder}/quarantine", mode="overwrite")
+        write_output(self.quarantine(), f"{folder}/quarantine")
         write_findings_csv(self.report, folder)
         write_summary(findings_summary(self.report), folder)
         write_csv(findings_rollup(self.report), f"{folder}/breakdown")
@@ -122,7 +123,7 @@ class Audit:
 def _refuse_violations(quarantine: DataFrame) -> None:
     tally = list_violations(quarantine).groupBy("side", "column_name", "rule").count().collect()
     if tally:
-        details = (f"{side} {column} {rule}: {count}" for side, column, rule, count in sorted(tally))
+        details = sorted(f"{side} {column} {rule}: {count}" for side, column, rule, count in tally)
         raise InvalidInputError(f"the input breaks the rules ({'; '.join(details)})")
 
 

@@ -83,7 +83,7 @@ def audit_files(
     rows = records.where(F.col("side").isin(LEDGER, BANK)).select(
         *AUDIT, "side", F.col("line_no").alias("row_id"), *TRANSACTION_COLUMNS
     )
-    books = checkpoint(lookup(rows, gate.where("verdict = 'accepted'").select(*AUDIT), AUDIT, "semi"))
+    books = checkpoint(lookup(rows, gate.where("verdict = 'accepted'"), AUDIT, "semi"))
     checks = all_checks if score_risk else rule_checks
     findings = union_findings(*checks(books, config, AUDIT), by=AUDIT)
     report = dedup_findings(findings, "run_seq", AUDIT).select(*AUDIT, *FINDING_COLUMNS)

@@ -10,7 +10,7 @@ from ledgerlens.operators.validation import checked_books, validate_inputs
 from ledgerlens.schema import EXPORT_FILES, FINDINGS, TRANSACTION_COLUMNS, struct_of
 from ledgerlens.sources.exports import RECORD_COLUMNS, current_files, file_layouts, parse_records
 from ledgerlens.sources.loads import LOAD_NO, LoadTable
-from ledgerlens.storage import checkpoint
+from ledgerlens.storage import checkpoint, write_output
 
 APPLIED_FILES = T.StructType(
     [EXPORT_FILES[name] for name in ("audit_id", "side", "file_id", "received_ts")]
@@ -27,14 +27,14 @@ CURRENT_RECORDS = struct_of(
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
+    write_output(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def screen_books(ledger: DataFrame, bank: DataFrame, as_of: datetime, folder: str) -> DataFrame:
     """Replace the tables ``valid`` and ``quarantine`` under ``folder``; return the quarantine."""
     valid, quarantine = validate_inputs(checked_books(ledger, bank), as_of)
-    _store(valid, f"{folder}/valid")
+    write_output(valid, f"{folder}/valid")
     return _store(quarantine, f"{folder}/quarantine")
 
 
@@ -44,8 +44,8 @@ def load_exports(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     Malformed records also go to the table ``quarantine``, with the text that was sent.
     """
     records = checkpoint(parse_records(file_layouts(files, lines), lines))
-    malformed = records.where("malformed").select("file_id", "line_no", "audit_id", "side", "line_text")
-    _store(malformed, f"{folder}/quarantine")
+    as_sent = ["file_id", "line_no", "audit_id", "side", "line_text"]
+    write_output(records.where("malformed").select(*as_sent), f"{folder}/quarantine")
     return _store(records.select(*RECORD_COLUMNS), f"{folder}/records")
 
 

@@ -45,7 +45,9 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_SCHEMA_SQL = f"{VALIDATE_ENTRIES_SQL} WHERE rule = 'missing_value'"
 
 
-def check_future_dates(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+def check_future_dates(
+    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME
+) -> DataFrame:
     """The rows that are dated after the audit time."""
     return _breaking(read_books(spark, data_dir), validation.check_future_dates(as_of))
 
@@ -80,12 +82,15 @@ def audit_books(
 # The report of ``audit_books`` without the findings of the risk model.
 RULE_FINDINGS_OF_VALID_ROWS_SQL = f"""
 WITH {sql.VIOLATIONS},
-books AS (SELECT *, 0 AS scope_id FROM ({sql.BOTH_BOOKS}) ANTI JOIN violations USING (side, row_id)),
+books AS (
+    SELECT *, 0 AS scope_id FROM ({sql.BOTH_BOOKS}) ANTI JOIN violations USING (side, row_id)),
 {sql.UNRECONCILED}, {sql.rule_findings("unreconciled")}
 SELECT {sql.FINDING} FROM rule_findings"""
 
 
-def audit_books_lenient(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+def audit_books_lenient(
+    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME
+) -> DataFrame:
     """The report under the lenient settings: any ID passes and matching is by ID alone."""
     return run_audit(*read_books_as_stored(spark, data_dir), as_of, config=LENIENT).report
 

@@ -14,7 +14,9 @@ from ledgerlens.storage import new_work_folder
 from ledgerlens.streaming.feeds import period_number
 
 
-def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load files with differing headers and notations into one typed table, and return it."""
     folder = output_dir or new_work_folder(spark, "csv-load")
     return load_exports(*read_exports(spark, data_dir), folder)

@@ -36,7 +36,9 @@ LEFT JOIN unreconciled u USING (side, row_id) LEFT JOIN duplicates d USING (side
 GROUP BY b.account_id"""
 
 
-def multi_flag_entries(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+def multi_flag_entries(
+    spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME
+) -> DataFrame:
     """Ledger transactions that several independent checks flag at once."""
     return scorecards.multi_flag_entries(read_books(spark, data_dir), as_of)
 

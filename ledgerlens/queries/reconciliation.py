@@ -103,7 +103,8 @@ def month_end_open_items(
 ) -> DataFrame:
     """What was outstanding at every month end, and how much of it cleared later."""
     last_month_end = as_of.date().replace(day=1) - timedelta(days=1)
-    return open_items.month_end_open_items(read_books(spark, data_dir), since.date(), last_month_end)
+    books = read_books(spark, data_dir)
+    return open_items.month_end_open_items(books, since.date(), last_month_end)
 
 
 MONTH_END_OPEN_ITEMS_SQL = f"""

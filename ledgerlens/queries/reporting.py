@@ -37,7 +37,9 @@ def write_findings_report(
 WRITE_FINDINGS_REPORT_SQL = f"WITH {sql.REPORT} SELECT {sql.FINDING} FROM report"
 
 
-def findings_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def findings_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write and return the summary for management: findings and money by type and severity."""
     summary = checkpoint(findings.findings_summary(dedup_findings(spark, data_dir)))
     write_summary(summary, output_dir or new_work_folder(spark, "findings-summary"))
@@ -92,7 +94,8 @@ WITH runs AS (
     FROM prior_findings GROUP BY run_no),
 states AS (
     SELECT run_no, finding_type, list_contains(seen, run_no) AS here,
-           coalesce(list_contains(seen, previous), false) AS before, list_min(seen) < run_no AS known
+           coalesce(list_contains(seen, previous), false) AS before,
+           list_min(seen) < run_no AS known
     FROM runs, (SELECT finding_type, list(run_no) AS seen
                 FROM prior_findings GROUP BY finding_type, {sql.TRANSACTION}))
 SELECT run_no, finding_type, count(*) FILTER (here AND NOT known) AS new_count,

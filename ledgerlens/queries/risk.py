@@ -14,7 +14,8 @@ from ledgerlens.storage import new_work_folder
 
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the risk model sees of each ledger transaction: its amount and hour of day."""
-    return risk.risk_features(read_ledger(spark, data_dir)).select("row_id", "amount", "hour_of_day")
+    features = risk.risk_features(read_ledger(spark, data_dir))
+    return features.select("row_id", "amount", "hour_of_day")
 
 
 RISK_FEATURES_SQL = """
@@ -59,6 +60,6 @@ def risk_drift_by_month(
     folder = output_dir or new_work_folder(spark, "risk-drift")
     ledger = read_ledger(spark, data_dir)
     start, end = map(local_time, baseline)
-    training = risk.risk_features(ledger).where((F.col("txn_ts") >= start) & (F.col("txn_ts") < end))
-    risk.fit_risk_model(training).save(spark, folder)
+    training = ledger.where((F.col("txn_ts") >= start) & (F.col("txn_ts") < end))
+    risk.fit_risk_model(risk.risk_features(training)).save(spark, folder)
     return risk.risk_drift_by_month(ledger, risk.RiskModel.load(spark, folder))

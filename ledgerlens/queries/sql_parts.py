@@ -109,7 +109,8 @@ def benford_anomalies(rule: str = "significant", basis: str = "counts") -> str:
     SELECT scope_id, 'Benford Anomaly' AS finding_type, 'N/A' AS txn_id, NULL::TIMESTAMP AS txn_ts,
            NULL::DECIMAL(18, 4) AS amount, 'First-digit distribution deviates' AS description,
            'High' AS severity,
-           printf('Possible data manipulation or error in ledger amounts (p=%.4f)', p_value) AS notes
+           printf('Possible data manipulation or error in ledger amounts (p=%.4f)', p_value)
+               AS notes
     FROM {digit_test("books WHERE side = 'ledger'", rule, basis)} WHERE anomalous)"""
 
 
@@ -155,7 +156,8 @@ def rule_findings(reconciliation: str, rule: str = "significant", basis: str = "
     """``rule_findings``: the rows of ``reconciliation`` and of the three other rule checks."""
     checks = (reconciliation, "duplicates", "zero_amounts", "benford_anomalies")
     united = " UNION ".join(f"SELECT scope_id, {FINDING} FROM {check}" for check in checks)
-    return f"{DUPLICATES}, {ZERO_AMOUNTS}, {benford_anomalies(rule, basis)}, rule_findings AS ({united})"
+    anomalies = benford_anomalies(rule, basis)
+    return f"{DUPLICATES}, {ZERO_AMOUNTS}, {anomalies}, rule_findings AS ({united})"
 
 
 # Needs ``WITH RECURSIVE`` and ``edges(a, b)``. Labels each node with the lowest that it reaches.

@@ -1,7 +1,7 @@
 """Queries that backfill a continuous job from the stored tables and return its result."""
 
-from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from ledgerlens.queries.period import AUDIT_TIME, SECOND_YEAR_START
 from ledgerlens.sources.tables import read_findings_log, read_ledger, read_table
 from ledgerlens.storage import new_work_folder
 from ledgerlens.streaming.alerts import DuplicateAlerts, FuzzyMatcher, OverdueAlerts, RiskAlerts
-from ledgerlens.streaming.feeds import BOOK_FEEDS, backfill
+from ledgerlens.streaming.feeds import backfill
 from ledgerlens.streaming.intake import EntryIntake, ExportAuditor
 from ledgerlens.streaming.job import StreamJob
 from ledgerlens.streaming.monitors import BenfordMonitor, FindingsMonitor, IdStatusMonitor
 
 
-def _as_delivered(job: StreamJob, data_dir: str, tables: Sequence[str] = BOOK_FEEDS) -> DataFrame:
-    history = {name: read_table(job.spark, data_dir, name) for name in tables}
+def _as_delivered(job: StreamJob, data_dir: str) -> DataFrame:
+    history = [read_table(job.spark, data_dir, name) for name in job.feeds]
     return backfill(job, history, micros("received_ts"))
 
 
@@ -28,7 +28,8 @@ def stream_ingest_entries(
     spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME
 ) -> DataFrame:
     """Take in both feeds, validating each row, with control totals for every day of delivery."""
-    return _as_delivered(EntryIntake(spark, new_work_folder(spark, "entry-intake"), as_of), data_dir)
+    job = EntryIntake(spark, new_work_folder(spark, "entry-intake"), as_of)
+    return _as_delivered(job, data_dir)
 
 
 STREAM_INGEST_ENTRIES_SQL = f"""
@@ -103,7 +104,7 @@ QUALIFY copy_no > 1"""
 def stream_benford_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accounting month's digit test, kept current while ledger rows arrive."""
     job = BenfordMonitor(spark, new_work_folder(spark, "benford-monitor"))
-    return _as_delivered(job, data_dir, ["ledger_entries"])
+    return _as_delivered(job, data_dir)
 
 
 _AMOUNTS_BY_MONTH = """(
@@ -118,7 +119,7 @@ FROM {sql.digit_test(_AMOUNTS_BY_MONTH)}"""
 def stream_findings_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of findings folded into a register: each once, with how often it has recurred."""
     job = FindingsMonitor(spark, new_work_folder(spark, "findings-monitor"))
-    return backfill(job, {"prior_findings": read_findings_log(spark, data_dir)}, F.col("run_no"))
+    return backfill(job, [read_findings_log(spark, data_dir)], F.col("run_no"))
 
 
 STREAM_FINDINGS_REGISTER_SQL = f"""
@@ -132,9 +133,9 @@ def stream_audit_exports(
     spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME
 ) -> DataFrame:
     """File pairs audited as they come in, and again whenever a file is sent again."""
-    lines = read_table(spark, data_dir, "export_lines")
-    job = ExportAuditor(spark, new_work_folder(spark, "export-audits"), lines, as_of)
-    return _as_delivered(job, data_dir, ["export_files"])
+    read_lines = partial(read_table, spark, data_dir, "export_lines")
+    job = ExportAuditor(spark, new_work_folder(spark, "export-audits"), read_lines, as_of)
+    return _as_delivered(job, data_dir)
 
 
 STREAM_AUDIT_EXPORTS_SQL = f"""
@@ -154,5 +155,5 @@ def stream_risk_alerts(
     ledger = read_ledger(spark, data_dir)
     is_live = F.col("received_ts") >= local_time(live_from)
     fit_risk_model(risk_features(ledger.where(~is_live))).save(spark, folder)
-    job = RiskAlerts(spark, folder, model_dir=folder)
-    return backfill(job, {"ledger_entries": ledger.where(is_live)}, micros("received_ts"))
+    job = RiskAlerts(spark, folder)
+    return backfill(job, [ledger.where(is_live)], micros("received_ts"))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time
 from ledgerlens.operators.skew import Running, run_in_slices
 from ledgerlens.schema import FINDINGS, REPORT_HEADERS, TRANSACTION_HEADERS, SchemaError, struct_of
-from ledgerlens.storage import checkpoint
+from ledgerlens.storage import checkpoint, write_output
 
 # RFC 4180 with a header. Spark would otherwise escape with backslashes and trim what it writes.
 DIALECT = {
@@ -28,8 +28,8 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     and empty text as a quoted one.
     """
     headers = headers or {column: column for column in rows.columns}
-    fields = (F.col(column).cast("string").alias(header) for column, header in headers.items())
-    rows.select(*fields).write.options(**DIALECT).csv(path, mode="overwrite")
+    fields = rows.selectExpr(*(f"string(`{column}`)" for column in headers))
+    write_output(fields.toDF(*headers.values()), path, "csv", **DIALECT)
 
 
 def _number_in_file_order(records: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def _number_in_file_order(records: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("_read_order"),
         )
     )
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_read_order").alias("last"))
+    sizes = placed.groupBy(*block).agg(
+        F.count("*").alias("rows"), F.max("_read_order").alias("last")
+    )
     shifts = run_in_slices(sizes, [], block, through=Running.sum(F.col("rows"))).select(
         *block, (F.col("through") - 1 - F.col("last")).alias("_shift")
     )
@@ -85,7 +87,7 @@ def scan_transactions_csv(
         records = records.withColumn("row_id", F.col(row_id_header).cast("long"))
     else:
         records = _number_in_file_order(records)
-    text = {column: null_if_marker(F.col(header)) for column, header in TRANSACTION_HEADERS.items()}
+    text = {column: null_if_marker(header) for column, header in TRANSACTION_HEADERS.items()}
     raw = [text[column].alias(f"raw_{column}") for column in ("txn_ts", "amount") if keep_raw]
     return records.select(
         "row_id",
@@ -116,7 +118,8 @@ def read_findings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_summary(summary: DataFrame, folder: str) -> None:
     """Replace ``<folder>/summary`` with ``findings_summary``, and ``headline`` with its total."""
-    write_csv(summary.orderBy("finding_type", "severity"), f"{folder}/summary")
+    one_page = summary.repartition(1).sortWithinPartitions("finding_type", "severity")
+    write_csv(one_page, f"{folder}/summary")
     count = F.sum("finding_count")
     headline = F.when(count > 0, F.format_string("Total findings: %d", count))
-    summary.agg(headline.otherwise("No findings.")).write.mode("overwrite").text(f"{folder}/headline")
+    write_output(summary.agg(headline.otherwise("No findings.")), f"{folder}/headline", "text")

@@ -60,20 +60,18 @@ def parse_records(layouts: DataFrame, lines: DataFrame) -> DataFrame:
         ),
     )
     body = lines.where((F.col("line_no") > HEADER_LINE) & (F.col("line_text") != ""))
-    well_formed = F.coalesce(F.array_size("fields") <= F.col("width"), F.lit(False))
 
     def field(column: str) -> Column:
-        return F.when(well_formed, F.get("fields", F.col(f"{column}_at")))
-
-    def text(column: str) -> Column:
-        return fields.null_if_marker(fields.unquote(F.col(column)))
+        return F.expr(f"if(malformed, NULL, get(fields, {column}_at))")
 
     return (
         lookup(body, places, ["file_id"], spread=["line_no"])
         .distinct()
         .withColumn("fields", fields.split_record(F.col("line_text")))
-        .withColumns({"malformed": ~well_formed, **{c: field(c) for c in TRANSACTION_COLUMNS}})
-        .withColumns({column: text(column) for column in TRANSACTION_COLUMNS})
+        .withColumn("malformed", F.expr("fields IS NULL OR array_size(fields) > width"))
+        .withColumns({column: field(column) for column in TRANSACTION_COLUMNS})
+        .withColumns({column: fields.unquote(F.col(column)) for column in TRANSACTION_COLUMNS})
+        .withColumns({column: fields.null_if_marker(column) for column in TRANSACTION_COLUMNS})
         .withColumnsRenamed({"txn_ts": "raw_txn_ts", "amount": "raw_amount"})
         .withColumn("txn_ts", fields.parse_time(F.col("raw_txn_ts")))
         .withColumn("amount", fields.parse_amount(F.col("raw_amount")))
@@ -95,9 +93,9 @@ def file_violations(layouts: DataFrame, records: DataFrame, as_of: datetime) ->
         F.lit(None).cast("string").alias("raw_value"),
     )
 
-    def violation(column_name: str, rule: Column, raw_value: Column) -> Column:
+    def violation(header: str, rule: Column, raw_value: Column) -> Column:
         return F.struct(
-            F.lit(column_name).alias("column_name"), rule.alias("rule"), raw_value.alias("raw_value")
+            F.lit(header).alias("column_name"), rule.alias("rule"), raw_value.alias("raw_value")
         )
 
     raw = {"txn_ts": "raw_txn_ts", "amount": "raw_amount"}
@@ -162,7 +160,8 @@ def resent_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumns(versions)
         .where("old_file_id IS NOT NULL")
     )
-    records = checkpoint(parse_records(file_layouts(last_two, lines), lines).select(*RECORD_COLUMNS))
+    parsed = parse_records(file_layouts(last_two, lines), lines)
+    records = checkpoint(parsed.select(*RECORD_COLUMNS))
     before, after = F.col("rows_before"), F.col("rows_after")
     kind = F.when(before == 0, "added").when(after == 0, "removed").otherwise("recounted")
     return (

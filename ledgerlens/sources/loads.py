@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.storage import locate
+from ledgerlens.storage import locate, write_output
 
 LOAD_NO = "load_no"
 
@@ -36,9 +36,8 @@ class LoadTable:
         return max(self.completed(), default=-1) + 1
 
     def write(self, load_no: int, rows: DataFrame) -> None:
-        writer = rows.selectExpr(*self.schema.names).to(self.schema).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{LOAD_NO}={load_no}")
+        stored = rows.selectExpr(*self.schema.names).to(self.schema)
+        write_output(stored, f"{self.path}/{LOAD_NO}={load_no}")
 
     def _scan(self, loads: Sequence[int]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField(LOAD_NO, T.LongType())])

@@ -1,5 +1,6 @@
-"""The shared storage in which jobs keep intermediate results."""
+"""Where jobs keep intermediate results, and how they replace their outputs."""
 
+import math
 import tempfile
 import uuid
 
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The names that a write by Spark leaves in its folder, whether it finished or not.
+SPARK_OUTPUT_FILES = "{part-*,_SUCCESS,_temporary,__magic*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -42,18 +46,40 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def write_output(
+    rows: DataFrame, path: str, file_format: str = "parquet", **options: object
+) -> None:
+    """Write ``rows`` as the folder ``path``, in place of an earlier or half-written output.
+
+    Raises:
+        FileExistsError: ``path`` holds anything that Spark did not write, which is left alone.
+    """
+    files, folder = locate(rows.sparkSession, path)
+    if files.exists(folder):
+        earlier_output = files.globStatus(folder.suffix(f"/{SPARK_OUTPUT_FILES}")) or ()
+        if len(earlier_output) != len(files.listStatus(folder)):
+            raise FileExistsError(f"{path} holds other files and will not be replaced")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, file_format, "overwrite", **options)
+
+
+def _stored_bytes(spark: SparkSession, source: JavaObject) -> float:
+    kind = source.nodeName()
+    if kind in ("LogicalRelation", "LocalRelation"):
+        return source.stats().sizeInBytes()
+    if kind == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
+        files, folder = locate(spark, source.rdd().getCheckpointFile().get())
+        return files.getContentSummary(folder).getLength()
+    return math.inf
+
+
 def reads_at_most(rows: DataFrame, size: int) -> bool:
     """Whether each table and checkpoint behind ``rows`` is known to hold at most ``size`` bytes.
 
     This runs no job. A source of unknown size counts as large.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for source in map(sources.apply, range(sources.size())):
-        if source.nodeName() == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
-            files, folder = locate(rows.sparkSession, source.rdd().getCheckpointFile().get())
-            stored = files.getContentSummary(folder).getLength()
-        else:
-            stored = source.stats().sizeInBytes() if source.nodeName() == "LogicalRelation" else None
-        if stored is None or stored > size:
-            return False
-    return True
+    return all(
+        _stored_bytes(rows.sparkSession, sources.apply(place)) <= size
+        for place in range(sources.size())
+    )

@@ -35,7 +35,7 @@ def _around(history: DataFrame, batch: DataFrame, margin_days: int) -> DataFrame
 
 
 class DuplicateAlerts(StreamJob):
-    """Alerts on each row that repeats an earlier arrival in its book. Reads both books."""
+    """Alerts on each row that repeats an earlier arrival in its book."""
 
     output_mode = "update"
     keys = (*COPY_KEY, "side")
@@ -56,11 +56,12 @@ class DuplicateAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # A group's size includes this batch, so its new rows are numbered back from the last.
+        latest_first = [F.desc("received_ts"), F.desc("row_id")]
         numbered = (
             Groups.of(checkpoint(batch), self.keys)
             .with_totals(copies=F.max("size"), first_row_id=F.max("first"))
             .where("copies > 1 AND size IS NULL")
-            .with_running([F.desc("received_ts"), F.desc("row_id")], from_last=Running.sum(F.lit(1)))
+            .with_running(latest_first, from_last=Running.sum(F.lit(1)))
             .rows()
             .withColumn("copy_no", F.expr("copies - from_last + 1"))
         )
@@ -71,7 +72,7 @@ class DuplicateAlerts(StreamJob):
 
 
 class OverdueAlerts(StreamJob):
-    """Alerts when a ledger row's ID has not reached the bank feed in time. Reads both books.
+    """Alerts when a ledger row's ID has not reached the bank feed in time.
 
     The clock is the latest delivery of the bank feed, which must come in order of delivery. A
     ledger row stays pending from batch to batch until its ID shows up or the clock passes its
@@ -108,8 +109,9 @@ class OverdueAlerts(StreamJob):
         self.clock.write(batch_no, deliveries.agg(F.max("last_ts").alias("last_ts")))
         overdue = F.col("deadline_ts") < self.clock.read_load(batch_no).scalar()
 
-        pending = self.uncleared.read_load(batch_no - 1).where("overdue IS NOT TRUE").drop("overdue")
-        entries = batch.where("first_ts IS NULL").select(*pending.columns).union(pending)
+        pending = self.uncleared.read_load(batch_no - 1).where("overdue IS NOT TRUE")
+        arrived = batch.where("first_ts IS NULL").drop("first_ts", "last_ts")
+        entries = arrived.unionByName(pending.drop("overdue"))
         sightings = batch.where("first_ts IS NOT NULL").select("txn_id", "first_ts")
         checked = lookup(entries, sightings, ["txn_id"], "left")
         uncleared = checked.where("first_ts IS NULL OR first_ts > deadline_ts")
@@ -121,7 +123,7 @@ class OverdueAlerts(StreamJob):
 
 
 class FuzzyMatcher(StreamJob):
-    """Pairs rows without an ID by account, date and description. Reads both books.
+    """Pairs rows without an ID by account, date and description.
 
     Earlier rows are kept in a table, of which a batch reads only the days that it touches.
     """
@@ -167,11 +169,13 @@ class FuzzyMatcher(StreamJob):
 
 
 class RiskAlerts(StreamJob):
-    """Alerts on the rows that the model saved in ``model_dir`` finds unusual. Reads the ledger."""
+    """Alerts on the rows that the ``RiskModel`` saved in the job's folder finds unusual."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_dir: str):
+    feeds = ("ledger_entries",)
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.model = RiskModel.load(spark, model_dir)
+        self.model = RiskModel.load(spark, folder)
         self.alerts = self.table(
             "alerts", "row_id long, amount decimal(18,4), hour_of_day int, score double, cut double"
         )

@@ -1,6 +1,6 @@
 """Feeds: folders in which Parquet files land, one subfolder per table, read as streams."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import stack_books
 from ledgerlens.sources.tables import TABLES
 from ledgerlens.storage import locate
-from ledgerlens.streaming.job import StreamJob
-
-BOOK_FEEDS = ("ledger_entries", "bank_entries")
+from ledgerlens.streaming.job import BOOK_FEEDS, StreamJob
 
 
 def read_feed(spark: SparkSession, feed_dir: str, tables: Sequence[str]) -> DataFrame:
     """One table as a stream with its declared schema, or both ``BOOK_FEEDS`` as ``books``."""
-    streams = [
-        spark.readStream.schema(TABLES[name]).parquet(f"{feed_dir}/{name}", recursiveFileLookup=True)
-        for name in tables
-    ]
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    streams = [reader.schema(TABLES[name]).parquet(f"{feed_dir}/{name}") for name in tables]
     return stack_books(*streams) if tuple(tables) == BOOK_FEEDS else streams[0]
 
 
@@ -31,26 +27,27 @@ def period_number(rows: DataFrame, order: Column, count: int) -> Column:
 
 
 def backfill(
-    job: StreamJob, history: Mapping[str, DataFrame], order: Column, deliveries: int = 3
+    job: StreamJob, history: Sequence[DataFrame], order: Column, deliveries: int = 3
 ) -> DataFrame:
     """Take a new job through stored history in its original ``order``, and return its result.
 
-    The rows are delivered to ``<job folder>/feed`` a period at a time, and the job is run after
-    each delivery, as it would be by a nightly schedule. It can then go on with live files there.
+    ``history`` holds one table for each of the job's feeds. The rows are delivered to
+    ``<job folder>/feed`` a period at a time, and the job is run after each delivery, as it would
+    be by a nightly schedule. It can then go on with live files there.
     """
     staging_dir, feed_dir = f"{job.folder}/staging", f"{job.folder}/feed"
-    rows = reduce(
-        DataFrame.union, (table.withColumn("feed", F.lit(name)) for name, table in history.items())
-    )
+    tables = zip(job.feeds, history, strict=True)
+    labelled = (table.withColumn("feed", F.lit(name)) for name, table in tables)
+    rows = reduce(DataFrame.union, labelled)
     rows = rows.withColumn("delivery", period_number(rows, order, deliveries))
     rows.write.partitionBy("feed", "delivery").parquet(staging_dir)
 
     for delivery in range(deliveries):
-        for name in history:
+        for name in job.feeds:
             files, staged = locate(job.spark, f"{staging_dir}/feed={name}/delivery={delivery}")
             _, landed = locate(job.spark, f"{feed_dir}/{name}/backfill-{delivery}")
             files.mkdirs(landed.getParent())
             if files.exists(staged) and not files.rename(staged, landed):
                 raise OSError(f"could not deliver {staged} to {landed}")
-        job.catch_up(read_feed(job.spark, feed_dir, list(history)))
+        job.catch_up(read_feed(job.spark, feed_dir, job.feeds))
     return job.read()

@@ -1,5 +1,6 @@
 """Continuous intake: validating book rows, and auditing file pairs as they come in."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,19 +63,22 @@ class EntryIntake(StreamJob):
 class ExportAuditor(StreamJob):
     """Audits a pair of files once both are there, and again whenever one is replaced.
 
-    Reads the list of delivered files; their text is looked up in ``lines``.
+    A file's text must be stored before the file is announced. ``read_lines`` is called for every
+    batch, so that it sees text which was stored after the job started.
     """
 
+    feeds = ("export_files",)
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        lines: DataFrame,
+        read_lines: Callable[[], DataFrame],
         as_of: datetime | None = None,
         config: AuditConfig = LENIENT,
     ):
         super().__init__(spark, folder)
-        self.lines, self.as_of, self.config = lines, as_of, config
+        self.read_lines, self.as_of, self.config = read_lines, as_of, config
         self.arrivals = self.table("arrivals", EXPORT_FILES)
         self.findings = self.table(
             "findings", T.StructType([T.StructField("audit_id", T.LongType()), *FINDINGS])
@@ -92,7 +96,7 @@ class ExportAuditor(StreamJob):
         changed = current.join(seen.where(F.col(LOAD_NO) == batch_no), "file_id", "semi")
         audits = audit_files(
             current.join(changed, AUDIT, "semi"),
-            self.lines,
+            self.read_lines(),
             self.as_of or datetime.now(),
             config=self.config,
             score_risk=False,

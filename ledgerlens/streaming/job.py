@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.loads import LoadTable
 
+BOOK_FEEDS = ("ledger_entries", "bank_entries")
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its progress under one folder.
@@ -15,8 +17,12 @@ class StreamJob(ABC):
     Each micro-batch writes the load with its own number and reads only earlier loads. Spark
     replays an unfinished batch with the same number and rows, so a job that is stopped at any
     point and started again on the same folder loses nothing and repeats nothing.
+
+    Attributes:
+        feeds: The tables that the job reads. Both books come as one ``books`` frame.
     """
 
+    feeds: tuple[str, ...] = BOOK_FEEDS
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -30,7 +30,7 @@ class Monitor(StreamJob, ABC):
 
 
 class IdStatusMonitor(Monitor):
-    """Keeps the match status of every transaction ID current. Reads both books."""
+    """Keeps the match status of every transaction ID current."""
 
     keys = ("txn_id",)
     columns = (
@@ -43,8 +43,9 @@ class IdStatusMonitor(Monitor):
 
 
 class BenfordMonitor(Monitor):
-    """Keeps each accounting month's digit test current. Reads the ledger."""
+    """Keeps each accounting month's digit test current."""
 
+    feeds = ("ledger_entries",)
     keys = ("txn_month",)
     columns = "txn_month date, n long, statistic double, p_value double, anomalous boolean"
 
@@ -62,8 +63,9 @@ class BenfordMonitor(Monitor):
 
 
 class FindingsMonitor(Monitor):
-    """Shows each finding once, with how often and how long it has recurred. Reads the log."""
+    """Shows each finding once, with how often and how long it has recurred."""
 
+    feeds = ("prior_findings",)
     keys = FINDING_KEY
     columns = (
         "finding_type string, txn_id string, txn_ts timestamp_ntz, amount decimal(18,4), "

@@ -116,9 +116,13 @@ def _valid_file(chance: random.Random, side: str) -> list[str]:
 def _exports(chance: random.Random) -> tuple[list[dict], list[dict]]:
     deliveries = [(1, "ledger", 0, [HEADER]), (2, "bank", 0, [HEADER])]
     for number, text in enumerate(ODD_FILES):
-        for audit_id, odd, other in (10 + number, "ledger", "bank"), (20 + number, "bank", "ledger"):
-            deliveries += [(audit_id, odd, 3, text), (audit_id, other, 1, _valid_file(chance, other))]
-        deliveries.append((10 + number, "ledger", 2, _valid_file(chance, "ledger")))
+        deliveries += [
+            (10 + number, "ledger", 3, text),
+            (10 + number, "bank", 1, _valid_file(chance, "bank")),
+            (20 + number, "bank", 3, text),
+            (20 + number, "ledger", 1, _valid_file(chance, "ledger")),
+            (10 + number, "ledger", 2, _valid_file(chance, "ledger")),
+        ]
     for audit_id in range(30, 35):
         for side in ("ledger", "bank") * 3:
             deliveries.append((audit_id, side, chance.randrange(4), _valid_file(chance, side)))
@@ -126,9 +130,8 @@ def _exports(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
     files, lines = [], [{"file_id": 9999, "line_no": 2, "line_text": "of an unlisted file"}]
     for file_id, (audit_id, side, day, text) in enumerate(deliveries):
-        files.append(
-            dict(file_id=file_id, audit_id=audit_id, side=side, file_name="a.csv", received_ts=at(24 * day))
-        )
+        sent = {"file_name": "books.csv", "received_ts": at(24 * day)}
+        files.append({"file_id": file_id, "audit_id": audit_id, "side": side, **sent})
         lines += [
             {"file_id": file_id, "line_no": 1 + 2 * place, "line_text": line}
             for place, line in enumerate(text)

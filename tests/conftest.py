@@ -14,7 +14,10 @@ from tests.rows import write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -45,7 +48,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_pieces(spark: SparkSession) -> Iterator[None]:
-    """Make a handful of rows count as a hot key, so that small inputs take the paths of huge ones."""
+    """Make a few rows count as a hot key, so that small inputs take the paths of huge ones."""
     spark.conf.set(PIECE_ROWS, "6")
     yield
     spark.conf.unset(PIECE_ROWS)
