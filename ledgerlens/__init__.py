@@ -1,5 +1,6 @@
 """Reconcile a ledger with its bank statement, and audit both, on Spark."""
 
+from ledgerlens.books import stack_books
 from ledgerlens.config import (
     LENIENT,
     THOROUGH,
@@ -10,7 +11,7 @@ from ledgerlens.config import (
 )
 from ledgerlens.plans.audit import Audit, InvalidInputError, run_audit
 from ledgerlens.plans.file_audits import FileAudits, audit_files
-from ledgerlens.schema import SchemaError, stack_books
+from ledgerlens.schema import SchemaError
 from ledgerlens.session import build_session
 from ledgerlens.sources.csv_files import scan_transactions_csv
 

@@ -15,13 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.greedy import award_seats
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import Groups, Running, for_python, lookup, memory_rows, piece_rows
-from ledgerlens.schema import BANK, LEDGER
 from ledgerlens.storage import checkpoint
 
 SEAT_BLOCK = ["lane", "wording"]

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import is_bank, is_ledger, stack_books
 from ledgerlens.functions.times import TimeWindow
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.findings import BANK_DUPLICATE, LEDGER_DUPLICATE, to_findings
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import Groups, Running, lookup
-from ledgerlens.schema import FINDING_COLUMNS, MONEY_TOTAL, is_bank, is_ledger, stack_books
+from ledgerlens.schema import FINDING_COLUMNS, MONEY_TOTAL
 from ledgerlens.storage import checkpoint
 
 # Rows of one book are copies when these columns are exactly equal, nulls included.

@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, has_id, is_bank, one_side
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.times import TimeWindow, micros
 from ledgerlens.operators.findings import BANK_ONLY, LEDGER_UNMATCHED, to_findings
-from ledgerlens.operators.id_matching import has_id, open_rows, orphan_rows
-from ledgerlens.operators.lanes import one_side
+from ledgerlens.operators.id_matching import open_rows, orphan_rows
 from ledgerlens.operators.ordered import aggregate_as_of
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import Running
-from ledgerlens.schema import BANK, LEDGER, is_bank
 
 
 def similar_rows(

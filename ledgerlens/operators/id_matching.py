@@ -5,20 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, has_id, is_bank, is_ledger, is_side, on_side
 from ledgerlens.functions.money import total
 from ledgerlens.functions.times import TimeWindow, micros, month_of
 from ledgerlens.operators.findings import BANK_ONLY, LEDGER_ONLY, to_findings
 from ledgerlens.operators.skew import Groups, Running, tiled_join
-from ledgerlens.schema import BANK, LEDGER, is_bank, is_ledger
-
-
-def has_id() -> Column:
-    return F.isnotnull("txn_id")
-
-
-def on_side(side: str, value: Column | str) -> Column:
-    """``value`` on the rows of one book and null on the others, for use in an aggregate."""
-    return F.when(F.col("side") == side, F.col(value) if isinstance(value, str) else value)
 
 
 def match_status(in_ledger: Column, in_bank: Column) -> Column:
@@ -83,7 +74,7 @@ def reconcile_by_id(books: DataFrame, null_ids_match: bool = False) -> DataFrame
 
     def halves(rows: DataFrame) -> list[DataFrame]:
         return [
-            rows.where(F.col("side") == side).select(
+            rows.where(is_side(side)).select(
                 "key", *(F.col(name).alias(f"{name}_{side}") for name in ("row_id", *details))
             )
             for side in (LEDGER, BANK)
@@ -179,7 +170,7 @@ def matched_id_differences(books: DataFrame, window: TimeWindow) -> DataFrame:
                 figure
                 for side in (LEDGER, BANK)
                 for figure in (
-                    F.max(F.col("side") == side).alias(f"in_{side}"),
+                    F.max(is_side(side)).alias(f"in_{side}"),
                     total(on_side(side, "amount")).alias(f"{side}_total"),
                     F.min(on_side(side, "txn_ts")).alias(f"{side}_ts"),
                 )

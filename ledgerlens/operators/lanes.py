@@ -16,9 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, is_bank, is_ledger, one_side
 from ledgerlens.functions.times import TimeWindow, floor_div, micros
 from ledgerlens.operators.skew import Groups, Running, tiled_join
-from ledgerlens.schema import BANK, LEDGER, is_bank, is_ledger
 from ledgerlens.storage import checkpoint
 
 
@@ -40,12 +40,6 @@ def in_lanes(books: DataFrame, window: TimeWindow) -> DataFrame:
     )
 
 
-def one_side(rows: DataFrame, side: str, keys: Sequence[str], *columns: str) -> DataFrame:
-    """The rows of one book with ``keys``, and with ``columns`` named ``<side>_<column>``."""
-    renamed = [f"{column} AS {side}_{column}" for column in columns]
-    return rows.where(f"side = '{side}'").selectExpr(*keys, *renamed)
-
-
 def within_reach() -> Column:
     return F.expr("ledger_reach + bank_reach >= 0")
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, is_ledger, on_side
 from ledgerlens.functions.minhash import minhash_bands
 from ledgerlens.functions.similarity import (
     character_profile,
@@ -19,9 +20,8 @@ from ledgerlens.functions.similarity import (
     similarity,
 )
 from ledgerlens.functions.text import has_words, normal_form
-from ledgerlens.operators.id_matching import on_side, open_rows
+from ledgerlens.operators.id_matching import open_rows
 from ledgerlens.operators.skew import Groups, lookup, tiled_join
-from ledgerlens.schema import BANK, LEDGER, is_ledger
 from ledgerlens.storage import checkpoint
 
 # One lookalike is enough, so a bucket is opened in portions that grow by this factor, and a text

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, one_side
 from ledgerlens.operators.id_matching import orphan_rows
-from ledgerlens.operators.lanes import one_side
 from ledgerlens.operators.skew import tiled_join
-from ledgerlens.schema import BANK, LEDGER
 from ledgerlens.storage import checkpoint
 
 SHARED = ("account_id", "amount")

@@ -8,12 +8,11 @@ Every step works on distinct texts and joins them through keys, never pair by pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, is_bank, is_ledger, on_side
 from ledgerlens.functions.money import absolute_total, total
 from ledgerlens.functions.text import words
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.id_matching import on_side
 from ledgerlens.operators.skew import Groups, lookup
-from ledgerlens.schema import BANK, LEDGER, is_bank, is_ledger
 from ledgerlens.storage import checkpoint
 
 LETTERS = r"\p{L}+"

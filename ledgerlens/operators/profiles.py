@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.id_matching import has_id, on_side
-from ledgerlens.schema import BANK, LEDGER, MONEY
+from ledgerlens.books import BANK, LEDGER, has_id, on_side
+from ledgerlens.schema import MONEY
 
 # 2**16 registers give a standard error of about 0.4%; a small account's sketch stays small.
 ID_SKETCH_BITS = 16

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import LEDGER, has_id, is_bank, is_ledger, on_side
 from ledgerlens.config import MatchSettings
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.findings import ZERO_AMOUNT, to_findings
 from ledgerlens.operators.fuzzy import fuzzy_unmatched, similar_rows
 from ledgerlens.operators.id_matching import (
-    has_id,
-    on_side,
     one_sided_findings,
     open_rows,
     orphan_rows,
@@ -19,7 +18,7 @@ from ledgerlens.operators.id_matching import (
 )
 from ledgerlens.operators.lanes import near_rows
 from ledgerlens.operators.skew import Groups
-from ledgerlens.schema import LEDGER, MONEY_TOTAL, TRANSACTION_COLUMNS, is_bank, is_ledger
+from ledgerlens.schema import MONEY_TOTAL, TRANSACTION_COLUMNS
 from ledgerlens.storage import checkpoint
 
 ROW = ["side", "row_id"]

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import is_bank, is_ledger
 from ledgerlens.config import THOROUGH, AuditConfig
 from ledgerlens.functions.money import absolute_total
 from ledgerlens.operators import findings
@@ -17,7 +18,6 @@ from ledgerlens.operators.reconcile import reconcile_accounts
 from ledgerlens.operators.risk import fit_risk_model, risk_features
 from ledgerlens.operators.skew import Groups
 from ledgerlens.operators.validation import breaks_any, input_rules
-from ledgerlens.schema import is_bank, is_ledger
 
 
 def account_scorecard(books: DataFrame, config: AuditConfig = THOROUGH) -> DataFrame:

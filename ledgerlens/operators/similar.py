@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, one_side
 from ledgerlens.functions.similarity import (
     character_profile,
     may_score_above,
@@ -14,10 +15,9 @@ from ledgerlens.functions.similarity import (
 )
 from ledgerlens.functions.text import normal_form
 from ledgerlens.functions.times import TimeWindow
-from ledgerlens.operators.lanes import in_lanes, one_side, within_reach
+from ledgerlens.operators.lanes import in_lanes, within_reach
 from ledgerlens.operators.ordered import aggregate_as_of
 from ledgerlens.operators.skew import Groups, Running, lookup, tiled_join
-from ledgerlens.schema import BANK, LEDGER
 from ledgerlens.storage import checkpoint
 
 

@@ -8,10 +8,11 @@ combination of three or four pieces is ever listed unless it adds up.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.books import is_ledger
 from ledgerlens.config import MatchSettings
 from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.skew import Groups, Running, lookup, tiled_join
-from ledgerlens.schema import MONEY_TOTAL, is_ledger
+from ledgerlens.schema import MONEY_TOTAL
 from ledgerlens.storage import checkpoint
 
 MAX_PIECES = 4

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.books import is_ledger, stack_books
 from ledgerlens.functions.times import local_time
-from ledgerlens.schema import TRANSACTIONS, SchemaError, is_ledger, stack_books
+from ledgerlens.schema import TRANSACTIONS, SchemaError
 
 # A well-formed transaction ID. ``$`` would let a trailing line break through.
 TXN_ID_PATTERN = r"\ATX[0-9]{10}\z"
@@ -39,11 +40,19 @@ def checked_books(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 
 
 def check_schema(rows: DataFrame) -> Rules:
-    """Time, amount and description must be there, and readable where ``raw_<column>`` is kept."""
+    """Time, amount and description must be there.
+
+    Where ``rows`` keep the text that was sent, an unreadable value or record is named as such.
+    """
+    malformed = F.isnotnull("raw_record") if "raw_record" in rows.columns else F.lit(False)
 
     def rule(column: str) -> Column:
-        raw = F.col(f"raw_{column}" if f"raw_{column}" in rows.columns else column)
-        return F.when(raw.isNull(), "missing_value").when(F.col(column).isNull(), "bad_type")
+        raw = f"raw_{column}" if f"raw_{column}" in rows.columns else column
+        return (
+            F.when(malformed, "malformed_record")
+            .when(F.isnull(raw), "missing_value")
+            .when(F.isnull(column), "bad_type")
+        )
 
     return {column: rule(column) for column in ("txn_ts", "amount", "description")}
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import is_bank, is_ledger
 from ledgerlens.config import THOROUGH, AuditConfig
 from ledgerlens.operators import findings as kinds
 from ledgerlens.operators.benford import benford_findings
@@ -30,7 +31,8 @@ from ledgerlens.operators.validation import (
     list_violations,
     split_valid,
 )
-from ledgerlens.schema import FINDING_COLUMNS, is_bank, is_ledger
+from ledgerlens.schema import FINDING_COLUMNS
+from ledgerlens.session import side_by_side
 from ledgerlens.sources.csv_files import write_csv, write_findings_csv, write_summary
 from ledgerlens.storage import checkpoint, write_output
 
@@ -62,8 +64,12 @@ def rule_checks(books: DataFrame, config: AuditConfig, by: Sequence[str] = ()) -
 
 def all_checks(books: DataFrame, config: AuditConfig, by: Sequence[str] = ()) -> list[DataFrame]:
     """``rule_checks`` and the findings of the risk model."""
-    high_risk = high_risk_transactions(books.where(is_ledger()), config.risk, by)
-    return [*rule_checks(books, config, by), high_risk]
+    by_rules, high_risk = side_by_side(
+        books.sparkSession,
+        lambda: rule_checks(books, config, by),
+        lambda: high_risk_transactions(books.where(is_ledger()), config.risk, by),
+    )
+    return [*by_rules, high_risk]
 
 
 @dataclass(frozen=True)
@@ -111,12 +117,15 @@ class Audit:
         return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
     def write(self, folder: str) -> None:
-        """Replace the audit's outputs under ``folder``; ``metrics`` is written last."""
-        write_output(self.quarantine(), f"{folder}/quarantine")
-        write_findings_csv(self.report, folder)
-        write_summary(findings_summary(self.report), folder)
-        write_csv(findings_rollup(self.report), f"{folder}/breakdown")
-        write_csv(self.metrics(), f"{folder}/metrics")
+        """Replace the audit's outputs under ``folder``."""
+        side_by_side(
+            self.report.sparkSession,
+            lambda: write_output(self.quarantine(), f"{folder}/quarantine"),
+            lambda: write_findings_csv(self.report, folder),
+            lambda: write_summary(findings_summary(self.report), folder),
+            lambda: write_csv(findings_rollup(self.report), f"{folder}/breakdown"),
+            lambda: write_csv(self.metrics(), f"{folder}/metrics"),
+        )
         logger.info("Wrote the audit's outputs to %s", folder)
 
 

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER
 from ledgerlens.config import LENIENT, AuditConfig
 from ledgerlens.operators.findings import (
     dedup_findings,
@@ -19,7 +20,8 @@ from ledgerlens.operators.findings import (
 )
 from ledgerlens.operators.skew import lookup
 from ledgerlens.plans.audit import all_checks, rule_checks
-from ledgerlens.schema import BANK, FINDING_COLUMNS, LEDGER, TRANSACTION_COLUMNS
+from ledgerlens.schema import FINDING_COLUMNS, TRANSACTION_COLUMNS
+from ledgerlens.session import side_by_side
 from ledgerlens.sources.csv_files import write_csv, write_findings_csv
 from ledgerlens.sources.exports import (
     current_files,
@@ -35,8 +37,15 @@ AUDIT = ["audit_id"]
 
 @dataclass(frozen=True)
 class FileAudits:
-    """``gate`` has the verdict on each audit's files, ``report`` the accepted audits' findings."""
+    """The outcome of ``audit_files``.
 
+    Attributes:
+        violations: What is wrong with the current files, line by line.
+        gate: The verdict on each audit's files.
+        report: The findings of the accepted audits.
+    """
+
+    violations: DataFrame
     gate: DataFrame
     report: DataFrame
 
@@ -52,11 +61,15 @@ class FileAudits:
         return audits.withColumn("outcome", outcome)
 
     def write(self, folder: str) -> None:
-        """Replace the outputs under ``folder``; ``outcomes`` is written last."""
-        write_findings_csv(self.report, folder, AUDIT)
-        write_csv(findings_summary(self.report, AUDIT), f"{folder}/summary")
-        write_csv(findings_rollup(self.report, AUDIT), f"{folder}/breakdown")
-        write_csv(self.outcomes(), f"{folder}/outcomes")
+        """Replace the outputs under ``folder``."""
+        side_by_side(
+            self.report.sparkSession,
+            lambda: write_findings_csv(self.report, folder, AUDIT),
+            lambda: write_csv(findings_summary(self.report, AUDIT), f"{folder}/summary"),
+            lambda: write_csv(findings_rollup(self.report, AUDIT), f"{folder}/breakdown"),
+            lambda: write_csv(self.outcomes(), f"{folder}/outcomes"),
+            lambda: write_csv(self.violations, f"{folder}/violations"),
+        )
 
 
 def audit_files(
@@ -75,10 +88,10 @@ def audit_files(
             whole, so a run that was stopped can simply be started again.
         score_risk: Whether to fit a risk model to each audit's ledger.
     """
-    current = current_files(files)
-    layouts = checkpoint(file_layouts(current, lines))
+    layouts = checkpoint(file_layouts(current_files(files), lines))
     records = checkpoint(parse_records(layouts, lines).drop("line_text"))
-    gate = checkpoint(input_gate(layouts, file_violations(layouts, records, as_of)))
+    violations = file_violations(layouts, records, as_of)
+    gate = checkpoint(input_gate(layouts, violations, config.enforce_id_format))
 
     rows = records.where(F.col("side").isin(LEDGER, BANK)).select(
         *AUDIT, "side", F.col("line_no").alias("row_id"), *TRANSACTION_COLUMNS
@@ -88,7 +101,7 @@ def audit_files(
     findings = union_findings(*checks(books, config, AUDIT), by=AUDIT)
     report = dedup_findings(findings, "run_seq", AUDIT).select(*AUDIT, *FINDING_COLUMNS)
 
-    audits = FileAudits(gate, checkpoint(report))
+    audits = FileAudits(violations, gate, checkpoint(report))
     if output_dir:
         audits.write(output_dir)
     return audits

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.books import has_id
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.times import local_time
 from ledgerlens.operators import assignment, fuzzy, lanes, lookalikes, ranking, split_payments
-from ledgerlens.operators.id_matching import has_id
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import SECOND_YEAR_START
 from ledgerlens.sources.tables import read_books, read_ledger

@@ -1,12 +1,7 @@
 """Column names, types and table layouts shared by the whole library."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEDGER = "ledger"
-BANK = "bank"
-
 # Money is decimal so that totals do not depend on the order in which partitions are added.
 MONEY = T.DecimalType(18, 4)
 MONEY_TOTAL = T.DecimalType(28, 4)
@@ -79,22 +74,3 @@ EXPORT_LINES = struct_of(file_id=T.LongType(), line_no=T.LongType(), line_text=T
 
 class SchemaError(ValueError):
     """An input lacks a required column or holds it with the wrong type."""
-
-
-def stack_books(ledger: DataFrame, bank: DataFrame) -> DataFrame:
-    """Put both books in one frame, told apart by ``side``.
-
-    Operators that look at both books take this frame, called ``books`` throughout. A row is
-    identified by ``side`` and ``row_id``; a column that only one book has is null in the other.
-    """
-    return ledger.select(F.lit(LEDGER).alias("side"), "*").unionByName(
-        bank.select(F.lit(BANK).alias("side"), "*"), allowMissingColumns=True
-    )
-
-
-def is_ledger() -> Column:
-    return F.expr(f"side = '{LEDGER}'")
-
-
-def is_bank() -> Column:
-    return F.expr(f"side = '{BANK}'")

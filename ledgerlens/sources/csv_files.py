@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time
+from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time, split_record
 from ledgerlens.operators.skew import Running, run_in_slices
 from ledgerlens.schema import FINDINGS, REPORT_HEADERS, TRANSACTION_HEADERS, SchemaError, struct_of
 from ledgerlens.storage import checkpoint, write_output
@@ -32,6 +32,24 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     write_output(fields.toDF(*headers.values()), path, "csv", **DIALECT)
 
 
+def _read_records(
+    spark: SparkSession, path: str, required: Sequence[str], multiline: bool
+) -> tuple[DataFrame, list[str]]:
+    """The fields as text, with ``raw_record`` set on malformed records; and the header."""
+    options = {**DIALECT, "multiLine": multiline, "enforceSchema": False, "columnPruning": False}
+    layout = spark.read.options(**options).csv(path).schema
+    headers = list(layout.names)
+    if missing := [header for header in required if header not in headers]:
+        raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
+
+    reader = spark.read.schema(layout.add("raw_record", T.StringType()))
+    records = reader.options(**options, columnNameOfCorruptRecord="raw_record").csv(path)
+    # Spark also marks records that merely leave off their last fields.
+    only_short = F.array_size(split_record(F.col("raw_record"))) <= len(headers)
+    malformed = F.when(only_short, None).otherwise(F.col("raw_record"))
+    return records.withColumn("raw_record", malformed), headers
+
+
 def _number_in_file_order(records: DataFrame) -> DataFrame:
     """Add a ``row_id`` that counts the records from 0, by file name and then by position."""
     block = ["_file", "_offset"]
@@ -63,7 +81,8 @@ def scan_transactions_csv(
 ) -> DataFrame:
     """Read a ledger or bank CSV file, or a folder of files with one layout, by header name.
 
-    Extra columns are kept as text. A date or amount that cannot be read becomes null.
+    Extra columns are kept as text. A date or amount that cannot be read becomes null, and so do
+    all four values of a record with more fields than the header, since they may have shifted.
 
     Args:
         row_id_header: A column that numbers the rows. Without one they are numbered in file
@@ -71,24 +90,26 @@ def scan_transactions_csv(
         time_format: A Spark datetime pattern for dates that are not in ISO 8601.
         multiline: Whether quoted fields may hold line breaks. Such a file cannot be split, so
             turn this off for very large single files that have none.
-        keep_raw: Keep the text of the date and amount as ``raw_txn_ts`` and ``raw_amount``, so
-            that validation can tell an unreadable value from a missing one.
+        keep_raw: Keep what was sent as ``raw_txn_ts``, ``raw_amount`` and, if it is malformed,
+            ``raw_record``, so that validation can tell an unreadable value from a missing one.
 
     Raises:
         SchemaError: The header lacks a required column.
     """
-    records = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     required = [*TRANSACTION_HEADERS.values(), *filter(None, [row_id_header])]
-    if missing := [header for header in required if header not in records.columns]:
-        raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
-    extras = [header.replace("`", "``") for header in records.columns if header not in required]
-
+    records, headers = _read_records(spark, path, required, multiline)
     if row_id_header:
         records = records.withColumn("row_id", F.col(row_id_header).cast("long"))
     else:
         records = _number_in_file_order(records)
-    text = {column: null_if_marker(header) for column, header in TRANSACTION_HEADERS.items()}
-    raw = [text[column].alias(f"raw_{column}") for column in ("txn_ts", "amount") if keep_raw]
+
+    well_formed = F.isnull("raw_record")
+    text = {
+        column: F.when(well_formed, null_if_marker(header))
+        for column, header in TRANSACTION_HEADERS.items()
+    }
+    extras = [header.replace("`", "``") for header in headers if header not in required]
+    raw = [text["txn_ts"].alias("raw_txn_ts"), text["amount"].alias("raw_amount"), "raw_record"]
     return records.select(
         "row_id",
         parse_time(text["txn_ts"], time_format).alias("txn_ts"),
@@ -96,7 +117,7 @@ def scan_transactions_csv(
         text["description"].alias("description"),
         text["txn_id"].alias("txn_id"),
         *(f"`{header}`" for header in extras),
-        *raw,
+        *(raw if keep_raw else []),
     )
 
 

@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, LEDGER, on_side
 from ledgerlens.functions import fields
-from ledgerlens.operators.id_matching import on_side
 from ledgerlens.operators.skew import lookup
 from ledgerlens.operators.validation import input_rules
-from ledgerlens.schema import BANK, LEDGER, TRANSACTION_COLUMNS, TRANSACTION_HEADERS
+from ledgerlens.schema import TRANSACTION_COLUMNS, TRANSACTION_HEADERS
 from ledgerlens.storage import checkpoint
 
 HEADER_LINE = 1
@@ -113,12 +113,14 @@ def file_violations(layouts: DataFrame, records: DataFrame, as_of: datetime) ->
     return missing_columns.union(in_records)
 
 
-def input_gate(current: DataFrame, violations: DataFrame) -> DataFrame:
+def input_gate(
+    current: DataFrame, violations: DataFrame, enforce_id_format: bool = False
+) -> DataFrame:
     """Per audit: its ``current_files``, their error counts, and the ``verdict`` that follows.
 
-    A malformed ID is only a warning. Any other violation rejects its file.
+    One error rejects a file. A malformed ID is only a warning, unless its format is enforced.
     """
-    is_warning = F.col("rule") == "id_format"
+    is_warning = F.lit(False) if enforce_id_format else F.col("rule") == "id_format"
     counts = violations.groupBy("file_id").agg(
         F.count_if(~is_warning).alias("errors"), F.count_if(is_warning).alias("warnings")
     )

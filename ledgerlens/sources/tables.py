@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schema
+from ledgerlens.books import stack_books
 
 TABLES = {
     "ledger_entries": schema.ENTRIES,
@@ -31,8 +32,8 @@ def read_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger and the bank statement in one frame; see ``schema.stack_books``."""
-    return schema.stack_books(read_ledger(spark, data_dir), read_bank(spark, data_dir))
+    """The ledger and the bank statement in one frame; see ``ledgerlens.books``."""
+    return stack_books(read_ledger(spark, data_dir), read_bank(spark, data_dir))
 
 
 def read_books_as_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

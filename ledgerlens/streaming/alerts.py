@@ -8,15 +8,14 @@ skew-proof operators as a full audit, and no key's rows pass through one statefu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.books import BANK, has_id, is_ledger, on_side
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.text import has_words
 from ledgerlens.functions.times import hours
 from ledgerlens.operators.duplicates import COPY_KEY
 from ledgerlens.operators.fuzzy import similar_rows
-from ledgerlens.operators.id_matching import has_id, on_side
 from ledgerlens.operators.risk import RiskModel, risk_features
 from ledgerlens.operators.skew import Groups, Running, lookup
-from ledgerlens.schema import BANK, is_ledger
 from ledgerlens.sources.loads import LOAD_NO
 from ledgerlens.storage import checkpoint
 from ledgerlens.streaming.job import StreamJob

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import stack_books
+from ledgerlens.books import stack_books
 from ledgerlens.sources.tables import TABLES
 from ledgerlens.storage import locate
 from ledgerlens.streaming.job import BOOK_FEEDS, StreamJob

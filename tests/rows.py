@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlens.schema import ENTRIES, stack_books
+from ledgerlens.books import stack_books
+from ledgerlens.schema import ENTRIES
 from ledgerlens.sources.tables import TABLES, table_path
 
 START = datetime(2024, 3, 1)

@@ -16,28 +16,28 @@ from ledgerlens.schema import FINDING_KEY, TRANSACTION_COLUMNS
 from ledgerlens.sources.csv_files import read_findings_csv
 from ledgerlens.sources.tables import read_exports
 from tests.compare import assert_same_table, run_sql
-from tests.rows import entry, frame, stored_rows, txn, values
+from tests.rows import entry, frame, stored_rows, values
 
 HIGH_RISK = "finding_type = 'High Risk Transaction'"
 DAYS = [datetime(2023, 1, day) for day in (1, 2, 3, 4)]
 
 # Two matches, a posting booked twice that never cleared, and a fee that only the bank has.
 LEDGER = [
-    entry(0, txn(0), 100, "Sale", DAYS[0]),
-    entry(1, txn(1), 200, "Refund", DAYS[1]),
-    entry(2, txn(2), 300, "Sale", DAYS[2]),
-    entry(3, txn(2), 300, "Sale", DAYS[2]),
+    entry(0, "TX1234567890", 100, "Sale", DAYS[0]),
+    entry(1, "TX1234567891", 200, "Refund", DAYS[1]),
+    entry(2, "TX1234567892", 300, "Sale", DAYS[2]),
+    entry(3, "TX1234567892", 300, "Sale", DAYS[2]),
 ]
 BANK = [
-    entry(0, txn(0), 100, "Deposit", DAYS[0]),
-    entry(1, txn(1), 200, "Withdrawal", DAYS[1]),
-    entry(2, txn(3), -50, "Bank Fee", DAYS[3]),
+    entry(0, "TX1234567890", 100, "Deposit", DAYS[0]),
+    entry(1, "TX1234567891", 200, "Withdrawal", DAYS[1]),
+    entry(2, "TX1234567893", -50, "Bank Fee", DAYS[3]),
 ]
 REPORT = [
-    ("Bank Only", txn(3), DAYS[3], -50, "Bank Fee"),
-    ("Duplicate in Ledger", txn(2), DAYS[2], 300, "Sale"),
-    ("High Risk Transaction", txn(0), DAYS[0], 100, "Sale"),
-    ("Ledger Only", txn(2), DAYS[2], 300, "Sale"),
+    ("Bank Only", "TX1234567893", DAYS[3], -50, "Bank Fee"),
+    ("Duplicate in Ledger", "TX1234567892", DAYS[2], 300, "Sale"),
+    ("High Risk Transaction", "TX1234567890", DAYS[0], 100, "Sale"),
+    ("Ledger Only", "TX1234567892", DAYS[2], 300, "Sale"),
 ]
 
 
@@ -102,7 +102,7 @@ def test_a_strict_audit_stops_before_it_writes_anything(spark, tmp_path):
 def test_the_command_line_audits_csv_files_and_keeps_earlier_findings(spark, tmp_path):
     output = str(tmp_path / "audit")
     command = ["audit", "--bank", as_csv(BANK, tmp_path / "bank.csv"), "--output", output]
-    unreadable = {**entry(4, txn(4)), "amount": "twelve"}
+    unreadable = {**entry(4, "TX1234567894"), "amount": "twelve"}
     first = ["--ledger", as_csv([*LEDGER, unreadable], tmp_path / "ledger.csv"), "--lenient"]
     assert main([*command, *first, "--strict"]) == 1
     assert main([*command, *first]) == 0
@@ -167,6 +167,9 @@ def test_every_pair_of_files_is_audited_alone(spark, awkward_dir, tmp_path):
     assert {(int(r["audit_id"]), r["verdict"]) for r in outcomes} == {
         (row["audit_id"], row["verdict"]) for row in gate
     }
+    assert len(csv_rows(tmp_path / "violations")) == sum(
+        row["ledger_errors"] + row["bank_errors"] + row["id_warnings"] for row in gate
+    )
 
     files, lines = read_exports(spark, awkward_dir)
     one_audit = f"audit_id = {report.where(HIGH_RISK).first().audit_id}"

@@ -6,7 +6,9 @@ from itertools import product
 import pytest
 
 from ledgerlens import SchemaError, scan_transactions_csv
+from ledgerlens.books import stack_books
 from ledgerlens.functions.fields import NULL_MARKERS
+from ledgerlens.operators.validation import validate_inputs
 from ledgerlens.schema import FINDINGS, TRANSACTION_HEADERS, TRANSACTIONS
 from ledgerlens.sources.csv_files import read_findings_csv, write_csv, write_findings_csv
 from ledgerlens.sources.tables import read_ledger
@@ -36,6 +38,20 @@ def test_a_header_without_a_required_column_is_refused(spark, tmp_path):
         scan_transactions_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_record_with_too_many_fields_is_quarantined_and_a_short_one_is_not(
+    spark, tmp_path, multiline
+):
+    records = ["2024-01-01,1,000,rent,", "2024-01-01,5,no ID", "2024-01-01,7,fine,"]
+    (tmp_path / "bank.csv").write_text(HEADER + "\n".join(records))
+    rows = scan_transactions_csv(spark, str(tmp_path), multiline=multiline, keep_raw=True)
+    valid, quarantine = validate_inputs(stack_books(rows.limit(0), rows), datetime(2025, 1, 1))
+    assert values(valid, "row_id", "amount") == [(1, 5), (2, 7)]
+    (refused,) = quarantine.collect()
+    assert (refused.amount, refused.raw_record) == (None, records[0])
+    assert {reason.rule for reason in refused.reasons} == {"malformed_record"}
+
+
 def test_another_date_notation_can_be_named(spark, tmp_path):
     (tmp_path / "ledger.csv").write_text(f"{HEADER}10.03.2024 02:30,1,x,\n2024-03-10,1,y,\n")
     rows = scan_transactions_csv(spark, str(tmp_path), time_format="dd.MM.yyyy HH:mm")
