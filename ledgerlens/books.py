@@ -15,9 +15,13 @@ BANK = "bank"
 
 def stack_books(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """Put both books in one frame. A column that only one book has is null in the other."""
-    return ledger.selectExpr(f"'{LEDGER}' AS side", "*").unionByName(
-        bank.selectExpr(f"'{BANK}' AS side", "*"), allowMissingColumns=True
-    )
+
+    def labelled(book: DataFrame, side: str) -> DataFrame:
+        # Naming the columns afresh drops their table's name, with which Spark would not see that
+        # two tables are bucketed alike.
+        return book.toDF(*book.columns).selectExpr(f"'{side}' AS side", "*")
+
+    return labelled(ledger, LEDGER).unionByName(labelled(bank, BANK), allowMissingColumns=True)
 
 
 def is_side(side: str) -> Column:

@@ -5,6 +5,7 @@ import logging
 import sys
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +54,14 @@ def _read_book(spark: SparkSession, source: str, options: argparse.Namespace) ->
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    preset = LENIENT if options.lenient else THOROUGH
+    matching = replace(preset.matching, within=tuple(options.within))
     audit = run_audit(
         _read_book(spark, options.ledger, options),
         _read_book(spark, options.bank, options),
         options.as_of,
         options.output,
-        LENIENT if options.lenient else THOROUGH,
+        replace(preset, matching=matching),
         options.strict,
         read_findings_csv(spark, options.previous) if options.previous else None,
     )
@@ -122,6 +125,13 @@ def build_parser() -> argparse.ArgumentParser:
     audit.add_argument("--strict", action="store_true", help="stop at any invalid row")
     audit.add_argument("--lenient", action="store_true", help="accept any ID, match by ID alone")
     audit.add_argument("--previous", help="output folder of an earlier audit, to keep its findings")
+    audit.add_argument(
+        "--within",
+        nargs="+",
+        default=[],
+        metavar="COLUMN",
+        help="compare descriptions only between rows that agree in these columns",
+    )
     audit.set_defaults(run=_audit)
 
     files = commands.add_parser("audit-files", help="audit every delivered pair of CSV files")

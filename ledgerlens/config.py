@@ -30,12 +30,15 @@ class MatchSettings:
             found no partner, or none.
         min_score: Two descriptions are alike when their score, 0 to 100, is strictly above this.
         window_days: How many whole days a ledger row and a bank row may lie apart.
+        within: Columns, such as ``account_id``, in which two rows must agree for their
+            descriptions to be compared. On very dense books this saves most of that work.
     """
 
     null_ids_match: bool = False
     fuzzy_scope: FuzzyScope = "missing_id"
     min_score: int = 80
     window_days: int = 2
+    within: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         _require_choice("fuzzy_scope", self.fuzzy_scope, FuzzyScope)

@@ -1,9 +1,14 @@
-"""Aggregates over amounts."""
+"""Exact arithmetic on amounts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import MONEY_TOTAL
+from ledgerlens.schema import MONEY, MONEY_TOTAL
+
+
+def in_units(amount: str) -> Column:
+    """An amount as a whole number of its smallest unit."""
+    return F.expr(f"bigint({amount} * {10**MONEY.scale})")
 
 
 def total(amount: Column | str = "amount") -> Column:

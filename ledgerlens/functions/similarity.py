@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 
 WORD_BITS = 64
 
+# Pairs are scored in portions that stay in the processor's cache, whatever the alphabet.
+PAIRS_AT_ONCE = 8192
+PLACE_TABLE_SIZE = 2**22
+
 # A profile counts each character up to this many times.
 PROFILE_DEPTH = 4
 PROFILE_FIELDS = ("length", *(f"over{count}" for count in range(PROFILE_DEPTH)))
@@ -22,8 +26,9 @@ PROFILE_FIELDS = ("length", *(f"over{count}" for count in range(PROFILE_DEPTH)))
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts end to end, and each text's length. Null counts as empty."""
-    texts = texts.fill_null("").cast(pa.string())
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+    texts = texts.fill_null("")
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    joined = pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_py()
     codes = np.frombuffer(joined.encode("utf-32-le"), dtype="<i4")
     return codes, pc.utf8_length(texts).to_numpy().astype(np.int64)
 
@@ -40,40 +45,55 @@ def _common_length(left: str, right: str) -> int:
     return len(left) - unused.bit_count()
 
 
-def _as_grid(texts: pa.Array, filler: int, width: int | None = None) -> np.ndarray:
-    codes, lengths = code_points(texts)
-    grid = np.full((len(texts), width or lengths.max()), filler, dtype=np.int32)
-    grid[np.arange(grid.shape[1]) < lengths[:, None]] = codes
-    return grid
-
-
-def _common_lengths(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """The same recurrence for a whole batch at once, where the texts fit one machine word."""
-    patterns = _as_grid(left, filler=-1, width=WORD_BITS)
-    unused = np.full(len(left), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for characters in _as_grid(right, filler=-2).T:
-        places = np.packbits(patterns == characters[:, None], bitorder="little").view("<u8")
-        taken = unused & places
-        unused = (unused + taken) | (unused - taken)
-    return np.bitwise_count(~unused)
+class Texts:
+    """A batch of texts, spelt out once so that any pairs among them can be scored quickly."""
+
+    def __init__(self, *arrays: pa.Array):
+        self.texts = pa.concat_arrays([array.cast(pa.large_string()) for array in arrays])
+        codes, self.lengths = code_points(self.texts)
+        # Characters are numbered from 1. Rows are filled up with 0, and a long text has no row.
+        numbers = np.cumsum(np.bincount(codes, minlength=1) > 0)
+        self.alphabet = int(numbers[-1]) + 1
+        self.fits = self.lengths <= WORD_BITS
+        self.grid = np.zeros((len(self.texts), WORD_BITS), np.min_scalar_type(self.alphabet))
+        filled = np.arange(WORD_BITS) < (self.lengths * self.fits)[:, None]
+        self.grid[filled] = numbers.astype(self.grid.dtype)[codes[self.fits.repeat(self.lengths)]]
+
+    def _common_lengths(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The recurrence of ``_common_length`` for many pairs whose texts fit a machine word."""
+        distinct, which = np.unique(ones, return_inverse=True)
+        starts = np.arange(len(distinct)) * self.alphabet
+        places = np.zeros(len(distinct) * self.alphabet, dtype=np.uint64)
+        for place, characters in enumerate(self.grid[distinct, : self.lengths[ones].max()].T):
+            places[starts + characters] |= np.uint64(1 << place)
+        places[starts] = 0
+
+        starts = starts[which]
+        unused = np.full(len(ones), np.iinfo(np.uint64).max, dtype=np.uint64)
+        for characters in self.grid[others, : self.lengths[others].max()].T:
+            taken = unused & places.take(starts + characters)
+            unused = (unused + taken) | (unused - taken)
+        return np.bitwise_count(~unused)
+
+    def scores(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The scores of the pairs given by two arrays of places in the batch."""
+        common = np.zeros(len(ones), dtype=np.int64)
+        fits = self.fits[ones] & self.fits[others]
+        short, step = np.flatnonzero(fits), min(PAIRS_AT_ONCE, PLACE_TABLE_SIZE // self.alphabet)
+        for start in range(0, len(short), step):
+            pairs = short[start : start + step]
+            common[pairs] = self._common_lengths(ones[pairs], others[pairs])
+        for pair in np.flatnonzero(~fits):
+            left, right = (self.texts[side[pair]].as_py() or "" for side in (ones, others))
+            common[pair] = len(left) if left == right else _common_length(left, right)
+        total = np.maximum(self.lengths[ones] + self.lengths[others], 1)
+        return np.rint(200 * common / total).astype(np.int32)
 
 
 def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     """Score two equally long arrays of texts pair by pair."""
-    left, right = left.fill_null(""), right.fill_null("")
-    left_length, right_length = (pc.utf8_length(texts).to_numpy() for texts in (left, right))
-    common = left_length.astype(np.int64)
-    differs = pc.not_equal(left, right).to_numpy(zero_copy_only=False)
-    fits = np.maximum(left_length, right_length) <= WORD_BITS
-
-    short = np.flatnonzero(differs & fits)
-    if short.size:
-        common[short] = _common_lengths(left.take(short), right.take(short))
-    for pair in np.flatnonzero(differs & ~fits):
-        common[pair] = _common_length(left[pair].as_py(), right[pair].as_py())
-
-    scores = np.rint(200 * common / np.maximum(left_length + right_length, 1))
-    return pa.array(scores.astype(np.int32))
+    places = np.arange(len(left))
+    return pa.array(Texts(left, right).scores(places, places + len(left)))
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:
@@ -85,14 +105,19 @@ def similarity(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(score_batch, T.IntegerType()).asNondeterministic()(left, right)
 
 
-def profile_batch(texts: pa.Array) -> pa.Array:
+def character_counts(texts: pa.Array) -> np.ndarray:
+    """One row per text, with its characters counted in ``WORD_BITS`` classes."""
     codes, lengths = code_points(texts)
-    # Moving space and digits down by 32 keeps them clear of the Latin letters' bits.
-    bits = np.where(codes < WORD_BITS, codes - 32, codes) % WORD_BITS
-    slots = np.repeat(np.arange(len(texts)) * WORD_BITS, lengths) + bits
-    counts = np.bincount(slots, minlength=len(texts) * WORD_BITS)
+    # Moving space and digits down by 32 keeps them clear of the Latin letters' classes.
+    classes = np.where(codes < WORD_BITS, codes - 32, codes) % WORD_BITS
+    slots = np.repeat(np.arange(len(texts)) * WORD_BITS, lengths) + classes
+    return np.bincount(slots, minlength=len(texts) * WORD_BITS).reshape(-1, WORD_BITS)
+
+
+def profile_batch(texts: pa.Array) -> pa.Array:
+    counts = character_counts(texts)
     masks = [np.packbits(counts > count).view(np.int64) for count in range(PROFILE_DEPTH)]
-    return pa.StructArray.from_arrays([lengths, *masks], PROFILE_FIELDS)
+    return pa.StructArray.from_arrays([counts.sum(axis=1), *masks], PROFILE_FIELDS)
 
 
 def character_profile(text: Column | str) -> Column:

@@ -20,8 +20,9 @@ from ledgerlens.config import MatchSettings
 from ledgerlens.functions.greedy import award_seats
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.fuzzy import similar_rows
+from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.similar import SimilarRows
-from ledgerlens.operators.skew import Groups, Running, for_python, lookup, memory_rows, piece_rows
+from ledgerlens.operators.skew import for_python, lookup, memory_rows, piece_rows
 from ledgerlens.storage import checkpoint
 
 SEAT_BLOCK = ["lane", "wording"]

@@ -9,8 +9,9 @@ from ledgerlens.books import is_bank, is_ledger, stack_books
 from ledgerlens.functions.times import TimeWindow
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.findings import BANK_DUPLICATE, LEDGER_DUPLICATE, to_findings
+from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.similar import SimilarRows
-from ledgerlens.operators.skew import Groups, Running, lookup
+from ledgerlens.operators.skew import lookup
 from ledgerlens.schema import FINDING_COLUMNS, MONEY_TOTAL
 from ledgerlens.storage import checkpoint
 

@@ -9,16 +9,18 @@ from ledgerlens.books import BANK, LEDGER, has_id, is_bank, one_side
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.times import TimeWindow, micros
 from ledgerlens.operators.findings import BANK_ONLY, LEDGER_UNMATCHED, to_findings
+from ledgerlens.operators.groups import Running
 from ledgerlens.operators.id_matching import open_rows, orphan_rows
 from ledgerlens.operators.ordered import aggregate_as_of
 from ledgerlens.operators.similar import SimilarRows
-from ledgerlens.operators.skew import Running
 
 
 def similar_rows(
     books: DataFrame, settings: MatchSettings, by: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> SimilarRows:
-    return SimilarRows.find(books, settings.window, settings.min_score, by, carry)
+    """``SimilarRows.find`` with the window, threshold and blocking that ``settings`` name."""
+    shared = list(dict.fromkeys([*by, *settings.within]))
+    return SimilarRows.find(books, settings.window, settings.min_score, shared, carry)
 
 
 def fuzzy_residuals(books: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from ledgerlens.books import BANK, LEDGER, has_id, is_bank, is_ledger, is_side,
 from ledgerlens.functions.money import total
 from ledgerlens.functions.times import TimeWindow, micros, month_of
 from ledgerlens.operators.findings import BANK_ONLY, LEDGER_ONLY, to_findings
-from ledgerlens.operators.skew import Groups, Running, tiled_join
+from ledgerlens.operators.groups import Groups, Running
+from ledgerlens.operators.skew import tiled_join
 
 
 def match_status(in_ledger: Column, in_bank: Column) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.books import BANK, LEDGER, is_bank, is_ledger, one_side
 from ledgerlens.functions.times import TimeWindow, floor_div, micros
-from ledgerlens.operators.skew import Groups, Running, tiled_join
+from ledgerlens.operators.groups import Groups, Running
+from ledgerlens.operators.skew import tiled_join
 from ledgerlens.storage import checkpoint
 
 
@@ -132,11 +133,7 @@ def date_window_candidates(books: DataFrame, window: TimeWindow) -> DataFrame:
     nearest = (
         adjacent_partners(timed, window, ["lane"])
         .groupBy("ledger_row_id")
-        .agg(
-            F.min_by("bank_row_id", F.struct(F.abs("lag"), "bank_row_id")).alias(
-                "nearest_bank_row_id"
-            )
-        )
+        .agg(F.expr("min_by(bank_row_id, (abs(lag), bank_row_id)) AS nearest_bank_row_id"))
     )
     result = one_side(books, LEDGER, [], "row_id")
     for figure in candidates, same_amount, nearest:

@@ -20,8 +20,9 @@ from ledgerlens.functions.similarity import (
     similarity,
 )
 from ledgerlens.functions.text import has_words, normal_form
+from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.id_matching import open_rows
-from ledgerlens.operators.skew import Groups, lookup, tiled_join
+from ledgerlens.operators.skew import lookup, tiled_join
 from ledgerlens.storage import checkpoint
 
 # One lookalike is enough, so a bucket is opened in portions that grow by this factor, and a text

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlens.books import BANK, LEDGER, has_id, is_bank, is_ledger, on_side
 from ledgerlens.functions.money import absolute_total, total
 from ledgerlens.functions.times import SECOND, TimeWindow, floor_div, local_time, micros, month_of
+from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.id_matching import open_rows, unique_id_pairs
 from ledgerlens.operators.ordered import percentiles, ranked_values
-from ledgerlens.operators.skew import Groups
 from ledgerlens.schema import MONEY_TOTAL
 
 # The oldest age in days that each band takes; anything older is "over_90".

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import Groups, Running
+from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.storage import checkpoint
 
 

@@ -12,7 +12,8 @@ from ledgerlens.books import BANK, LEDGER, is_bank, is_ledger, on_side
 from ledgerlens.functions.money import absolute_total, total
 from ledgerlens.functions.text import words
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.skew import Groups, lookup
+from ledgerlens.operators.groups import Groups
+from ledgerlens.operators.skew import lookup
 from ledgerlens.storage import checkpoint
 
 LETTERS = r"\p{L}+"

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.books import BANK, LEDGER, has_id, on_side
+from ledgerlens.functions.money import in_units
 from ledgerlens.schema import MONEY
 
 # 2**16 registers give a standard error of about 0.4%; a small account's sketch stays small.
@@ -50,7 +51,6 @@ def approx_amount_quantiles(books: DataFrame) -> DataFrame:
     One row per book and account, and one per book with a null ``account_id``. Amounts are
     sketched as whole numbers of their smallest unit, so each quantile is an actual amount.
     """
-    units = (F.col("amount") * 10**MONEY.scale).cast("long")
     bundles = (
         books.where("amount IS NOT NULL")
         .groupBy("side", "account_id", _bundle())
@@ -58,7 +58,7 @@ def approx_amount_quantiles(books: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.min("amount").alias("least"),
             F.max("amount").alias("most"),
-            F.kll_sketch_agg_bigint(units, QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.kll_sketch_agg_bigint(in_units("amount"), QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
 

@@ -10,6 +10,7 @@ from ledgerlens.config import MatchSettings
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.findings import ZERO_AMOUNT, to_findings
 from ledgerlens.operators.fuzzy import fuzzy_unmatched, similar_rows
+from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.id_matching import (
     one_sided_findings,
     open_rows,
@@ -17,7 +18,6 @@ from ledgerlens.operators.id_matching import (
     with_id_match,
 )
 from ledgerlens.operators.lanes import near_rows
-from ledgerlens.operators.skew import Groups
 from ledgerlens.schema import MONEY_TOTAL, TRANSACTION_COLUMNS
 from ledgerlens.storage import checkpoint
 
@@ -34,7 +34,7 @@ def reconcile_accounts(
     ID; under ``unmatched_id`` all open rows are reported, and a ledger row whose ID found no
     partner gets a second finding if its description finds none either.
     """
-    books = books.select(*by, *ROW, *TRANSACTION_COLUMNS)
+    books = books.select(*dict.fromkeys([*by, *ROW, *TRANSACTION_COLUMNS, *settings.within]))
     if settings.fuzzy_scope == "missing_id":
         by_description = fuzzy_unmatched(books.where(~has_id()), settings, by)
         return one_sided_findings(orphan_rows(books, by), by).union(by_description)

@@ -14,8 +14,9 @@ from ledgerlens.functions.forest import HOURS, Forest, grow_forest
 from ledgerlens.functions.money import absolute_total, total
 from ledgerlens.functions.times import month_of
 from ledgerlens.operators.findings import HIGH_RISK, to_findings
+from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.ordered import percentiles, ranked_values
-from ledgerlens.operators.skew import Groups, for_python, lookup, memory_rows
+from ledgerlens.operators.skew import for_python, lookup, memory_rows
 from ledgerlens.storage import checkpoint, write_output
 
 MODEL_SCHEMA = "amount_splits array<double>, scores array<double>, training_rows long, cut double"

@@ -13,10 +13,10 @@ from ledgerlens.operators import findings
 from ledgerlens.operators.benford import digit_counts, with_verdict
 from ledgerlens.operators.duplicates import COPY_KEY, duplicate_findings
 from ledgerlens.operators.findings import is_kind
+from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.id_matching import orphan_rows
 from ledgerlens.operators.reconcile import reconcile_accounts
 from ledgerlens.operators.risk import fit_risk_model, risk_features
-from ledgerlens.operators.skew import Groups
 from ledgerlens.operators.validation import breaks_any, input_rules
 
 

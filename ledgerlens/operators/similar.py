@@ -7,17 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.books import BANK, LEDGER, one_side
-from ledgerlens.functions.similarity import (
-    character_profile,
-    may_score_above,
-    profile_columns,
-    similarity,
-)
+from ledgerlens.functions.similarity import character_profile
 from ledgerlens.functions.text import normal_form
 from ledgerlens.functions.times import TimeWindow
+from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.lanes import in_lanes, within_reach
 from ledgerlens.operators.ordered import aggregate_as_of
-from ledgerlens.operators.skew import Groups, Running, lookup, tiled_join
+from ledgerlens.operators.skew import lookup, tiled_join
+from ledgerlens.operators.text_links import link_texts
 from ledgerlens.storage import checkpoint
 
 
@@ -30,28 +27,9 @@ def _gather_wordings(placed: DataFrame, block: Sequence[str]) -> DataFrame:
         groups.rows()
         .withColumn("text", F.when(F.col("row_id") == F.col("delegate"), F.col("text")))
         .withColumn("profile", character_profile("text"))
-        .drop("delegate")
     )
 
 
-def _link_wordings(rows: DataFrame, block: Sequence[str], min_score: int) -> DataFrame:
-    def delegates(side: str) -> DataFrame:
-        return rows.where(f"side = '{side}' AND text IS NOT NULL").selectExpr(
-            *block,
-            f"row_id AS {side}_delegate",
-            *(f"{column} AS {side}_{column}" for column in ("wording", "reach", "text")),
-            *profile_columns(side),
-        )
-
-    candidates = tiled_join(
-        delegates(LEDGER), delegates(BANK), block, ["ledger_wording"], ["bank_wording"]
-    ).where(within_reach() & may_score_above(LEDGER, BANK, min_score))
-    kept = "wording", "delegate", "reach"
-    ends = [f"{side}_{column}" for side in (LEDGER, BANK) for column in kept]
-    score = similarity("ledger_text", "bank_text").alias("score")
-    return candidates.select(*block, *ends, score).where(F.col("score") > min_score)
-
-
 @dataclass(frozen=True)
 class SimilarRows:
     """All pairs of near, similar ledger and bank rows, held without listing them.
@@ -59,8 +37,7 @@ class SimilarRows:
     The rows of one book that share a lane (see ``lanes``) and a normalised text are a *wording*.
     Only its *delegate*, the row that reaches furthest, is compared with the other book: if any
     two rows of two wordings are near, so are their delegates. A description that fills a third
-    of the ledger is therefore compared once per lane. The character-count bound is part of the
-    join condition, so only plausible pairs leave the join to be scored.
+    of the ledger is therefore compared once per lane; ``text_links`` does the comparing.
 
     Attributes:
         block: The columns that partners agree in, ending with ``lane``.
@@ -87,12 +64,13 @@ class SimilarRows:
     ) -> "SimilarRows":
         """Link rows that agree in ``by``, lie within ``window`` and score above ``min_score``."""
         block = (*by, "lane")
-        kept = ["side", "row_id", *by, *carry]
+        kept = dict.fromkeys(["side", "row_id", *by, *carry])
         source = checkpoint(books.withColumn("text", normal_form()))
         placed = in_lanes(source.where("text != ''"), window).select(*kept, "lane", "reach", "text")
         rows = checkpoint(_gather_wordings(placed, block))
-        links = checkpoint(_link_wordings(rows, block, min_score))
-        return cls(block, tuple(carry), source.drop("text"), rows.drop("text", "profile"), links)
+        links = checkpoint(link_texts(rows.where("row_id = delegate"), block, min_score))
+        members = rows.drop("delegate", "text", "profile")
+        return cls(block, tuple(carry), source.drop("text"), members, links)
 
     def members(self, side: str) -> DataFrame:
         """``rows`` of one book, with columns named ``<side>_<column>``."""

@@ -1,18 +1,22 @@
 """Ledger rows that the bank cleared in two to four pieces.
 
 The search meets in the middle: a *part* is one or two pieces, and two parts make a solution when
-one's subtotal is what the other leaves of the ledger amount. That is an equi-join, so no
-combination of three or four pieces is ever listed unless it adds up.
+one's subtotal is what the other leaves of the payment. A payment whose candidate pieces have been
+counted and fit in memory is searched inside a task. For any other the same search runs as joins.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.books import is_ledger
 from ledgerlens.config import MatchSettings
+from ledgerlens.functions.money import in_units
+from ledgerlens.functions.subsets import subset_adding_up
 from ledgerlens.operators.fuzzy import similar_rows
-from ledgerlens.operators.skew import Groups, Running, lookup, tiled_join
-from ledgerlens.schema import MONEY_TOTAL
+from ledgerlens.operators.groups import Groups, Running
+from ledgerlens.operators.skew import lookup, memory_rows, tiled_join
 from ledgerlens.storage import checkpoint
 
 MAX_PIECES = 4
@@ -21,7 +25,7 @@ MAX_PIECES = 4
 # and each of those pieces is in at most MAX_PIECES couples of one subtotal.
 COUPLES_PER_SUBTOTAL = 2 * MAX_PIECES + 1
 
-PAYMENT = ["payment", "ledger_amount"]
+PAYMENT = ["payment", "target"]
 
 
 def _earliest_parts(parts: DataFrame, count: int) -> DataFrame:
@@ -31,67 +35,81 @@ def _earliest_parts(parts: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("place") <= count).drop("place")
 
 
-def _in_order() -> Column:
-    return F.element_at("members", -1)["bank_row_id"] < F.col("later")[0]["bank_row_id"]
+def _candidate_pieces(books: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The pieces, and their number, of each payment that could have been split."""
+    pairs = similar_rows(books, settings, by=["account_id"], carry=["amount"]).pairs()
+    pieces = checkpoint(
+        pairs.where("bank_amount <= ledger_amount").select(
+            F.col("ledger_row_id").alias("payment"),
+            in_units("ledger_amount").alias("target"),
+            in_units("bank_amount").alias("subtotal"),
+            F.struct("bank_row_id", "bank_amount").alias("piece"),
+        )
+    )
+    return (
+        Groups.of(pieces, ["payment"])
+        .with_totals(candidates=F.count("*"), largest=F.max("subtotal"))
+        .where(f"candidates > 1 AND largest < target AND largest * {MAX_PIECES} >= target")
+        .rows()
+    )
 
 
-def _single_pieces(books: DataFrame, settings: MatchSettings) -> DataFrame:
-    pairs = similar_rows(books, settings, by=["account_id"], carry=["amount"]).pairs()
-    pieces = pairs.where(F.col("bank_amount") <= F.col("ledger_amount")).select(
-        F.col("ledger_row_id").alias("payment"),
-        "ledger_amount",
-        F.col("bank_amount").cast(MONEY_TOTAL).alias("subtotal"),
-        F.array(F.struct("bank_row_id", "bank_amount")).alias("members"),
+def _search_in_tasks(pieces: DataFrame) -> DataFrame:
+    places = subset_adding_up(F.col("choices.subtotal"), F.col("target"))
+    return (
+        pieces.groupBy(*PAYMENT)
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "subtotal"))).alias("choices"))
+        .withColumn("places", places)
+        .selectExpr("payment", "transform(places, place -> choices[place].piece) AS members")
     )
-    return _earliest_parts(pieces, MAX_PIECES)
+
+
+def _in_order() -> Column:
+    return F.expr("element_at(members, -1).bank_row_id < later[0].bank_row_id")
 
 
 def _couples(singles: DataFrame) -> DataFrame:
-    later = singles.select("payment", "subtotal", "members").toDF("payment", "addition", "later")
-    subtotal = (F.col("subtotal") + F.col("addition")).cast(MONEY_TOTAL)
+    later = singles.selectExpr("payment", "subtotal AS addition", "members AS later")
     couples = (
         tiled_join(singles, later, ["payment"], ["members"], ["later"])
-        .where(_in_order() & (subtotal < F.col("ledger_amount")))
-        .select(*PAYMENT, subtotal.alias("subtotal"), F.concat("members", "later").alias("members"))
+        .where(_in_order())
+        .selectExpr(*PAYMENT, "subtotal + addition AS subtotal", "members || later AS members")
+        .where("subtotal < target")
     )
     return _earliest_parts(couples, COUPLES_PER_SUBTOTAL)
 
 
 def _complete(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    remainder = (F.col("ledger_amount") - F.col("subtotal")).cast(MONEY_TOTAL)
-    later = tails.select("payment", remainder.alias("subtotal"), F.col("members").alias("later"))
-    return (
-        heads.join(later, ["payment", "subtotal"])
-        .where(_in_order())
-        .select("payment", F.concat("members", "later").alias("members"))
-    )
+    later = tails.selectExpr("payment", "target - subtotal AS subtotal", "members AS later")
+    solutions = heads.join(later, ["payment", "subtotal"]).where(_in_order())
+    return solutions.selectExpr("payment", "members || later AS members")
 
 
-def _best_solutions(singles: DataFrame) -> DataFrame:
-    """Per payment the solution with the fewest pieces, and then with the earliest."""
-    whole = singles.where("subtotal = ledger_amount").select("payment", "members")
-    short = checkpoint(whole.union(_complete(singles, singles)))
+def _search_by_joins(pieces: DataFrame) -> DataFrame:
+    singles = pieces.selectExpr(*PAYMENT, "subtotal", "array(piece) AS members")
+    singles = checkpoint(_earliest_parts(singles, MAX_PIECES))
+    in_two = checkpoint(_complete(singles, singles))
     unsolved = checkpoint(
-        lookup(singles, short.select("payment").distinct(), ["payment"], "anti", ["members"])
+        lookup(singles, in_two.select("payment").distinct(), ["payment"], "anti", ["members"])
     )
     couples = checkpoint(_couples(unsolved))
     return (
-        short.union(_complete(unsolved.unionByName(couples), couples))
+        in_two.union(_complete(unsolved.unionByName(couples), couples))
         .groupBy("payment")
-        .agg(F.min(F.struct(F.size("members").alias("pieces"), "members")).alias("best"))
-        .select("payment", "best.*")
+        .agg(F.min_by("members", F.struct(F.size("members"), "members")).alias("members"))
     )
 
 
 def split_payment_matches(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """For each ledger row, similar near bank rows of its account that add up to its amount.
 
-    One row per ledger row and piece. A ledger row that a single piece equals is not a split.
-    Each ledger row is solved alone, so a bank row may serve several.
+    One row per ledger row and piece of the solution with the fewest, and then the earliest,
+    pieces. A ledger row that a single piece equals is not a split. Each ledger row is solved
+    alone, so a bank row may serve several.
     """
     same = ["side", "account_id", "txn_ts", "amount", "description"]
     rows = checkpoint(
-        Groups.of(books.where(F.col("amount") > 0).select("row_id", *same), same)
+        Groups.of(books.where("amount > 0").select("row_id", *same), same)
         .with_running(
             ["row_id"], payment=Running.min(F.col("row_id")), copy_no=Running.sum(F.lit(1))
         )
@@ -99,10 +117,15 @@ def split_payment_matches(books: DataFrame, settings: MatchSettings = MatchSetti
     )
     # Ledger copies share one solution, and a solution has room for only so many bank copies.
     needed = rows.where(F.col("copy_no") <= F.when(is_ledger(), 1).otherwise(MAX_PIECES))
-    splits = _best_solutions(checkpoint(_single_pieces(needed, settings))).where("pieces > 1")
+    pieces = checkpoint(_candidate_pieces(needed, settings))
+
+    fits = F.col("candidates") <= math.isqrt(2 * memory_rows(books.sparkSession))
+    splits = _search_in_tasks(pieces.where(fits))
+    if not pieces.where(~fits).isEmpty():
+        splits = splits.union(_search_by_joins(pieces.where(~fits)))
     return (
         lookup(rows.where(is_ledger()), splits, ["payment"])
         .withColumnsRenamed({"row_id": "ledger_row_id", "amount": "ledger_amount"})
-        .select("ledger_row_id", "ledger_amount", "pieces", F.inline("members"))
+        .selectExpr("ledger_row_id", "ledger_amount", "size(members) AS pieces", "inline(members)")
         .select("ledger_row_id", "bank_row_id", "ledger_amount", "bank_amount", "pieces")
     )

@@ -17,6 +17,18 @@ from ledgerlens.sources.tables import read_books, read_findings_log
 from ledgerlens.storage import checkpoint, new_work_folder
 
 
+def union_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw findings of the rule checks on top of those of earlier runs, repeats included."""
+    checks = rule_checks(read_books(spark, data_dir), LENIENT)
+    return findings.union_findings(*checks, previous=read_findings_log(spark, data_dir))
+
+
+UNION_FINDINGS_SQL = f"""
+WITH {sql.BOOKS}, {sql.ONE_SIDED}, {sql.rule_findings("one_sided", "integer_part", "proportions")}
+SELECT {sql.FINDING}, 1 AS run_seq FROM raw_findings
+UNION ALL SELECT {sql.FINDING}, 0 FROM prior_findings"""
+
+
 def dedup_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged finding once, as it was first reported."""
     return findings.dedup_findings(read_findings_log(spark, data_dir), "finding_id")

@@ -153,11 +153,12 @@ ZERO_AMOUNTS = """zero_amounts AS (
 
 
 def rule_findings(reconciliation: str, rule: str = "significant", basis: str = "counts") -> str:
-    """``rule_findings``: the rows of ``reconciliation`` and of the three other rule checks."""
+    """``raw_findings`` of ``reconciliation`` and the other rule checks; ``rule_findings`` once."""
     checks = (reconciliation, "duplicates", "zero_amounts", "benford_anomalies")
-    united = " UNION ".join(f"SELECT scope_id, {FINDING} FROM {check}" for check in checks)
+    united = " UNION ALL ".join(f"SELECT scope_id, {FINDING} FROM {check}" for check in checks)
     anomalies = benford_anomalies(rule, basis)
-    return f"{DUPLICATES}, {ZERO_AMOUNTS}, {anomalies}, rule_findings AS ({united})"
+    return f"""{DUPLICATES}, {ZERO_AMOUNTS}, {anomalies},
+raw_findings AS ({united}), rule_findings AS (SELECT DISTINCT * FROM raw_findings)"""
 
 
 # Needs ``WITH RECURSIVE`` and ``edges(a, b)``. Labels each node with the lowest that it reaches.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time, split_record
-from ledgerlens.operators.skew import Running, run_in_slices
+from ledgerlens.operators.groups import Running, run_in_slices
 from ledgerlens.schema import FINDINGS, REPORT_HEADERS, TRANSACTION_HEADERS, SchemaError, struct_of
 from ledgerlens.storage import checkpoint, write_output
 

@@ -25,15 +25,15 @@ class LoadTable:
     path: str
     schema: T.StructType
 
-    def completed(self) -> list[int]:
+    def _completed(self, pattern: str = "*") -> list[int]:
         """The numbers of the complete loads, in rising order."""
-        files, markers = locate(self.spark, f"{self.path}/{LOAD_NO}=*/_SUCCESS")
+        files, markers = locate(self.spark, f"{self.path}/{LOAD_NO}={pattern}/_SUCCESS")
         found = files.globStatus(markers)
         partitions = (marker.getPath().getParent().getName() for marker in found or ())
         return sorted(int(partition.removeprefix(f"{LOAD_NO}=")) for partition in partitions)
 
     def next_load(self) -> int:
-        return max(self.completed(), default=-1) + 1
+        return max(self._completed(), default=-1) + 1
 
     def write(self, load_no: int, rows: DataFrame) -> None:
         stored = rows.selectExpr(*self.schema.names).to(self.schema)
@@ -49,11 +49,11 @@ class LoadTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete loads, or of those ``before`` a number, with ``load_no``."""
-        return self._scan([load for load in self.completed() if before is None or load < before])
+        return self._scan([load for load in self._completed() if before is None or load < before])
 
     def read_load(self, load_no: int) -> DataFrame:
         """The rows of one load; none if it is not complete."""
-        return self._scan([load for load in self.completed() if load == load_no]).drop(LOAD_NO)
+        return self._scan(self._completed(str(load_no))).drop(LOAD_NO)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """For a table of upserts: the row of each key from the last load that wrote it."""

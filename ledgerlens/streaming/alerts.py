@@ -14,23 +14,12 @@ from ledgerlens.functions.text import has_words
 from ledgerlens.functions.times import hours
 from ledgerlens.operators.duplicates import COPY_KEY
 from ledgerlens.operators.fuzzy import similar_rows
+from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.risk import RiskModel, risk_features
-from ledgerlens.operators.skew import Groups, Running, lookup
+from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.loads import LOAD_NO
 from ledgerlens.storage import checkpoint
-from ledgerlens.streaming.job import StreamJob
-
-# A batch that touches more days than this is compared with the whole history.
-MAX_LISTED_DAYS = 1000
-
-
-def _around(history: DataFrame, batch: DataFrame, margin_days: int) -> DataFrame:
-    """Narrow ``history`` to the days near those of ``batch``, by a filter that Parquet applies."""
-    nearby = F.sequence(F.col("day") - margin_days, F.col("day") + margin_days)
-    days = batch.select(F.explode(nearby)).distinct().limit(MAX_LISTED_DAYS + 1).collect()
-    if len(days) > MAX_LISTED_DAYS:
-        return history
-    return history.where(f"day IN ({', '.join(str(day) for (day,) in days) or 'NULL'})")
+from ledgerlens.streaming.job import StreamJob, narrow_to
 
 
 class DuplicateAlerts(StreamJob):
@@ -153,7 +142,9 @@ class FuzzyMatcher(StreamJob):
         meetings = F.when(is_ledger(), F.array(is_new)).otherwise(
             F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
         )
-        rows = _around(stored, stored.where(is_new), self.settings.window_days + 1)
+        day, margin = F.col("day"), self.settings.window_days + 1
+        touched = stored.where(is_new).select(F.explode(F.sequence(day - margin, day + margin)))
+        rows = narrow_to(stored, "day", touched.distinct())
         pairs = similar_rows(
             rows.withColumn("ledger_is_new", F.explode(meetings)),
             self.settings,

@@ -16,7 +16,8 @@ from ledgerlens.plans.file_audits import AUDIT, audit_files
 from ledgerlens.schema import ENTRIES, EXPORT_FILES, FINDINGS
 from ledgerlens.sources.exports import current_files
 from ledgerlens.sources.loads import LOAD_NO
-from ledgerlens.streaming.job import StreamJob
+from ledgerlens.storage import checkpoint
+from ledgerlens.streaming.job import StreamJob, narrow_to
 
 # A row that is delivered more than this many hours after its own time is late.
 LATE_HOURS = 48
@@ -94,13 +95,10 @@ class ExportAuditor(StreamJob):
         seen = self.arrivals.read(before=batch_no + 1)
         current = current_files(seen)
         changed = current.join(seen.where(F.col(LOAD_NO) == batch_no), "file_id", "semi")
-        audits = audit_files(
-            current.join(changed, AUDIT, "semi"),
-            self.read_lines(),
-            self.as_of or datetime.now(),
-            config=self.config,
-            score_risk=False,
-        )
+        files = checkpoint(current.join(changed, AUDIT, "semi"))
+        lines = narrow_to(self.read_lines(), "file_id", files.select("file_id"))
+        as_of = self.as_of or datetime.now()
+        audits = audit_files(files, lines, as_of, config=self.config, score_risk=False)
         self.findings.write(batch_no, audits.report)
         self.verdicts.write(batch_no, audits.gate)
 

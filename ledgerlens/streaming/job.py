@@ -10,6 +10,20 @@ from ledgerlens.sources.loads import LoadTable
 
 BOOK_FEEDS = ("ledger_entries", "bank_entries")
 
+MAX_LISTED_VALUES = 1000
+
+
+def narrow_to(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Let Parquet skip the parts of a large ``table`` that a small batch does not need.
+
+    ``wanted`` holds distinct whole numbers. If they are few, they become a filter on ``column``
+    that reaches the scan; if not, the table is returned whole.
+    """
+    listed = [str(value) for (value,) in wanted.limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(listed) > MAX_LISTED_VALUES:
+        return table
+    return table.where(f"{column} IN ({', '.join(listed) or 'NULL'})")
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its progress under one folder.

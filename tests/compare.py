@@ -15,6 +15,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: list[tuple]) -> list[tuple]:
     def exact_values(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])

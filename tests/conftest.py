@@ -9,6 +9,8 @@ from ledgerlens.operators.skew import PIECE_ROWS
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
+TINY_PIECE_ROWS = 6
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -49,6 +51,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_pieces(spark: SparkSession) -> Iterator[None]:
     """Make a few rows count as a hot key, so that small inputs take the paths of huge ones."""
-    spark.conf.set(PIECE_ROWS, "6")
+    spark.conf.set(PIECE_ROWS, TINY_PIECE_ROWS)
     yield
     spark.conf.unset(PIECE_ROWS)

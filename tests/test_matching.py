@@ -7,14 +7,15 @@ import pytest
 
 from ledgerlens import LENIENT, MatchSettings
 from ledgerlens.operators.assignment import fuzzy_one_to_one_assignment
-from ledgerlens.operators.fuzzy import best_fuzzy_match, similar_rows
+from ledgerlens.operators.fuzzy import best_fuzzy_match, fuzzy_description_join, similar_rows
 from ledgerlens.operators.id_matching import matched_count, reconcile_by_id
 from ledgerlens.operators.lanes import date_window_pairs
 from ledgerlens.operators.mistyped_ids import mistyped_id_pairs
 from ledgerlens.operators.reconcile import reconcile_accounts
+from ledgerlens.operators.skew import PIECE_ROWS
 from ledgerlens.operators.split_payments import split_payment_matches
 from tests import brute_force
-from tests.rows import at, books, entry, txn, values
+from tests.rows import at, books, entry, stored_rows, txn, values
 
 
 def test_a_shared_id_matches_many_to_many_whatever_else_differs(spark):
@@ -54,6 +55,14 @@ def test_the_fuzzy_scope_decides_what_open_rows_are_called(spark, settings, expe
     assert values(findings, "row_id", "finding_type") == [*expected, (9, "Bank Only")]
 
 
+def test_descriptions_can_be_compared_within_accounts_while_ids_match_anywhere(spark):
+    ledger = [entry(1), entry(2, account_id=2), entry(3, txn(3), account_id=2), entry(4, amount=5)]
+    both = books(spark, ledger, [entry(8), entry(9, txn(3))])
+    settings = MatchSettings(within=("account_id", "amount"))
+    assert values(reconcile_accounts(both, settings), "row_id") == [(2,), (4,)]
+    assert values(best_fuzzy_match(both, settings)) == [(1, 8, 100, 0)]
+
+
 def test_contradictory_settings_are_refused():
     with pytest.raises(ValueError, match="not both"):
         MatchSettings(null_ids_match=True)
@@ -88,6 +97,19 @@ def test_the_best_match_is_by_score_then_row_id_and_may_be_shared(spark):
     assert values(best) == [(1, 4, 100, 0), (2, 4, 100, -30)]
 
 
+@pytest.mark.parametrize("piece_rows", [10_000, 100, 3], ids=["by join", "both ways", "in tiles"])
+def test_the_similarity_join_equals_comparing_every_pair(spark, awkward_dir, piece_rows):
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS, piece_rows)
+    ledger, bank = (stored_rows(awkward_dir, f"{side}_entries") for side in ("ledger", "bank"))
+    assert values(fuzzy_description_join(books(session, ledger, bank))) == sorted(
+        (ours["row_id"], theirs["row_id"], brute_force.score(ours, theirs))
+        for ours in ledger
+        for theirs in bank
+        if brute_force.is_near(ours, theirs) and brute_force.score(ours, theirs) > 80
+    )
+
+
 def test_copies_are_compared_once(spark):
     copies = [entry(row_id) for row_id in range(300)]
     assert similar_rows(books(spark, copies, copies), MatchSettings()).links.count() == 1
@@ -155,7 +177,10 @@ def test_a_split_takes_the_fewest_and_then_the_earliest_pieces(spark):
     ]
 
 
-def test_splits_equal_a_search_of_all_combinations(spark, tiny_pieces):
+@pytest.mark.parametrize("searched", ["in tasks", "by joins"])
+def test_splits_equal_a_search_of_all_combinations(spark, request, searched):
+    if searched == "by joins":
+        request.getfixturevalue("tiny_pieces")
     chance = random.Random(3)
     bank = [entry(hour, amount=chance.randrange(20, 36), txn_ts=at(hour)) for hour in range(36)]
     ledger = [entry(amount, amount=amount) for amount in range(15, 145)]

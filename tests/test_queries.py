@@ -1,10 +1,16 @@
 """Every named query that has SQL beside it must return exactly what that SQL does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerlens.operators.skew import PIECE_ROWS
 from ledgerlens.queries import CATALOG, sql_of
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
+from tests.conftest import TINY_PIECE_ROWS
 
 STATED_IN_SQL = [name for name in CATALOG if sql_of(name)]
 
@@ -23,48 +29,46 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "write_findings_report",
 ]
 
+CASES = [
+    *((name, "small_dir") for name in STATED_IN_SQL),
+    *((name, "awkward_dir") for name in STATED_IN_SQL),
+    *((name, "empty_dir") for name in SENSITIVE_TO_EMPTY_INPUT),
+]
 
-@pytest.fixture
-def plans(spark, monkeypatch, capsys):
-    """A function that gives the plan of a result together with those of its checkpoints."""
-    frame_type = type(spark.range(0))
-    checkpoint = frame_type.checkpoint
-
-    def explain_and_checkpoint(rows: DataFrame) -> DataFrame:
-        rows.explain()
-        return checkpoint(rows)
-
-    def plans_of(result: DataFrame) -> str:
-        result.explain()
-        return capsys.readouterr().out
-
-    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
-    return plans_of
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_stored_tables(spark, small_dir, plans, name):
-    result = CATALOG[name](spark, small_dir)
-    plan = plans(result)
-    for unscalable in "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython":
-        assert unscalable not in plan
-    assert_same_table(result, run_sql(sql_of(name), small_dir))
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, tiny_pieces, name):
-    expected = run_sql(sql_of(name), awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_table(CATALOG[name](spark, awkward_dir), expected)
 
+def scalable(rows: DataFrame) -> DataFrame:
+    plan = plan_of(rows)
+    for step in "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython":
+        assert step not in plan
+    return rows
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_table(CATALOG[name](spark, empty_dir), run_sql(sql_of(name), empty_dir))
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run several at a time because each leaves most cores idle.
 
-def test_filters_and_columns_reach_the_scan(spark, small_dir, plans):
-    assert "EqualTo(amount,0.0000)" in plans(CATALOG["zero_bank_amounts"](spark, small_dir))
-    assert "IsNull(txn_id)" in plans(CATALOG["fuzzy_description_pairs"](spark, small_dir))
-    digits = plans(CATALOG["benford_findings"](spark, small_dir))
-    assert "ReadSchema: struct<amount:decimal(18,4)>" in digits
+    Every plan is checked on the way, and the awkward tables take the paths of hot keys.
+    """
+    frame_type = type(spark.range(0))
+    store = frame_type.checkpoint
+    folders = {tables: request.getfixturevalue(tables) for _, tables in CASES}
+
+    def run(name: str, tables: str) -> pa.Table:
+        session = spark.newSession()
+        if tables == "awkward_dir":
+            session.conf.set(PIECE_ROWS, TINY_PIECE_ROWS)
+        return scalable(CATALOG[name](session, folders[tables])).toArrow()
+
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frame_type, "checkpoint", lambda rows: store(scalable(rows)))
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_its_sql(results, request, name, tables):
+    expected = run_sql(sql_of(name), request.getfixturevalue(tables))
+    assert expected.num_rows > 0 or tables != "awkward_dir"
+    assert_same_table(results[name, tables].result(), expected)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from ledgerlens.functions.similarity import (
     similarity,
 )
 from ledgerlens.functions.text import normal_form
+from ledgerlens.functions.tiles import similar_in_tile
 from tests import brute_force
 from tests.awkward import DESCRIPTIONS
 
@@ -30,6 +32,32 @@ def test_scores_equal_the_textbook_recurrence(pairs):
     assert score_batch(left, right).to_pylist() == [brute_force.text_score(*p) for p in pairs]
 
 
+@pytest.mark.parametrize("letters", ["ab c", "".join(map(chr, range(0x4E00, 0x5200)))], ids=len)
+@pytest.mark.parametrize("min_score", [60, 75, 80])
+def test_a_tile_finds_what_scoring_every_reachable_pair_does(letters, min_score):
+    chance = random.Random(min_score)
+    stems = ["".join(chance.choices(letters, k=chance.randrange(1, 75))) for _ in range(30)]
+
+    def variant() -> str:
+        kept = (letter for letter in chance.choice(stems) if chance.random() > 0.2)
+        return "".join(kept) + chance.choice(letters)
+
+    left, right = (pa.array([variant() for _ in range(size)]) for size in (300, 120))
+    reachable = np.array([chance.randrange(len(right) + 1) for _ in left])
+    ones, others = np.nonzero(np.arange(len(right)) < reachable[:, None])
+    every_pair = zip(ones, others, score_batch(left.take(ones), right.take(others)).to_pylist())
+    batches = similar_in_tile(left, right, reachable, min_score)
+    found = sorted(pair for batch in batches for pair in zip(*batch))
+    assert found and found == [pair for pair in every_pair if pair[2] > min_score]
+
+
+def test_a_tile_with_an_empty_side_has_no_pairs():
+    nothing, something = pa.array([], pa.string()), pa.array(["sale"])
+    assert not list(similar_in_tile(nothing, something, np.array([], int), 80))
+    ((ones, _, _),) = similar_in_tile(something, nothing, np.array([0]), 80)
+    assert not ones.size
+
+
 def test_known_scores(spark):
     cases = [
         ("Bank Fee", "FEE, bank", 100),

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import connected_components
+from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.ordered import percentiles, ranked_values
-from ledgerlens.operators.skew import Groups, HotKeys, Running, lookup, tiled_join
+from ledgerlens.operators.skew import HotKeys, lookup, tiled_join
 from tests.rows import values
 
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
