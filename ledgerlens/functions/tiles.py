@@ -9,8 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ledgerlens.functions.similarity import PROFILE_DEPTH, Texts, character_counts
+from ledgerlens.functions.graph import join_components
+from ledgerlens.functions.similarity import PAIRS_AT_ONCE, PROFILE_DEPTH, Texts, character_counts
 
 STRIP_ROWS = 256
 
@@ -38,24 +40,54 @@ def _factors(left: pa.Array, right: pa.Array, share: float) -> tuple[np.ndarray,
     return rows.astype(np.float32), columns.astype(np.float32)
 
 
-def similar_in_tile(
+def _strips(rows: int) -> Iterator[slice]:
+    """Thin strips first: where all texts are alike, one row is enough to connect them."""
+    start = 0
+    while start < rows:
+        stop = start + min(1 + 3 * start, STRIP_ROWS)
+        yield slice(start, stop)
+        start = stop
+
+
+def _plausible_pairs(
     left: pa.Array, right: pa.Array, reachable: np.ndarray, min_score: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that pass the bound, in batches. Each text meets its partners in rising order."""
+    share = (min_score + 0.5) / 200 - SLACK
+    rows, columns = _factors(left, right, share)
+    left_length, right_length = (pc.utf8_length(texts).to_numpy() for texts in (left, right))
+    for strip in _strips(len(left)):
+        margins = columns[: reachable[strip].max()] @ rows[strip].T
+        passed = np.flatnonzero(margins >= 0)
+        for first in range(0, len(passed), PAIRS_AT_ONCE):
+            others, ones = np.divmod(passed[first : first + PAIRS_AT_ONCE], margins.shape[1])
+            ones += strip.start
+            long_enough = right_length[others] * (1 - share) >= left_length[ones] * share
+            kept = long_enough & (others < reachable[ones])
+            yield ones[kept], others[kept]
+
+
+def similar_in_tile(
+    left: pa.Array, right: pa.Array, reachable: np.ndarray, min_score: int, every_pair: bool = True
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield left places, right places and scores of all pairs above ``min_score``, in batches.
+    """Yield left places, right places and scores of the pairs above ``min_score``, in batches.
 
-    Left text ``i`` is compared with the first ``reachable[i]`` right texts.
+    Left text ``i`` is compared with the first ``reachable[i]`` right texts. Without
+    ``every_pair``, texts that earlier pairs already connect are not scored. What is left still
+    connects the same texts, and still holds each text's first partner.
     """
-    share = (min_score + 0.5) / 200 - SLACK
-    rows, columns = _factors(left, right, share)
     texts = Texts(left, right)
-    for start in range(0, len(left), STRIP_ROWS):
-        strip = slice(start, start + STRIP_ROWS)
-        margins = columns[: reachable[strip].max()] @ rows[strip].T
-        others, ones = np.divmod(np.flatnonzero(margins >= 0), margins.shape[1])
-        ones += start
-        long_enough = texts.lengths[len(left) + others] * (1 - share) >= texts.lengths[ones] * share
-        plausible = long_enough & (others < reachable[ones])
-        ones, others = ones[plausible], others[plausible]
-        scores = texts.scores(ones, len(left) + others)
-        found = scores > min_score
-        yield ones[found], others[found], scores[found]
+    root = np.arange(len(left) + len(right))
+    for ones, others in _plausible_pairs(left, right, reachable, min_score):
+        others = others + len(left)
+        apart = root[ones] != root[others]
+        if not apart.any():
+            continue
+        ones, others = ones[apart], others[apart]
+        scores = texts.scores(ones, others)
+        found = np.flatnonzero(scores > min_score)
+        if not every_pair:
+            bridged = root[ones[found]] * len(root) + root[others[found]]
+            found = found[np.unique(bridged, return_index=True)[1]]
+            root = join_components(root, ones[found], others[found])
+        yield ones[found], others[found] - len(left), scores[found]

@@ -19,7 +19,6 @@ from ledgerlens.books import BANK, LEDGER
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.greedy import award_seats
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import for_python, lookup, memory_rows, piece_rows
@@ -117,7 +116,7 @@ def fuzzy_one_to_one_assignment(
 ) -> DataFrame:
     """The accepted pairs: ``ledger_row_id``, ``bank_row_id`` and ``score``."""
     limit = memory_rows(books.sparkSession)
-    market = _bids_and_seats(similar_rows(books, settings))
+    market = _bids_and_seats(SimilarRows.find(books, settings))
     accepted = []
     while True:
         market = checkpoint(_with_components(checkpoint(market)))

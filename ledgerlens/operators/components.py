@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.graph import join_components
 from ledgerlens.operators.skew import lookup, memory_rows
 from ledgerlens.storage import checkpoint
 
@@ -44,11 +45,7 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
     def label(table: pa.Table) -> pa.Table:
         ends = np.stack([table["first"].to_numpy(), table["second"].to_numpy()])
         nodes, ends = np.unique(ends, return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = join_components(np.arange(len(nodes)), *ends)
         return pa.table({"node": nodes, "component": nodes[root]})
 
     return edges.groupBy(F.lit(True)).applyInArrow(label, "node long, component long")

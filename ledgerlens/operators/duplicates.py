@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.books import is_bank, is_ledger, stack_books
+from ledgerlens.config import MatchSettings
 from ledgerlens.functions.times import TimeWindow
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.findings import BANK_DUPLICATE, LEDGER_DUPLICATE, to_findings
 from ledgerlens.operators.groups import Groups, Running
-from ledgerlens.operators.similar import SimilarRows
+from ledgerlens.operators.similar import LinkedRows, SimilarRows
 from ledgerlens.operators.skew import lookup
 from ledgerlens.schema import FINDING_COLUMNS, MONEY_TOTAL
 from ledgerlens.storage import checkpoint
@@ -18,6 +19,9 @@ from ledgerlens.storage import checkpoint
 # Rows of one book are copies when these columns are exactly equal, nulls included.
 COPY_KEY = ("txn_ts", "amount", "description")
 
+# Near copies need agree only in these.
+NEAR_COPY_KEY = ("amount", "account_id")
+
 
 def duplicate_findings(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One finding per group of ``copies``, under the ID of its first row even if that is null."""
@@ -69,30 +73,28 @@ def duplicates_cleared_by_bank(books: DataFrame) -> DataFrame:
 
 def _repeated_amounts(ledger: DataFrame) -> DataFrame:
     """The rows whose amount occurs again in their account; no other needs its text read."""
-    keys = ["amount", "account_id"]
     rows = ledger.select("row_id", "account_id", *COPY_KEY).dropna()
-    repeated = Groups.of(rows, keys).with_totals(alike=F.count("*")).where("alike > 1")
+    repeated = Groups.of(rows, NEAR_COPY_KEY).with_totals(alike=F.count("*")).where("alike > 1")
     return checkpoint(repeated.rows().drop("alike"))
 
 
-def _near_copies(
-    rows: DataFrame, hours: int, min_score: int, carry: Sequence[str] = ()
-) -> SimilarRows:
-    """Match the ledger with itself, by letting it stand in for both books."""
-    window = TimeWindow.hours_apart(hours)
-    return SimilarRows.find(
-        stack_books(rows, rows), window, min_score, ["account_id", "amount"], carry
-    )
-
-
 def near_duplicate_pairs(ledger: DataFrame, hours: int = 48, min_score: int = 80) -> DataFrame:
-    """Postings of one account and amount, at most ``hours`` apart, that read alike."""
-    pairs = _near_copies(_repeated_amounts(ledger), hours, min_score, ["txn_ts", "description"])
+    """Postings of one account and amount, at most ``hours`` apart, that read alike.
+
+    The ledger is matched with itself by letting it stand in for both books.
+    """
+    rows = _repeated_amounts(ledger)
+    similar = SimilarRows.find(
+        stack_books(rows, rows),
+        MatchSettings(min_score=min_score, within=NEAR_COPY_KEY),
+        carry=["txn_ts", "description"],
+        window=TimeWindow.hours_apart(hours),
+    )
     exact_copy = (F.col("ledger_txn_ts") == F.col("bank_txn_ts")) & (
         F.col("ledger_description") == F.col("bank_description")
     )
     return (
-        pairs.pairs()
+        similar.pairs()
         .withColumnsRenamed({"ledger_row_id": "row_id_a", "bank_row_id": "row_id_b"})
         .where("row_id_a < row_id_b")
         .withColumn("exact_copy", exact_copy)
@@ -103,7 +105,12 @@ def near_duplicate_pairs(ledger: DataFrame, hours: int = 48, min_score: int = 80
 def near_duplicate_clusters(ledger: DataFrame, hours: int = 48, min_score: int = 80) -> DataFrame:
     """Chains of ``near_duplicate_pairs`` as cases, each with its earliest row as the original."""
     rows = _repeated_amounts(ledger)
-    components = connected_components(_near_copies(rows, hours, min_score).edges())
+    similar = LinkedRows.find(
+        stack_books(rows, rows),
+        MatchSettings(min_score=min_score, within=NEAR_COPY_KEY),
+        window=TimeWindow.hours_apart(hours),
+    )
+    components = connected_components(similar.edges())
     linked = checkpoint(
         rows.drop("description").join(components.withColumnRenamed("node", "row_id"), "row_id")
     )

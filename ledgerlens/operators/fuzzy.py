@@ -12,15 +12,7 @@ from ledgerlens.operators.findings import BANK_ONLY, LEDGER_UNMATCHED, to_findin
 from ledgerlens.operators.groups import Running
 from ledgerlens.operators.id_matching import open_rows, orphan_rows
 from ledgerlens.operators.ordered import aggregate_as_of
-from ledgerlens.operators.similar import SimilarRows
-
-
-def similar_rows(
-    books: DataFrame, settings: MatchSettings, by: Sequence[str] = (), carry: Sequence[str] = ()
-) -> SimilarRows:
-    """``SimilarRows.find`` with the window, threshold and blocking that ``settings`` name."""
-    shared = list(dict.fromkeys([*by, *settings.within]))
-    return SimilarRows.find(books, settings.window, settings.min_score, shared, carry)
+from ledgerlens.operators.similar import LinkedRows, SimilarRows
 
 
 def fuzzy_residuals(books: DataFrame) -> DataFrame:
@@ -33,13 +25,13 @@ def fuzzy_description_join(
     books: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """Every ledger and bank row that are near and read alike, with their ``score``."""
-    return similar_rows(books, settings).pairs()
+    return SimilarRows.find(books, settings).pairs()
 
 
 def best_fuzzy_match(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """The most similar near bank row of each ledger row. One bank row may serve many."""
     difference = (F.col("ledger_amount") - F.col("bank_amount")).alias("amount_difference")
-    best = similar_rows(books, settings, carry=["amount"]).best()
+    best = SimilarRows.find(books, settings, carry=["amount"]).best()
     return best.select("ledger_row_id", "bank_row_id", "score", difference)
 
 
@@ -48,7 +40,8 @@ def fuzzy_unmatched(
 ) -> DataFrame:
     """A finding for each row that no near row of the other book reads like."""
     kind = LEDGER_UNMATCHED.unless(is_bank(), BANK_ONLY)
-    return to_findings(similar_rows(books, settings, by).unmatched(), kind, [*by, "side", "row_id"])
+    unmatched = LinkedRows.find(books, settings, by).unmatched()
+    return to_findings(unmatched, kind, [*by, "side", "row_id"])
 
 
 def fuzzy_match_orphan_ids(
@@ -56,7 +49,7 @@ def fuzzy_match_orphan_ids(
 ) -> DataFrame:
     """Each ledger row whose ID the bank lacks, with its best match among the bank's orphans."""
     orphans = orphan_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
-    similar = similar_rows(orphans, settings, carry=["txn_id"])
+    similar = SimilarRows.find(orphans, settings, carry=["txn_id"])
     best = similar.best().select("ledger_row_id", "bank_row_id", "bank_txn_id", "score")
     ledger = one_side(similar.source, LEDGER, [], "row_id", "txn_id")
     return ledger.join(best, "ledger_row_id", "left")
@@ -73,7 +66,7 @@ def _partners_per_setting(
     """
     any_amount = F.lit("")
     pools = F.array_compact(F.array(any_amount, F.col("amount").cast("string")))
-    similar = similar_rows(
+    similar = SimilarRows.find(
         books.withColumn("at", micros("txn_ts")).withColumn("pool", F.explode(pools)),
         MatchSettings(min_score=min(min_scores), window_days=max(window_days)),
         by=["pool"],

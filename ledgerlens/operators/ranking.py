@@ -8,6 +8,7 @@ agreements, and eight neighbours per row stand in exactly for a window that may
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import product, starmap
 from operator import add
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +17,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import words
+from ledgerlens.functions.text import normal_form
 from ledgerlens.functions.times import HOUR, TimeWindow, floor_div, micros
 from ledgerlens.operators.id_matching import unique_id_pairs
 from ledgerlens.operators.lanes import adjacent_partners
@@ -48,10 +49,9 @@ def _feature(name: str) -> Column:
 
 
 def _label() -> Column:
-    """A hash of the numbers in a description, which survive rewording, or else of its words."""
-    numbers = words(pattern=r"\p{N}+")
-    tokens = F.when(F.size(numbers) > 0, numbers).otherwise(words())
-    return F.when(F.size(tokens) > 0, F.xxhash64(F.sort_array(tokens)))
+    """The numbers in a description, which survive rewording, or else its words."""
+    numbers = F.array_join(F.sort_array(F.regexp_extract_all("description", F.lit(r"\d+"), 0)), " ")
+    return F.coalesce(F.nullif(numbers, F.lit("")), F.nullif(normal_form(), F.lit("")))
 
 
 def match_candidates(books: DataFrame, window: TimeWindow) -> DataFrame:
@@ -59,18 +59,22 @@ def match_candidates(books: DataFrame, window: TimeWindow) -> DataFrame:
 
     ``txn_id`` is not read.
     """
-    features = micros("txn_ts").alias("at"), _label().alias("label")
-    rows = checkpoint(books.select("side", "row_id", "account_id", "amount", *features))
-    keys = ["amount", "label", "same_amount", "same_label"]
-    agreements = F.expr(
-        """stack(4, amount, label, true, true,
-                    amount, 0L, true, false,
-                    CAST(0 AS DECIMAL(18, 4)), label, false, true,
-                    CAST(0 AS DECIMAL(18, 4)), 0L, false, false)"""
-    )
-    groups = rows.select("side", "row_id", "account_id", "at", agreements.alias(*keys))
+    labelled = books.select("*", micros("txn_ts").alias("at"), _label().alias("label"))
+    identity = ["side", "row_id", "account_id", "at"]
+    rows = checkpoint(labelled.select(*identity, "amount", "label"))
+
+    def agreement(same_amount: bool, same_label: bool) -> Column:
+        """Null, which is dropped, for a row that lacks something it would have to agree in."""
+        shared = ["account_id", *["amount"] * same_amount, *["label"] * same_label]
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in shared)
+        digest = f"xxhash64({', '.join(shared)})"
+        return F.expr(f"if({complete}, ({digest}, {same_amount}, {same_label}), NULL)")
+
+    keys = ["digest", "same_amount", "same_label"]
+    agreements = F.array(*starmap(agreement, product([True, False], repeat=2)))
+    groups = rows.select(*identity, F.inline(agreements).alias(*keys))
     return (
-        adjacent_partners(groups, window, ["account_id", *keys])
+        adjacent_partners(groups, window, [*keys, "account_id"])
         .groupBy("ledger_row_id", "bank_row_id", "lag")
         .agg(F.max("same_amount").alias("same_amount"), F.max("same_label").alias("same_label"))
         .withColumn("lag_hours", floor_div("lag", HOUR))

@@ -9,7 +9,7 @@ from ledgerlens.books import LEDGER, has_id, is_bank, is_ledger, on_side
 from ledgerlens.config import MatchSettings
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.findings import ZERO_AMOUNT, to_findings
-from ledgerlens.operators.fuzzy import fuzzy_unmatched, similar_rows
+from ledgerlens.operators.fuzzy import fuzzy_unmatched
 from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.id_matching import (
     one_sided_findings,
@@ -18,6 +18,7 @@ from ledgerlens.operators.id_matching import (
     with_id_match,
 )
 from ledgerlens.operators.lanes import near_rows
+from ledgerlens.operators.similar import LinkedRows
 from ledgerlens.schema import MONEY_TOTAL, TRANSACTION_COLUMNS
 from ledgerlens.storage import checkpoint
 
@@ -75,7 +76,7 @@ def match_waterfall(books: DataFrame, settings: MatchSettings = MatchSettings())
     rest = flagged.where(is_open)
     equal_amounts = near_rows(rest, settings.window, ["account_id", "amount"])
     rest = checkpoint(mark(rest, equal_amounts, "by_amount"))
-    similar = similar_rows(rest.where(F.col("by_amount").isNull()), settings, ["account_id"])
+    similar = LinkedRows.find(rest.where(F.col("by_amount").isNull()), settings, ["account_id"])
     stage = (
         F.when(F.col("by_amount"), "amount_date")
         .when(F.col("by_description"), "description")
@@ -102,7 +103,7 @@ def reconciliation_groups(books: DataFrame, settings: MatchSettings = MatchSetti
     )
     nodes = rows.withColumn("row_id", F.col("node"))
     by_amount = near_rows(nodes, settings.window, ["account_id", "amount"]).select("row_id", "hub")
-    edges = similar_rows(nodes, settings, ["account_id"]).edges().union(by_amount)
+    edges = LinkedRows.find(nodes, settings, ["account_id"]).edges().union(by_amount)
     components = connected_components(edges)
     linked = checkpoint(rows.select(*ROW, "amount", "node").join(components, "node"))
 

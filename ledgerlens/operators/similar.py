@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.books import BANK, LEDGER, one_side
+from ledgerlens.config import MatchSettings
 from ledgerlens.functions.similarity import character_profile
 from ledgerlens.functions.text import normal_form
 from ledgerlens.functions.times import TimeWindow
@@ -31,8 +33,8 @@ def _gather_wordings(placed: DataFrame, block: Sequence[str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class SimilarRows:
-    """All pairs of near, similar ledger and bank rows, held without listing them.
+class LinkedRows:
+    """Which rows have a near, similar row in the other book, and which rows that connects.
 
     The rows of one book that share a lane (see ``lanes``) and a normalised text are a *wording*.
     Only its *delegate*, the row that reaches furthest, is compared with the other book: if any
@@ -44,7 +46,7 @@ class SimilarRows:
         carry: Columns of the input that are passed on to the results.
         source: The input, stored so that it is computed only once.
         rows: Each comparable row, once per lane, with its ``wording`` and ``reach``.
-        links: One row per pair of similar wordings, with their delegates and ``score``.
+        links: Pairs of similar wordings, with their delegates and ``score``.
     """
 
     block: tuple[str, ...]
@@ -52,26 +54,70 @@ class SimilarRows:
     source: DataFrame
     rows: DataFrame
     links: DataFrame
+    every_link: ClassVar[bool] = False
 
     @classmethod
     def find(
         cls,
         books: DataFrame,
-        window: TimeWindow,
-        min_score: int,
+        settings: MatchSettings,
         by: Sequence[str] = (),
         carry: Sequence[str] = (),
-    ) -> "SimilarRows":
-        """Link rows that agree in ``by``, lie within ``window`` and score above ``min_score``."""
-        block = (*by, "lane")
-        kept = dict.fromkeys(["side", "row_id", *by, *carry])
+        window: TimeWindow | None = None,
+    ) -> Self:
+        """Link the rows that agree in ``by``. ``window`` takes the place of the usual one."""
+        block = tuple(dict.fromkeys([*by, *settings.within, "lane"]))
         source = checkpoint(books.withColumn("text", normal_form()))
-        placed = in_lanes(source.where("text != ''"), window).select(*kept, "lane", "reach", "text")
-        rows = checkpoint(_gather_wordings(placed, block))
-        links = checkpoint(link_texts(rows.where("row_id = delegate"), block, min_score))
+        placed = in_lanes(source.where("text != ''"), window or settings.window)
+        kept = dict.fromkeys(["side", "row_id", *block, *carry, "reach", "text"])
+        rows = checkpoint(_gather_wordings(placed.select(*kept), block))
+        delegates = rows.where("row_id = delegate")
+        links = checkpoint(link_texts(delegates, block, settings.min_score, cls.every_link))
         members = rows.drop("delegate", "text", "profile")
         return cls(block, tuple(carry), source.drop("text"), members, links)
 
+    def matched(self) -> DataFrame:
+        """``side``, ``row_id`` and one ``partner_id`` for each lane in which a row has any."""
+        ends = [
+            F.struct(
+                F.lit(side).alias("side"),
+                F.col(f"{side}_wording").alias("wording"),
+                F.col(f"{other}_delegate").alias("partner_id"),
+                F.col(f"{other}_reach").alias("partner_reach"),
+            )
+            for side, other in ((LEDGER, BANK), (BANK, LEDGER))
+        ]
+        keys = [*self.block, "side", "wording"]
+        furthest = (
+            self.links.select(*self.block, F.inline(F.array(*ends)))
+            .groupBy(*keys)
+            .agg(
+                F.max_by("partner_id", "partner_reach").alias("partner_id"),
+                F.max("partner_reach").alias("partner_reach"),
+            )
+        )
+        return (
+            lookup(self.rows, furthest, keys)
+            .where(F.col("reach") + F.col("partner_reach") >= 0)
+            .select(*self.block, "side", "row_id", "partner_id")
+        )
+
+    def unmatched(self) -> DataFrame:
+        """The rows of the input that have no partner."""
+        return self.source.join(self.matched(), [*self.block[:-1], "side", "row_id"], "anti")
+
+    def edges(self) -> DataFrame:
+        """A few of the pairs, as ``(first, second)``, that connect the same rows as all do."""
+        between_wordings = self.links.select("ledger_delegate", "bank_delegate")
+        to_partners = self.matched().select("row_id", "partner_id")
+        return between_wordings.union(to_partners).toDF("first", "second")
+
+
+class SimilarRows(LinkedRows):
+    """``LinkedRows`` with every link, from which all pairs and their scores follow."""
+
+    every_link = True
+
     def members(self, side: str) -> DataFrame:
         """``rows`` of one book, with columns named ``<side>_<column>``."""
         return one_side(self.rows, side, self.block, "wording", "row_id", "reach", *self.carry)
@@ -111,42 +157,6 @@ class SimilarRows:
             )
         )
 
-    def matched(self) -> DataFrame:
-        """``side``, ``row_id`` and one ``partner_id`` for each lane in which a row has any."""
-        ends = [
-            F.struct(
-                F.lit(side).alias("side"),
-                F.col(f"{side}_wording").alias("wording"),
-                F.col(f"{other}_delegate").alias("partner_id"),
-                F.col(f"{other}_reach").alias("partner_reach"),
-            )
-            for side, other in ((LEDGER, BANK), (BANK, LEDGER))
-        ]
-        keys = [*self.block, "side", "wording"]
-        furthest = (
-            self.links.select(*self.block, F.inline(F.array(*ends)))
-            .groupBy(*keys)
-            .agg(
-                F.max_by("partner_id", "partner_reach").alias("partner_id"),
-                F.max("partner_reach").alias("partner_reach"),
-            )
-        )
-        return (
-            lookup(self.rows, furthest, keys)
-            .where(F.col("reach") + F.col("partner_reach") >= 0)
-            .select(*self.block, "side", "row_id", "partner_id")
-        )
-
-    def unmatched(self) -> DataFrame:
-        """The rows of the input that have no partner."""
-        return self.source.join(self.matched(), [*self.block[:-1], "side", "row_id"], "anti")
-
-    def edges(self) -> DataFrame:
-        """A few of the pairs, as ``(first, second)``, that connect the same rows as all do."""
-        between_wordings = self.links.select("ledger_delegate", "bank_delegate")
-        to_partners = self.matched().select("row_id", "partner_id")
-        return between_wordings.union(to_partners).toDF("first", "second")
-
     def best(self) -> DataFrame:
         """For each ledger row with partners, the highest-scoring one; the earliest wins a tie."""
         keys = [*self.block, "ledger_wording"]

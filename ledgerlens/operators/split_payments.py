@@ -14,8 +14,8 @@ from ledgerlens.books import is_ledger
 from ledgerlens.config import MatchSettings
 from ledgerlens.functions.money import in_units
 from ledgerlens.functions.subsets import subset_adding_up
-from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.groups import Groups, Running
+from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import lookup, memory_rows, tiled_join
 from ledgerlens.storage import checkpoint
 
@@ -37,7 +37,7 @@ def _earliest_parts(parts: DataFrame, count: int) -> DataFrame:
 
 def _candidate_pieces(books: DataFrame, settings: MatchSettings) -> DataFrame:
     """The pieces, and their number, of each payment that could have been split."""
-    pairs = similar_rows(books, settings, by=["account_id"], carry=["amount"]).pairs()
+    pairs = SimilarRows.find(books, settings, by=["account_id"], carry=["amount"]).pairs()
     pieces = checkpoint(
         pairs.where("bank_amount <= ledger_amount").select(
             F.col("ledger_row_id").alias("payment"),

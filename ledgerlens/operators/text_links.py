@@ -46,7 +46,9 @@ def _link_by_join(texts: DataFrame, block: Sequence[str], min_score: int) -> Dat
     )
 
 
-def _link_in_tiles(texts: DataFrame, block: Sequence[str], min_score: int) -> DataFrame:
+def _link_in_tiles(
+    texts: DataFrame, block: Sequence[str], min_score: int, every_link: bool
+) -> DataFrame:
     tile_rows = PIECES_PER_TILE * piece_rows(texts.sparkSession)
 
     def bands(side: str) -> Column:
@@ -61,7 +63,7 @@ def _link_in_tiles(texts: DataFrame, block: Sequence[str], min_score: int) -> Da
         reachable = np.searchsorted(-bank["reach"].to_numpy(), ledger["reach"].to_numpy(), "right")
         left, right = ledger["text"].combine_chunks(), bank["text"].combine_chunks()
         ledger, bank = ledger.select([*block, *END_COLUMNS]), bank.select(END_COLUMNS)
-        for ones, others, scores in similar_in_tile(left, right, reachable, min_score):
+        for ones, others, scores in similar_in_tile(left, right, reachable, min_score, every_link):
             columns = [*ledger.take(ones).columns, *bank.take(others).columns, scores]
             yield from pa.table(columns, [*block, *ENDS, "score"]).to_batches()
 
@@ -75,11 +77,16 @@ def _link_in_tiles(texts: DataFrame, block: Sequence[str], min_score: int) -> Da
     return for_python(tiles, [*block, "ledger_band", "bank_band"]).applyInArrow(link, layout)
 
 
-def link_texts(texts: DataFrame, block: Sequence[str], min_score: int) -> DataFrame:
+def link_texts(
+    texts: DataFrame, block: Sequence[str], min_score: int, every_link: bool
+) -> DataFrame:
     """The ledger and bank texts of one ``block`` that reach each other and read alike.
 
     ``texts`` has ``side``, ``text``, its ``character_profile`` as ``profile``, and the
     ``END_COLUMNS``, which the result gives for both ends together with the ``score``.
+
+    Without ``every_link``, the result need only connect the same texts and hold each text's
+    furthest-reaching partner. That keeps it small where thousands of texts are all alike.
     """
     if is_small(texts):
         return _link_by_join(texts, block, min_score)
@@ -93,4 +100,4 @@ def link_texts(texts: DataFrame, block: Sequence[str], min_score: int) -> DataFr
         return _link_by_join(texts, block, min_score)
     sparse, dense = (lookup(texts, crowded, block, how, ["wording"]) for how in ("anti", "inner"))
     by_join = _link_by_join(checkpoint(sparse), block, min_score)
-    return by_join.unionByName(_link_in_tiles(dense, block, min_score))
+    return by_join.unionByName(_link_in_tiles(dense, block, min_score, every_link))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.books import is_ledger, stack_books
+from ledgerlens.books import BANK, LEDGER, is_ledger, stack_books
 from ledgerlens.functions.times import local_time
 from ledgerlens.schema import TRANSACTIONS, SchemaError
 
@@ -35,8 +35,12 @@ def require_schema(rows: DataFrame, name: str, expected: T.StructType = TRANSACT
 
 
 def checked_books(ledger: DataFrame, bank: DataFrame) -> DataFrame:
-    """``stack_books`` for inputs whose columns and types are not yet known to be right."""
-    return stack_books(require_schema(ledger, "ledger"), require_schema(bank, "bank"))
+    """``stack_books`` for inputs whose columns and types are not yet known to be right.
+
+    A book's own column ``side``, such as debit or credit, is kept as ``own_side``.
+    """
+    checked = require_schema(ledger, LEDGER), require_schema(bank, BANK)
+    return stack_books(*(book.withColumnRenamed("side", "own_side") for book in checked))
 
 
 def check_schema(rows: DataFrame) -> Rules:

@@ -19,11 +19,16 @@ class LoadTable:
     A load writes only its own partition, and counts only once Spark has marked that partition
     complete. So a load that stops halfway is invisible, running it again doubles nothing, and an
     update costs what changed, not the size of the table. One job writes to a table at a time.
+
+    Attributes:
+        snapshot_every: For a table of upserts, every so many loads hold the whole table. Earlier
+            partitions are then no longer read, and may be left to expire.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    snapshot_every: int | None = None
 
     def _completed(self, pattern: str = "*") -> list[int]:
         """The numbers of the complete loads, in rising order."""
@@ -55,9 +60,27 @@ class LoadTable:
         """The rows of one load; none if it is not complete."""
         return self._scan(self._completed(str(load_no))).drop(LOAD_NO)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """For a table of upserts: the row of each key from the last load that wrote it."""
+    def _newest(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = [name for name in self.schema.names if name not in keys]
         newest = F.max_by(F.struct(*values, LOAD_NO), LOAD_NO).alias("newest")
-        rows = self.read().groupBy(*keys).agg(newest).select(*keys, "newest.*")
-        return rows.select(*self.schema.names, LOAD_NO)
+        merged = rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+        return merged.select(*self.schema.names, LOAD_NO)
+
+    def _since_snapshot(self, before: int | None = None) -> DataFrame:
+        loads = [load for load in self._completed() if before is None or load < before]
+        start = max(filter(self._is_snapshot, loads), default=0)
+        return self._scan([load for load in loads if load >= start])
+
+    def _is_snapshot(self, load_no: int) -> bool:
+        return self.snapshot_every is not None and load_no % self.snapshot_every == 0
+
+    def upsert(self, load_no: int, changed: DataFrame, keys: Sequence[str]) -> None:
+        """Write the ``changed`` rows, one per key; a snapshot takes all other keys too."""
+        if load_no > 0 and self._is_snapshot(load_no):
+            this_load = changed.select(*self.schema.names, F.lit(load_no).alias(LOAD_NO))
+            changed = self._newest(self._since_snapshot(before=load_no).union(this_load), keys)
+        self.write(load_no, changed)
+
+    def latest(self, keys: Sequence[str]) -> DataFrame:
+        """The row of each key from the last load that wrote it."""
+        return self._newest(self._since_snapshot(), keys)

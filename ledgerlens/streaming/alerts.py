@@ -13,9 +13,9 @@ from ledgerlens.config import MatchSettings
 from ledgerlens.functions.text import has_words
 from ledgerlens.functions.times import hours
 from ledgerlens.operators.duplicates import COPY_KEY
-from ledgerlens.operators.fuzzy import similar_rows
 from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.risk import RiskModel, risk_features
+from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.loads import LOAD_NO
 from ledgerlens.storage import checkpoint
@@ -145,7 +145,7 @@ class FuzzyMatcher(StreamJob):
         day, margin = F.col("day"), self.settings.window_days + 1
         touched = stored.where(is_new).select(F.explode(F.sequence(day - margin, day + margin)))
         rows = narrow_to(stored, "day", touched.distinct())
-        pairs = similar_rows(
+        pairs = SimilarRows.find(
             rows.withColumn("ledger_is_new", F.explode(meetings)),
             self.settings,
             by=["account_id", "ledger_is_new"],

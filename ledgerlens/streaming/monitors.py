@@ -1,6 +1,7 @@
 """Running totals that Spark keeps as streaming state, with each change upserted into a table."""
 
 from abc import ABC
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from ledgerlens.functions.times import month_of
 from ledgerlens.operators.benford import digit_counts, with_verdict
 from ledgerlens.operators.id_matching import id_status
 from ledgerlens.schema import FINDING_KEY
-from ledgerlens.sources.loads import LOAD_NO
+from ledgerlens.sources.loads import LOAD_NO, LoadTable
 from ledgerlens.streaming.job import StreamJob
 
+BATCHES_PER_SNAPSHOT = 100
+
 
 class Monitor(StreamJob, ABC):
     """A streaming aggregate. Rows are added up before the shuffle, so hot keys cost nothing."""
@@ -22,11 +25,15 @@ class Monitor(StreamJob, ABC):
     keys: tuple[str, ...]
     columns: str
 
+    @property
+    def current(self) -> LoadTable:
+        return replace(self.table("current", self.columns), snapshot_every=BATCHES_PER_SNAPSHOT)
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table("current", self.columns).write(batch_no, batch)
+        self.current.upsert(batch_no, batch, self.keys)
 
     def read(self) -> DataFrame:
-        return self.table("current", self.columns).latest(self.keys).drop(LOAD_NO)
+        return self.current.latest(self.keys).drop(LOAD_NO)
 
 
 class IdStatusMonitor(Monitor):

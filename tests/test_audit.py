@@ -55,7 +55,8 @@ def text_of(folder: Path) -> str:
 
 def as_csv(rows: list[dict], path: Path) -> str:
     lines = (f"{r['txn_ts']:%Y-%m-%d},{r['amount']},{r['description']},{r['txn_id']}" for r in rows)
-    path.write_text("\n".join(["Date,Amount,Description,Transaction_ID", *lines]))
+    header = "Date,Amount,Description,Transaction_ID,Side,Notes,Cost.Centre"
+    path.write_text("\n".join([header, *(f"{line},debit,checked,north" for line in lines)]))
     return str(path)
 
 

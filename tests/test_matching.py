@@ -7,11 +7,12 @@ import pytest
 
 from ledgerlens import LENIENT, MatchSettings
 from ledgerlens.operators.assignment import fuzzy_one_to_one_assignment
-from ledgerlens.operators.fuzzy import best_fuzzy_match, fuzzy_description_join, similar_rows
+from ledgerlens.operators.fuzzy import best_fuzzy_match, fuzzy_description_join
 from ledgerlens.operators.id_matching import matched_count, reconcile_by_id
 from ledgerlens.operators.lanes import date_window_pairs
 from ledgerlens.operators.mistyped_ids import mistyped_id_pairs
 from ledgerlens.operators.reconcile import reconcile_accounts
+from ledgerlens.operators.similar import LinkedRows, SimilarRows
 from ledgerlens.operators.skew import PIECE_ROWS
 from ledgerlens.operators.split_payments import split_payment_matches
 from tests import brute_force
@@ -102,17 +103,21 @@ def test_the_similarity_join_equals_comparing_every_pair(spark, awkward_dir, pie
     session = spark.newSession()
     session.conf.set(PIECE_ROWS, piece_rows)
     ledger, bank = (stored_rows(awkward_dir, f"{side}_entries") for side in ("ledger", "bank"))
-    assert values(fuzzy_description_join(books(session, ledger, bank))) == sorted(
+    expected = sorted(
         (ours["row_id"], theirs["row_id"], brute_force.score(ours, theirs))
         for ours in ledger
         for theirs in bank
         if brute_force.is_near(ours, theirs) and brute_force.score(ours, theirs) > 80
     )
+    both = books(session, ledger, bank)
+    assert values(fuzzy_description_join(both)) == expected
+    matched = values(LinkedRows.find(both, MatchSettings()).matched(), "side", "row_id")
+    assert set(matched) == {end for pair in expected for end in zip(("ledger", "bank"), pair)}
 
 
 def test_copies_are_compared_once(spark):
     copies = [entry(row_id) for row_id in range(300)]
-    assert similar_rows(books(spark, copies, copies), MatchSettings()).links.count() == 1
+    assert SimilarRows.find(books(spark, copies, copies), MatchSettings()).links.count() == 1
 
 
 def greedy_matching(ledger: list[dict], bank: list[dict]) -> list[tuple]:

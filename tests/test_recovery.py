@@ -128,6 +128,18 @@ def test_an_overdue_alert_waits_for_its_deadline_and_then_stays(spark, tmp_path)
     assert values(job.read(), "row_id") == [(1,), (4,)]
 
 
+def test_a_snapshot_makes_earlier_upserts_dispensable(spark, tmp_path):
+    def changes(load_no: int):
+        return spark.range(load_no, load_no + 2).selectExpr("id", f"{load_no} AS version")
+
+    table = LoadTable(spark, str(tmp_path), changes(0).schema.toNullable(), snapshot_every=2)
+    for load_no in 0, 1, 2, 2, 3:
+        table.upsert(load_no, changes(load_no), ["id"])
+    latest = table.latest(["id"])
+    assert values(latest, "id", "version") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+    assert {Path(file).parent.name for file in latest.inputFiles()} == {"load_no=2", "load_no=3"}
+
+
 def test_a_register_load_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path):
     register = FindingsRegister(spark, str(tmp_path))
     log = read_findings_log(spark, awkward_dir)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.graph import join_components
 from ledgerlens.functions.similarity import (
     character_profile,
     may_score_above,
@@ -54,8 +55,28 @@ def test_a_tile_finds_what_scoring_every_reachable_pair_does(letters, min_score)
 def test_a_tile_with_an_empty_side_has_no_pairs():
     nothing, something = pa.array([], pa.string()), pa.array(["sale"])
     assert not list(similar_in_tile(nothing, something, np.array([], int), 80))
-    ((ones, _, _),) = similar_in_tile(something, nothing, np.array([0]), 80)
-    assert not ones.size
+    assert not list(similar_in_tile(something, nothing, np.array([0]), 80))
+
+
+def test_a_few_pairs_of_a_tile_connect_the_same_texts_and_keep_first_partners():
+    chance = random.Random(0)
+    payees = ["card terminal", "till", "acme rent"]
+    left, right = (
+        pa.array([f"{chance.randrange(10**4)} {chance.choice(payees)}" for _ in range(1500)])
+        for _ in range(2)
+    )
+
+    def outcome(every_pair: bool) -> tuple[int, list[int], list[int]]:
+        batches = similar_in_tile(left, right, np.arange(1500, 0, -1), 80, every_pair)
+        ones, others, _ = map(np.concatenate, zip(*batches))
+        first_partner = np.full(3000, 3000)
+        np.minimum.at(first_partner, np.r_[ones, others + 1500], np.r_[others, ones])
+        root = join_components(np.arange(3000), ones, others + 1500)
+        return len(ones), root.tolist(), first_partner.tolist()
+
+    (all_pairs, *expected), (few_pairs, *found) = outcome(True), outcome(False)
+    assert found == expected
+    assert few_pairs < all_pairs / 10
 
 
 def test_known_scores(spark):
