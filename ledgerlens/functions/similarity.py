@@ -9,6 +9,7 @@ problem" (2001). A cheap upper bound, tested in the JVM, decides which pairs get
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,10 @@ WORD_BITS = 64
 
 # Pairs are scored in portions that stay in the processor's cache, whatever the alphabet.
 PAIRS_AT_ONCE = 8192
-PLACE_TABLE_SIZE = 2**22
+CELLS_AT_ONCE = 2**22
+
+# With fewer pairs than this per machine word of text, scoring them one by one is faster.
+PAIRS_WORTH_ARRAYS = 30
 
 # A profile counts each character up to this many times.
 PROFILE_DEPTH = 4
@@ -35,6 +39,8 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _common_length(left: str, right: str) -> int:
     """The subsequence length for one pair of any size, on Python's unbounded integers."""
+    if left == right:
+        return len(left)
     places: dict[str, int] = {}
     for place, character in enumerate(left):
         places[character] = places.get(character, 0) | (1 << place)
@@ -49,45 +55,62 @@ class Texts:
     """A batch of texts, spelt out once so that any pairs among them can be scored quickly."""
 
     def __init__(self, *arrays: pa.Array):
-        self.texts = pa.concat_arrays([array.cast(pa.large_string()) for array in arrays])
+        joined = pa.concat_arrays([array.cast(pa.large_string()) for array in arrays])
+        self.texts = joined.fill_null("")
         codes, self.lengths = code_points(self.texts)
-        # Characters are numbered from 1. Rows are filled up with 0, and a long text has no row.
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        # The characters that occur are numbered from 1, and 0 stands for none.
         numbers = np.cumsum(np.bincount(codes, minlength=1) > 0)
         self.alphabet = int(numbers[-1]) + 1
-        self.fits = self.lengths <= WORD_BITS
-        self.grid = np.zeros((len(self.texts), WORD_BITS), np.min_scalar_type(self.alphabet))
-        filled = np.arange(WORD_BITS) < (self.lengths * self.fits)[:, None]
-        self.grid[filled] = numbers.astype(self.grid.dtype)[codes[self.fits.repeat(self.lengths)]]
+        numbers = numbers.astype(np.min_scalar_type(self.alphabet))
+        self.characters = np.pad(numbers.take(codes), (0, self.lengths.max(initial=1)))
+
+    def _columns(self, chosen: np.ndarray) -> np.ndarray:
+        """One column of character numbers for each chosen text."""
+        lengths = self.lengths[chosen]
+        rows = sliding_window_view(self.characters, lengths.max())[self.starts[chosen]]
+        return rows.T * (np.arange(rows.shape[1])[:, None] < lengths)
 
     def _common_lengths(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The recurrence of ``_common_length`` for many pairs whose texts fit a machine word."""
+        """The recurrence of ``_common_length`` for many pairs, one machine word at a time."""
         distinct, which = np.unique(ones, return_inverse=True)
-        starts = np.arange(len(distinct)) * self.alphabet
-        places = np.zeros(len(distinct) * self.alphabet, dtype=np.uint64)
-        for place, characters in enumerate(self.grid[distinct, : self.lengths[ones].max()].T):
-            places[starts + characters] |= np.uint64(1 << place)
-        places[starts] = 0
-
-        starts = starts[which]
-        unused = np.full(len(ones), np.iinfo(np.uint64).max, dtype=np.uint64)
-        for characters in self.grid[others, : self.lengths[others].max()].T:
-            taken = unused & places.take(starts + characters)
-            unused = (unused + taken) | (unused - taken)
-        return np.bitwise_count(~unused)
+        left, right = self._columns(distinct), self._columns(others)
+        tables = np.arange(len(distinct)) * self.alphabet
+        own_table = tables[which]
+        carries, common = np.zeros(right.shape, dtype=bool), np.zeros(len(ones), dtype=np.int64)
+        for word in range(0, len(left), WORD_BITS):
+            places = np.zeros(len(distinct) * self.alphabet, dtype=np.uint64)
+            for place, characters in enumerate(left[word : word + WORD_BITS]):
+                places[tables + characters] |= np.uint64(1 << place)
+            places[tables] = 0
+
+            unused = np.full(len(ones), np.iinfo(np.uint64).max, dtype=np.uint64)
+            for characters, carry in zip(right, carries):
+                taken = unused & places.take(own_table + characters)
+                added = unused + taken
+                if len(left) > WORD_BITS:
+                    added += carry
+                    carry[:] = np.where(carry, added <= unused, added < unused)
+                unused = added | (unused - taken)
+            common += np.bitwise_count(~unused)
+        return common
 
     def scores(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The scores of the pairs given by two arrays of places in the batch."""
+        lengths = self.lengths[ones], self.lengths[others]
+        sizes = (np.maximum(*lengths) + WORD_BITS - 1) // WORD_BITS
         common = np.zeros(len(ones), dtype=np.int64)
-        fits = self.fits[ones] & self.fits[others]
-        short, step = np.flatnonzero(fits), min(PAIRS_AT_ONCE, PLACE_TABLE_SIZE // self.alphabet)
-        for start in range(0, len(short), step):
-            pairs = short[start : start + step]
-            common[pairs] = self._common_lengths(ones[pairs], others[pairs])
-        for pair in np.flatnonzero(~fits):
-            left, right = (self.texts[side[pair]].as_py() or "" for side in (ones, others))
-            common[pair] = len(left) if left == right else _common_length(left, right)
-        total = np.maximum(self.lengths[ones] + self.lengths[others], 1)
-        return np.rint(200 * common / total).astype(np.int32)
+        for words in np.flatnonzero(np.bincount(sizes)):
+            alike = np.flatnonzero(sizes == words)
+            cells_per_pair = max(self.alphabet, words * WORD_BITS)
+            portion = np.clip(CELLS_AT_ONCE // cells_per_pair, 1, PAIRS_AT_ONCE)
+            for pairs in np.split(alike, range(portion, len(alike), portion)):
+                if len(pairs) >= words * PAIRS_WORTH_ARRAYS:
+                    common[pairs] = self._common_lengths(ones[pairs], others[pairs])
+                else:
+                    texts = (self.texts.take(side[pairs]).to_pylist() for side in (ones, others))
+                    common[pairs] = list(map(_common_length, *texts))
+        return np.rint(200 * common / np.maximum(sum(lengths), 1)).astype(np.int32)
 
 
 def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:

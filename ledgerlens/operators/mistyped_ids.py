@@ -28,7 +28,7 @@ def _slip(first: Column, second: Column) -> Column:
     one_edit = F.when(F.length(first) == F.length(second), "changed").otherwise("dropped")
     return (
         F.when(first == second, "format")
-        .when(F.levenshtein(first, second) == 1, one_edit)
+        .when(F.levenshtein(first, second, threshold=1) == 1, one_edit)
         .when(swapped == second, "swapped")
     )
 

@@ -30,7 +30,10 @@ ONE_PAYEE_SHARE = 1 / 3
 DOMINANCE = 0.6
 
 SHORTEST_VARIANT_BYTES = 6
+
+# Anything longer is a memo: it can be merged into a payee, but nothing is merged into it.
 LONGEST_PAYEE_WORDS = 4
+LONGEST_PAYEE_LETTERS = 120
 
 
 def _phrase() -> Column:
@@ -103,8 +106,10 @@ def _variant_edges(names: DataFrame) -> DataFrame:
         return exploded.where(F.octet_length("key") >= SHORTEST_VARIANT_BYTES)
 
     name, standing = F.col("name"), F.struct("rows", "name_id")
+    few_words = F.size(F.split(name, " ")) <= LONGEST_PAYEE_WORDS
+    short_names = names.where(few_words & (F.length(name) <= LONGEST_PAYEE_LETTERS))
     sources = (
-        keyed(names.where(F.size(F.split(name, " ")) <= LONGEST_PAYEE_WORDS), _corruptions(name))
+        keyed(short_names, _corruptions(name))
         .groupBy("key")
         .agg(F.max(standing).alias("source"), F.sum("rows").alias("all_rows"))
         .where(F.col("source.rows") >= F.col("all_rows") * DOMINANCE)

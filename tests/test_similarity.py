@@ -22,15 +22,17 @@ from ledgerlens.functions.tiles import similar_in_tile
 from tests import brute_force
 from tests.awkward import DESCRIPTIONS
 
-# Lengths on both sides of the 64 characters that fit one machine word.
-texts = st.text("ab é𠀀", max_size=12) | st.text("ab é𠀀", min_size=60, max_size=70)
+# Lengths on both sides of one and of two machine words.
+texts = st.one_of(st.text("ab é𠀀", min_size=least, max_size=least + 10) for least in (0, 60, 124))
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(texts, texts), min_size=1, max_size=8))
-def test_scores_equal_the_textbook_recurrence(pairs):
-    left, right = (pa.array(side, pa.string()) for side in zip(*pairs))
-    assert score_batch(left, right).to_pylist() == [brute_force.text_score(*p) for p in pairs]
+@given(st.lists(st.tuples(texts, texts), min_size=1, max_size=6))
+def test_scores_equal_the_textbook_recurrence_one_by_one_and_in_bulk(pairs):
+    expected = [brute_force.text_score(*pair) for pair in pairs]
+    for copies in 1, 100:
+        left, right = (pa.array(side, pa.string()) for side in zip(*pairs * copies))
+        assert score_batch(left, right).to_pylist() == expected * copies
 
 
 @pytest.mark.parametrize("letters", ["ab c", "".join(map(chr, range(0x4E00, 0x5200)))], ids=len)
