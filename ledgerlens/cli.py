@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import LENIENT, THOROUGH
@@ -173,7 +174,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (SchemaError, InvalidInputError, FileExistsError) as error:
+    except (SchemaError, InvalidInputError, FileExistsError, AnalysisException) as error:
         print(f"ledgerlens: {error}", file=sys.stderr)
         return 1
     logger.info("Finished %s in %.1f seconds", options.command, time.monotonic() - started)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import MAX_PIECES, HotKeys, null_safe_join, shuffle_partitions
+from ledgerlens.operators.skew import HotKeys, null_safe_join, shuffle_partitions
 from ledgerlens.storage import checkpoint
 
 
@@ -41,14 +41,14 @@ def _run_in_window(
     )
 
 
-def run_in_slices(
+def _run_in_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    pieces: int = MAX_PIECES,
-    **figures: Running,
+    figures: dict[str, Running],
+    pieces: int,
 ) -> DataFrame:
-    """Running figures over a few large groups, or over the whole table if ``keys`` is empty.
+    """Running figures over a few large groups.
 
     The rows are range-partitioned into at most ``pieces`` slices. Each slice runs on its own and
     then takes over the total of the slices before it.
@@ -133,7 +133,7 @@ class Groups:
         """Add aggregates over each row and the rows that precede it in ``order``."""
         return self._apply(
             lambda rows: _run_in_window(rows, self.keys, order, figures),
-            lambda rows: run_in_slices(rows, self.keys, order, self.hot_pieces, **figures),
+            lambda rows: _run_in_slices(rows, self.keys, order, figures, self.hot_pieces),
         )
 
     def where(self, condition: Column | str) -> "Groups":

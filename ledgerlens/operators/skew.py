@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import SHUFFLE_PARTITIONS
 from ledgerlens.storage import reads_at_most
 
 # A key with more rows than this setting is split into pieces of about that size.
@@ -50,7 +51,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def for_python(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,7 +34,11 @@ def build_session(
     builder = SparkSession.builder.appName("ledgerlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

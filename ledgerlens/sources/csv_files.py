@@ -3,13 +3,20 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time, split_record
-from ledgerlens.operators.groups import Running, run_in_slices
-from ledgerlens.schema import FINDINGS, REPORT_HEADERS, TRANSACTION_HEADERS, SchemaError, struct_of
+from ledgerlens.operators.skew import lookup
+from ledgerlens.schema import (
+    FINDINGS,
+    REPORT_HEADERS,
+    TRANSACTION_HEADERS,
+    TRANSACTIONS,
+    SchemaError,
+    struct_of,
+)
 from ledgerlens.storage import checkpoint, write_output
 
 # RFC 4180 with a header. Spark would otherwise escape with backslashes and trim what it writes.
@@ -20,6 +27,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The columns that ``scan_transactions_csv`` makes itself.
+RESERVED = (*TRANSACTIONS.names, "raw_txn_ts", "raw_amount", "raw_record")
+
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Replace the folder ``path`` with ``rows``; without rows, it holds only the header.
@@ -33,21 +43,26 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
 
 
 def _read_records(
-    spark: SparkSession, path: str, required: Sequence[str], multiline: bool
-) -> tuple[DataFrame, list[str]]:
-    """The fields as text, with ``raw_record`` set on malformed records; and the header."""
+    spark: SparkSession, path: str, wanted: Mapping[str, str], multiline: bool
+) -> DataFrame:
+    """The fields as text, with ``raw_record`` set on malformed records.
+
+    ``wanted`` maps column names to the headers that must be there for them.
+    """
     options = {**DIALECT, "multiLine": multiline, "enforceSchema": False, "columnPruning": False}
     layout = spark.read.options(**options).csv(path).schema
-    headers = list(layout.names)
-    if missing := [header for header in required if header not in headers]:
+    if missing := [header for header in wanted.values() if header not in layout.names]:
         raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
+    renamed = {header: f"own_{header}" for header in layout.names if header.lower() in RESERVED}
+    renamed.update({header: column for column, header in wanted.items()})
+    columns = [renamed.get(header, header) for header in layout.names]
 
-    reader = spark.read.schema(layout.add("raw_record", T.StringType()))
-    records = reader.options(**options, columnNameOfCorruptRecord="raw_record").csv(path)
+    reader = spark.read.schema(layout.add("_as_sent", T.StringType()))
+    records = reader.options(**options, columnNameOfCorruptRecord="_as_sent").csv(path)
     # Spark also marks records that merely leave off their last fields.
-    only_short = F.array_size(split_record(F.col("raw_record"))) <= len(headers)
-    malformed = F.when(only_short, None).otherwise(F.col("raw_record"))
-    return records.withColumn("raw_record", malformed), headers
+    only_short = F.array_size(split_record(F.col("_as_sent"))) <= len(columns)
+    malformed = F.when(only_short, None).otherwise(F.col("_as_sent"))
+    return records.withColumn("_as_sent", malformed).toDF(*columns, "raw_record")
 
 
 def _number_in_file_order(records: DataFrame) -> DataFrame:
@@ -61,14 +76,12 @@ def _number_in_file_order(records: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("_read_order"),
         )
     )
-    sizes = placed.groupBy(*block).agg(
-        F.count("*").alias("rows"), F.max("_read_order").alias("last")
-    )
-    shifts = run_in_slices(sizes, [], block, through=Running.sum(F.col("rows"))).select(
-        *block, (F.col("through") - 1 - F.col("last")).alias("_shift")
-    )
+    # The window sees one row per file block, which is no more than Spark lists to plan the scan.
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy(*block))
+    shifts = placed.groupBy(*block).agg((rows_so_far - 1 - F.max("_read_order")).alias("_shift"))
     row_id = (F.col("_read_order") + F.col("_shift")).alias("row_id")
-    return placed.join(shifts, block).select(row_id, "*").drop(*block, "_read_order", "_shift")
+    numbered = lookup(placed, shifts, block, spread=["_read_order"])
+    return numbered.select(row_id, "*").drop(*block, "_read_order", "_shift")
 
 
 def scan_transactions_csv(
@@ -81,8 +94,9 @@ def scan_transactions_csv(
 ) -> DataFrame:
     """Read a ledger or bank CSV file, or a folder of files with one layout, by header name.
 
-    Extra columns are kept as text. A date or amount that cannot be read becomes null, and so do
-    all four values of a record with more fields than the header, since they may have shifted.
+    Extra columns are kept as text, with ``own_`` before a name that is ``RESERVED``. A date or
+    amount that cannot be read becomes null, and so do all four values of a record with more
+    fields than the header, since they may have shifted.
 
     Args:
         row_id_header: A column that numbers the rows. Without one they are numbered in file
@@ -96,19 +110,16 @@ def scan_transactions_csv(
     Raises:
         SchemaError: The header lacks a required column.
     """
-    required = [*TRANSACTION_HEADERS.values(), *filter(None, [row_id_header])]
-    records, headers = _read_records(spark, path, required, multiline)
+    wanted = {**TRANSACTION_HEADERS, **({"row_id": row_id_header} if row_id_header else {})}
+    records = _read_records(spark, path, wanted, multiline)
     if row_id_header:
-        records = records.withColumn("row_id", F.col(row_id_header).cast("long"))
+        records = records.withColumn("row_id", F.col("row_id").cast("long"))
     else:
         records = _number_in_file_order(records)
 
     well_formed = F.isnull("raw_record")
-    text = {
-        column: F.when(well_formed, null_if_marker(header))
-        for column, header in TRANSACTION_HEADERS.items()
-    }
-    extras = [header.replace("`", "``") for header in headers if header not in required]
+    text = {column: F.when(well_formed, null_if_marker(column)) for column in TRANSACTION_HEADERS}
+    extras = [column.replace("`", "``") for column in records.columns if column not in RESERVED]
     raw = [text["txn_ts"].alias("raw_txn_ts"), text["amount"].alias("raw_amount"), "raw_record"]
     return records.select(
         "row_id",
@@ -116,7 +127,7 @@ def scan_transactions_csv(
         parse_amount(text["amount"]).alias("amount"),
         text["description"].alias("description"),
         text["txn_id"].alias("txn_id"),
-        *(f"`{header}`" for header in extras),
+        *(f"`{column}`" for column in extras),
         *(raw if keep_raw else []),
     )
 

@@ -32,6 +32,13 @@ def test_columns_bind_by_name_and_extra_ones_are_kept(spark, tmp_path):
     ]
 
 
+def test_an_extra_column_with_one_of_our_names_is_set_apart(spark, tmp_path):
+    (tmp_path / "ledger.csv").write_text(f"Row_ID,{HEADER}77,2024-01-01,1,x,\n")
+    numbered_by_us = scan_transactions_csv(spark, str(tmp_path))
+    assert values(numbered_by_us, "row_id", "own_Row_ID") == [(0, "77")]
+    assert values(scan_transactions_csv(spark, str(tmp_path), "Row_ID"), "row_id") == [(77,)]
+
+
 def test_a_header_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "ledger.csv").write_text("Date,amount,Description\n2024-01-01,1,x\n")
     with pytest.raises(SchemaError, match="lacks Amount, Transaction_ID"):
