@@ -23,7 +23,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that are left between the merged nodes."""
     moved = edges
     for end, other in ("first", "second"), ("second", "first"):
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while True:
         passes.append(checkpoint(_choose_leaders(edges, seed=len(passes))))
-        edges = checkpoint(_contract(edges, passes[-1]))
+        edges = checkpoint(_edges_between(edges, passes[-1]))
         if edges.count() <= limit:
             break
 

@@ -87,8 +87,9 @@ def reconcile_by_id(books: DataFrame, null_ids_match: bool = False) -> DataFrame
     ledger, bank = halves(groups.ordinary)
     parts = halves(keyed.where(F.col("key").isNull()))
     if groups.hot is not None:
-        shared_hot_ids = groups.hot.groupBy("key").agg(F.count_distinct("side").alias("sides"))
-        alone = groups.hot.join(F.broadcast(shared_hot_ids.where("sides = 2")), "key", "anti")
+        # At most ``MAX_HOT_KEYS`` rows, whatever the size of the books.
+        hot_ids = groups.hot.groupBy("key").agg(F.count_distinct("side").alias("sides"))
+        alone = groups.hot.join(F.broadcast(hot_ids.where("sides = 2")), "key", "anti")
         paired = tiled_join(*halves(groups.hot), ["key"], ["row_id_ledger"], ["row_id_bank"])
         parts += [paired, *halves(alone)]
 

@@ -59,7 +59,10 @@ class RiskModel:
 
     @classmethod
     def fit(cls, features: DataFrame, settings: RiskSettings = RiskSettings()) -> "RiskModel":
-        """Grow the forest on a fixed-size random draw from ``risk_features``."""
+        """Grow the forest on a random draw from ``risk_features``.
+
+        The draw is about ``trees * sample_size`` pairs of numbers, however large the ledger.
+        """
         rows = features.count()
         drawn = (
             features.where(_is_drawn(F.lit(rows), settings))

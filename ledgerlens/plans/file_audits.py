@@ -84,8 +84,8 @@ def audit_files(
 
     Args:
         files, lines: The deliveries and their text; see ``sources.exports``.
-        output_dir: Where to write the report, summary, breakdown and outcomes. Each is replaced
-            whole, so a run that was stopped can simply be started again.
+        output_dir: Where to write the report, summary, breakdown, outcomes and violations. Each
+            is replaced whole, so a run that was stopped can simply be started again.
         score_risk: Whether to fit a risk model to each audit's ledger.
     """
     layouts = checkpoint(file_layouts(current_files(files), lines))

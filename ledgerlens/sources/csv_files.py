@@ -150,6 +150,7 @@ def read_findings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_summary(summary: DataFrame, folder: str) -> None:
     """Replace ``<folder>/summary`` with ``findings_summary``, and ``headline`` with its total."""
+    # One row per type and severity, which belong in a single file.
     one_page = summary.repartition(1).sortWithinPartitions("finding_type", "severity")
     write_csv(one_page, f"{folder}/summary")
     count = F.sum("finding_count")
