@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.graph import join_components
 from ledgerlens.operators.skew import lookup, memory_rows
-from ledgerlens.storage import checkpoint
+from ledgerlens.storage import checkpoint, counted_checkpoint
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -52,7 +52,7 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges ``(first, second)`` to a node that names its ``component``.
+    """Map each ``node`` of the edges ``(first, second)`` to the lowest node of its ``component``.
 
     Follows Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020):
     merging nodes along a fresh random order shrinks any graph by a constant factor, so even one
@@ -60,18 +60,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     counted to fit in memory, they are settled in one step. Loops are ignored.
     """
     limit = memory_rows(edges.sparkSession)
-    edges = checkpoint(edges.select("first", "second").where("first != second"))
+    edges, count = counted_checkpoint(edges.select("first", "second").where("first != second"))
     passes = []
-    while True:
+    while count > limit:
         passes.append(checkpoint(_choose_leaders(edges, seed=len(passes))))
-        edges = checkpoint(_edges_between(edges, passes[-1]))
-        if edges.count() <= limit:
-            break
+        edges, count = counted_checkpoint(_edges_between(edges, passes[-1]))
 
     labels = _label_remainder(edges)
+    if not passes:
+        return labels
     for leaders in reversed(passes):
         later = labels.toDF("component", "later")
         labels = lookup(leaders, later, ["component"], "left", spread=["node"]).select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    return labels
+    labels = checkpoint(labels)
+    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+    return lookup(labels, lowest, ["component"], spread=["node"]).select(
+        "node", F.col("lowest").alias("component")
+    )

@@ -46,14 +46,16 @@ def _run_in_slices(
     keys: Sequence[str],
     order: Sequence[Column | str],
     figures: dict[str, Running],
-    pieces: int,
+    hot: HotKeys,
 ) -> DataFrame:
     """Running figures over a few large groups.
 
-    The rows are range-partitioned into at most ``pieces`` slices. Each slice runs on its own and
-    then takes over the total of the slices before it.
+    The rows are range-partitioned into slices. Each slice runs on its own and then takes over the
+    total of the slices before it.
     """
-    slices = min(pieces, shuffle_partitions(rows.sparkSession))
+    slices = shuffle_partitions(rows.sparkSession)
+    if hot.table is None:
+        slices = min(slices, sum(hot.pieces.values()))
     # The checkpoint freezes the sampled slice bounds for the two readers below.
     sliced = checkpoint(
         rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
@@ -71,9 +73,11 @@ def _run_in_slices(
         name: figure.merge(F.col(f"_carried_{name}"), F.col(name))
         for name, figure in figures.items()
     }
-    # Slices are sorted ranges, so ``carried`` has at most one row per group plus one per slice.
+    if hot.table is None:
+        # Slices are sorted ranges, so there is at most one row per listed key plus one per slice.
+        carried = F.broadcast(carried)
     return (
-        null_safe_join(within, F.broadcast(carried), slice_keys)
+        null_safe_join(within, carried, slice_keys)
         .withColumns(merged)
         .select(*rows.columns, *figures)
     )
@@ -89,7 +93,7 @@ class Groups:
     keys: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None = None
-    hot_pieces: int = 0
+    hot_keys: HotKeys | None = None
 
     @classmethod
     def of(
@@ -104,7 +108,7 @@ class Groups:
             hot.keys,
             marked.where("_pieces = 1").drop("_pieces"),
             marked.where("_pieces > 1").drop("_pieces"),
-            sum(hot.pieces.values()),
+            hot,
         )
 
     def _apply(
@@ -123,9 +127,7 @@ class Groups:
 
         def by_aggregate(rows: DataFrame) -> DataFrame:
             named = [total.alias(name) for name, total in totals.items()]
-            # At most ``MAX_HOT_KEYS`` rows, whatever the size of the table.
-            per_hot_key = rows.groupBy(*self.keys).agg(*named)
-            return null_safe_join(rows, F.broadcast(per_hot_key), self.keys)
+            return self.hot_keys.attach(rows, rows.groupBy(*self.keys).agg(*named))
 
         return self._apply(by_window, by_aggregate)
 
@@ -133,7 +135,7 @@ class Groups:
         """Add aggregates over each row and the rows that precede it in ``order``."""
         return self._apply(
             lambda rows: _run_in_window(rows, self.keys, order, figures),
-            lambda rows: _run_in_slices(rows, self.keys, order, figures, self.hot_pieces),
+            lambda rows: _run_in_slices(rows, self.keys, order, figures, self.hot_keys),
         )
 
     def where(self, condition: Column | str) -> "Groups":

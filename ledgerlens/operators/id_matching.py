@@ -11,6 +11,7 @@ from ledgerlens.functions.times import TimeWindow, micros, month_of
 from ledgerlens.operators.findings import BANK_ONLY, LEDGER_ONLY, to_findings
 from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.skew import tiled_join
+from ledgerlens.storage import checkpoint
 
 
 def match_status(in_ledger: Column, in_bank: Column) -> Column:
@@ -87,10 +88,10 @@ def reconcile_by_id(books: DataFrame, null_ids_match: bool = False) -> DataFrame
     ledger, bank = halves(groups.ordinary)
     parts = halves(keyed.where(F.col("key").isNull()))
     if groups.hot is not None:
-        # At most ``MAX_HOT_KEYS`` rows, whatever the size of the books.
-        hot_ids = groups.hot.groupBy("key").agg(F.count_distinct("side").alias("sides"))
-        alone = groups.hot.join(F.broadcast(hot_ids.where("sides = 2")), "key", "anti")
-        paired = tiled_join(*halves(groups.hot), ["key"], ["row_id_ledger"], ["row_id_bank"])
+        hot = checkpoint(groups.hot)
+        sides = hot.groupBy("key").agg(F.count_distinct("side").alias("sides"))
+        alone = groups.hot_keys.attach(hot, sides.where("sides = 1"))
+        paired = tiled_join(*halves(hot), ["key"], ["row_id_ledger"], ["row_id_bank"])
         parts += [paired, *halves(alone)]
 
     table = ledger.join(bank, "key", "full")

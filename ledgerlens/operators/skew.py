@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import SHUFFLE_PARTITIONS
-from ledgerlens.storage import reads_at_most
+from ledgerlens.storage import checkpoint
 
 # A key with more rows than this setting is split into pieces of about that size.
 PIECE_ROWS = "spark.ledgerlens.pieceRows"
@@ -25,15 +25,14 @@ DEFAULT_PIECE_ROWS = 10_000
 # Steps that hold their input in Python memory take at most this many pieces at a time.
 PIECES_IN_MEMORY = 25
 
-# Inputs of at most this many bytes per row of a piece are too small to be worth sampling.
-SMALL_INPUT_BYTES_PER_ROW = 200
-
 SAMPLES_PER_PIECE = 20
 MAX_PIECES = 65_536
 
-# Bounds everything that is broadcast here. A key that misses the list holds less than one
-# ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Bounds everything that is collected or broadcast here. Further hot keys stay in a table.
+MAX_LISTED_KEYS = 10_000
+
+# Each of those holds under a ten-thousandth of the rows, and is looked up in this many parts.
+UNLISTED_PARTS = 16
 
 
 def piece_rows(spark: SparkSession) -> int:
@@ -45,11 +44,6 @@ def memory_rows(spark: SparkSession) -> int:
     return PIECES_IN_MEMORY * piece_rows(spark)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from so little data that their keys cannot matter."""
-    return reads_at_most(rows, piece_rows(rows.sparkSession) * SMALL_INPUT_BYTES_PER_ROW)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
@@ -61,18 +55,21 @@ def for_python(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a frame that are too big for one task, as ``{key hash: pieces}``."""
+    """The keys of a frame that are too big for one task.
+
+    Attributes:
+        pieces: The largest of them, as ``{key hash: pieces}``.
+        table: All of them, stored, if there are too many to list.
+    """
 
     keys: tuple[str, ...]
     pieces: dict[int, int]
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, keys: Sequence[str], *frames: DataFrame) -> list["HotKeys"]:
         """Sample all ``frames`` in one job and return the hot keys of each."""
         limit = piece_rows(frames[0].sparkSession)
-        found = [cls(tuple(keys), {}) for _ in frames]
-        if all(map(is_small, frames)):
-            return found
         fraction = min(1.0, SAMPLES_PER_PIECE / limit)
         samples = [
             rows.select(*keys)
@@ -80,32 +77,54 @@ class HotKeys:
             .select(F.lit(number).alias("frame"), F.xxhash64(*keys).alias("key"))
             for number, rows in enumerate(frames)
         ]
-        largest = (
+        pieces = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_PIECES))
+        hot = (
             reduce(DataFrame.union, samples)
             .groupBy("frame", "key")
-            .agg(F.ceil(F.count("*") / (fraction * limit)).alias("pieces"))
+            .agg(pieces.alias("pieces"))
             .where("pieces > 1")
-            .orderBy(F.desc("pieces"))
-            .limit(MAX_HOT_KEYS)
-            .collect()
         )
-        for frame, key, pieces in largest:
-            found[frame].pieces[key] = min(pieces, MAX_PIECES)
-        return found
+        largest = hot.orderBy(F.desc("pieces")).limit(MAX_LISTED_KEYS).collect()
+        table = checkpoint(hot) if len(largest) == MAX_LISTED_KEYS else None
+        return [
+            cls(
+                tuple(keys),
+                {row.key: row.pieces for row in largest if row.frame == number},
+                None if table is None else table.where(F.col("frame") == number).drop("frame"),
+            )
+            for number in range(len(frames))
+        ]
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.pieces) or self.table is not None
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_pieces``, which is 1 for the rows of an ordinary key."""
-        table = pa.table({"_key": list(self.pieces), "_pieces": list(self.pieces.values())})
-        listed = F.broadcast(rows.sparkSession.createDataFrame(table))
-        return (
-            rows.join(listed, F.xxhash64(*self.keys) == F.col("_key"), "left")
-            .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-            .drop("_key")
+        layout = pa.schema({"_key": pa.int64(), "_pieces": pa.int64()})
+        largest = pa.table([list(self.pieces), list(self.pieces.values())], schema=layout)
+        listed = rows.sparkSession.createDataFrame(largest)
+        key, pieces = F.xxhash64(*self.keys), F.col("_pieces")
+        marked = rows.join(F.broadcast(listed), key == F.col("_key"), "left").drop("_key")
+        if self.table is not None:
+            # Rows of listed keys need no answer, so they pass this join anywhere but in one place.
+            anywhere = F.xxhash64(*rows.columns)
+            every_part = F.explode(F.sequence(F.lit(0), F.lit(UNLISTED_PARTS - 1)))
+            parts = self.table.toDF("_key", "_unlisted").withColumn("_part", every_part)
+            same_key = F.when(pieces.isNull(), key).otherwise(anywhere) == F.col("_key")
+            same_part = F.pmod(anywhere, F.lit(UNLISTED_PARTS)) == F.col("_part")
+            marked = marked.join(parts, same_key & same_part, "left")
+            pieces = F.coalesce(pieces, "_unlisted")
+        return marked.withColumn("_pieces", F.coalesce(pieces, F.lit(1))).drop(
+            "_key", "_unlisted", "_part"
         )
 
+    def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """Join the ``rows`` of hot keys, in which nulls are equal, to one row for each key."""
+        if self.table is None:
+            return null_safe_join(rows, F.broadcast(per_key), self.keys)
+        rows, per_key = self.scatter(rows, rows.columns, "_salt"), self.replicate(per_key, "_salt")
+        return null_safe_join(rows, per_key, [*self.keys, "_salt"]).drop("_salt")
+
     def scatter(self, rows: DataFrame, spread: Sequence[str], salt: str) -> DataFrame:
         """Send each row to one piece of its key. A hash makes retried tasks choose alike."""
         piece = F.pmod(F.xxhash64(*spread), F.col("_pieces"))

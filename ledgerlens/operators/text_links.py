@@ -19,7 +19,7 @@ from ledgerlens.books import BANK, LEDGER, is_side
 from ledgerlens.functions.similarity import may_score_above, profile_columns, similarity
 from ledgerlens.functions.tiles import similar_in_tile
 from ledgerlens.operators.lanes import within_reach
-from ledgerlens.operators.skew import for_python, is_small, lookup, piece_rows, tiled_join
+from ledgerlens.operators.skew import for_python, lookup, piece_rows, tiled_join
 from ledgerlens.storage import checkpoint
 
 # What a link says of each of its two ends.
@@ -88,8 +88,6 @@ def link_texts(
     Without ``every_link``, the result need only connect the same texts and hold each text's
     furthest-reaching partner. That keeps it small where thousands of texts are all alike.
     """
-    if is_small(texts):
-        return _link_by_join(texts, block, min_score)
     limit = CROWDED_SHARE * piece_rows(texts.sparkSession)
     crowded = checkpoint(
         texts.groupBy(*block)

@@ -1,11 +1,11 @@
 """Where jobs keep intermediate results, and how they replace their outputs."""
 
-import math
 import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -40,6 +40,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` and its number of rows, or their total ``weight``, at no further job."""
+    observation = Observation()
+    total = F.count("*") if weight is None else F.sum(weight)
+    stored = checkpoint(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path`` and the path in it, be it local, HDFS or a bucket."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -61,25 +69,3 @@ def write_output(
             raise FileExistsError(f"{path} holds other files and will not be replaced")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.save(path, file_format, "overwrite", **options)
-
-
-def _stored_bytes(spark: SparkSession, source: JavaObject) -> float:
-    kind = source.nodeName()
-    if kind in ("LogicalRelation", "LocalRelation"):
-        return source.stats().sizeInBytes()
-    if kind == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
-        files, folder = locate(spark, source.rdd().getCheckpointFile().get())
-        return files.getContentSummary(folder).getLength()
-    return math.inf
-
-
-def reads_at_most(rows: DataFrame, size: int) -> bool:
-    """Whether each table and checkpoint behind ``rows`` is known to hold at most ``size`` bytes.
-
-    This runs no job. A source of unknown size counts as large.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(
-        _stored_bytes(rows.sparkSession, sources.apply(place)) <= size
-        for place in range(sources.size())
-    )
