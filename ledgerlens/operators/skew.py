@@ -100,6 +100,8 @@ class HotKeys:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_pieces``, which is 1 for the rows of an ordinary key."""
+        if not self:
+            return rows.withColumn("_pieces", F.lit(1).cast("long"))
         layout = pa.schema({"_key": pa.int64(), "_pieces": pa.int64()})
         largest = pa.table([list(self.pieces), list(self.pieces.values())], schema=layout)
         listed = rows.sparkSession.createDataFrame(largest)
