@@ -48,6 +48,23 @@ def run_lengths(*keys: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(starts), append=len(starts))
 
 
+def runs_of(rows: pa.Table, *keys: str) -> np.ndarray:
+    return run_lengths(*(rows[key].to_numpy() for key in keys))
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Recut a stream that is sorted by ``keys`` so that no key's rows are split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        last = len(rows) - runs_of(rows, *keys)[-1]
+        held = rows.slice(last).to_batches()
+        if last:
+            yield rows.slice(0, last)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
     """Cut ``texts`` between rows into slices of about ``size`` bytes, to bound working memory."""
     weights = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES

@@ -6,11 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.storage import checkpoint
+from ledgerlens.storage import checkpoint, counted_checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above this many bits and the row below them.
 ROW_BITS = 33
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Add each row's place in ``order``, gapless from 0, and count the rows.
@@ -46,6 +48,12 @@ def take_back(stored: DataFrame, results: DataFrame, outputs: Sequence[str]) ->
     return stored.join(results.select("row_key", *outputs), "row_key").select("row.*", *outputs)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Store and count a table of IDs. If they are few, joining them will not shuffle the texts."""
+    stored, count = counted_checkpoint(ids)
+    return F.broadcast(stored) if count <= MAX_BROADCAST_IDS else stored
+
+
 def quotient(dividend: Column | str, divisor: int) -> Column:
     """Integer division, which unlike ``/`` is exact for any long."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -8,13 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import mixing, pii, sharding
+from ledgerlens.llm.exact_search import top_inner_products
 from ledgerlens.llm.examples import is_held_out
+from ledgerlens.llm.graph_search import nearest_neighbours
+from ledgerlens.llm.near_duplicates import Resemblance, near_duplicate_groups
+from ledgerlens.llm.neighbour_graph import build_neighbour_graph
+from ledgerlens.llm.packing import pack_pieces
 from ledgerlens.llm.quality import fit_quality_model
+from ledgerlens.llm.tokens import tokenize_in_pieces, tokenizer_file
+from ledgerlens.llm.toxicity import fit_toxicity_model
+from ledgerlens.llm.vectors import is_finite
 from ledgerlens.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.3
+MAX_TOXICITY = 0.5
 SHARDS = 8
+TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,6 +58,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, model.score("text"), MIN_QUALITY)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether that is likelier than not."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, read(spark, data_dir, "labels"))
+    return _predictions(docs, model.score("text"), MAX_TOXICITY)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the certain kinds."""
     found = pii.find_personal_data(read(spark, data_dir, "documents"))
@@ -83,3 +100,52 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = sharding.assign_shards(described, SHARDS).drop("source")
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token IDs of ``docs`` and their checksum, in pieces that fit a training sequence."""
+    pieces = tokenize_in_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
+    pieces = document_pieces(read(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def quantised_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 highest inner products after rounding to 64ths."""
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    finite = read(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = finite.select("vec_id", steps.alias("embedding"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+QUANTISED_TOP_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.steps, c.steps)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND q.vec_id != c.vec_id
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest by cosine that a graph search finds."""
+    embeddings = read(spark, data_dir, "embeddings")
+    graph = build_neighbour_graph(embeddings)
+    return nearest_neighbours(graph, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is kept."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), Resemblance(width=4))
