@@ -166,11 +166,12 @@ def _place_in_chains(linked: DataFrame, slice_messages: int) -> DataFrame:
     """
     first_replies = linked.where("parent IS NOT NULL").groupBy("parent").agg(F.min("message"))
     in_slice = Window.partitionBy(quotient("message", slice_messages)).orderBy("message")
-    starts_run = ~F.col("continues").eqNullSafe(F.col("message") - 1)
+    message = F.col("message")
+    starts_run = (message % slice_messages == 0) | ~F.col("continues").eqNullSafe(message - 1)
     runs = checkpoint(
         linked.select("message", "parent")
         .join(first_replies.toDF("continues", "message"), "message", "left")
-        .withColumn("run", F.max(F.when(starts_run, F.col("message"))).over(in_slice))
+        .withColumn("run", F.max(F.when(starts_run, message)).over(in_slice))
     )
     firsts = runs.where("continues IS NULL").selectExpr(
         "run", "run AS above", "bigint(parent IS NOT NULL) AS steps", "true AS done"
