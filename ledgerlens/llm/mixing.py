@@ -116,7 +116,7 @@ def land(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
     roundings = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
     gaps = (roundings - chances[units]) @ totals[units] / np.maximum(totals[units].mean(axis=0), 1)
     landed = chances.copy()
-    landed[units] = roundings[np.argmin(abs(gaps[:, 0]) + gaps[:, 1] ** 2 / 50)]
+    landed[units] = roundings[np.argmin(abs(gaps[:, 0]) + gaps[:, 1] ** 2 / 10)]
     return landed
 
 
