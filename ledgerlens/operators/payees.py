@@ -2,15 +2,20 @@
 
 A description is reduced to a *name* by dropping numbers and boilerplate. Names that are a
 misspelt, cut, reordered or extended form of a more common name are then merged into that one.
-Every step works on distinct texts and joins them through keys, never pair by pair.
+
+Every step works on distinct texts. A name of any length has as many keys as letters. Each key leads
+to the commonest name that has it, and that one candidate is verified, so no step forms all pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.books import BANK, LEDGER, is_bank, is_ledger, on_side
 from ledgerlens.functions.money import absolute_total, total
-from ledgerlens.functions.text import words
+from ledgerlens.functions.similarity import similarity
+from ledgerlens.functions.text import normal_form, words
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.skew import lookup
@@ -18,111 +23,174 @@ from ledgerlens.storage import checkpoint
 
 LETTERS = r"\p{L}+"
 
-# Boilerplate must be in this share of the distinct phrases, and in at least this many. The share
-# also bounds how many such words there can be.
-BOILERPLATE_SHARE = 0.004
-BOILERPLATE_PHRASES = 5
+# A word and a short number, which is a name such as "Studio 54" if no other word belongs to it.
+NUMBERED_WORD = r"(?<!\p{L})\p{L}++ \d\d?(?![^ ,;])"
 
-# A word that spends more than this share of its rows with one payee is part of that payee's name.
-ONE_PAYEE_SHARE = 1 / 3
 
-# A name is merged only into one that holds this share of all rows it could stand for.
-DOMINANCE = 0.6
+@dataclass(frozen=True)
+class PayeeSettings:
+    """When words and names count as the same. Each rule is the same for books of any size.
 
-SHORTEST_VARIANT_BYTES = 6
+    Attributes:
+        boilerplate_share: Boilerplate is in at least this share of the distinct phrases, which
+            also bounds how many such words there can be.
+        one_payee_share: A word that spends more of its rows with one payee is part of that name.
+        dominance: A cut name goes only to one that holds this share of all it could stand for.
+        min_score: The ``similarity`` that a misspelling must reach.
+        typo_share: A misspelling has at most this share of the rows of the right spelling.
+        one_off_rows: A name on so few rows, one payment in both books, may always be a slip.
+    """
 
-# Anything longer is a memo: it can be merged into a payee, but nothing is merged into it.
-LONGEST_PAYEE_WORDS = 4
-LONGEST_PAYEE_LETTERS = 120
+    boilerplate_share: float = 0.004
+    one_payee_share: float = 1 / 3
+    dominance: float = 0.6
+    min_score: int = 80
+    typo_share: float = 0.25
+    one_off_rows: int = 2
 
 
-def _phrase() -> Column:
-    """A description's words without numbers, spelt as they come back from a bank's capitals."""
+def _wording() -> dict[str, Column]:
+    """What matters of a description, spelt as it comes back from a bank's capitals."""
     folded = F.regexp_replace(F.upper("description"), r"\p{M}", "")
-    return F.array_join(words(folded, LETTERS), " ")
+    return {
+        "phrase": F.array_join(words(folded, LETTERS), " "),
+        "numbered": F.regexp_extract(F.lower(folded), NUMBERED_WORD, 0),
+        "ends_in_word": folded.rlike(r"\p{L}\z"),
+    }
 
 
-def learn_boilerplate(phrases: DataFrame) -> DataFrame:
+def learn_boilerplate(phrases: DataFrame, settings: PayeeSettings) -> DataFrame:
     """Each ``word``, such as "invoice" or "ltd", that is common and goes with many payees.
 
-    ``phrases`` holds each ``phrase`` once, with its ``rows``. The rarest word of a phrase stands
-    in for its payee, which is not known yet.
+    ``phrases`` holds each ``phrase`` once, with its ``rows``. A phrase's payee is not known yet.
+    The initial of its rarest word stands in for it, which most misspellings leave alone.
     """
     each_word = F.explode(F.array_distinct(F.split("phrase", " ")))
     uses = phrases.withColumn("word", each_word)
     frequencies = uses.groupBy("word").count()
-    least = max(BOILERPLATE_PHRASES, BOILERPLATE_SHARE * phrases.count())
+    least = settings.boilerplate_share * phrases.count()
     return (
         lookup(uses, frequencies, ["word"], spread=["phrase"])
         .groupBy("phrase", "rows")
         .agg(F.min_by("word", F.struct("count", "word")).alias("rarest"))
         .withColumn("word", each_word)
-        .groupBy("word", "rarest")
+        .groupBy("word", F.substring("rarest", 1, 1))
         .agg(F.count("*").alias("phrases"), F.sum("rows").alias("rows"))
         .groupBy("word")
         .agg(F.sum("phrases").alias("phrases"), F.expr("max(rows) / sum(rows) AS with_one_payee"))
-        .where((F.col("phrases") >= least) & (F.col("with_one_payee") <= ONE_PAYEE_SHARE))
+        .where((F.col("phrases") >= least) & (F.col("with_one_payee") < settings.one_payee_share))
         .select("word")
     )
 
 
-def _with_names(phrases: DataFrame) -> DataFrame:
-    """Add the ``name`` that is left without boilerplate; the whole phrase if nothing is."""
+def _with_names(wordings: DataFrame, settings: PayeeSettings) -> DataFrame:
+    """Add the ``name`` that is left without boilerplate, and whether it ``may_be_cut``."""
+    phrases = checkpoint(wordings.groupBy("phrase").agg(F.sum("rows").alias("rows")))
     alternatives = F.array_join(F.collect_list("word"), "|")
     pattern = F.format_string(r"(?:^| )(?:%s)(?= |$)", alternatives)
-    boilerplate = learn_boilerplate(phrases).agg(pattern).scalar()
-    name = F.trim(F.regexp_replace("phrase", boilerplate, F.lit("")))
-    return phrases.withColumn("name", name).withColumn(
-        "name", F.expr("if(name = '', phrase, name)")
+    boilerplate = learn_boilerplate(phrases, settings).agg(pattern).scalar()
+    name = F.expr(
+        """CASE WHEN rest = '' THEN phrase
+                WHEN startswith(numbered, rest || ' ') THEN numbered ELSE rest END"""
+    )
+    return (
+        wordings.withColumn("rest", F.trim(F.regexp_replace("phrase", boilerplate, F.lit(""))))
+        .withColumn("name", name)
+        .withColumn("may_be_cut", F.expr("ends_in_word AND endswith(phrase, name)"))
     )
 
 
-def _corruptions(name: Column) -> Column:
-    """What a name may turn into: itself, short of one letter, cut off, or in another order."""
-    places = F.sequence(F.lit(1), F.length(name))
-    return F.concat(
-        F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1)),
-        F.transform(places, lambda place: F.substring(name, 1, place)),
-        F.array(F.array_join(F.sort_array(F.split(name, " ")), " ")),
-    )
+def _spellings() -> Column:
+    """Keys that two names share if, in any word order, they agree but for a letter of each."""
 
+    def hashed(word: Column) -> Column:
+        return F.shiftright(F.xxhash64(word), 24)
 
-def _readings(name: Column) -> Column:
-    """What a name may stand for: itself, its words in order, or any short run of its words."""
-    tokens = F.split(name, " ")
-    # A lookahead lets the runs that the pattern extracts overlap.
-    runs = [
-        F.regexp_extract_all(name, F.lit(rf"(?<!\S)(?=(\S+(?: \S+){{{extra}}}))"), 1)
-        for extra in range(1, LONGEST_PAYEE_WORDS)
-    ]
-    return F.concat(F.array(name, F.array_join(F.sort_array(tokens), " ")), *runs)
+    def one_short(whole: Column, word: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(word) + 1)
+        shorter = F.transform(places, lambda place: hashed(F.overlay(word, F.lit(""), place, 1)))
+        return F.transform(shorter, lambda other: whole - hashed(word) + other)
 
+    def all_words(whole: Column) -> Column:
+        spelt = F.filter("words", lambda word: word.rlike(LETTERS))
+        return F.flatten(F.transform(spelt, lambda word: one_short(whole, word)))
 
-def _variant_edges(names: DataFrame) -> DataFrame:
-    """An edge from each name to the one more common name, if any, that it is a variant of."""
+    keys = F.aggregate("words", F.lit(0).cast("long"), lambda a, b: a + hashed(b), all_words)
+    return F.array_append(keys, F.xxhash64(F.array_join("words", "")))
 
-    def keyed(rows: DataFrame, keys: Column) -> DataFrame:
-        exploded = rows.select("name_id", "rows", F.explode(F.array_distinct(keys)).alias("key"))
-        return exploded.where(F.octet_length("key") >= SHORTEST_VARIANT_BYTES)
 
-    name, standing = F.col("name"), F.struct("rows", "name_id")
-    few_words = F.size(F.split(name, " ")) <= LONGEST_PAYEE_WORDS
-    short_names = names.where(few_words & (F.length(name) <= LONGEST_PAYEE_LETTERS))
+def _keys(names: DataFrame, beginnings: Column) -> DataFrame:
+    """One row for each name and ``key`` of each ``kind``."""
+    tokens = F.col("words")
+    following = F.slice(tokens, 2, F.size(tokens))
+    kinds = {
+        "spelling": _spellings(),
+        "beginning": beginnings,
+        "first_word": F.array(F.xxhash64(tokens[0])),
+        "word_pair": F.transform(following, lambda word, place: F.xxhash64(tokens[place], word)),
+    }
+    listed = [F.struct(F.lit(kind), keys) for kind, keys in kinds.items()]
+    return (
+        names.withColumns({"words": F.split("name", " "), "brevity": -F.length("name")})
+        .select("name_id", "rows", "brevity", F.inline(F.array(listed)).alias("kind", "keys"))
+        .withColumn("key", F.explode(F.array_distinct("keys")))
+        .drop("keys")
+    )
+
+
+def _candidates(names: DataFrame) -> DataFrame:
+    """For each name's keys, the commonest name with that key and its ``share`` of the rows."""
+    cuts = F.sequence(F.lit(0), F.length("name") - 1)
+    beginnings = F.transform(cuts, lambda length: F.xxhash64(F.substring("name", 1, length)))
     sources = (
-        keyed(short_names, _corruptions(name))
-        .groupBy("key")
-        .agg(F.max(standing).alias("source"), F.sum("rows").alias("all_rows"))
-        .where(F.col("source.rows") >= F.col("all_rows") * DOMINANCE)
+        _keys(names, beginnings)
+        .groupBy("kind", "key")
+        .agg(
+            F.max(F.struct("rows", "brevity", "name_id")).alias("source"),
+            F.expr("max(rows) / sum(rows) AS share"),
+        )
+    )
+    variants = checkpoint(_keys(names, F.array(F.xxhash64("name"))))
+    return (
+        lookup(variants, sources, ["kind", "key"], spread=["name_id"])
+        .where("source.rows >= rows AND source.name_id != name_id")
+        .groupBy("name_id", F.col("source.name_id").alias("source_id"), "kind")
+        .agg(F.max("share").alias("share"))
+    )
+
+
+def _variant_edges(names: DataFrame, settings: PayeeSettings) -> DataFrame:
+    """An edge from each name to the commonest one that it is a variant of.
+
+    Where even that is a one-off, nothing says which spelling is right, and all are linked.
+    """
+    name, source, rows = F.col("name"), F.col("source"), F.col("rows")
+    kind, share, score = F.col("kind"), F.col("share"), F.col("score")
+    rare = (rows <= settings.typo_share * F.col("source_rows")) | (rows <= settings.one_off_rows)
+    misspelt = (score == 100) | (rare & (score >= settings.min_score))
+    # A lone word that another merely starts with, as "Martin" and "Martinez", is a name of its own.
+    cut = F.expr("startswith(source, name || ' ') OR may_be_cut AND contains(name, ' ')")
+    extended = F.expr("contains(' ' || name || ' ', ' ' || source || ' ')")
+    verified = (
+        F.when(kind == "spelling", misspelt)
+        .when(kind == "beginning", cut & (share >= settings.dominance))
+        .when(kind == "first_word", extended & (share >= 0.5))
+        .otherwise(extended)
     )
+    sources = names.selectExpr("name_id AS source_id", "name AS source", "rows AS source_rows")
+    best = F.max(F.struct("source_rows", "source_id")).over(Window.partitionBy("name_id"))
     return (
-        lookup(keyed(names, _readings(name)), sources, ["key"], spread=["name_id"])
-        .where(F.col("source") > standing)
-        .groupBy(F.col("name_id").alias("first"))
-        .agg(F.max("source")["name_id"].alias("second"))
+        lookup(checkpoint(_candidates(names)), sources, ["source_id"], spread=["name_id"])
+        .join(names, "name_id")
+        .withColumn("score", similarity(normal_form(name), normal_form(source)))
+        .where(verified)
+        .withColumn("best", best)
+        .where(f"source_id = best.source_id OR best.source_rows <= {settings.one_off_rows}")
+        .selectExpr("name_id AS first", "source_id AS second")
     )
 
 
-def payee_name_groups(books: DataFrame) -> DataFrame:
+def payee_name_groups(books: DataFrame, settings: PayeeSettings = PayeeSettings()) -> DataFrame:
     """One row per distinct description with letters: its ``payee``, rows and totals per book.
 
     ``payee`` is the group's commonest name, in lower case and without boilerplate.
@@ -136,16 +204,19 @@ def payee_name_groups(books: DataFrame) -> DataFrame:
             total(on_side(BANK, "amount")).alias("bank_total"),
         )
         .where(F.col("description").rlike(LETTERS))
-        .withColumn("phrase", _phrase())
+        .withColumns(_wording())
     )
-    phrases = checkpoint(
-        descriptions.groupBy("phrase").agg(F.expr("sum(ledger_rows + bank_rows) AS rows"))
-    )
-    named = checkpoint(_with_names(phrases))
+    wording = list(_wording())
+    wordings = descriptions.groupBy(*wording).agg(F.expr("sum(ledger_rows + bank_rows) AS rows"))
+    named = checkpoint(_with_names(wordings, settings))
     names = checkpoint(
-        named.groupBy("name").agg(F.sum("rows").alias("rows"), F.xxhash64("name").alias("name_id"))
+        named.groupBy("name").agg(
+            F.sum("rows").alias("rows"),
+            F.min("may_be_cut").alias("may_be_cut"),
+            F.xxhash64("name").alias("name_id"),
+        )
     )
-    components = connected_components(_variant_edges(names)).toDF("name_id", "component")
+    components = connected_components(_variant_edges(names, settings)).toDF("name_id", "component")
     grouped = checkpoint(
         names.join(components, "name_id", "left").withColumn(
             "component", F.coalesce("component", "name_id")
@@ -153,8 +224,8 @@ def payee_name_groups(books: DataFrame) -> DataFrame:
     )
     commonest = F.max_by("name", F.struct("rows", "name_id"))
     payees = Groups.of(grouped, ["component"]).with_totals(payee=commonest).rows()
-    by_phrase = lookup(named, payees.select("name", "payee"), ["name"], spread=["phrase"])
-    return lookup(descriptions, by_phrase, ["phrase"], spread=["description"]).select(
+    by_wording = lookup(named, payees.select("name", "payee"), ["name"], spread=wording)
+    return lookup(descriptions, by_wording, wording, spread=["description"]).select(
         "description", "payee", "ledger_rows", "bank_rows", "ledger_total", "bank_total"
     )
 
