@@ -6,7 +6,7 @@ best of all candidates is therefore the closest one on either side under some co
 agreements, and eight neighbours per row stand in exactly for a window that may hold millions.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product, starmap
 from operator import add
@@ -40,8 +40,9 @@ PRIOR_EXAMPLES = """
 
 REGULARISATION = 1e-4
 
-# Weak candidates count as implausible as long as that loses at most this share of known pairs.
-TOLERATED_LOSS = 0.004
+# A candidate below this is implausible. Of the rows that so get no proposal, a calibrated model
+# would have been right for less than this share.
+MIN_PROBABILITY = 0.005
 
 
 def _feature(name: str) -> Column:
@@ -96,7 +97,7 @@ class MatchModel:
 
     intercept: float
     weights: dict[str, float]
-    min_probability: float = 0.0
+    min_probability: float = MIN_PROBABILITY
 
     @classmethod
     def fit(cls, candidates: DataFrame, known: DataFrame) -> "MatchModel":
@@ -120,14 +121,7 @@ class MatchModel:
             regParam=REGULARISATION,
             lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
         ).fit(counted.withColumn("features", array_to_vector(F.array(*map(_feature, FEATURES)))))
-        model = cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
-        return replace(model, min_probability=model._plausible_from(counted))
-
-    def _plausible_from(self, counted: DataFrame) -> float:
-        partners = counted.where("is_partner = 1")
-        weakest = F.percentile(self.probability(), TOLERATED_LOSS, F.col("count"))
-        bound, pairs = partners.agg(weakest, F.sum("count")).first()
-        return min(bound, 0.5) if pairs * TOLERATED_LOSS >= 1 else 0.0
+        return cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
 
     def probability(self) -> Column:
         terms = (_feature(name) * weight for name, weight in self.weights.items())
