@@ -1,18 +1,18 @@
 """Bank rows that read like an open ledger row, searched over the whole history.
 
-Without a date window nothing limits the candidates, so distinct texts are first compared only
-within hash buckets. How much that misses depends on the texts, and is measured on every run: a
-sample of the texts that found nothing is searched exactly, and if too many of those do have a
-lookalike, so is the rest.
-"""
+Texts that score high differ in few characters. Cut into more segments than that, a ledger text
+therefore has a segment which stands unchanged in each of its lookalikes, and an equi-join on
+segments finds them. Most of that join's pairs would come from boilerplate such as "invo", so a text
+leaves out those of its segments that the bank has far more often than its typical one. That loses a
+lookalike only if more than half of the segments, and all the telling ones, were changed.
 
-from functools import reduce
+The method is the same at every size, and no segment's bank texts are capped.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.books import BANK, LEDGER, is_ledger, on_side
-from ledgerlens.functions.minhash import minhash_bands
 from ledgerlens.functions.similarity import (
     character_profile,
     may_score_above,
@@ -20,106 +20,84 @@ from ledgerlens.functions.similarity import (
     similarity,
 )
 from ledgerlens.functions.text import has_words, normal_form
-from ledgerlens.operators.groups import Groups
 from ledgerlens.operators.id_matching import open_rows
 from ledgerlens.operators.skew import lookup, tiled_join
 from ledgerlens.storage import checkpoint
 
-# One lookalike is enough, so a bucket is opened in portions that grow by this factor, and a text
-# that has found one goes no further.
-FIRST_PORTION = 256
-PORTION_GROWTH = 16
-
-# The sample is sized so that this many hits are expected when recall is just at its target.
-# Finding at most half as many puts the chance of a shortfall below one in ten thousand.
-HITS_AT_TARGET = 50
+# A segment is boilerplate if it is this many times as common as the text's median one, plus one.
+BOILERPLATE_FACTOR = 16
 
 
-def _buckets() -> Column:
-    """Hashes shared by texts that differ in one word, or in few characters anywhere."""
-    hashes = F.transform(F.split("text", " "), lambda word: F.shiftright(F.xxhash64(word), 24))
+def _segment_length(length: Column, min_score: int) -> Column:
+    """Short enough for more segments than a lookalike can have insertions and deletions."""
+    edits = F.floor(length * (2 * (199 - 2 * min_score)) / (2 * min_score + 1))
+    return F.greatest(F.floor(length / (edits + 1)), F.lit(1)).cast("int")
 
-    def leave_one_out(whole: Column) -> Column:
-        remainders = F.array_append(F.transform(hashes, lambda word: whole - word), whole)
-        return F.array_remove(F.array_distinct(remainders), 0)
 
-    by_word = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a + b, leave_one_out)
-    return F.concat(by_word, minhash_bands("text"))
+def _with_segments(texts: DataFrame, step: Column) -> DataFrame:
+    """A row for the hash of every ``step``-th stretch of ``size`` characters, without the text."""
+    size = F.col("size")
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text") - size + 1, F.lit(1)), step)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring("text", start, size)))
+    return texts.withColumn("segment", F.explode(F.array_distinct(hashes))).drop("text", "size")
 
 
-def _compare(seekers: DataFrame, targets: DataFrame, min_score: int) -> DataFrame:
-    """For each seeker ``text``, the best target among those in the same ``bucket``."""
-    ledger = seekers.selectExpr("bucket", "text", "rows", *profile_columns(LEDGER))
-    bank = targets.selectExpr("bucket", "text AS bank_text", "first", *profile_columns(BANK))
+def segment_index(targets: DataFrame, min_score: int) -> DataFrame:
+    """Every stretch of each text that could be a segment of one of its lookalikes."""
+    length, ratio = F.length("text"), min_score / (200 - min_score)
+    lengths = F.sequence(F.ceil(length * ratio), F.floor(length / ratio))
+    sizes = F.array_distinct(F.transform(lengths, lambda other: _segment_length(other, min_score)))
+    return _with_segments(targets.withColumn("size", F.explode(sizes)), F.lit(1))
+
+
+def telling_segments(seekers: DataFrame, index: DataFrame, min_score: int) -> DataFrame:
+    """The segments to look up for each text that has any in the ``index``, with their ``turn``."""
+    sized = seekers.withColumn("size", _segment_length(F.length("text"), min_score))
+    own = _with_segments(sized, F.col("size"))
+    counted = lookup(own, index.groupBy("segment").count(), ["segment"], "left", ["text_id"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "segment"))).alias("segments")
+    limit = BOILERPLATE_FACTOR * (F.expr("segments[size(segments) DIV 2].count") + 1)
+    telling = F.filter("segments", lambda one: one["count"].between(1, limit))
     return (
-        tiled_join(ledger, bank, ["bucket"], ["text"], ["bank_text"])
+        counted.fillna({"count": 0})
+        .groupBy("text_id", "profile")
+        .agg(rarest_first)
+        .select("text_id", "profile", F.posexplode(telling["segment"]).alias("turn", "segment"))
+    )
+
+
+def _best_lookalikes(
+    probes: DataFrame, index: DataFrame, texts: DataFrame, min_score: int
+) -> DataFrame:
+    """For each ``text_id`` of ``probes``, the best of the texts that have one of those segments."""
+    ledger = probes.selectExpr("segment", "text_id", *profile_columns(LEDGER))
+    bank = index.selectExpr("segment", "text_id AS bank_id", *profile_columns(BANK))
+    pairs = checkpoint(
+        tiled_join(ledger, bank, ["segment"], ["text_id"], ["bank_id"])
         .where(may_score_above(LEDGER, BANK, min_score))
-        .select("text", "rows", "bank_text", "first")
+        .select("text_id", "bank_id")
         .distinct()
+    )
+    bank_texts = texts.selectExpr("text_id AS bank_id", "text AS bank_text", "first")
+    spelt = lookup(pairs, bank_texts, ["bank_id"], spread=["text_id"])
+    return (
+        lookup(spelt, texts.select("text_id", "text"), ["text_id"], "inner", ["bank_id"], pairs)
         .withColumn("score", similarity("text", "bank_text"))
         .where(F.col("score") > min_score)
-        .groupBy("text", "rows")
+        .groupBy("text_id", "text")
         .agg(F.max(F.struct("score", "first")).alias("best"))
-        .select("text", "rows", "best.*")
-    )
-
-
-def _search_buckets(seekers: DataFrame, targets: DataFrame, min_score: int) -> DataFrame:
-    both = seekers.withColumn("side", F.lit(LEDGER)).union(targets.withColumn("side", F.lit(BANK)))
-    entries = checkpoint(both.withColumn("bucket", _buckets())).withColumn(
-        "bucket", F.explode("bucket")
-    )
-    shared = checkpoint(
-        Groups.of(entries, ["bucket"])
-        .with_totals(sought=F.max(is_ledger()), size=F.count_if(~is_ledger()))
-        .where("sought AND size > 0")
-        .rows()
+        .select("text_id", "text", "best.*")
     )
-    (largest,) = shared.agg(F.max("size")).fillna(0).first()
-
-    place = F.pmod(F.xxhash64("text", "bucket"), F.col("size"))
-    found, pending, start, stop = [], shared.where(is_ledger()), 0, FIRST_PORTION
-    while True:
-        portion = shared.where(~is_ledger() & (place >= start) & (place < stop))
-        found.append(checkpoint(_compare(pending, portion, min_score)))
-        if stop >= largest:
-            return reduce(DataFrame.union, found)
-        start, stop = stop, stop * PORTION_GROWTH
-        pending = checkpoint(pending.where(F.col("size") > start).join(found[-1], "text", "anti"))
-
-
-def _search_exactly(seekers: DataFrame, targets: DataFrame, min_score: int) -> DataFrame:
-    """Compare each seeker with the targets of every length that could score high enough."""
-    length, ratio = F.length("text"), min_score / (200 - min_score)
-    lengths = F.sequence(F.floor(length * ratio), F.ceil(length / ratio))
-    return _compare(
-        seekers.withColumn("bucket", F.explode(lengths)),
-        targets.withColumn("bucket", length.cast("long")),
-        min_score,
-    )
-
-
-def _ensure_recall(
-    found: DataFrame, seekers: DataFrame, targets: DataFrame, min_score: int, recall: float
-) -> DataFrame:
-    (found_rows,) = found.agg(F.sum("rows")).fillna(0).first()
-    rows_per_sample = found_rows * (1 - recall) / recall / HITS_AT_TARGET
-    sampled = (F.xxhash64("text") / 2.0**64 + 0.5) * rows_per_sample <= F.col("rows")
-    pending = checkpoint(seekers.join(found, "text", "anti"))
-    hits = checkpoint(_search_exactly(pending.where(sampled), targets, min_score))
-    if rows_per_sample <= 1 or hits.count() <= HITS_AT_TARGET // 2:
-        return found.union(hits)
-    return found.union(hits).union(_search_exactly(pending.where(~sampled), targets, min_score))
 
 
-def approx_late_matches(books: DataFrame, min_score: int = 90, recall: float = 0.9) -> DataFrame:
+def approx_late_matches(books: DataFrame, min_score: int = 90) -> DataFrame:
     """For open ledger rows, an open bank row of any date that scores above ``min_score``.
 
-    Every pair returned qualifies. A row whose text the bank has word for word is always found;
-    of the other rows that have a lookalike, at least the share ``recall`` is.
+    Every pair returned qualifies. A row is always found if the bank has its text word for word, or
+    with at most half of the edits that the score allows.
     """
-    if not (0 < min_score < 100 and 0 < recall <= 1):
-        raise ValueError("min_score must lie in (0, 100) and recall in (0, 1]")
+    if not 0 < min_score < 100:
+        raise ValueError("min_score must lie between 0 and 100")
     rows = checkpoint(
         open_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
         .where(has_words())
@@ -127,16 +105,19 @@ def approx_late_matches(books: DataFrame, min_score: int = 90, recall: float = 0
     )
     texts = checkpoint(
         rows.groupBy("text")
-        .agg(
-            F.count_if(is_ledger()).alias("rows"),
-            F.min(on_side(BANK, F.struct("row_id", "day"))).alias("first"),
-        )
+        .agg(F.min(on_side(BANK, F.struct("row_id", "day"))).alias("first"))
         .withColumn("profile", character_profile("text"))
+        .withColumn("text_id", F.monotonically_increasing_id())
     )
     seekers, targets = texts.where("first IS NULL"), texts.where("first IS NOT NULL")
-    identical = targets.where("rows > 0").select("text", "rows", F.lit(100), "first")
-    found = _search_buckets(seekers, targets, min_score)
-    found = _ensure_recall(found, seekers, targets, min_score, recall).union(identical)
+    index = checkpoint(segment_index(targets.drop("first"), min_score))
+    probes = checkpoint(telling_segments(seekers.drop("first"), index, min_score))
+
+    # One lookalike is enough, so a text that finds one by its rarest segment goes no further.
+    early = checkpoint(_best_lookalikes(probes.where("turn = 0"), index, texts, min_score))
+    remaining = probes.where("turn > 0").join(early, "text_id", "anti")
+    identical = targets.select("text_id", "text", F.lit(100), "first")
+    found = early.union(_best_lookalikes(remaining, index, texts, min_score)).union(identical)
     return lookup(rows.where(is_ledger()), found, ["text"]).select(
         F.col("row_id").alias("ledger_row_id"),
         F.col("first.row_id").alias("bank_row_id"),

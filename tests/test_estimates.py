@@ -11,7 +11,7 @@ from ledgerlens.operators.profiles import approx_amount_quantiles
 from ledgerlens.queries import CATALOG, sql_of
 from tests import brute_force
 from tests.compare import run_sql
-from tests.rows import books, entry, stored_rows, values
+from tests.rows import at, books, entry, stored_rows, values, write_tables
 
 
 def both_books(data_dir: str) -> tuple[list[dict], list[dict]]:
@@ -62,6 +62,15 @@ def test_quantiles_are_actual_amounts_at_nearly_the_right_place(spark, request,
             assert first - 0.001 * n - 1 <= share * n <= last + 0.001 * n + 1
 
 
+def test_quantiles_of_a_group_beyond_the_sketch_are_close_in_rank(spark):
+    size = 300_007
+    amount = f"cast(id * 7919 % {size} AS decimal(18,4)) AS amount"
+    rows = spark.range(0, size, 1, 5).selectExpr("'ledger' AS side", "1L AS account_id", amount)
+    (profile,) = approx_amount_quantiles(rows).where("account_id = 1").collect()
+    for quantile, share in (profile.p50, 0.5), (profile.p99, 0.99):
+        assert abs(int(quantile) - share * size) <= 0.001 * size
+
+
 def test_quantiles_keep_every_decimal_of_huge_amounts(spark):
     ledger = [entry(digit, amount=f"99999999999999.999{digit}") for digit in (7, 8, 9)]
     profile = approx_amount_quantiles(books(spark, ledger, []))
@@ -96,8 +105,8 @@ def test_late_matches_are_true_and_nearly_complete(spark, request, tables):
     assert_finds_lookalikes(found, *both_books(data_dir))
 
 
-def test_late_matches_keep_their_recall_on_text_that_defeats_the_hashes(spark):
-    # Made-up codes. One book has every sixth letter struck out, which leaves few trigrams whole.
+def test_late_matches_keep_their_recall_on_text_with_edits_all_over(spark):
+    # Made-up codes. One book has every sixth letter struck out, which leaves few stretches whole.
     chance = random.Random(0)
     codes = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=36)) for _ in range(90)]
     thinned = ["".join(c for place, c in enumerate(code) if place % 6 != 2) for code in codes]
@@ -114,10 +123,33 @@ def test_late_matches_search_a_crowded_bucket_to_its_end(spark):
     codes = ["".join(chance.choices("klmnopqrstuvwxyz", k=12)) for _ in range(700)]
     bank = [entry(row_id, description=f"acme {code}") for row_id, code in enumerate(codes)]
     ledger = [{**row, "description": row["description"][:-1]} for row in bank]
-    found = lookalikes.approx_late_matches(books(spark, ledger, bank), recall=0.01)
+    found = lookalikes.approx_late_matches(books(spark, ledger, bank))
     assert values(found, "ledger_row_id", "bank_row_id") == [(n, n) for n in range(700)]
 
 
+def test_late_matches_compare_a_tiny_share_of_unrelated_texts(spark):
+    chance, size = random.Random(0), 3000
+
+    def word() -> str:
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(5, 9)))
+
+    def texts() -> list[tuple]:
+        return [(n, f"{chance.randrange(10**5)} {word()} invoice {word()}", 0) for n in range(size)]
+
+    seekers, targets = (spark.createDataFrame(texts(), ["text_id", "text", "profile"]) for _ in "lb")
+    index = lookalikes.segment_index(targets, 90)
+    compared = lookalikes.telling_segments(seekers, index, 90).join(index, "segment")
+    assert compared.count() < 0.002 * size**2
+
+
+def test_an_unrelated_candidate_is_implausible_even_in_tiny_books(spark, tmp_path):
+    ledger = [entry(1, None, 100, "Rent"), entry(2, None, 55, "Tax", account_id=2)]
+    bank = [entry(8, None, 100, "RENT", at(5)), entry(9, None, 3, "Fee", at(40), account_id=2)]
+    data_dir = write_tables(tmp_path, ledger_entries=ledger, bank_entries=bank)
+    proposals = CATALOG["learned_match_ranking"](spark, data_dir)
+    assert values(proposals, "ledger_row_id", "bank_row_id") == [(1, 8), (2, None)]
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_learnt_proposals_are_candidates_and_beat_the_simple_rule(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -177,6 +209,30 @@ def test_the_wordings_of_one_payee_are_grouped_and_payees_stay_apart(spark):
     assert dict(values(groups, "description", "payee")) == wordings
 
 
+@pytest.mark.parametrize("right_spellings", [1, 20])
+def test_names_of_any_length_take_any_slip_and_lookalikes_stay_apart(spark, right_spellings):
+    long_name = " ".join(f"{letter}ollowind" for letter in "bcdfghjklmnpqrs")
+    expected = [
+        ["Harlow Quinby", "Harlow Quimby", "Harlow Qiunby", "Harlow Quinnby", "HarlowQuinby"],
+        [
+            "North Atlantic Marine Supply Company",
+            "North Atlantic Marine Suply Company",
+            "Marine Supply Company, North Atlantic",
+            "Paid North Atlantic Marine Supply Company late",
+        ],
+        [long_name, long_name.replace("kollo", "kolo")],
+        ["Tesko", "Tesko groceries", "Tsko"],
+        *(["Martin"], ["Martinez Plumbing"], ["Studio 54", "STUDIO 54"], ["Studio 21"]),
+        *(["Cat"], ["Car"]),
+    ]
+    texts = [text for right, *others in expected for text in [right] * right_spellings + others]
+    rows = [entry(row_id, description=text) for row_id, text in enumerate(texts)]
+    groups = defaultdict(list)
+    for row in payees.payee_name_groups(books(spark, rows, [])).collect():
+        groups[row.payee].append(row.description)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
+
+
 def test_rows_that_match_by_id_mostly_get_the_same_payee(spark, medium_dir):
     payee = dict(values(CATALOG["payee_name_groups"](spark, medium_dir), "description", "payee"))
     pairs = [
