@@ -23,6 +23,8 @@ COMPARED_COUNTS = 94
 # Makes up for the error of single-precision sums, so that the bound errs only towards keeping.
 SLACK = 1e-4
 
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _factors(left: pa.Array, right: pa.Array, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product is negative where texts cannot have ``share`` in common."""
@@ -69,7 +71,7 @@ def _plausible_pairs(
 
 def similar_in_tile(
     left: pa.Array, right: pa.Array, reachable: np.ndarray, min_score: int, every_pair: bool = True
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[Pairs]:
     """Yield left places, right places and scores of the pairs above ``min_score``, in batches.
 
     Left text ``i`` is compared with the first ``reachable[i]`` right texts. Without
@@ -91,3 +93,16 @@ def similar_in_tile(
             found = found[np.unique(bridged, return_index=True)[1]]
             root = join_components(root, ones[found], others[found])
         yield ones[found], others[found] - len(left), scores[found]
+
+
+def unbeaten(batches: Iterator[Pairs], left_count: int) -> Iterator[Pairs]:
+    """Of all pairs of ``similar_in_tile``, those that no earlier right text outscores."""
+    best = np.zeros(left_count, np.int64)
+    for ones, others, scores in batches:
+        order = np.argsort(ones, kind="stable")
+        ones, others, scores = ones[order], others[order], scores[order]
+        # Scores lie below 128, so one running maximum serves all left texts.
+        standing = ones * 128 + scores
+        kept = (standing == np.maximum.accumulate(standing)) & (scores >= best[ones])
+        np.maximum.at(best, ones, scores)
+        yield ones[kept], others[kept], scores[kept]

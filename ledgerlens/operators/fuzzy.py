@@ -12,7 +12,7 @@ from ledgerlens.operators.findings import BANK_ONLY, LEDGER_UNMATCHED, to_findin
 from ledgerlens.operators.groups import Running
 from ledgerlens.operators.id_matching import open_rows, orphan_rows
 from ledgerlens.operators.ordered import aggregate_as_of
-from ledgerlens.operators.similar import LinkedRows, SimilarRows
+from ledgerlens.operators.similar import BestRows, PartneredRows, SimilarRows
 
 
 def fuzzy_residuals(books: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def fuzzy_description_join(
 def best_fuzzy_match(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """The most similar near bank row of each ledger row. One bank row may serve many."""
     difference = (F.col("ledger_amount") - F.col("bank_amount")).alias("amount_difference")
-    best = SimilarRows.find(books, settings, carry=["amount"]).best()
+    best = BestRows.find(books, settings, carry=["amount"]).best()
     return best.select("ledger_row_id", "bank_row_id", "score", difference)
 
 
@@ -40,7 +40,7 @@ def fuzzy_unmatched(
 ) -> DataFrame:
     """A finding for each row that no near row of the other book reads like."""
     kind = LEDGER_UNMATCHED.unless(is_bank(), BANK_ONLY)
-    unmatched = LinkedRows.find(books, settings, by).unmatched()
+    unmatched = PartneredRows.find(books, settings, by).unmatched()
     return to_findings(unmatched, kind, [*by, "side", "row_id"])
 
 
@@ -49,7 +49,7 @@ def fuzzy_match_orphan_ids(
 ) -> DataFrame:
     """Each ledger row whose ID the bank lacks, with its best match among the bank's orphans."""
     orphans = orphan_rows(books.select("side", "row_id", "txn_id", "txn_ts", "description"))
-    similar = SimilarRows.find(orphans, settings, carry=["txn_id"])
+    similar = BestRows.find(orphans, settings, carry=["txn_id"])
     best = similar.best().select("ledger_row_id", "bank_row_id", "bank_txn_id", "score")
     ledger = one_side(similar.source, LEDGER, [], "row_id", "txn_id")
     return ledger.join(best, "ledger_row_id", "left")

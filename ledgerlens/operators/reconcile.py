@@ -18,7 +18,7 @@ from ledgerlens.operators.id_matching import (
     with_id_match,
 )
 from ledgerlens.operators.lanes import near_rows
-from ledgerlens.operators.similar import LinkedRows
+from ledgerlens.operators.similar import LinkedRows, PartneredRows
 from ledgerlens.schema import MONEY_TOTAL, TRANSACTION_COLUMNS
 from ledgerlens.storage import checkpoint
 
@@ -76,7 +76,7 @@ def match_waterfall(books: DataFrame, settings: MatchSettings = MatchSettings())
     rest = flagged.where(is_open)
     equal_amounts = near_rows(rest, settings.window, ["account_id", "amount"])
     rest = checkpoint(mark(rest, equal_amounts, "by_amount"))
-    similar = LinkedRows.find(rest.where(F.col("by_amount").isNull()), settings, ["account_id"])
+    similar = PartneredRows.find(rest.where(F.col("by_amount").isNull()), settings, ["account_id"])
     stage = (
         F.when(F.col("by_amount"), "amount_date")
         .when(F.col("by_description"), "description")

@@ -1,7 +1,7 @@
 """The exact similarity join: near rows of the two books whose descriptions read alike."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.lanes import in_lanes, within_reach
 from ledgerlens.operators.ordered import aggregate_as_of
 from ledgerlens.operators.skew import lookup, tiled_join
-from ledgerlens.operators.text_links import link_texts
+from ledgerlens.operators.text_links import Blocks, Needed, obvious_links
 from ledgerlens.storage import checkpoint
 
 
@@ -53,8 +53,8 @@ class LinkedRows:
     carry: tuple[str, ...]
     source: DataFrame
     rows: DataFrame
-    links: DataFrame
-    every_link: ClassVar[bool] = False
+    links: DataFrame | None = None
+    needed: ClassVar[Needed] = "connecting"
 
     @classmethod
     def find(
@@ -71,10 +71,14 @@ class LinkedRows:
         placed = in_lanes(source.where("text != ''"), window or settings.window)
         kept = dict.fromkeys(["side", "row_id", *block, *carry, "reach", "text"])
         rows = checkpoint(_gather_wordings(placed.select(*kept), block))
-        delegates = rows.where("row_id = delegate")
-        links = checkpoint(link_texts(delegates, block, settings.min_score, cls.every_link))
+        delegates = rows.where("row_id = delegate").withColumn("open", F.lit(True))
         members = rows.drop("delegate", "text", "profile")
-        return cls(block, tuple(carry), source.drop("text"), members, links)
+        unlinked = cls(block, tuple(carry), source.drop("text"), members)
+        links = unlinked._link(delegates, Blocks.of(delegates, block), settings.min_score)
+        return replace(unlinked, links=checkpoint(links))
+
+    def _link(self, delegates: DataFrame, blocks: Blocks, min_score: int) -> DataFrame:
+        return blocks.link(delegates, min_score, self.needed)
 
     def matched(self) -> DataFrame:
         """``side``, ``row_id`` and one ``partner_id`` for each lane in which a row has any."""
@@ -113,10 +117,32 @@ class LinkedRows:
         return between_wordings.union(to_partners).toDF("first", "second")
 
 
+class PartneredRows(LinkedRows):
+    """``LinkedRows`` for ``matched`` and ``unmatched`` alone, where one partner is enough.
+
+    In large blocks, the rows that have an obvious partner are cleared first. Only wordings with a
+    row that is still open are then searched for exactly.
+    """
+
+    def _link(self, delegates: DataFrame, blocks: Blocks, min_score: int) -> DataFrame:
+        if not blocks.banded:
+            return super()._link(delegates, blocks, min_score)
+        obvious = checkpoint(obvious_links(delegates, self.block, min_score))
+        cleared = replace(self, links=obvious).matched()
+        wording = [*self.block, "side", "wording"]
+        still_open = (
+            self.rows.join(cleared, [*self.block[:-1], "side", "row_id"], "anti")
+            .select(*wording, F.lit(True).alias("open"))
+            .distinct()
+        )
+        marked = delegates.drop("open").join(still_open, wording, "left").fillna({"open": False})
+        return obvious.unionByName(super()._link(checkpoint(marked), blocks, min_score))
+
+
 class SimilarRows(LinkedRows):
     """``LinkedRows`` with every link, from which all pairs and their scores follow."""
 
-    every_link = True
+    needed = "every"
 
     def members(self, side: str) -> DataFrame:
         """``rows`` of one book, with columns named ``<side>_<column>``."""
@@ -157,6 +183,12 @@ class SimilarRows(LinkedRows):
             )
         )
 
+
+class BestRows(SimilarRows):
+    """``SimilarRows`` without the links that cannot be any ledger row's best."""
+
+    needed = "unbeaten"
+
     def best(self) -> DataFrame:
         """For each ledger row with partners, the highest-scoring one; the earliest wins a tie."""
         keys = [*self.block, "ledger_wording"]
