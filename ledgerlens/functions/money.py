@@ -11,6 +11,10 @@ def in_units(amount: str) -> Column:
     return F.expr(f"bigint({amount} * {10**MONEY.scale})")
 
 
+def from_units(units: str) -> Column:
+    return F.expr(f"{units} * 1e-{MONEY.scale}BD").cast(MONEY)
+
+
 def total(amount: Column | str = "amount") -> Column:
     """The exact signed sum; 0 when there is no amount to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

@@ -1,48 +1,94 @@
-"""Finding two to four amounts in a short list that add up to a target."""
+"""Finding amounts in a bounded list that add up to a target."""
+
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+MAX_PIECES = 4
 
-def _parts(count: int, size: int) -> np.ndarray:
-    """One column per choice of one or two places, in dictionary order."""
-    return np.arange(count)[None, :] if size == 1 else np.stack(np.triu_indices(count, 1))
+# Couples of amounts are formed in portions of at most this many.
+COUPLES_AT_ONCE = 1 << 21
 
+SOLUTIONS = pa.schema(dict.fromkeys(["payment", "row_id", "units", "pieces"], pa.int64()))
 
-def earliest_subset(amounts: np.ndarray, target: int) -> list[int]:
-    """The places of the smallest such subset, and of those the first in dictionary order.
 
-    A subset is a head followed by a tail. A head can be completed if the last tail with the
-    missing sum starts after it.
-    """
-    for head_size, tail_size in (1, 1), (2, 1), (2, 2):
-        if head_size + tail_size > len(amounts):
-            break
-        heads, tails = _parts(len(amounts), head_size), _parts(len(amounts), tail_size)
-        missing, sums = target - amounts[heads].sum(axis=0), amounts[tails].sum(axis=0)
-        by_sum = np.argsort(sums, kind="stable")
-        last = by_sum[np.searchsorted(sums[by_sum], missing, side="right") - 1]
-        completed = (sums[last] == missing) & (tails[0, last] > heads[-1])
+def _parts(count: int, size: int, rows: int) -> Iterator[np.ndarray]:
+    """One column per choice of one or two places, in dictionary order and growing portions."""
+    places, start = np.arange(count), 0
+    if size == 1:
+        yield places[None, :]
+    while size == 2 and start < count - 1:
+        stop = start + max(1, min(rows + 4 * start, COUPLES_AT_ONCE // count))
+        first, second = np.nonzero(places[start:stop, None] < places)
+        yield np.stack([first + start, second])
+        start = stop
+
+
+def _earliest_of_size(amounts: np.ndarray, target: int, size: int) -> list[int]:
+    """A subset is a head and a tail. A head will do if the last fitting tail starts after it."""
+    if size == 1:
+        return [(amounts == target).argmax()]
+    count, tail_size = len(amounts), size // 2
+    for heads in _parts(count, size - tail_size, count if tail_size == 2 else 4):
+        missing = target - amounts[heads].sum(axis=0)
+        completed = np.zeros(len(missing), bool)
+        for tails in _parts(count, tail_size, count):
+            sums = amounts[tails].sum(axis=0)
+            by_sum = np.argsort(sums, kind="stable")
+            last = by_sum[np.searchsorted(sums[by_sum], missing, side="right") - 1]
+            completed |= (sums[last] == missing) & (tails[0, last] > heads[-1])
         if completed.any():
-            head = completed.argmax()
-            tail = ((sums == missing[head]) & (tails[0] > heads[-1, head])).argmax()
-            return [*heads[:, head], *tails[:, tail]]
+            head, rest = heads[:, completed.argmax()], missing[completed.argmax()]
+            tail = _earliest_of_size(amounts[head[-1] + 1 :], rest, tail_size)
+            return [*head, *(head[-1] + 1 + place for place in tail)]
     return []
 
 
-def subset_batch(amounts: pa.Array, targets: pa.Array) -> pa.Array:
-    found = [
-        earliest_subset(choices.values.to_numpy(), target)
-        for choices, target in zip(amounts, targets.to_pylist())
-    ]
-    return pa.array(found, pa.list_(pa.int32()))
+def earliest_subset(amounts: np.ndarray, target: int) -> list[int]:
+    """The places of two to four amounts: the fewest, and then the first in dictionary order."""
+    by_amount = np.argsort(amounts, kind="stable")
+    rising = amounts[by_amount]
+    needed = (np.arange(len(rising)) - rising.searchsorted(rising) < MAX_PIECES) & (rising < target)
+    places, rising = np.sort(by_amount[needed]), rising[needed]
+    for size in range(2, min(MAX_PIECES, len(places)) + 1):
+        rest = target - amounts[places]
+        usable = places[(rising[: size - 1].sum() <= rest) & (rest <= rising[1 - size :].sum())]
+        if len(usable) >= size and (found := _earliest_of_size(amounts[usable], target, size)):
+            return usable[found].tolist()
+    return []
 
 
-def subset_adding_up(amounts: Column, target: Column) -> Column:
-    """``earliest_subset`` of an array of whole numbers. Memory grows with its length squared."""
-    # The flag stops Spark from copying the call into a later filter and searching twice.
-    search = F.arrow_udf(subset_batch, T.ArrayType(T.IntegerType())).asNondeterministic()
-    return search(amounts, target)
+def shortest_run(amounts: np.ndarray, times: np.ndarray, target: int) -> list[int]:
+    """The places of the fewest positive amounts that follow each other in time and add up.
+
+    Of several such runs, the one whose sorted places come first in dictionary order is taken.
+    """
+    order = np.argsort(times, kind="stable").tolist()
+    ends = {total: end for end, total in enumerate(accumulate(amounts[order].tolist(), initial=0))}
+    runs = [(at, ends[total + target]) for total, at in ends.items() if total + target in ends]
+    fewest = min((end - start for start, end in runs), default=0)
+    return min((sorted(order[a:b]) for a, b in runs if b - a == fewest), default=[])
+
+
+def solve_stalls(batches: Iterator[pa.RecordBatch], runs: bool) -> Iterator[pa.RecordBatch]:
+    """Explain each of the ``payments`` by the ``pieces`` beside them that it reaches.
+
+    Both lists are sorted; see ``operators.split_payments``.
+    """
+    for batch in batches:
+        found = []
+        for payments, pieces in zip(batch["payments"], batch["pieces"]):
+            row_id, units, at, lane, reach = (part.to_numpy() for part in pieces.values.flatten())
+            queue = zip(*(part.to_pylist() for part in payments.values.flatten()))
+            for (payment, target), lanes in groupby(queue, lambda row: row[:2]):
+                reached = [(lane == own) & (reach >= -own_reach) for *_, own, own_reach in lanes]
+                near = np.flatnonzero(np.any(reached, axis=0))
+                if len(near) < 2 or target in units[near]:
+                    continue
+                chosen = earliest_subset(units[near], target)
+                if runs and not chosen:
+                    chosen = shortest_run(units[near], at[near], target)
+                found += [(payment, row_id[one], units[one], len(chosen)) for one in near[chosen]]
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 4).T), schema=SOLUTIONS)

@@ -1,71 +1,70 @@
-"""Ledger rows that the bank cleared in two to four pieces.
+"""Payments that one book has whole and the other in pieces.
+
+Payments of one account and wording (see ``similar``) draw on the same pieces. They form a *stall*,
+whose pieces are shipped once, counted, and searched inside a task, so no pair of payment and piece
+is ever listed. For a stall with too many pieces for a task, the same search runs as joins.
 
 The search meets in the middle: a *part* is one or two pieces, and two parts make a solution when
-one's subtotal is what the other leaves of the payment. A payment whose candidate pieces have been
-counted and fit in memory is searched inside a task. For any other the same search runs as joins.
+one's subtotal is what the other leaves of the payment.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.books import is_ledger
+from ledgerlens.books import BANK, LEDGER, has_id, is_ledger, is_side
 from ledgerlens.config import MatchSettings
-from ledgerlens.functions.money import in_units
-from ledgerlens.functions.subsets import subset_adding_up
+from ledgerlens.functions.money import from_units, in_units
+from ledgerlens.functions.subsets import MAX_PIECES, solve_stalls
+from ledgerlens.functions.times import micros
 from ledgerlens.operators.groups import Groups, Running
+from ledgerlens.operators.id_matching import open_rows
 from ledgerlens.operators.similar import SimilarRows
-from ledgerlens.operators.skew import lookup, memory_rows, tiled_join
-from ledgerlens.storage import checkpoint
-
-MAX_PIECES = 4
+from ledgerlens.operators.skew import HotKeys, lookup, piece_rows, shuffle_partitions, tiled_join
+from ledgerlens.storage import checkpoint, counted_checkpoint
 
 # A couple in the best solution loses only to equal couples that use one of the two other pieces,
 # and each of those pieces is in at most MAX_PIECES couples of one subtotal.
 COUPLES_PER_SUBTOTAL = 2 * MAX_PIECES + 1
 
-PAYMENT = ["payment", "target"]
+# A stall is searched in a task up to this many times the rows that make a key hot.
+STALL_IN_TASK = 3
 
+PAYMENT = ["payment", "target"]
+STALL = ["account_id", "wording"]
 
-def _earliest_parts(parts: DataFrame, count: int) -> DataFrame:
-    """Of interchangeable parts, only the earliest few can be in the preferred solution."""
-    alike = Window.partitionBy("payment", "subtotal").orderBy("members")
-    ranked = parts.withColumn("place", F.row_number().over(alike))
-    return ranked.where(F.col("place") <= count).drop("place")
 
+def _search_in_tasks(payments: DataFrame, pieces: DataFrame, runs: bool) -> DataFrame:
+    def listed(*columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*columns)))
 
-def _candidate_pieces(books: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The pieces, and their number, of each payment that could have been split."""
-    pairs = SimilarRows.find(books, settings, by=["account_id"], carry=["amount"]).pairs()
-    pieces = checkpoint(
-        pairs.where("bank_amount <= ledger_amount").select(
-            F.col("ledger_row_id").alias("payment"),
-            in_units("ledger_amount").alias("target"),
-            in_units("bank_amount").alias("subtotal"),
-            F.struct("bank_row_id", "bank_amount").alias("piece"),
-        )
-    )
+    (hot,) = HotKeys.find(STALL, payments)
+    keys = [*STALL, "portion"]
+    stock = pieces.groupBy(*STALL).agg(listed("row_id", "units", "at", "lane", "reach"))
     return (
-        Groups.of(pieces, ["payment"])
-        .with_totals(candidates=F.count("*"), largest=F.max("subtotal"))
-        .where(f"candidates > 1 AND largest < target AND largest * {MAX_PIECES} >= target")
-        .rows()
+        hot.scatter(payments, ["payment"], "portion")
+        .repartition(shuffle_partitions(payments.sparkSession), *keys)
+        .groupBy(*keys)
+        .agg(listed(*PAYMENT, "lane", "payment_reach").alias("payments"))
+        .join(hot.replicate(stock.toDF(*STALL, "pieces"), "portion"), keys)
+        .mapInArrow(
+            lambda batches: solve_stalls(batches, runs),
+            "payment long, row_id long, units long, pieces long",
+        )
     )
 
 
-def _search_in_tasks(pieces: DataFrame) -> DataFrame:
-    places = subset_adding_up(F.col("choices.subtotal"), F.col("target"))
-    return (
-        pieces.groupBy(*PAYMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "subtotal"))).alias("choices"))
-        .withColumn("places", places)
-        .selectExpr("payment", "transform(places, place -> choices[place].piece) AS members")
-    )
+def _earliest_parts(parts: DataFrame, count: int) -> DataFrame:
+    """Of interchangeable parts, only the earliest few can be in the preferred solution.
+
+    Spark cuts each task's parts to ``count`` before the shuffle, so a common subtotal is not hot.
+    """
+    alike = Window.partitionBy("payment", "subtotal").orderBy("members")
+    ranked = parts.withColumn("place", F.row_number().over(alike))
+    return ranked.where(F.col("place") <= count).drop("place")
 
 
 def _in_order() -> Column:
-    return F.expr("element_at(members, -1).bank_row_id < later[0].bank_row_id")
+    return F.expr("element_at(members, -1).row_id < later[0].row_id")
 
 
 def _couples(singles: DataFrame) -> DataFrame:
@@ -85,28 +84,61 @@ def _complete(heads: DataFrame, tails: DataFrame) -> DataFrame:
     return solutions.selectExpr("payment", "members || later AS members")
 
 
-def _search_by_joins(pieces: DataFrame) -> DataFrame:
-    singles = pieces.selectExpr(*PAYMENT, "subtotal", "array(piece) AS members")
+def _without(rows: DataFrame, solved: DataFrame, spread: str) -> DataFrame:
+    payments = solved.select("payment").distinct()
+    return checkpoint(lookup(rows, payments, ["payment"], "anti", [spread]))
+
+
+def _runs(pairs: DataFrame) -> DataFrame:
+    """Each payment's shortest runs: two running totals differ by the payment."""
+    so_far = Running.sum(F.col("units").cast("decimal(28,0)"))
+    placed = checkpoint(
+        Groups.of(pairs, ["payment"])
+        .with_running(["at", "row_id"], place=Running.sum(F.lit(1)), so_far=so_far)
+        .rows()
+    )
+    starts = placed.selectExpr("payment", "place AS first", "so_far - units + target AS so_far")
+    fitting = checkpoint(starts.join(placed, ["payment", "so_far"]))
+    shortest = (
+        Groups.of(fitting, ["payment"])
+        .with_totals(fewest=F.min(F.col("place") - F.col("first")))
+        .where("place - first = fewest")
+        .rows()
+        .selectExpr("payment", "first", "explode(sequence(first, place)) AS place")
+    )
+    return (
+        shortest.join(placed, ["payment", "place"])
+        .groupBy("payment", "first")
+        .agg(F.sort_array(F.collect_list(F.struct("row_id", "units"))).alias("members"))
+        .drop("first")
+    )
+
+
+def _search_by_joins(payments: DataFrame, pieces: DataFrame, runs: bool) -> DataFrame:
+    near = tiled_join(payments, pieces, [*STALL, "lane"], ["payment"], ["row_id"])
+    near = checkpoint(near.where("payment_reach + reach >= 0").drop(*STALL, "lane"))
+    pairs = _without(near, near.where("units = target"), "row_id")
+    singles = pairs.where("units < target").selectExpr(
+        *PAYMENT, "units AS subtotal", "array(struct(row_id, units)) AS members"
+    )
     singles = checkpoint(_earliest_parts(singles, MAX_PIECES))
     in_two = checkpoint(_complete(singles, singles))
-    unsolved = checkpoint(
-        lookup(singles, in_two.select("payment").distinct(), ["payment"], "anti", ["members"])
-    )
+    unsolved = _without(singles, in_two, "members")
     couples = checkpoint(_couples(unsolved))
+    solutions = in_two.union(_complete(unsolved.unionByName(couples), couples))
+    if runs:
+        solutions = checkpoint(solutions)
+        solutions = solutions.union(_runs(_without(pairs, solutions, "row_id")))
     return (
-        in_two.union(_complete(unsolved.unionByName(couples), couples))
-        .groupBy("payment")
+        solutions.groupBy("payment")
         .agg(F.min_by("members", F.struct(F.size("members"), "members")).alias("members"))
+        .selectExpr("payment", "inline(members)", "size(members) AS pieces")
     )
 
 
-def split_payment_matches(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """For each ledger row, similar near bank rows of its account that add up to its amount.
-
-    One row per ledger row and piece of the solution with the fewest, and then the earliest,
-    pieces. A ledger row that a single piece equals is not a split. Each ledger row is solved
-    alone, so a bank row may serve several.
-    """
+def _explain(books: DataFrame, whole: str, settings: MatchSettings, runs: bool) -> DataFrame:
+    """Each row of the book ``whole`` with every piece of its solution, and their number."""
+    part = BANK if whole == LEDGER else LEDGER
     same = ["side", "account_id", "txn_ts", "amount", "description"]
     rows = checkpoint(
         Groups.of(books.where("amount > 0").select("row_id", *same), same)
@@ -115,17 +147,54 @@ def split_payment_matches(books: DataFrame, settings: MatchSettings = MatchSetti
         )
         .rows()
     )
-    # Ledger copies share one solution, and a solution has room for only so many bank copies.
-    needed = rows.where(F.col("copy_no") <= F.when(is_ledger(), 1).otherwise(MAX_PIECES))
-    pieces = checkpoint(_candidate_pieces(needed, settings))
-
-    fits = F.col("candidates") <= math.isqrt(2 * memory_rows(books.sparkSession))
-    splits = _search_in_tasks(pieces.where(fits))
-    if not pieces.where(~fits).isEmpty():
-        splits = splits.union(_search_by_joins(pieces.where(~fits)))
-    return (
-        lookup(rows.where(is_ledger()), splits, ["payment"])
-        .withColumnsRenamed({"row_id": "ledger_row_id", "amount": "ledger_amount"})
-        .selectExpr("ledger_row_id", "ledger_amount", "size(members) AS pieces", "inline(members)")
-        .select("ledger_row_id", "bank_row_id", "ledger_amount", "bank_amount", "pieces")
+    # Copies of a payment share one solution, and only a run has room for many copies of a piece.
+    copy_no = F.col("copy_no")
+    needed = F.when(is_side(whole), copy_no == 1).otherwise((copy_no <= MAX_PIECES) | runs)
+    figures = {"units": in_units("amount"), "at": micros("txn_ts")}
+    similar = SimilarRows.find(
+        rows.where(needed).withColumns(figures), settings, ["account_id"], carry=list(figures)
+    )
+
+    stall = "account_id", f"{whole}_wording AS wording", "lane"
+    renamed = {"row_id": "payment", "units": "target", "reach": "payment_reach"}
+    payments = similar.members(whole).selectExpr(
+        *stall, *(f"{whole}_{old} AS {new}" for old, new in renamed.items())
     )
+    pieces = similar.links_by_row(part).selectExpr(
+        *stall, *(f"{part}_{name} AS {name}" for name in ("row_id", "reach", *figures))
+    )
+    too_many = F.col("stock") > STALL_IN_TASK * piece_rows(books.sparkSession)
+    stocked = Groups.of(pieces, STALL).with_totals(stock=F.count("*")).where("stock > 1")
+    pieces, beyond = counted_checkpoint(stocked.rows(), too_many.cast("int"))
+    solutions = _search_in_tasks(payments, pieces.where(~too_many), runs)
+    if beyond:
+        solutions = solutions.union(_search_by_joins(payments, pieces.where(too_many), runs))
+
+    chosen = solutions.withColumnRenamed("row_id", f"{part}_row_id")
+    return lookup(rows.where(is_side(whole)), chosen, ["payment"]).select(
+        F.col("row_id").alias(f"{whole}_row_id"),
+        f"{part}_row_id",
+        F.col("amount").alias(f"{whole}_amount"),
+        from_units("units").alias(f"{part}_amount"),
+        F.col("pieces").cast("int"),
+    )
+
+
+def split_payment_matches(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+    """For each ledger row, two to four similar near bank rows of its account that add up to it.
+
+    One row per ledger row and piece of the solution with the fewest, and then the earliest,
+    pieces. A ledger row that a single piece equals is not a split. Each ledger row is solved
+    alone, so a bank row may serve several.
+    """
+    return _explain(books, LEDGER, settings, runs=False)
+
+
+def batch_payment_matches(books: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+    """For each bank row without an ID, the open ledger rows that it pays as a lump sum.
+
+    This mirrors ``split_payment_matches``, but a sum may also pay more than four rows if, among
+    the rows that it could pay, they follow each other by time and ``row_id``.
+    """
+    candidates = checkpoint(open_rows(books).where(is_ledger() | ~has_id()))
+    return _explain(candidates, BANK, settings, runs=True)

@@ -11,7 +11,7 @@ from ledgerlens.functions.times import local_time
 from ledgerlens.operators import assignment, fuzzy, lanes, lookalikes, ranking, split_payments
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import SECOND_YEAR_START
-from ledgerlens.sources.tables import read_books, read_ledger
+from ledgerlens.sources.tables import read_books, read_ledger, read_payables
 from ledgerlens.storage import checkpoint
 
 _PAIRS = f"{sql.BOOKS}, {sql.similar_pairs(sql.WITHOUT_ID)}"
@@ -160,6 +160,42 @@ SELECT pieces.*, len(chosen)::INT AS pieces FROM pieces JOIN best USING (ledger_
 WHERE len(chosen) > 1 AND list_contains(chosen, bank_row_id)"""
 
 
+def batch_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank rows of the payables office that pay several open ledger rows as one lump sum."""
+    return split_payments.batch_payment_matches(read_payables(spark, data_dir))
+
+
+BATCH_PAYMENT_MATCHES_SQL = f"""
+WITH RECURSIVE books AS (
+    SELECT 'ledger' AS side, *, account_id AS scope_id
+    FROM payables_ledger ANTI JOIN payables_bank USING (txn_id) WHERE amount > 0
+    UNION ALL SELECT 'bank', *, account_id FROM payables_bank WHERE txn_id IS NULL),
+{sql.similar_pairs("books")},
+pieces AS MATERIALIZED (
+    SELECT bank_row_id, ledger_row_id, b.amount AS bank_amount, l.amount AS ledger_amount,
+           sum(l.amount) OVER by_time AS so_far, list(ledger_row_id) OVER by_time AS rows_so_far
+    FROM pairs WINDOW by_time AS (PARTITION BY bank_row_id ORDER BY l.txn_ts, ledger_row_id)),
+subsets(bank_row_id, chosen, remainder) AS (
+    SELECT bank_row_id, [ledger_row_id], (bank_amount::DECIMAL(28, 4) - ledger_amount) FROM pieces
+    UNION ALL
+    SELECT bank_row_id, list_append(chosen, ledger_row_id), remainder - ledger_amount
+    FROM subsets JOIN pieces USING (bank_row_id)
+    WHERE ledger_row_id > chosen[-1] AND len(chosen) < 4
+      AND (ledger_amount = remainder OR ledger_amount < remainder AND len(chosen) < 3)),
+solutions AS (
+    SELECT bank_row_id, chosen FROM subsets WHERE remainder = 0
+    UNION ALL
+    SELECT bank_row_id, list_sort(z.rows_so_far[len(a.rows_so_far):])
+    FROM pieces a JOIN pieces z USING (bank_row_id)
+    WHERE z.so_far >= a.so_far AND z.so_far - a.so_far + a.ledger_amount = a.bank_amount),
+best AS (
+    SELECT bank_row_id, first(chosen ORDER BY len(chosen), chosen) AS chosen
+    FROM solutions GROUP BY bank_row_id)
+SELECT bank_row_id, ledger_row_id, bank_amount, ledger_amount, len(chosen)::INT AS pieces
+FROM pieces JOIN best USING (bank_row_id)
+WHERE len(chosen) > 1 AND list_contains(chosen, ledger_row_id)"""
+
+
 def approx_late_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open bank rows of any date that read like an open ledger row: late or misdated clearings."""
     return lookalikes.approx_late_matches(read_books(spark, data_dir))

@@ -11,6 +11,8 @@ TABLES = {
     "export_files": schema.EXPORT_FILES,
     "export_lines": schema.EXPORT_LINES,
     "prior_findings": schema.FINDINGS_LOG,
+    "payables_ledger": schema.ENTRIES,
+    "payables_bank": schema.ENTRIES,
 }
 
 
@@ -36,6 +38,12 @@ def read_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_books(read_ledger(spark, data_dir), read_bank(spark, data_dir))
 
 
+def read_payables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two books of the payables office, which pays many invoices in lump sums."""
+    names = "payables_ledger", "payables_bank"
+    return stack_books(*(read_table(spark, data_dir, name) for name in names))
+
+
 def read_books_as_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The ledger and the bank statement with the columns that they really have, for validation."""
     ledger, bank = (table_path(data_dir, name) for name in ("ledger_entries", "bank_entries"))

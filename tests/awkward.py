@@ -174,4 +174,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "export_files": files,
         "export_lines": lines,
         "prior_findings": _findings(chance),
+        "payables_ledger": _book(chance, 700, LEDGER_IDS, own_account=3),
+        "payables_bank": _book(chance, 250, BANK_IDS, own_account=4),
     }

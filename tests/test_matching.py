@@ -3,18 +3,21 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from ledgerlens import LENIENT, MatchSettings
+from ledgerlens.functions import subsets
 from ledgerlens.operators.assignment import fuzzy_one_to_one_assignment
 from ledgerlens.operators.fuzzy import best_fuzzy_match, fuzzy_description_join
 from ledgerlens.operators.id_matching import matched_count, reconcile_by_id
 from ledgerlens.operators.lanes import date_window_pairs
 from ledgerlens.operators.mistyped_ids import mistyped_id_pairs
 from ledgerlens.operators.reconcile import reconcile_accounts
-from ledgerlens.operators.similar import LinkedRows, SimilarRows
+from ledgerlens.operators.similar import LinkedRows, PartneredRows, SimilarRows
 from ledgerlens.operators.skew import PIECE_ROWS
-from ledgerlens.operators.split_payments import split_payment_matches
+from ledgerlens.operators.split_payments import batch_payment_matches, split_payment_matches
+from ledgerlens.operators.text_links import in_bands, plan_tiles
 from tests import brute_force
 from tests.rows import at, books, entry, stored_rows, txn, values
 
@@ -111,8 +114,23 @@ def test_the_similarity_join_equals_comparing_every_pair(spark, awkward_dir, pie
     )
     both = books(session, ledger, bank)
     assert values(fuzzy_description_join(both)) == expected
-    matched = values(LinkedRows.find(both, MatchSettings()).matched(), "side", "row_id")
-    assert set(matched) == {end for pair in expected for end in zip(("ledger", "bank"), pair)}
+    for kind in LinkedRows, PartneredRows:
+        matched = values(kind.find(both, MatchSettings()).matched(), "side", "row_id")
+        assert set(matched) == {end for pair in expected for end in zip(("ledger", "bank"), pair)}
+
+
+@pytest.mark.parametrize(("open_share", "compared_share"), [(1, 0.4), (0.1, 0.12)])
+def test_most_bands_of_a_crowded_block_never_meet(spark, tiny_pieces, open_share, compared_share):
+    texts = spark.range(4000).selectExpr(
+        "0 AS lane",
+        "if(id % 2 = 0, 'ledger', 'bank') AS side",
+        "id AS wording",
+        "pmod(hash(id), 1000) * if(id % 2 = 0, -1, 1) AS reach",
+        "repeat('x', 10 + pmod(hash(id, 1), 50)) AS text",
+        f"pmod(hash(id, 2), 100) < {100 * open_share} AS open",
+    )
+    tiles = plan_tiles(in_bands(texts, ["lane"]), ["lane"], 80).collect()
+    assert 0 < sum(tile.ledger_rows * tile.bank_rows for tile in tiles) < compared_share * 2000**2
 
 
 def test_copies_are_compared_once(spark):
@@ -202,6 +220,42 @@ def test_splits_equal_a_search_of_all_combinations(spark, request, searched):
     )
 
 
+def test_subsets_are_the_same_in_portions_of_any_size(monkeypatch):
+    monkeypatch.setattr(subsets, "COUPLES_AT_ONCE", 30)
+    amounts = random.Random(0).choices(range(1, 60), k=14) + [7] * 6
+    best = {}
+    for size in 2, 3, 4:
+        for places in combinations(range(len(amounts)), size):
+            best.setdefault(sum(amounts[place] for place in places), list(places))
+    for target in range(240):
+        assert subsets.earliest_subset(np.array(amounts), target) == best.get(target, [])
+
+
+@pytest.mark.parametrize("piece_rows", [10_000, 1], ids=["in tasks", "by joins"])
+def test_a_lump_sum_pays_a_few_rows_or_a_run_of_them(spark, piece_rows):
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS, piece_rows)
+    invoices_by_account = {
+        1: [10, 10, 20, 20, 20, 20, 20],
+        2: [20, 20, 500, 20, 20, 20],
+        3: [20, 20, 20, 20, 20, 80],
+        4: [50, 50, 100, 1],
+        5: [20] * 7,
+    }
+    ledger = [
+        entry(10 * account - place, txn(account), amount, txn_ts=at(place), account_id=account)
+        for account, amounts in invoices_by_account.items()
+        for place, amount in enumerate(amounts)
+    ]
+    bank = [entry(account, account_id=account) for account in invoices_by_account]
+    cleared = entry(99, txn(99), 90)
+    sums = batch_payment_matches(books(session, [*ledger, cleared], [*bank, cleared]))
+    expected = {1: [4, 5, 6, 7, 8], 3: [25, 26], 5: [44, 45, 46, 47, 48]}
+    assert values(sums, "bank_row_id", "ledger_row_id", "pieces") == [
+        (payment, piece, len(pieces)) for payment, pieces in expected.items() for piece in pieces
+    ]
+
+
 def test_each_kind_of_slip_in_an_id_is_named(spark):
     # Made-up IDs, mistyped on purpose.
     slips = {
