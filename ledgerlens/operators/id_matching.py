@@ -10,7 +10,7 @@ from ledgerlens.functions.money import total
 from ledgerlens.functions.times import TimeWindow, micros, month_of
 from ledgerlens.operators.findings import BANK_ONLY, LEDGER_ONLY, to_findings
 from ledgerlens.operators.groups import Groups, Running
-from ledgerlens.operators.skew import tiled_join
+from ledgerlens.operators.skew import lookup, tiled_join
 from ledgerlens.storage import checkpoint
 
 
@@ -53,16 +53,23 @@ def one_sided_findings(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return to_findings(rows, LEDGER_ONLY.unless(is_bank(), BANK_ONLY), [*by, "side", "row_id"])
 
 
+def _only_in(side: str, books: DataFrame, null_ids_match: bool) -> DataFrame:
+    """The open rows of one book. Of the other book, only the distinct IDs are read and moved."""
+    # Wrapped in a struct, a null ID equals another null ID.
+    key = F.struct("txn_id") if null_ids_match else F.col("txn_id")
+    keyed = books.withColumn("_id", key).where("_id IS NOT NULL")
+    other_ids = keyed.where(~is_side(side)).select("_id").distinct()
+    return lookup(keyed.where(is_side(side)), other_ids, ["_id"], "anti")
+
+
 def ledger_only(books: DataFrame, null_ids_match: bool = False) -> DataFrame:
     """A finding for each ledger row whose ID the bank lacks."""
-    rows = open_rows(books, null_ids_match=True) if null_ids_match else orphan_rows(books)
-    return to_findings(rows.where(is_ledger()), LEDGER_ONLY, ["row_id"])
+    return to_findings(_only_in(LEDGER, books, null_ids_match), LEDGER_ONLY, ["row_id"])
 
 
 def bank_only(books: DataFrame, null_ids_match: bool = False) -> DataFrame:
     """A finding for each bank row whose ID the ledger lacks."""
-    rows = open_rows(books, null_ids_match=True) if null_ids_match else orphan_rows(books)
-    return to_findings(rows.where(is_bank()), BANK_ONLY, ["row_id"])
+    return to_findings(_only_in(BANK, books, null_ids_match), BANK_ONLY, ["row_id"])
 
 
 def reconcile_by_id(books: DataFrame, null_ids_match: bool = False) -> DataFrame:

@@ -16,6 +16,42 @@ from ledgerlens.schema import MONEY_TOTAL
 # The oldest age in days that each band takes; anything older is "over_90".
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
 
+RECONCILING_ITEMS = "ledger_only bank_only without_id other_account matched_difference".split()
+
+
+def reconciliation_statement(books: DataFrame) -> DataFrame:
+    """Per account, the ledger total and the ``RECONCILING_ITEMS`` that lead to the bank total.
+
+    Each item is the bank's amounts less the ledger's, over the rows whose ID the other book lacks,
+    that have no ID, whose ID the other book has only under other accounts, or that match. Every
+    row counts, and a null amount adds 0.
+    """
+    per_id = books.groupBy("txn_id", "account_id").agg(
+        total(on_side(LEDGER, "amount")).alias("booked"),
+        total(on_side(BANK, "amount")).alias("cleared"),
+        F.max(is_ledger()).alias("in_ledger"),
+        F.max(is_bank()).alias("in_bank"),
+    )
+    item = (
+        F.when(~has_id(), "without_id")
+        .when(~F.col("ever_in_bank"), "ledger_only")
+        .when(~F.col("ever_in_ledger"), "bank_only")
+        .when(F.col("in_ledger") != F.col("in_bank"), "other_account")
+        .otherwise("matched_difference")
+    )
+    gap = F.col("cleared") - F.col("booked")
+    return (
+        Groups.of(per_id, ["txn_id"], sample_from=books)
+        .with_totals(ever_in_ledger=F.max("in_ledger"), ever_in_bank=F.max("in_bank"))
+        .rows()
+        .groupBy("account_id")
+        .agg(
+            total("booked").alias("ledger_total"),
+            *(total(F.when(item == name, gap)).alias(name) for name in RECONCILING_ITEMS),
+            total("cleared").alias("bank_total"),
+        )
+    )
+
 
 def daily_balance_reconciliation(books: DataFrame) -> DataFrame:
     """Each account's ledger and bank totals per day, their difference and its running sum."""

@@ -76,6 +76,32 @@ FROM open_rows JOIN components ON node = side || row_id
 WINDOW whole AS (PARTITION BY component)"""
 
 
+def reconciliation_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge from each account's ledger total to its bank total, by kind of open item."""
+    return open_items.reconciliation_statement(read_books(spark, data_dir))
+
+
+_ITEM_TOTALS = ", ".join(
+    sql.money(f"sum(if(side = 'bank', amount, -amount)) FILTER (item = '{item}')") + f" AS {item}"
+    for item in open_items.RECONCILING_ITEMS
+)
+
+RECONCILIATION_STATEMENT_SQL = f"""
+WITH {sql.BOOKS},
+items AS (
+    SELECT *, CASE
+        WHEN txn_id IS NULL THEN 'without_id'
+        WHEN NOT EXISTS (FROM books b WHERE b.side <> a.side AND b.txn_id = a.txn_id)
+            THEN side || '_only'
+        WHEN NOT EXISTS (FROM books b WHERE b.side <> a.side AND b.txn_id = a.txn_id
+                                        AND b.account_id = a.account_id) THEN 'other_account'
+        ELSE 'matched_difference' END AS item
+    FROM books a)
+SELECT account_id, {sql.money("sum(amount) FILTER (side = 'ledger')")} AS ledger_total,
+       {_ITEM_TOTALS}, {sql.money("sum(amount) FILTER (side = 'bank')")} AS bank_total
+FROM items GROUP BY account_id"""
+
+
 def daily_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's ledger and bank totals day by day, and how the gap between them builds up."""
     return open_items.daily_balance_reconciliation(read_books(spark, data_dir))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import skew
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.ordered import percentiles, ranked_values
@@ -63,7 +64,16 @@ def test_keys_of_different_types_are_refused(spark, skewed):
         lookup(skewed, spark.range(3).selectExpr("int(id) AS key"), ["key"])
 
 
-def test_group_figures_equal_plain_windows(skewed):
+def test_hot_keys_beyond_the_list_are_split_too(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    (hot,) = HotKeys.find(["key"], skewed)
+    split = hot.mark(skewed).where("_pieces > 1").groupBy("key", "_pieces").count()
+    assert len(hot.pieces) == 1 and values(split) == [(None, 17, 100), (0, 34, 201)]
+
+
+@pytest.mark.parametrize("listed_keys", [1, 10])
+def test_group_figures_equal_plain_windows(skewed, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
     value = F.col("value")
     groups = (
         Groups.of(skewed, ["key"])
@@ -100,4 +110,4 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*zip(chain, chain[1:]), *rays, (5000, 5001), (6000, 6000)]
     labels = connected_components(spark.createDataFrame(edges, "first long, second long"))
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert values(members, "nodes") == [(sorted(chain),), (star,), ([5000, 5001],)]
+    assert values(members) == [(min(chain), sorted(chain)), (2000, star), (5000, [5000, 5001])]
