@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.books import BANK, LEDGER
 from ledgerlens.config import LENIENT, THOROUGH
 from ledgerlens.operators.findings import findings_summary
 from ledgerlens.operators.risk import fit_risk_model, risk_features
@@ -21,7 +22,6 @@ from ledgerlens.schema import SchemaError
 from ledgerlens.session import build_session
 from ledgerlens.sources.csv_files import read_findings_csv, scan_transactions_csv
 from ledgerlens.sources.tables import read_exports, read_table
-from ledgerlens.storage import checkpoint
 from ledgerlens.streaming.alerts import DuplicateAlerts, FuzzyMatcher, OverdueAlerts, RiskAlerts
 from ledgerlens.streaming.feeds import read_feed
 from ledgerlens.streaming.intake import EntryIntake, ExportAuditor
@@ -43,23 +43,24 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 }
 
 
-def _read_book(spark: SparkSession, source: str, options: argparse.Namespace) -> DataFrame:
+def _read_book(spark: SparkSession, side: str, options: argparse.Namespace) -> DataFrame:
+    source = getattr(options, side)
     if options.format == "table":
         return spark.table(source)
     if options.format == "parquet":
         return spark.read.parquet(source)
-    rows = scan_transactions_csv(
-        spark, source, time_format=options.time_format, multiline=options.multiline, keep_raw=True
+    time_format = getattr(options, f"{side}_time_format") or options.time_format
+    return scan_transactions_csv(
+        spark, source, time_format=time_format, multiline=options.multiline, keep_raw=True
     )
-    return checkpoint(rows)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     preset = LENIENT if options.lenient else THOROUGH
     matching = replace(preset.matching, within=tuple(options.within))
     audit = run_audit(
-        _read_book(spark, options.ledger, options),
-        _read_book(spark, options.bank, options),
+        lambda: _read_book(spark, LEDGER, options),
+        lambda: _read_book(spark, BANK, options),
         options.as_of,
         options.output,
         replace(preset, matching=matching),
@@ -76,7 +77,7 @@ def _audit_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _fit_risk(spark: SparkSession, options: argparse.Namespace) -> None:
-    ledger = _read_book(spark, options.ledger, options)
+    ledger = _read_book(spark, LEDGER, options)
     fit_risk_model(risk_features(ledger)).save(spark, options.output)
 
 
@@ -94,14 +95,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job = kind(spark, options.folder, lambda: read_table(spark, options.feed, "export_lines"))
     else:
         job = kind(spark, options.folder)
-    job.start(read_feed(spark, options.feed, job.feeds), options.interval).awaitTermination()
+    feed = read_feed(spark, options.feed, job.feeds, job.batch_bytes)
+    job.start(feed, options.interval).awaitTermination()
     job.read().show(truncate=40)
 
 
-def _add_input_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--ledger", required=True, help="file, folder or table")
+def _add_input_options(command: argparse.ArgumentParser, *sides: str) -> None:
+    for side in sides:
+        command.add_argument(f"--{side}", required=True, help="file, folder or table")
+        command.add_argument(f"--{side}-time-format", help=f"--time-format for the {side} alone")
     command.add_argument("--format", choices=["csv", "parquet", "table"], default="csv")
-    command.add_argument("--time-format", help="Spark datetime pattern, if not ISO 8601")
+    command.add_argument("--time-format", help="Spark datetime pattern; default: inferred")
     command.add_argument(
         "--single-line",
         dest="multiline",
@@ -120,8 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     audit = commands.add_parser("audit", help="audit one ledger against its bank statement")
-    _add_input_options(audit)
-    audit.add_argument("--bank", required=True, help="file, folder or table")
+    _add_input_options(audit, LEDGER, BANK)
     _add_audit_options(audit)
     audit.add_argument("--strict", action="store_true", help="stop at any invalid row")
     audit.add_argument("--lenient", action="store_true", help="accept any ID, match by ID alone")
@@ -141,7 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     files.set_defaults(run=_audit_files)
 
     fit = commands.add_parser("fit-risk", help="fit and save the model for the risk stream")
-    _add_input_options(fit)
+    _add_input_options(fit, LEDGER)
     fit.add_argument("--output", required=True, help="the risk stream's folder")
     fit.set_defaults(run=_fit_risk)
 
@@ -174,7 +177,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (SchemaError, InvalidInputError, FileExistsError, AnalysisException) as error:
+    except (SchemaError, InvalidInputError, OSError, AnalysisException) as error:
         print(f"ledgerlens: {error}", file=sys.stderr)
         return 1
     logger.info("Finished %s in %.1f seconds", options.command, time.monotonic() - started)

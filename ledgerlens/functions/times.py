@@ -1,7 +1,7 @@
 """Arithmetic on times without a zone. Nothing here depends on the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
 
+def utc_now() -> datetime:
+    """The present reading of a clock in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def local_time(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal with the wall-clock reading of ``moment``."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

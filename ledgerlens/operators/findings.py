@@ -1,7 +1,7 @@
 """The kinds of finding, and the operators that turn collected findings into a report."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,23 +59,33 @@ def union_findings(
     """Collect the findings of several checks, repeats included.
 
     ``run_seq`` is 0 for the ``previous`` findings and 1 for the new ones, so that
-    ``dedup_findings`` lets the earlier report of a finding win.
+    ``dedup_findings`` lets the earlier report of a finding win. If ``previous`` is a log with a
+    ``finding_id``, that order among the earlier reports is kept too.
     """
-    runs = [(1, frame) for frame in frames] + ([] if previous is None else [(0, previous)])
-    return reduce(
-        DataFrame.union,
-        (frame.select(*by, *FINDING_COLUMNS, F.lit(run).alias("run_seq")) for run, frame in runs),
-    )
+
+    def numbered(frame: DataFrame, run: int, *more: str) -> DataFrame:
+        return frame.select(*by, *FINDING_COLUMNS, F.lit(run).alias("run_seq"), *more)
+
+    runs = [numbered(frame, 1) for frame in frames]
+    if previous is not None:
+        runs.append(numbered(previous, 0, *_log_order(previous)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
+
+
+def _log_order(findings: DataFrame) -> list[str]:
+    return ["finding_id"] if "finding_id" in findings.columns else []
 
 
 def dedup_findings(findings: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
     """Keep each finding once, with the severity and notes of its lowest ``order``.
 
-    Two findings are the same if type, ID, time, amount and description are equal, nulls too.
+    Two findings are the same if type, ID, time, amount and description are equal, nulls too. Where
+    ``findings`` have a ``finding_id``, the lowest one wins a tie in ``order``.
     """
+    precedence = dict.fromkeys([order, *_log_order(findings)])
     return (
         findings.groupBy(*by, *FINDING_KEY)
-        .agg(F.min(F.struct(order, "severity", "notes")).alias("first"))
+        .agg(F.min(F.struct(*precedence, "severity", "notes")).alias("first"))
         .select(*by, *FINDING_KEY, "first.severity", "first.notes", f"first.{order}")
     )
 

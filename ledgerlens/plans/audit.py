@@ -1,15 +1,17 @@
 """The audit of one ledger against its bank statement, from validation to the written report."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.books import is_bank, is_ledger
 from ledgerlens.config import THOROUGH, AuditConfig
+from ledgerlens.functions.times import utc_now
 from ledgerlens.operators import findings as kinds
 from ledgerlens.operators.benford import benford_findings
 from ledgerlens.operators.duplicates import duplicate_findings
@@ -29,12 +31,13 @@ from ledgerlens.operators.validation import (
     checked_books,
     input_rules,
     list_violations,
-    split_valid,
+    reasons,
 )
+from ledgerlens.plans.run_log import RunLog
 from ledgerlens.schema import FINDING_COLUMNS
 from ledgerlens.session import side_by_side
 from ledgerlens.sources.csv_files import write_csv, write_findings_csv, write_summary
-from ledgerlens.storage import checkpoint, write_output
+from ledgerlens.storage import checkpoint, scratch_folder, write_output
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +50,9 @@ CHECK_COUNTS = {
     "high_risk_count": (kinds.HIGH_RISK,),
 }
 
+# A book, or a function that loads it, so that the loading is part of the run and of its record.
+Book = DataFrame | Callable[[], DataFrame]
+
 
 class InvalidInputError(ValueError):
     """A strict audit met rows that break the input rules."""
@@ -77,50 +83,25 @@ class Audit:
     """The outcome of ``run_audit``.
 
     Attributes:
-        books: All input rows.
-        rules: The input rules that decided which of them were audited.
-        findings: What the checks found, and any previous findings, before repeats are removed.
+        figures: Rows read and refused, pairs matched, findings per check and the report's size.
+        quarantine: The rows that were set aside, with their ``reasons``.
         report: Each finding once.
     """
 
-    books: DataFrame
-    rules: Rules
-    config: AuditConfig
-    findings: DataFrame
+    figures: dict[str, int]
+    quarantine: DataFrame
     report: DataFrame
 
-    def quarantine(self) -> DataFrame:
-        """The rows that were set aside, with their ``reasons``."""
-        return split_valid(self.books, self.rules)[1]
-
     def metrics(self) -> DataFrame:
-        """One row of control figures: rows read and refused, pairs matched, findings per check."""
-        invalid = breaks_any(self.rules)
-        rows = self.books.agg(
-            F.count_if(is_ledger()).alias("ledger_rows"),
-            F.count_if(is_bank()).alias("bank_rows"),
-            F.count_if(is_ledger() & invalid).alias("ledger_invalid"),
-            F.count_if(is_bank() & invalid).alias("bank_invalid"),
-        )
-        null_ids_match = self.config.matching.null_ids_match
-        pairs = "matched_pairs_with_nulls" if null_ids_match else "matched_pairs"
-        matched = matched_count(self.books.where(~invalid)).select(pairs).toDF("matched_pairs")
-        found = self.findings.where("run_seq > 0").agg(
-            *(F.count_if(is_kind(*counted)).alias(name) for name, counted in CHECK_COUNTS.items())
-        )
-        reported = self.report.agg(
-            F.count_if(~is_kind(kinds.HIGH_RISK)).alias("reported_by_rules"),
-            F.count("*").alias("reported_total"),
-        )
-        for part in matched, found, reported:
-            rows = rows.unionByName(part, allowMissingColumns=True)
-        return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+        """The control ``figures`` as one row."""
+        one_row = self.report.sparkSession.range(0, 1, numPartitions=1)
+        return one_row.selectExpr(*(f"{value}L AS {name}" for name, value in self.figures.items()))
 
     def write(self, folder: str) -> None:
         """Replace the audit's outputs under ``folder``."""
         side_by_side(
             self.report.sparkSession,
-            lambda: write_output(self.quarantine(), f"{folder}/quarantine"),
+            lambda: write_output(self.quarantine, f"{folder}/quarantine"),
             lambda: write_findings_csv(self.report, folder),
             lambda: write_summary(findings_summary(self.report), folder),
             lambda: write_csv(findings_rollup(self.report), f"{folder}/breakdown"),
@@ -129,16 +110,76 @@ class Audit:
         logger.info("Wrote the audit's outputs to %s", folder)
 
 
-def _refuse_violations(quarantine: DataFrame) -> None:
+def _invalid_input(quarantine: DataFrame) -> InvalidInputError:
     tally = list_violations(quarantine).groupBy("side", "column_name", "rule").count().collect()
-    if tally:
-        details = sorted(f"{side} {column} {rule}: {count}" for side, column, rule, count in tally)
-        raise InvalidInputError(f"the input breaks the rules ({'; '.join(details)})")
+    details = sorted(f"{side} {column} {rule}: {count}" for side, column, rule, count in tally)
+    return InvalidInputError(f"the input breaks the rules ({'; '.join(details)})")
+
+
+def _validate_once(books: DataFrame, rules: Rules, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Store the books with the flag ``_invalid``, counting on the way. Only this reads them."""
+    invalid, counts = F.col("_invalid"), Observation()
+    flagged = books.withColumn("_invalid", breaks_any(rules))
+    flagged.observe(
+        counts,
+        F.count_if(is_ledger()).alias("ledger_rows"),
+        F.count_if(is_bank()).alias("bank_rows"),
+        F.count_if(is_ledger() & invalid).alias("ledger_invalid"),
+        F.count_if(is_bank() & invalid).alias("bank_invalid"),
+    ).write.parquet(path)
+    return books.sparkSession.read.schema(flagged.schema).parquet(path), counts.get
+
+
+def _report(
+    valid: DataFrame, config: AuditConfig, previous: DataFrame | None
+) -> tuple[DataFrame, dict[str, int]]:
+    """The stored report, with the findings per check and the report's size."""
+    findings = checkpoint(union_findings(*all_checks(valid, config), previous=previous))
+    per_check = findings.where("run_seq > 0").agg(
+        *(F.count_if(is_kind(*counted)).alias(name) for name, counted in CHECK_COUNTS.items())
+    )
+    size = Observation()
+    distinct = dedup_findings(findings, "run_seq").observe(
+        size,
+        F.count_if(~is_kind(kinds.HIGH_RISK)).alias("reported_by_rules"),
+        F.count("*").alias("reported_total"),
+    )
+    report, found = side_by_side(
+        valid.sparkSession, lambda: checkpoint(distinct.select(*FINDING_COLUMNS)), per_check.first
+    )
+    return report, {**found.asDict(), **size.get}
+
+
+def _audit(
+    books: DataFrame,
+    as_of: datetime,
+    config: AuditConfig,
+    strict: bool,
+    previous: DataFrame | None,
+    record: dict[str, object],
+) -> Audit:
+    rules = input_rules(books, as_of, config.enforce_id_format)
+    with scratch_folder(books.sparkSession, "validated") as path:
+        stored, rows = _validate_once(books, rules, path)
+        record["rows_read"] = rows["ledger_rows"] + rows["bank_rows"]
+        record["invalid_rows"] = rows["ledger_invalid"] + rows["bank_invalid"]
+        valid = stored.where("NOT _invalid").drop("_invalid")
+        refused = stored.where("_invalid").drop("_invalid").withColumn("reasons", reasons(rules))
+        if strict and record["invalid_rows"]:
+            raise _invalid_input(refused)
+        (report, found), quarantine, matched = side_by_side(
+            books.sparkSession,
+            lambda: _report(valid, config, previous),
+            lambda: checkpoint(refused),
+            matched_count(valid).first,
+        )
+    pairs = "matched_pairs_with_nulls" if config.matching.null_ids_match else "matched_pairs"
+    return Audit({**rows, "matched_pairs": matched[pairs], **found}, quarantine, report)
 
 
 def run_audit(
-    ledger: DataFrame,
-    bank: DataFrame,
+    ledger: Book,
+    bank: Book,
     as_of: datetime | None = None,
     output_dir: str | None = None,
     config: AuditConfig = THOROUGH,
@@ -147,26 +188,29 @@ def run_audit(
 ) -> Audit:
     """Validate both books, run the five checks on the valid rows and deliver the results.
 
+    Each book is read once. The checks work on a validated copy in shared storage, of which each
+    reads only the columns that it needs, and which is removed when they are done.
+
     Args:
-        ledger, bank: Tables, or CSV files read with ``scan_transactions_csv``.
+        ledger, bank: Tables, CSV files read with ``scan_transactions_csv``, or functions that
+            return either.
         as_of: The audit time, after which nothing may be dated; by default, now.
         output_dir: Where to write the report, summary, breakdown, metrics and quarantine. Each
-            is replaced whole, so a run that was stopped can simply be started again.
-        strict: Stop at any invalid row, before anything is written, and do not quarantine it.
+            takes its predecessor's place only when it is complete, so a run that was stopped can
+            simply be started again. Every run, even a failed one, is added to the ``RunLog`` there.
+        strict: Stop at any invalid row, before any report is written, and do not quarantine it.
         previous: Findings of earlier runs, to be kept in the report.
 
     Raises:
         SchemaError: A required column is missing or has the wrong type.
         InvalidInputError: ``strict`` is set and a row breaks a rule.
     """
-    books = checked_books(ledger, bank)
-    rules = input_rules(books, as_of or datetime.now(), config.enforce_id_format)
-    valid, quarantine = split_valid(books, rules)
-    if strict:
-        _refuse_violations(quarantine)
-    findings = checkpoint(union_findings(*all_checks(valid, config), previous=previous))
-    report = checkpoint(dedup_findings(findings, "run_seq").select(*FINDING_COLUMNS))
-    audit = Audit(books, rules, config, findings, report)
-    if output_dir:
-        audit.write(output_dir)
+    spark = SparkSession.active() if callable(ledger) else ledger.sparkSession
+    with RunLog(spark, output_dir).recording() if output_dir else nullcontext({}) as record:
+        record["audit_ts"] = as_of = (as_of or datetime.now()).replace(tzinfo=None)
+        books = checked_books(*(book() if callable(book) else book for book in (ledger, bank)))
+        audit = _audit(books, as_of, config, strict, previous, record)
+        if output_dir:
+            audit.write(output_dir)
+        record.update(audit.figures, generated_ts=utc_now())
     return audit

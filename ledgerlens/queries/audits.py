@@ -1,14 +1,16 @@
 """Queries that validate the books and run whole audits."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import LENIENT
 from ledgerlens.operators import validation
-from ledgerlens.plans.audit import run_audit
+from ledgerlens.plans.audit import InvalidInputError, run_audit
 from ledgerlens.plans.file_audits import audit_files
 from ledgerlens.plans.intake import screen_books
+from ledgerlens.plans.run_log import RunLog
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.queries.period import AUDIT_TIME
 from ledgerlens.schema import TRANSACTION_COLUMNS
@@ -108,6 +110,15 @@ def audit_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TI
     return run_audit(*read_books_as_stored(spark, data_dir), as_of).metrics()
 
 
+def audit_run_log(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """The log of two audits into one folder: one that sets invalid rows aside, and a strict one."""
+    folder, books = new_work_folder(spark, "audit"), read_books_as_stored(spark, data_dir)
+    run_audit(*books, as_of, folder)
+    with suppress(InvalidInputError):
+        run_audit(*books, as_of, folder, strict=True)
+    return RunLog(spark, folder).read()
+
+
 def audit_file_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AUDIT_TIME
 ) -> DataFrame:

@@ -25,8 +25,8 @@ def union_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNION_FINDINGS_SQL = f"""
 WITH {sql.BOOKS}, {sql.ONE_SIDED}, {sql.rule_findings("one_sided", "integer_part", "proportions")}
-SELECT {sql.FINDING}, 1 AS run_seq FROM raw_findings
-UNION ALL SELECT {sql.FINDING}, 0 FROM prior_findings"""
+SELECT {sql.FINDING}, 1 AS run_seq, NULL::BIGINT AS finding_id FROM raw_findings
+UNION ALL SELECT {sql.FINDING}, 0, finding_id FROM prior_findings"""
 
 
 def dedup_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Ledgers, bank statements and findings reports as folders of CSV files."""
 
+import csv
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.fields import null_if_marker, parse_amount, parse_time, split_record
+from ledgerlens.functions.fields import null_if_marker, parse_time, split_record
+from ledgerlens.functions.notations import date_order, read_amount, read_time, shows_day_first
+from ledgerlens.functions.times import utc_now
 from ledgerlens.operators.skew import lookup
 from ledgerlens.schema import (
     FINDINGS,
@@ -17,7 +22,7 @@ from ledgerlens.schema import (
     SchemaError,
     struct_of,
 )
-from ledgerlens.storage import checkpoint, write_output
+from ledgerlens.storage import checkpoint, complete_output, write_output
 
 # RFC 4180 with a header. Spark would otherwise escape with backslashes and trim what it writes.
 DIALECT = {
@@ -28,7 +33,7 @@ DIALECT = {
 }
 
 # The columns that ``scan_transactions_csv`` makes itself.
-RESERVED = (*TRANSACTIONS.names, "raw_txn_ts", "raw_amount", "raw_record")
+RESERVED = (*TRANSACTIONS.names, "raw_txn_ts", "raw_amount", "raw_record", "date_order")
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
@@ -42,40 +47,104 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     write_output(fields.toDF(*headers.values()), path, "csv", **DIALECT)
 
 
-def _read_records(
-    spark: SparkSession, path: str, wanted: Mapping[str, str], multiline: bool
-) -> DataFrame:
-    """The fields as text, with ``raw_record`` set on malformed records.
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under each first line. One that ends in CRLF is given with its carriage return.
 
-    ``wanted`` maps column names to the headers that must be there for them.
+    One row per file is collected, which is no more than Spark lists to plan the scan.
     """
-    options = {**DIALECT, "multiLine": multiline, "enforceSchema": False, "columnPruning": False}
-    layout = spark.read.options(**options).csv(path).schema
-    if missing := [header for header in wanted.values() if header not in layout.names]:
-        raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
-    renamed = {header: f"own_{header}" for header in layout.names if header.lower() in RESERVED}
-    renamed.update({header: column for column, header in wanted.items()})
-    columns = [renamed.get(header, header) for header in layout.names]
-
-    reader = spark.read.schema(layout.add("_as_sent", T.StringType()))
-    records = reader.options(**options, columnNameOfCorruptRecord="_as_sent").csv(path)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("read_order"),
+        "value",
+    )
+    header = r"\A﻿?([^\r]*+(?:\r\z)?)"
+    first = F.row_number().over(Window.partitionBy("file").orderBy("read_order"))
+    files = defaultdict(list)
+    for file, line in sorted(
+        lines.where((F.col("offset") == 0) & ~F.col("value").isin("", "\r"))
+        .withColumn("place", first)
+        .where("place = 1")
+        .select("file", F.regexp_extract("value", header, 1))
+        .collect()
+    ):
+        files[line].append(file)
+    return files
+
+
+def _column_names(header: str, file: str, wanted: Mapping[str, str]) -> list[str]:
+    """Our name for each field of a header. ``wanted`` maps names to the headers they need."""
+    fields = next(csv.reader([header]))
+    if missing := [field for field in wanted.values() if field not in fields]:
+        raise SchemaError(f"{file}: the header lacks {', '.join(missing)}")
+    if repeated := [field for field in wanted.values() if fields.count(field) > 1]:
+        raise SchemaError(f"{file}: the header repeats {', '.join(repeated)}")
+    ours, uses = {field: name for name, field in wanted.items()}, Counter(map(str.lower, fields))
+
+    def extra(place: int, field: str) -> str:
+        name = f"own_{field}" if field.lower() in RESERVED else field
+        return name if field and uses[field.lower()] == 1 else f"{name or '_c'}{place}"
+
+    return [ours.get(field) or extra(place, field) for place, field in enumerate(fields)]
+
+
+def _read_layout(
+    spark: SparkSession, path: str, files: list[str], names: list[str], multiline: bool, crlf: bool
+) -> DataFrame:
+    """The fields of ``files``, or of all, as text. ``raw_record`` is set on malformed records."""
+    # Told to expect CRLF, Spark would turn a quoted one into LF. So records are ended at LF, and
+    # the carriage return is taken off their last field.
+    by_hand = crlf and multiline
+    options = {**DIALECT, "multiLine": multiline, "columnPruning": False}
+    options.update({"lineSep": "\n"} if by_hand else {}, columnNameOfCorruptRecord="as_sent")
+    layout = struct_of(**{f"field{place}": T.StringType() for place in range(len(names))})
+    records = spark.read.schema(layout.add("as_sent", T.StringType())).options(**options).csv(path)
+
+    def line_end_removed(text: Column) -> Column:
+        return F.regexp_replace(text, r"\r\n?\z", "") if by_hand else text
+
+    *fields, as_sent = map(F.col, records.columns)
+    as_sent = line_end_removed(as_sent)
     # Spark also marks records that merely leave off their last fields.
-    only_short = F.array_size(split_record(F.col("_as_sent"))) <= len(columns)
-    malformed = F.when(only_short, None).otherwise(F.col("_as_sent"))
-    return records.withColumn("_as_sent", malformed).toDF(*columns, "raw_record")
+    present = F.when(as_sent.isNull(), len(names)).otherwise(F.array_size(split_record(as_sent)))
+    if by_hand:
+        records = records.where(~as_sent.eqNullSafe(""))
+        fields = [
+            F.when(present == count, F.nullif(line_end_removed(field), F.lit(""))).otherwise(field)
+            for count, field in enumerate(fields, 1)
+        ]
+    file = F.col("_metadata.file_path")
+    return (records.where(file.isin(files)) if files else records).select(
+        *(field.alias(name) for field, name in zip(fields, names)),
+        F.when(present <= len(names), None).otherwise(as_sent).alias("raw_record"),
+        file.alias("_file"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+    )
+
+
+def _read_records(
+    spark: SparkSession, path: str, wanted: Mapping[str, str], multiline: bool
+) -> DataFrame:
+    """The records of all files, each bound by its own header."""
+    headers = _files_by_header(spark, path) or {"": [path]}
+    layouts = [
+        _read_layout(
+            spark,
+            path,
+            files if len(headers) > 1 else [],
+            _column_names(header, files[0], wanted),
+            multiline,
+            crlf=header.endswith("\r"),
+        )
+        for header, files in headers.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
 
 
 def _number_in_file_order(records: DataFrame) -> DataFrame:
     """Add a ``row_id`` that counts the records from 0, by file name and then by position."""
     block = ["_file", "_offset"]
-    placed = checkpoint(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_read_order"),
-        )
-    )
+    placed = checkpoint(records.withColumn("_read_order", F.monotonically_increasing_id()))
     # The window sees one row per file block, which is no more than Spark lists to plan the scan.
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy(*block))
     shifts = placed.groupBy(*block).agg((rows_so_far - 1 - F.max("_read_order")).alias("_shift"))
@@ -91,8 +160,12 @@ def scan_transactions_csv(
     time_format: str | None = None,
     multiline: bool = True,
     keep_raw: bool = False,
+    day_first: bool | None = None,
 ) -> DataFrame:
-    """Read a ledger or bank CSV file, or a folder of files with one layout, by header name.
+    """Read a ledger or bank CSV file, or a folder of them, by header name.
+
+    Dates may have the year first or last, with ``-``, ``/`` or ``.`` between the parts, and a time
+    with or without seconds. Amounts may have an exponent.
 
     Extra columns are kept as text, with ``own_`` before a name that is ``RESERVED``. A date or
     amount that cannot be read becomes null, and so do all four values of a record with more
@@ -101,30 +174,39 @@ def scan_transactions_csv(
     Args:
         row_id_header: A column that numbers the rows. Without one they are numbered in file
             order, at the cost of one copy of the data in shared storage.
-        time_format: A Spark datetime pattern for dates that are not in ISO 8601.
+        time_format: A Spark datetime pattern that all dates must follow instead.
         multiline: Whether quoted fields may hold line breaks. Such a file cannot be split, so
             turn this off for very large single files that have none.
         keep_raw: Keep what was sent as ``raw_txn_ts``, ``raw_amount`` and, if it is malformed,
             ``raw_record``, so that validation can tell an unreadable value from a missing one.
+            ``date_order`` then says how a date without a ``time_format`` was read.
+        day_first: Whether dates that end with the year start with the day. By default they do
+            if any of them starts with a number above 12, which takes a pass to find out.
 
     Raises:
-        SchemaError: The header lacks a required column.
+        SchemaError: The header of a file, which is named, lacks or repeats a required column.
     """
     wanted = {**TRANSACTION_HEADERS, **({"row_id": row_id_header} if row_id_header else {})}
     records = _read_records(spark, path, wanted, multiline)
     if row_id_header:
+        records = records.drop("_file", "_offset")
         records = records.withColumn("row_id", F.col("row_id").cast("long"))
     else:
         records = _number_in_file_order(records)
 
     well_formed = F.isnull("raw_record")
     text = {column: F.when(well_formed, null_if_marker(column)) for column in TRANSACTION_HEADERS}
+    if day_first is None and not time_format:
+        day_first = not records.where(shows_day_first(text["txn_ts"])).isEmpty()
+    sent = text["txn_ts"]
+    txn_ts = parse_time(sent, time_format) if time_format else read_time(sent, day_first)
+    order = F.when(F.lit(not time_format), date_order(sent, day_first)).alias("date_order")
     extras = [column.replace("`", "``") for column in records.columns if column not in RESERVED]
-    raw = [text["txn_ts"].alias("raw_txn_ts"), text["amount"].alias("raw_amount"), "raw_record"]
+    raw = [sent.alias("raw_txn_ts"), text["amount"].alias("raw_amount"), "raw_record", order]
     return records.select(
         "row_id",
-        parse_time(text["txn_ts"], time_format).alias("txn_ts"),
-        parse_amount(text["amount"]).alias("amount"),
+        txn_ts.alias("txn_ts"),
+        read_amount(text["amount"]).alias("amount"),
         text["description"].alias("description"),
         text["txn_id"].alias("txn_id"),
         *(f"`{column}`" for column in extras),
@@ -139,20 +221,30 @@ def write_findings_csv(findings: DataFrame, folder: str, by: Sequence[str] = ())
 
 
 def read_findings_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back what ``write_findings_csv`` wrote, value for value."""
+    """Read back what ``write_findings_csv`` wrote last, value for value.
+
+    Raises:
+        FileNotFoundError: ``folder`` holds no complete report.
+    """
     layout = struct_of(**{header: T.StringType() for header in REPORT_HEADERS.values()})
     # Spark reads quoted empty text as null unless it is told of a null marker that never occurs.
     options = {**DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    records = spark.read.schema(layout).options(**options).csv(f"{folder}/report")
+    report = complete_output(spark, f"{folder}/report")
+    records = spark.read.schema(layout).options(**options).csv(report)
     typed = [F.col(REPORT_HEADERS[field.name]).cast(field.dataType) for field in FINDINGS]
     return records.select(*typed).toDF(*FINDINGS.names)
 
 
 def write_summary(summary: DataFrame, folder: str) -> None:
-    """Replace ``<folder>/summary`` with ``findings_summary``, and ``headline`` with its total."""
+    """Replace ``<folder>/summary`` with ``findings_summary``, and ``headline`` with its total.
+
+    The headline also says when it was made.
+    """
     # One row per type and severity, which belong in a single file.
     one_page = summary.repartition(1).sortWithinPartitions("finding_type", "severity")
     write_csv(one_page, f"{folder}/summary")
     count = F.sum("finding_count")
     headline = F.when(count > 0, F.format_string("Total findings: %d", count))
-    write_output(summary.agg(headline.otherwise("No findings.")), f"{folder}/headline", "text")
+    made = F.lit(f"\nGenerated: {utc_now():%Y-%m-%d %H:%M:%S} UTC")
+    lines = summary.agg(F.concat(headline.otherwise("No findings."), made))
+    write_output(lines, f"{folder}/headline", "text")

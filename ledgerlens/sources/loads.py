@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from ledgerlens.storage import locate, write_output
 
 LOAD_NO = "load_no"
 
+LOADS_PER_MERGE = 32
+
 
 @dataclass(frozen=True)
 class LoadTable:
@@ -84,3 +87,36 @@ class LoadTable:
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The row of each key from the last load that wrote it."""
         return self._newest(self._since_snapshot(), keys)
+
+
+class HistoryTable(LoadTable):
+    """A table of consecutive loads from 0, which a job reads whole in every batch.
+
+    Every ``LOADS_PER_MERGE`` loads are merged into one folder, every so many of those into the
+    next, and so on. The history of any length is then a few folders whose names are known without
+    listing them. Merged loads are no longer read, and may be left to expire.
+    """
+
+    def _merged(self, size: int, start: int) -> str:
+        return f"{self.path}-merged/{size}/{start}"
+
+    def _spans(self, start: int, end: int, size: int) -> DataFrame:
+        """The loads from ``start`` to before ``end``, from folders that hold ``size`` each."""
+        if size == 1 or start == end:
+            return self._scan(range(start, end))
+        folders = (self._merged(size, first) for first in range(start, end, size))
+        return self.spark.read.schema(self._scan([]).schema).parquet(*folders)
+
+    def extend(self, load_no: int, rows: DataFrame, order: str) -> DataFrame:
+        """Add a load, and return all loads up to it. Files are sorted by the column ``order``."""
+        self.write(load_no, rows.sortWithinPartitions(order))
+        end, size, parts = load_no + 1, 1, []
+        while end % (larger := size * LOADS_PER_MERGE) == 0:
+            merged = self._spans(end - larger, end, size).orderBy(order, *self.schema.names)
+            write_output(merged, self._merged(larger, end - larger))
+            size = larger
+        while end:
+            start = end - end % (size * LOADS_PER_MERGE)
+            parts.append(self._spans(start, end, size))
+            end, size = start, size * LOADS_PER_MERGE
+        return reduce(DataFrame.union, parts)

@@ -1,7 +1,10 @@
 """Where jobs keep intermediate results, and how they replace their outputs."""
 
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # The names that a write by Spark leaves in its folder, whether it finished or not.
 SPARK_OUTPUT_FILES = "{part-*,_SUCCESS,_temporary,__magic*}"
 
+# Beside an output, these hold its replacement while that is written, and the versions before it.
+PENDING, SUPERSEDED = "_pending", "_superseded"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -34,6 +40,17 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A ``new_work_folder`` that is removed again when the block ends."""
+    path = new_work_folder(spark, name)
+    try:
+        yield path
+    finally:
+        files, folder = locate(spark, path)
+        files.delete(folder, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -54,18 +71,55 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not in use."""
+    (files, old), (_, new) = locate(spark, source), locate(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _beside(folder: JavaObject, place: str) -> str:
+    return f"{folder.getParent().toString() or '.'}/{place}/{folder.getName()}"
+
+
 def write_output(
     rows: DataFrame, path: str, file_format: str = "parquet", **options: object
 ) -> None:
     """Write ``rows`` as the folder ``path``, in place of an earlier or half-written output.
 
+    The earlier output stays where it is until the new one is complete, and is then moved to
+    ``SUPERSEDED``. Nothing is deleted, so a stop at any point loses nothing.
+
     Raises:
         FileExistsError: ``path`` holds anything that Spark did not write, which is left alone.
     """
-    files, folder = locate(rows.sparkSession, path)
-    if files.exists(folder):
-        earlier_output = files.globStatus(folder.suffix(f"/{SPARK_OUTPUT_FILES}")) or ()
-        if len(earlier_output) != len(files.listStatus(folder)):
-            raise FileExistsError(f"{path} holds other files and will not be replaced")
+    spark = rows.sparkSession
+    files, folder = locate(spark, path)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(path, file_format, "overwrite", **options)
+    if not files.exists(folder):
+        writer.save(path, file_format, **options)
+        return
+    earlier_output = files.globStatus(folder.suffix(f"/{SPARK_OUTPUT_FILES}")) or ()
+    if len(earlier_output) != len(files.listStatus(folder)):
+        raise FileExistsError(f"{path} holds other files and will not be replaced")
+    version = time.time_ns()
+    pending = f"{_beside(folder, PENDING)}/{version}"
+    writer.save(pending, file_format, **options)
+    move(spark, path, f"{_beside(folder, SUPERSEDED)}/{version}")
+    move(spark, pending, path)
+
+
+def complete_output(spark: SparkSession, path: str) -> str:
+    """``path`` if ``write_output`` finished it, or else the last complete version before it.
+
+    Raises:
+        FileNotFoundError: There is no complete version.
+    """
+    files, folder = locate(spark, path)
+    if files.exists(folder.suffix("/_SUCCESS")):
+        return path
+    _, markers = locate(spark, f"{_beside(folder, SUPERSEDED)}/*/_SUCCESS")
+    if not (found := files.globStatus(markers)):
+        raise FileNotFoundError(f"{path} is missing or was not written to its end")
+    return max(marker.getPath().getParent().toString() for marker in found)

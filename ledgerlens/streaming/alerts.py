@@ -17,7 +17,7 @@ from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.risk import RiskModel, risk_features
 from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import lookup
-from ledgerlens.sources.loads import LOAD_NO
+from ledgerlens.sources.loads import LOAD_NO, HistoryTable
 from ledgerlens.storage import checkpoint
 from ledgerlens.streaming.job import StreamJob, narrow_to
 
@@ -67,6 +67,8 @@ class OverdueAlerts(StreamJob):
     deadline. The two feeds need not keep pace with each other.
     """
 
+    # Half a delivery would move the clock past rows that have not been read yet.
+    batch_bytes = None
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 48):
@@ -123,6 +125,7 @@ class FuzzyMatcher(StreamJob):
             "rows",
             "side string, row_id long, account_id long, txn_ts timestamp_ntz, description string, "
             "received_ts timestamp_ntz, day int",
+            HistoryTable,
         )
         self.pairs = self.table(
             "pairs",
@@ -135,8 +138,7 @@ class FuzzyMatcher(StreamJob):
         return comparable.withColumn("day", F.unix_date(F.col("txn_ts").cast("date")))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.waiting.write(batch_no, batch.sortWithinPartitions("day"))
-        stored = self.waiting.read(before=batch_no + 1)
+        stored = self.waiting.extend(batch_no, batch, "day")
         is_new = F.col(LOAD_NO) == batch_no
         # New ledger rows meet all bank rows, and old ledger rows meet only the new ones.
         meetings = F.when(is_ledger(), F.array(is_new)).otherwise(

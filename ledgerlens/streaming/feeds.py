@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from ledgerlens.books import stack_books
 from ledgerlens.sources.tables import TABLES
-from ledgerlens.storage import locate
+from ledgerlens.storage import locate, move
 from ledgerlens.streaming.job import BOOK_FEEDS, StreamJob
 
 
-def read_feed(spark: SparkSession, feed_dir: str, tables: Sequence[str]) -> DataFrame:
-    """One table as a stream with its declared schema, or both ``BOOK_FEEDS`` as ``books``."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def read_feed(
+    spark: SparkSession, feed_dir: str, tables: Sequence[str], batch_bytes: int | None = None
+) -> DataFrame:
+    """One table as a stream with its declared schema, or both ``BOOK_FEEDS`` as ``books``.
+
+    A batch takes the oldest files of each table, up to ``batch_bytes`` but at least one.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.options(recursiveFileLookup=True, **limit)
     streams = [reader.schema(TABLES[name]).parquet(f"{feed_dir}/{name}") for name in tables]
     return stack_books(*streams) if tuple(tables) == BOOK_FEEDS else streams[0]
 
@@ -33,7 +39,8 @@ def backfill(
 
     ``history`` holds one table for each of the job's feeds. The rows are delivered to
     ``<job folder>/feed`` a period at a time, and the job is run after each delivery, as it would
-    be by a nightly schedule. It can then go on with live files there.
+    be by a nightly schedule. Each delivery is one batch, so more ``deliveries`` make smaller
+    ones. The job can then go on with live files there.
     """
     staging_dir, feed_dir = f"{job.folder}/staging", f"{job.folder}/feed"
     tables = zip(job.feeds, history, strict=True)
@@ -44,10 +51,9 @@ def backfill(
 
     for delivery in range(deliveries):
         for name in job.feeds:
-            files, staged = locate(job.spark, f"{staging_dir}/feed={name}/delivery={delivery}")
-            _, landed = locate(job.spark, f"{feed_dir}/{name}/backfill-{delivery}")
-            files.mkdirs(landed.getParent())
-            if files.exists(staged) and not files.rename(staged, landed):
-                raise OSError(f"could not deliver {staged} to {landed}")
+            staged = f"{staging_dir}/feed={name}/delivery={delivery}"
+            files, folder = locate(job.spark, staged)
+            if files.exists(folder):
+                move(job.spark, staged, f"{feed_dir}/{name}/backfill-{delivery}")
         job.catch_up(read_feed(job.spark, feed_dir, job.feeds))
     return job.read()

@@ -15,7 +15,7 @@ from ledgerlens.operators.validation import validate_inputs
 from ledgerlens.plans.file_audits import AUDIT, audit_files
 from ledgerlens.schema import ENTRIES, EXPORT_FILES, FINDINGS
 from ledgerlens.sources.exports import current_files
-from ledgerlens.sources.loads import LOAD_NO
+from ledgerlens.sources.loads import LOAD_NO, HistoryTable
 from ledgerlens.storage import checkpoint
 from ledgerlens.streaming.job import StreamJob, narrow_to
 
@@ -80,7 +80,7 @@ class ExportAuditor(StreamJob):
     ):
         super().__init__(spark, folder)
         self.read_lines, self.as_of, self.config = read_lines, as_of, config
-        self.arrivals = self.table("arrivals", EXPORT_FILES)
+        self.arrivals = self.table("arrivals", EXPORT_FILES, HistoryTable)
         self.findings = self.table(
             "findings", T.StructType([T.StructField("audit_id", T.LongType()), *FINDINGS])
         )
@@ -91,8 +91,7 @@ class ExportAuditor(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.arrivals.write(batch_no, batch)
-        seen = self.arrivals.read(before=batch_no + 1)
+        seen = self.arrivals.extend(batch_no, batch, "audit_id")
         current = current_files(seen)
         changed = current.join(seen.where(F.col(LOAD_NO) == batch_no), "file_id", "semi")
         files = checkpoint(current.join(changed, AUDIT, "semi"))

@@ -12,6 +12,14 @@ BOOK_FEEDS = ("ledger_entries", "bank_entries")
 
 MAX_LISTED_VALUES = 1000
 
+# Jobs remember every key for good, which needs a state store that can spill to disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def narrow_to(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Let Parquet skip the parts of a large ``table`` that a small batch does not need.
@@ -34,18 +42,23 @@ class StreamJob(ABC):
 
     Attributes:
         feeds: The tables that the job reads. Both books come as one ``books`` frame.
+        batch_bytes: The most that one batch should take from each feed, so that a backlog is
+            worked off in steps; ``None`` for a job that needs each delivery whole.
     """
 
     feeds: tuple[str, ...] = BOOK_FEEDS
+    batch_bytes: int | None = 64 << 30
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: T.StructType | str) -> LoadTable:
+    def table(
+        self, name: str, schema: T.StructType | str, kind: type[LoadTable] = LoadTable
+    ) -> LoadTable:
         layout = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return LoadTable(self.spark, f"{self.folder}/{name}", layout)
+        return kind(self.spark, f"{self.folder}/{name}", layout)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a stream, with any state that it needs."""
@@ -60,16 +73,28 @@ class StreamJob(ABC):
         """The job's result as of the last complete batch."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process ``feed`` every ``interval``, or by default until it has caught up."""
+        """Process ``feed`` every ``interval``, or by default until it has caught up.
+
+        State is kept in RocksDB unless the session names another store.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start()
-        )
+        settings = feed.sparkSession.conf
+        unset = [name for name in STATE_ON_DISK if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, STATE_ON_DISK[name])
+        try:
+            # The query takes a copy of the session's settings as it starts.
+            return (
+                self.transform(feed)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .foreachBatch(self.store)
+                .trigger(**trigger)
+                .start()
+            )
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process whatever ``feed`` has delivered since the last run, then stop."""

@@ -2,23 +2,36 @@
 
 import csv
 import math
+import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
-
-from ledgerlens import LENIENT, THOROUGH, InvalidInputError, SchemaError, audit_files, run_audit
+from pyspark.sql import DataFrameWriter
+
+from ledgerlens import (
+    LENIENT,
+    THOROUGH,
+    InvalidInputError,
+    SchemaError,
+    audit_files,
+    run_audit,
+    storage,
+)
 from ledgerlens.cli import main
+from ledgerlens.functions.times import utc_now
+from ledgerlens.plans.run_log import RunLog
 from ledgerlens.queries import CATALOG, audits, sql_of
 from ledgerlens.queries.period import AUDIT_TIME
-from ledgerlens.schema import FINDING_KEY, TRANSACTION_COLUMNS
+from ledgerlens.schema import FINDING_KEY, FINDINGS_LOG, TRANSACTION_COLUMNS
 from ledgerlens.sources.csv_files import read_findings_csv
 from ledgerlens.sources.tables import read_exports
 from tests.compare import assert_same_table, run_sql
-from tests.rows import entry, frame, stored_rows, values
+from tests.rows import entry, frame, stored_rows, values, write_tables
 
 HIGH_RISK = "finding_type = 'High Risk Transaction'"
+GENERATED = r"Generated: \d{4}-\d\d-\d\d \d\d:\d\d:\d\d UTC\n"
 DAYS = [datetime(2023, 1, day) for day in (1, 2, 3, 4)]
 
 # Two matches, a posting booked twice that never cleared, and a fee that only the bank has.
@@ -70,7 +83,7 @@ def test_small_books_give_the_report_worked_out_by_hand(spark, tmp_path, config)
         ("High Risk Transaction", "High", "1", "100.00"),
         ("Ledger Only", "High", "1", "300.00"),
     ]
-    assert text_of(tmp_path / "headline") == "Total findings: 4\n"
+    assert re.fullmatch(f"Total findings: 4\n{GENERATED}", text_of(tmp_path / "headline"))
     assert len(csv_rows(tmp_path / "breakdown")) == 12
     (metrics,) = csv_rows(tmp_path / "metrics")
     assert [int(value) for value in metrics.values()] == [4, 3, 0, 0, 2, 3, 1, 0, 0, 1, 3, 4]
@@ -82,7 +95,7 @@ def test_clean_books_replace_a_stale_report_with_only_a_header(spark, tmp_path):
     run_audit(frame(spark, LEDGER[:1]), frame(spark, BANK[:1]), AUDIT_TIME, str(tmp_path), LENIENT)
     header = "Type,Transaction_ID,Date,Amount,Description,Severity,Notes\n"
     assert text_of(tmp_path / "report") == header
-    assert text_of(tmp_path / "headline") == "No findings.\n"
+    assert re.fullmatch(f"No findings.\n{GENERATED}", text_of(tmp_path / "headline"))
 
 
 def test_missing_and_mistyped_columns_are_refused(spark):
@@ -93,11 +106,48 @@ def test_missing_and_mistyped_columns_are_refused(spark):
         run_audit(rows, rows.withColumn("amount", rows.amount.cast("double")))
 
 
-def test_a_strict_audit_stops_before_it_writes_anything(spark, tmp_path):
+def test_a_strict_audit_stops_before_it_writes_anything_but_its_log(spark, tmp_path):
     ledger = frame(spark, [*LEDGER, entry(9, "TX12", 0)])
     with pytest.raises(InvalidInputError, match="amount not_positive: 1; ledger txn_id id_format"):
         run_audit(ledger, frame(spark, BANK), AUDIT_TIME, str(tmp_path), strict=True)
-    assert not list(tmp_path.iterdir())
+    assert [path.name for path in tmp_path.iterdir()] == ["runs"]
+
+
+def test_every_run_is_logged_with_its_times_and_its_end(spark, tmp_path):
+    ledger = [*LEDGER, entry(9, "TX12")]
+    data_dir = write_tables(tmp_path, ledger_entries=ledger, bank_entries=BANK)
+    before = utc_now()
+    first, second = sorted(audits.audit_run_log(spark, data_dir).collect())
+    assert first[:8] == (1, AUDIT_TIME, "completed", None, 8, 1, 3, 4)
+    assert second[:3] + second[4:8] == (2, AUDIT_TIME, "failed", 8, 1, None, None)
+    assert "id_format" in second.error and second.generated_ts is None
+    ended = first.started_ts + timedelta(seconds=first.duration_seconds + 0.01)
+    assert before <= first.started_ts < first.generated_ts <= ended <= second.started_ts < utc_now()
+
+
+def test_the_first_logged_report_of_a_finding_wins(spark):
+    reports = [(7, "High", "a"), (3, "Medium", "z"), (5, "Low", "b")]
+    labels = (dict(zip(["finding_id", "severity", "notes"], report)) for report in reports)
+    log = [{**BANK[2], "finding_type": "Bank Only", **own} for own in labels]
+    previous = frame(spark, log, FINDINGS_LOG)
+    audit = run_audit(frame(spark, []), frame(spark, BANK[2:]), config=LENIENT, previous=previous)
+    assert values(audit.report, "severity", "notes") == [("Medium", "z")]
+
+
+def test_an_audit_reads_each_book_once_and_removes_its_copy(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ledger, bank = (frame(spark, rows) for rows in (LEDGER, BANK))
+    audit = run_audit(*(book.mapInArrow(counting, book.schema) for book in (ledger, bank)))
+    assert values(audit.report, *FINDING_KEY) == REPORT and audit.quarantine.isEmpty()
+    assert rows_read.value == len(LEDGER) + len(BANK)
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    assert not list(shared.parent.rglob("validated-*"))
 
 
 def test_the_command_line_audits_csv_files_and_keeps_earlier_findings(spark, tmp_path):
@@ -116,6 +166,52 @@ def test_the_command_line_audits_csv_files_and_keeps_earlier_findings(spark, tmp
     assert values(read_findings_csv(spark, output), *FINDING_KEY) == REPORT
 
 
+def test_a_stopped_audit_loses_no_earlier_finding(spark, tmp_path, capsys):
+    output = str(tmp_path / "audit")
+    command = ["audit", "--bank", as_csv(BANK, tmp_path / "b.csv"), "--output", output, "--lenient"]
+    again = [*command, "--ledger", as_csv(LEDGER[:2], tmp_path / "new.csv"), "--previous", output]
+    assert main(again) == 1 and "not written to its end" in capsys.readouterr().err
+    assert main([*command, "--ledger", as_csv(LEDGER, tmp_path / "old.csv")]) == 0
+
+    # The run stops as it starts to write the report, and then as it puts the report in place.
+    for owner, step in (DataFrameWriter, "save"), (storage, "move"):
+
+        def stopping(subject, path, *more, proceed=getattr(owner, step), **options):
+            if f"{storage.PENDING}/report" in path:
+                raise OSError("stopped on purpose")
+            proceed(subject, path, *more, **options)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(owner, step, stopping)
+            assert main(again) == 1
+        assert values(read_findings_csv(spark, output), *FINDING_KEY) == REPORT
+
+    assert main(again) == 0
+    assert len(csv_rows(Path(output, "report"))) == len(REPORT)
+    ends = [status for _, status in values(RunLog(spark, output).read(), "run_no", "status")]
+    assert ends == ["completed", "failed", "failed", "completed"]
+
+
+def test_the_command_line_takes_each_book_in_its_own_notation(spark, tmp_path, capsys):
+    header = "Date,Amount,Description,Transaction_ID"
+    (tmp_path / "ledger.csv").write_text(f"{header}\n5 Jan 2024,7,Rent,TX0000000001\n")
+    (tmp_path / "bank").mkdir()
+    statement = f'{header}\r\n01/15/2024 10:30,1e3,"b\r\nc",TX0000000002\r\n'
+    (tmp_path / "bank" / "a.csv").write_bytes(statement.encode())
+    command = ["audit", "--ledger", f"{tmp_path}/ledger.csv", "--bank", f"{tmp_path}/bank"]
+    command += ["--ledger-time-format", "d MMM yyyy", "--output", f"{tmp_path}/out", "--lenient"]
+    assert main([*command, "--strict"]) == 0
+
+    (tmp_path / "bank" / "b.csv").write_text("Date,Description,Transaction_ID\n")
+    assert main(command) == 1
+    assert "b.csv: the header lacks Amount" in capsys.readouterr().err
+    assert values(RunLog(spark, f"{tmp_path}/out").read(), "status") == [("completed",), ("failed",)]
+    assert values(read_findings_csv(spark, f"{tmp_path}/out"), *TRANSACTION_COLUMNS) == [
+        ("TX0000000001", datetime(2024, 1, 5), 7, "Rent"),
+        ("TX0000000002", datetime(2024, 1, 15, 10, 30), 1000, "b\r\nc"),
+    ]
+
+
 def test_the_command_line_lists_and_runs_named_queries(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(CATALOG)

@@ -1,6 +1,7 @@
 """Reading and writing CSV folders. The odd text in here is made up for the tests."""
 
 from datetime import datetime
+from decimal import Decimal
 from itertools import product
 
 import pytest
@@ -65,6 +66,41 @@ def test_another_date_notation_can_be_named(spark, tmp_path):
     assert values(rows, "row_id", "txn_ts") == [(0, datetime(2024, 3, 10, 2, 30)), (1, None)]
 
 
+@pytest.mark.parametrize(
+    ("telling", "ambiguous"),
+    [("01/15/2024", datetime(2024, 3, 4, 5, 6)), ("15.01.2024", datetime(2024, 4, 3, 5, 6))],
+)
+def test_notations_are_worked_out_from_the_text(spark, tmp_path, telling, ambiguous):
+    records = [f"{telling},1e3", "3/4/2024 5:06,-25E-4", "2024/1/15,1e99", "2024-02-30,1e"]
+    (tmp_path / "bank.csv").write_text(HEADER + "".join(f"{record},x,\n" for record in records))
+    assert values(scan_transactions_csv(spark, str(tmp_path)), "row_id", "txn_ts", "amount") == [
+        (0, datetime(2024, 1, 15), 1000),
+        (1, ambiguous, Decimal("-0.0025")),
+        (2, datetime(2024, 1, 15), None),
+        (3, None, None),
+    ]
+
+
+def test_each_file_has_its_own_header_and_line_ends(spark, tmp_path):
+    texts = {
+        "a b.csv": f'{HEADER}2024-01-01,1,"a\r\nb",TX1\n',
+        "b.csv": "Transaction_ID,Amount,Date,Description\r\n"
+        'TX2,2,2024-01-01,"c\r\nd\ne"\r\n\r\nTX3,3,2024-01-01,\r\nTX4,4\r\nTX5,5,,f,g\r\nTX6,6,,h',
+        "c.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    rows = scan_transactions_csv(spark, str(tmp_path))
+    assert values(rows, "row_id", "txn_id", "amount", "description") == [
+        (0, "TX1", 1, "a\r\nb"),
+        (1, "TX2", 2, "c\r\nd\ne"),
+        (2, "TX3", 3, None),
+        (3, "TX4", 4, None),
+        (4, None, None, None),
+        (5, "TX6", 6, "h"),
+    ]
+
+
 def test_rows_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
     for name, numbers in ("a.csv", range(40)), ("b.csv", range(40, 900)), ("c.csv", range(0)):
         (tmp_path / name).write_text(HEADER + "".join(f"2024-01-01,{n},x,\n" for n in numbers))

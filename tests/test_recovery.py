@@ -13,7 +13,8 @@ from ledgerlens.plans.intake import CurrentRecords
 from ledgerlens.plans.register import FindingsRegister
 from ledgerlens.queries import sql_of
 from ledgerlens.queries.period import AUDIT_TIME
-from ledgerlens.sources.loads import LOAD_NO, LoadTable
+from ledgerlens.sources import loads
+from ledgerlens.sources.loads import LOAD_NO, HistoryTable, LoadTable
 from ledgerlens.sources.tables import TABLES, read_exports, read_findings_log, read_table
 from ledgerlens.streaming.alerts import DuplicateAlerts, FuzzyMatcher, OverdueAlerts
 from ledgerlens.streaming.feeds import read_feed
@@ -165,3 +166,25 @@ def test_files_can_be_applied_out_of_order_twice_and_after_a_stop(spark, awkward
     assert values(table.read()) == before
     table.apply(files, lines)
     assert_same_table(table.read(), run_sql(sql_of("upsert_resent_exports"), awkward_dir))
+
+
+def test_a_job_keeps_its_state_on_disk_and_takes_a_backlog_in_steps(spark, tmp_path):
+    session = spark.newSession()
+    job = IdStatusMonitor(session, str(tmp_path))
+    for number in range(3):
+        deliver(job, [entry(number, txn(1))], [])
+    query = job.start(read_feed(session, f"{job.folder}/feed", job.feeds, batch_bytes=1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert values(job.read(), "ledger_rows") == [(3,)]
+
+
+def test_a_history_is_read_from_few_folders_even_after_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "LOADS_PER_MERGE", 3)
+    table = HistoryTable(spark, f"{tmp_path}/rows", spark.range(0).schema)
+    for load_no in [*range(9), 8, 9, 10, 11, 12]:
+        history = table.extend(load_no, spark.range(load_no, load_no + 1), "id")
+        assert values(history) == [(number, number) for number in range(load_no + 1)]
+    assert len({Path(file).parent for file in history.inputFiles()}) == 3
