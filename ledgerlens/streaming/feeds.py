@@ -49,6 +49,9 @@ def backfill(
     rows = rows.withColumn("delivery", period_number(rows, order, deliveries))
     rows.write.partitionBy("feed", "delivery").parquet(staging_dir)
 
+    for name in job.feeds:
+        files, folder = locate(job.spark, f"{feed_dir}/{name}")
+        files.mkdirs(folder)
     for delivery in range(deliveries):
         for name in job.feeds:
             staged = f"{staging_dir}/feed={name}/delivery={delivery}"
