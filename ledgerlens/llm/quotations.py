@@ -23,8 +23,8 @@ QUOTE_MARKS = r"^(?:[ \t]*+>)++"
 # A line that introduces a quote, ending in the verb that English, French, Spanish or German uses.
 ATTRIBUTION = r"(?md)^(?=.{0,200}+$).*(?:wrote|a écrit|escribió|schrieb.*) ?:[ \t]*$(?=\s*+>)"
 
-SENTENCE_END = r"(?<=[.!?。])\s+"
-NOT_A_LETTER = r"[^\p{L}\p{N}]+"
+SENTENCE_END = r"[.!?。]\s"
+PUNCTUATION = r"[^ \p{L}\p{N}]"
 
 # The ChatML frame of one turn.
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -46,7 +46,7 @@ def own_text(text: str) -> Column:
 
 
 def _sentences(messages: DataFrame) -> DataFrame:
-    """``(message, level, key, length)``, where a key stands for a sentence within a ``conv_id``."""
+    """``(copy, level, key, length)``. A key hashes a ``conv_id`` and a sentence's bare letters."""
     levels = F.col("levels")
 
     def unwrapped(line: Column, number: Column) -> Column:
@@ -58,16 +58,16 @@ def _sentences(messages: DataFrame) -> DataFrame:
 
     passages = F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")
     parts = F.split("passage", ">", 2)
-    plain = F.trim(F.regexp_replace(F.lower("sentence"), NOT_A_LETTER, " "))
+    plain = F.replace(F.regexp_replace("sentence", PUNCTUATION, ""), F.lit(" "))
     return (
-        messages.select("message", "conv_id", _lines("text").alias("lines"))
+        messages.select("copy", "conv_id", _lines("text").alias("lines"))
         .withColumn("levels", F.transform("lines", _level))
-        .select("message", "conv_id", F.explode(F.array_remove(passages, "")).alias("passage"))
-        .select("message", "conv_id", parts[0].cast("int").alias("level"), parts[1].alias("body"))
-        .withColumn("sentence", F.explode(F.split("body", SENTENCE_END)))
+        .select("copy", "conv_id", F.explode(F.array_remove(passages, "")).alias("passage"))
+        .select("copy", "conv_id", parts[0].cast("int").alias("level"), parts[1].alias("body"))
+        .withColumn("sentence", F.explode(F.split(F.lower("body"), SENTENCE_END)))
         .where(F.col("sentence").rlike(r"[\p{L}\p{N}]"))
         .select(
-            "message",
+            "copy",
             "level",
             F.xxhash64("conv_id", plain).alias("key"),
             F.length(plain).alias("length"),
@@ -75,7 +75,7 @@ def _sentences(messages: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_parents(messages: DataFrame, slice_messages: int) -> DataFrame:
+def _quoted_parents(sentences: DataFrame, slice_messages: int) -> DataFrame:
     """For each message with a traceable quote, the ``quoted`` message that it answers.
 
     A quoted sentence goes back to the latest earlier message that wrote it. The parent is the one
@@ -83,9 +83,7 @@ def _quoted_parents(messages: DataFrame, slice_messages: int) -> DataFrame:
     """
     written = F.when(F.col("level") == 0, F.col("message"))
     earlier = Window.partitionBy("key", "slice").orderBy("message")
-    sentences = checkpoint(
-        _sentences(messages).withColumn("slice", quotient("message", slice_messages))
-    )
+    sentences = checkpoint(sentences.withColumn("slice", quotient("message", slice_messages)))
     quotes = sentences.withColumn(
         "near", F.max(written).over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     ).where("level > 0")
@@ -107,32 +105,19 @@ def _quoted_parents(messages: DataFrame, slice_messages: int) -> DataFrame:
     )
 
 
-def link_replies(
-    messages: DataFrame, follow_order: bool = True, slice_messages: int = SLICE_MESSAGES
-) -> DataFrame:
-    """Find what each of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) answers.
-
-    Quotes are traced within a ``conv_id``, and only to messages that are earlier by ``turn``. With
-    ``follow_order``, a message without a traceable quote answers the one before it, as in a chat.
-
-    Returns:
-        ``conv_id``, ``turn``, ``role``, the ``content`` without quotes, the ``message`` number,
-        the number of its ``parent`` or null, and whether that was found ``by_quote``.
-    """
-    copy = F.monotonically_increasing_id().alias("copy")
-    given = checkpoint(messages.select("conv_id", "turn", "role", "text", copy))
-    order = ["conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text"), "copy"]
-    numbered, _ = number_rows(given, order, "message")
+def _link_replies(messages: DataFrame, follow_order: bool, slice_messages: int) -> DataFrame:
+    """Each ``copy``'s ``message`` number, its ``parent``, and if that was found ``by_quote``."""
+    keys = messages.select("conv_id", "turn", "role", F.xxhash64("text").alias("digest"), "copy")
+    order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "digest", "copy"]
+    numbered, _ = number_rows(keys, order, "message")
+    sentences = _sentences(messages).join(numbered.select("copy", "message"), "copy").drop("copy")
     previous = numbered.selectExpr("message + 1 AS message", "struct(conv_id) AS previous")
     follows = F.lit(follow_order) & (F.col("previous") == F.struct("conv_id"))
     return (
-        numbered.join(_quoted_parents(numbered, slice_messages), "message", "left")
+        numbered.join(_quoted_parents(sentences, slice_messages), "message", "left")
         .join(previous, "message", "left")
         .select(
-            "conv_id",
-            "turn",
-            "role",
-            own_text("text").alias("content"),
+            "copy",
             "message",
             F.coalesce("quoted", F.when(follows, F.col("message") - 1)).alias("parent"),
             F.col("quoted").isNotNull().alias("by_quote"),
@@ -195,7 +180,10 @@ def build_conversations(
     max_turns: int = MAX_TURNS,
     slice_messages: int = SLICE_MESSAGES,
 ) -> DataFrame:
-    """Conversations in which every turn answers the one before; see ``link_replies``.
+    """Order ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) by who answers whom.
+
+    Quotes are traced within a ``conv_id``, and only to messages that are earlier by ``turn``. With
+    ``follow_order``, a message without a traceable quote answers the one before it, as in a chat.
 
     The first reply to a message continues its conversation. Each further reply starts a new one,
     which opens with the message that it answers. Nothing is dropped: a conversation of more than
@@ -210,7 +198,10 @@ def build_conversations(
         that were linked by a quote, the ``messages`` as (turn, role, content), and the ``text``
         in ChatML.
     """
-    linked = checkpoint(link_replies(messages, follow_order, slice_messages))
+    # Until the last two steps, only numbers and hashes are shuffled.
+    copy = F.monotonically_increasing_id().alias("copy")
+    stored = checkpoint(messages.select("conv_id", "turn", "role", "text", copy))
+    linked = checkpoint(_link_replies(stored, follow_order, slice_messages))
     places = _place_in_chains(linked, slice_messages)
     opening = F.struct(F.col("forks_from").alias("message"), F.lit(0).alias("position"))
     places = places.select(
@@ -223,6 +214,7 @@ def build_conversations(
     )
     return (
         places.join(linked, "message")
+        .join(stored.withColumn("content", own_text("text")), "copy")
         .groupBy("conv_id", "conversation_id", quotient("position", max_turns).alias("part"))
         .agg(
             F.count("*").alias("n_turns"),
