@@ -156,17 +156,21 @@ def top_inner_products(
     candidate_blocks = max(1, ceil(stored / block_components), busy // query_blocks)
 
     def in_tiles(rows: DataFrame, is_query: bool) -> DataFrame:
-        own, others = (query_blocks, candidate_blocks)[:: 1 if is_query else -1]
-        home, other = F.pmod(F.xxhash64("vec_id"), F.lit(own)), F.col("other")
-        row, column = (home, other) if is_query else (other, home)
-        every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1)))
-        return rows.withColumn("other", every_other).select(
-            (row * candidate_blocks + column).alias("tile"),
+        """A row lies in one block of its own kind, and crosses every block of the other."""
+
+        def blocks(count: int, own: bool) -> Column:
+            home = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+            return home if own else F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        return rows.select(
+            blocks(query_blocks, is_query).alias("query_block"),
+            blocks(candidate_blocks, not is_query).alias("candidate_block"),
             F.lit(is_query).alias("is_query"),
             "vec_id",
             F.col("embedding").cast(f"array<{score_type}>"),
         )
 
-    tiles = for_python(in_tiles(queries, True).union(in_tiles(candidates, False)), ["tile"])
+    both = in_tiles(queries, True).union(in_tiles(candidates, False))
+    tiles = for_python(both, ["query_block", "candidate_block"])
     layout = f"query_id long, vec_id long, score {score_type}"
     return rank_matches(tiles.applyInArrow(lambda tile: search_tile(tile, k), layout), k)

@@ -25,6 +25,7 @@ SUPPORT, DOUBT = 0.3, 0.2
 # Words that suggest a number is a serial or a reference and belongs to nobody.
 DOUBTING_WORDS = frozenset("build invoice isbn order release section serial sku version".split())
 PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
+CARD_WORDS = "card carte credit karte tarjeta visa"
 ADDRESS_WORDS = "address client host ip ipv server"
 
 # Every span holds one of these characters, so texts without any need no further search.
@@ -38,6 +39,11 @@ EMAIL_AT_RUN_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){EMAIL.pattern}")
 IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Those two run on into any number that follows. These find the usual shapes within such a run.
+ADJOINED_CARD = re.compile(r"[0-9](?<!\w.)[0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3})\b")
+ADJOINED_PHONE = re.compile(
+    r"\+[0-9]{1,3}(?:[0-9]{8,12}|[ .-]?\(?[0-9]{3}\)?(?:[ .-][0-9]{3,4}){2})\b"
+)
 IBAN = re.compile(
     r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"
 )
@@ -134,11 +140,13 @@ class Recogniser(NamedTuple):
 CERTAIN = (
     Recogniser("email", _emails, bool, 0.9, "contact correo courriel email mail"),
     Recogniser("ip", IP.finditer, _is_ip, 0.7, ADDRESS_WORDS),
-    Recogniser("card", CARD.finditer, _is_card, 0.7, "card carte credit karte tarjeta visa"),
+    Recogniser("card", CARD.finditer, _is_card, 0.7, CARD_WORDS),
     Recogniser("phone", PHONE.finditer, _is_phone, 0.7, PHONE_WORDS),
 )
 FURTHER = (
     Recogniser("iban", _ibans, passes_mod_97, 0.8, "account bank compte cuenta iban konto"),
+    Recogniser("adjoined_card", ADJOINED_CARD.finditer, _is_card, 0.6, CARD_WORDS),
+    Recogniser("adjoined_phone", ADJOINED_PHONE.finditer, _is_phone, 0.6, PHONE_WORDS),
     Recogniser("ipv6", _ipv6_addresses, _is_ipv6, 0.6, ADDRESS_WORDS),
     Recogniser("ssn", SOCIAL_SECURITY.finditer, _is_social_security, 0.3, "security social ssn"),
     Recogniser("local_phone", LOCAL_PHONE.finditer, _is_phone, 0.3, PHONE_WORDS),
@@ -178,7 +186,7 @@ def masked(text: str, spans: list[Span]) -> str:
     parts, end = [], 0
     for span in spans:
         if span.start >= end:
-            parts += text[end : span.start], f"[{span.kind.upper()}]"
+            parts += text[end : span.start], f"[{span.kind.split('_')[-1].upper()}]"
         end = max(end, span.end)
     return "".join([*parts, text[end:]])
 

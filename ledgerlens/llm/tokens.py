@@ -24,7 +24,7 @@ REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 4096
 
 # A text whose tokens change with its white space unless the tokenizer ignores that.
-PROBE = " It's 12  o'clock,\tof the\nNew York\r\n\n- ( é\v́e\fΣ ) . . "
+PROBE = " It's 12  o'clock,\tof the\nNew York\r\n\n- ( é\v\u0301e\fΣ ) . . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

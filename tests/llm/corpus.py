@@ -12,7 +12,7 @@ from ledgerlens.sources.tables import table_path
 
 SYLLABLES = "an be cho di el fa gu hé in jo ka lu mö ne or pi ra su te vi".split()
 
-ODD_TEXTS = [None, "", " \t\n", "word", "word", "ÄB äb\x00 😀 é x", "x" * 200_000]
+ODD_TEXTS = [None, "", " \t\n", "word", "word", "ÄB äb\x00 😀 e\u0301\u00a0x", "x" * 200_000]
 
 # Names that the operators use for their own columns.
 CLASHING = "row row_key size score label node group block place luck count spans unit a.b".split()

@@ -81,11 +81,11 @@ def test_statistics_of_a_text_do_not_depend_on_its_batch():
 
 def test_bags_hold_every_character_gram():
     texts = ["Größe, größe a", None, "", "ab*cd ..."]
-    words = [["größe", "größe", "a"], [], [], ["ab*cd"]]
-    expected = [
-        [f" {word} "[at : at + n] for word in own for n in GRAM_LENGTHS for at in range(len(word) + 3 - n)]
-        for own in words
-    ]
+
+    def grams_of(word: str) -> list[str]:
+        return [f" {word} "[at : at + n] for n in GRAM_LENGTHS for at in range(len(word) + 3 - n)]
+
+    expected = [2 * grams_of("größe") + grams_of("a"), [], [], grams_of("ab*cd")]
     bags = Bags.of(pa.array(texts))
     text, _, counts = bags.entries(np.unique(bags.grams))
     assert bags.sizes().tolist() == list(map(len, expected))

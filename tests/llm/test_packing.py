@@ -38,7 +38,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10_000)
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     encode, rng = tokens.Encoder(tokenizer.to_str()), random.Random(0)
-    parts = [*"aZΣİß1'.  \t\n\r\x0b\x1c\x85 ́😀", "'s", "the", "<|endoftext|>"]
+    parts = [*"aZΣİß1'.  \t\n\r\x0b\x1c\x85\u00a0\u0301😀", "'s", "the", "<|endoftext|>"]
     for _ in range(10):
         texts = [None, "", *("".join(rng.choices(parts, k=25)) for _ in range(30))]
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]

@@ -18,7 +18,7 @@ def digits_of(found: str) -> list[int]:
 
 def is_card(found: str) -> bool:
     digits = digits_of(found)[::-1]
-    total = sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits))
+    total = sum(2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in enumerate(digits))
     return 12 <= len(digits) <= 19 and total % 10 == 0
 
 
@@ -57,10 +57,12 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
         ("pay BE68 5390 0754 7034 EUR 5", "pay [IBAN] EUR 5"),
         ("pay GB82WEST12345698765432.", "pay [IBAN]."),
         ("pay GB83WEST12345698765432.", None),
+        ("4111111111111111 5500 0000 0000 0004", "[CARD] [CARD]"),
+        ("+1 (555) 555-0100 10.20.30.40", "[PHONE] [IP]"),
         ("ssn 219-09-9999", "ssn [SSN]"),
         ("part 219-09-9999", None),
         ("ssn 666-09-9999", None),
-        ("Call (555) 010-0199.", "Call [LOCAL_PHONE]."),
+        ("Call (555) 010-0199.", "Call [PHONE]."),
         ("Call about order (555) 010-0199.", None),
         ("from 2001:db8::8a2e:370:7334 at 10:30:45", "from [IPV6] at 10:30:45"),
         ("1.2.3.4@example.com, 4111 1111 1111 1112", "[EMAIL], 4111 1111 1111 1112"),

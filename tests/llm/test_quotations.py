@@ -46,7 +46,7 @@ def test_quotes_link_replies_and_are_removed(spark):
 
 def test_a_large_list_in_tiny_slices_gives_back_its_reply_tree(spark):
     rng = random.Random(0)
-    parents = [None] + [rng.choice([turn - 1, turn - 1, max(turn - 7, 0), 0]) for turn in range(1, 150)]
+    parents = [None] + [rng.choice([last, last, max(last - 6, 0), 0]) for last in range(149)]
     own = [f"Message number {turn}. Regards." for turn in range(150)]
     rows = [
         (1, turn, "user", own[turn] if parent is None else f"{own[turn]}\n> {own[parent]}")

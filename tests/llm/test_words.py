@@ -14,7 +14,7 @@ def plain_shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
-PARTS = ["a", "A", "ä", "Ä", "\x00", "abcdefgh", " ", " ", " ", "\n", "\x0b"]
+PARTS = ["a", "A", "ä", "Ä", "\x00", "abcdefgh", "\u00a0", " ", " ", "\n", "\x0b"]
 
 
 @settings(deadline=None)
@@ -25,7 +25,8 @@ def test_hashed_shingle_sets_overlap_like_plain_ones(texts, width):
     hashed = [set(found.values[start:end]) for start, end in zip(bounds, bounds[1:])]
     plain = [plain_shingles(text, width) for text in texts]
     assert found.counts.tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(one & other) for one in hashed for other in hashed]
+    assert overlaps == [len(one & other) for one in plain for other in plain]
 
 
 def test_slices_cover_every_text_once():
