@@ -4,11 +4,13 @@ However large the ledger, each task passes on only nine counters per group.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.config import BenfordSettings, DigitRule
+from ledgerlens.config import Basis, BenfordSettings, DigitRule
 from ledgerlens.functions.digits import (
     benford_share,
     chi_square_tail,
@@ -22,17 +24,20 @@ from ledgerlens.schema import MONEY
 WHOLE_LEDGER_ID = "N/A"
 WHOLE_LEDGER_DESCRIPTION = "First-digit distribution deviates"
 
+TEST_COLUMNS = ("digit_rule", "basis", "n", "statistic", "p_value", "anomalous")
+
 
 def digit_counts(
     ledger: DataFrame, rule: DigitRule = "significant", by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the ``n`` tested amounts and their ``counts`` by digit. Works on streams."""
+    return _count_digits(ledger.select(*by, leading_digit("amount", rule).alias("digit")), by)
+
+
+def _count_digits(digits: DataFrame, by: Sequence[str]) -> DataFrame:
     counters = ", ".join(f"count_if(digit = {digit})" for digit in range(1, 10))
-    return (
-        ledger.select(*by, leading_digit("amount", rule).alias("digit"))
-        .groupBy(*by)
-        .agg(F.count("digit").alias("n"), F.expr(f"array({counters}) AS counts"))
-    )
+    counts = F.expr(f"array({counters}) AS counts")
+    return digits.groupBy(*by).agg(F.count("digit").alias("n"), counts)
 
 
 def _add_up(values: Column) -> Column:
@@ -80,8 +85,20 @@ def benford_test(ledger: DataFrame, settings: BenfordSettings = BenfordSettings(
         with_verdict(digit_counts(ledger, settings.digit_rule), settings)
         .where(F.col("n") >= settings.min_rows)
         .withColumns({"digit_rule": F.lit(settings.digit_rule), "basis": F.lit(settings.basis)})
-        .select("digit_rule", "basis", "n", "statistic", "p_value", "anomalous")
+        .select(*TEST_COLUMNS)
+    )
+
+
+def benford_test_variants(ledger: DataFrame) -> DataFrame:
+    """``benford_test`` under each digit rule and on each basis, from one scan of the ledger."""
+    digits = [F.struct(F.lit(rule), leading_digit("amount", rule)) for rule in get_args(DigitRule)]
+    by_rule = ledger.select(F.inline(F.array(digits)).alias("digit_rule", "digit"))
+    counts = _count_digits(by_rule, ["digit_rule"]).where(F.col("n") >= BenfordSettings.min_rows)
+    tests = (
+        with_verdict(counts, BenfordSettings(basis=basis)).withColumn("basis", F.lit(basis))
+        for basis in get_args(Basis)
     )
+    return reduce(DataFrame.union, tests).select(*TEST_COLUMNS)
 
 
 def benford_findings(

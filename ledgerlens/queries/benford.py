@@ -6,7 +6,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.config import Basis, BenfordSettings, DigitRule
+from ledgerlens.config import Basis, DigitRule
 from ledgerlens.operators import benford
 from ledgerlens.queries import sql_parts as sql
 from ledgerlens.sources.tables import read_ledger
@@ -34,9 +34,7 @@ LEFT JOIN ledger_entries ON d = {digit} GROUP BY d, n"""
 
 def benford_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test of the ledger, under each digit rule and on each basis."""
-    ledger = read_ledger(spark, data_dir)
-    tests = (benford.benford_test(ledger, BenfordSettings(*variant)) for variant in _VARIANTS)
-    return reduce(DataFrame.union, tests)
+    return benford.benford_test_variants(read_ledger(spark, data_dir))
 
 
 BENFORD_TEST_SQL = " UNION ALL ".join(
