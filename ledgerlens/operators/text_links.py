@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.books import BANK, LEDGER, is_ledger, is_side, on_side, one_side
+from ledgerlens.books import BANK, LEDGER, is_side, on_side, one_side
 from ledgerlens.functions.similarity import may_score_above, profile_columns, similarity
 from ledgerlens.functions.tiles import similar_in_tile, unbeaten
 from ledgerlens.operators.groups import Groups, Running

@@ -58,7 +58,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
         F.monotonically_increasing_id().alias("read_order"),
         "value",
     )
-    header = r"\A﻿?([^\r]*+(?:\r\z)?)"
+    header = r"\A\ufeff?([^\r]*+(?:\r\z)?)"
     first = F.row_number().over(Window.partitionBy("file").orderBy("read_order"))
     files = defaultdict(list)
     for file, line in sorted(

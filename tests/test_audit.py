@@ -205,7 +205,8 @@ def test_the_command_line_takes_each_book_in_its_own_notation(spark, tmp_path, c
     (tmp_path / "bank" / "b.csv").write_text("Date,Description,Transaction_ID\n")
     assert main(command) == 1
     assert "b.csv: the header lacks Amount" in capsys.readouterr().err
-    assert values(RunLog(spark, f"{tmp_path}/out").read(), "status") == [("completed",), ("failed",)]
+    log = RunLog(spark, f"{tmp_path}/out").read()
+    assert values(log, "status") == [("completed",), ("failed",)]
     assert values(read_findings_csv(spark, f"{tmp_path}/out"), *TRANSACTION_COLUMNS) == [
         ("TX0000000001", datetime(2024, 1, 5), 7, "Rent"),
         ("TX0000000002", datetime(2024, 1, 15, 10, 30), 1000, "b\r\nc"),

@@ -20,7 +20,7 @@ HEADER = "Date,Amount,Description,Transaction_ID\n"
 
 def test_columns_bind_by_name_and_extra_ones_are_kept(spark, tmp_path):
     text = (
-        "﻿Transaction_ID,Cost.Centre,Description,Amount,Date\r\n"
+        "\ufeffTransaction_ID,Cost.Centre,Description,Amount,Date\r\n"
         'N/A,north,"say ""hi"", twice",12,2024-03-10 02:30:00\r\n'
         "TX1,, padded ,oops,2024-03-11\r\n"
     )

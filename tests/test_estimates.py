@@ -133,12 +133,12 @@ def test_late_matches_compare_a_tiny_share_of_unrelated_texts(spark):
     def word() -> str:
         return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(5, 9)))
 
-    def texts() -> list[tuple]:
-        return [(n, f"{chance.randrange(10**5)} {word()} invoice {word()}", 0) for n in range(size)]
+    def texts():
+        rows = [(n, f"{chance.randrange(10**5)} {word()} invoice {word()}", 0) for n in range(size)]
+        return spark.createDataFrame(rows, ["text_id", "text", "profile"])
 
-    seekers, targets = (spark.createDataFrame(texts(), ["text_id", "text", "profile"]) for _ in "lb")
-    index = lookalikes.segment_index(targets, 90)
-    compared = lookalikes.telling_segments(seekers, index, 90).join(index, "segment")
+    index = lookalikes.segment_index(texts(), 90)
+    compared = lookalikes.telling_segments(texts(), index, 90).join(index, "segment")
     assert compared.count() < 0.002 * size**2
 
 

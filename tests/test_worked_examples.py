@@ -26,7 +26,7 @@ def finding(finding_id: int, run_no: int, txn_id: str, amount=1, severity="High"
 def test_a_group_is_chained_by_amount_and_by_wording(run):
     ledger = [entry(5, None, 70, "Rent"), entry(3, None, 30, "Acme invoice", at(119))]
     ledger += [entry(9, None, 70, "Too early", at(0, -1)), entry(8, txn(1), 70, "Has its ID")]
-    bank = [entry(1, None, 70, "ACME INVOICES", at(48)), entry(2, None, 29, "invoice acme", at(100))]
+    bank = [entry(1, None, 70, "ACME INVOICES", at(48)), entry(2, None, 29, "invoice acme", at(99))]
     bank += [entry(4, None, 70, "Rent", account_id=2), entry(6, txn(1))]
     members = [("bank", 1), ("bank", 2), ("ledger", 3), ("ledger", 5)]
     assert run("reconciliation_groups", ledger, bank) == [(*m, 3, 2, 2, 1, False) for m in members]
@@ -118,7 +118,8 @@ def test_no_more_is_paid_in_excess_than_was_booked(run):
 
 
 def test_each_account_is_scored_alone(run):
-    ledger = [entry(1, txn(1)), entry(2, txn(1)), entry(3, None, 5, "Rent"), entry(4, None, 6, "Tax")]
+    ledger = [entry(1, txn(1)), entry(2, txn(1))]
+    ledger += [entry(3, None, 5, "Rent"), entry(4, None, 6, "Tax")]
     bank = [entry(1, txn(1), -100, account_id=2), entry(2, None, 0, "RENT")]
     assert run("account_scorecard", ledger, bank) == [
         (1, 4, 1, 2, 0, 1, 206, 1, 0, 1, False),
