@@ -19,9 +19,9 @@ TOKEN = np.dtype("<u4")
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-SLICE_BYTES = 8 << 20
-REMEMBERED_BYTES = 48 << 20
-WORDS_PER_CALL = 4096
+SLICE_BYTES = 2 << 20
+REMEMBERED_BYTES = 24 << 20
+WORDS_PER_CALL = 1024
 
 # A text whose tokens change with its white space unless the tokenizer ignores that.
 PROBE = " It's 12  o'clock,\tof the\nNew York\r\n\n- ( é\v\u0301e\fΣ ) . . "
@@ -63,19 +63,28 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place of each of the distinct ``words`` in memory, where new ones are added."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        known = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        return places
+
     def __call__(self, texts: pa.Array) -> Runs:
         texts = texts.cast(pa.string()).fill_null("")
         if not self._by_word:
             ids = self._encode(texts)
             return Runs(ids.flatten().to_numpy(), np.diff(ids.offsets))
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        known, words = len(self._words), pc.ascii_split_whitespace(texts)
-        # A dictionary lists values as they first occur, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        ids = self._ids.take(numbered.indices[known:])
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        places = self._remember(numbered.dictionary)
+        ids = self._ids.take(places).take(numbered.indices)
         return Runs(ids.flatten().to_numpy(), np.diff(ids.offsets.take(words.offsets)))
 
 
@@ -117,5 +126,7 @@ def tokenize_in_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: i
         for batch in chain([first], batches):
             for rows in text_slices(batch["text"], SLICE_BYTES):
                 yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), capacity, end_id)
+                # Arrow would keep each outgrown copy of the remembered words for the worker's life.
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECES_SCHEMA)
