@@ -21,11 +21,14 @@ PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 SLICE_BYTES = 2 << 20
 REMEMBERED_BYTES = 24 << 20
-WORDS_PER_CALL = 1024
+TEXTS_PER_CALL = WORDS_PER_LINE = 128
 
 # A text whose tokens change with its white space unless the tokenizer ignores that.
 PROBE = " It's 12  o'clock,\tof the\nNew York\r\n\n- ( é\v\u0301e\fΣ ) . . "
 
+# Latin or Cyrillic letters, which are one unit to a tokenizer, and any stops, which are another.
+SIMPLE_WORD = r"^[A-Za-zÀ-ÖØ-öø-ɏА-я]+[.,]*$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one in ``$TOKENIZER_DIR``."""
@@ -49,6 +52,9 @@ class Encoder:
         probe = pa.array([PROBE + " ".join(token.content for token in added)])
         by_word = self._encode(pc.ascii_split_whitespace(probe).flatten())
         self._by_word = self._encode(probe).flatten().equals(by_word.flatten())
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._unit_ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
         self._forget()
 
     def _forget(self) -> None:
@@ -57,12 +63,24 @@ class Encoder:
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            strings = texts.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            strings = texts.slice(first, TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
+    def _encode_simple(self, words: pa.Array) -> pa.ListArray:
+        """Encode ``SIMPLE_WORD``s as lines, at half the cost, and part them where units end."""
+        if self._unit_ends and len(words):
+            cuts = [*range(0, len(words), WORDS_PER_LINE), len(words)]
+            ids = self._encode(pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ")).flatten()
+            ends = np.flatnonzero(np.isin(ids, self._unit_ends)) + 1
+            units = bounds_of(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+            # No word has fewer units than expected, so if the totals agree, each has just those.
+            if len(ends) == units[-1]:
+                return pa.ListArray.from_arrays(np.append(0, ends)[units].astype(np.int32), ids)
+        return self._encode(words)
+
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The place of each of the distinct ``words`` in memory, where new ones are added."""
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
@@ -70,10 +88,13 @@ class Encoder:
         known = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        new = np.flatnonzero(places < 0)
+        is_simple = np.asarray(pc.match_substring_regex(words.take(new), SIMPLE_WORD))
+        simple, others = new[is_simple], new[~is_simple]
+        places[np.append(simple, others)] = len(self._words) + np.arange(len(new))
+        simple, others = words.take(simple), words.take(others)
+        self._words = pa.concat_arrays([self._words, simple, others])
+        self._ids = pa.concat_arrays([self._ids, self._encode_simple(simple), self._encode(others)])
         return places
 
     def __call__(self, texts: pa.Array) -> Runs:
@@ -126,7 +147,8 @@ def tokenize_in_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: i
         for batch in chain([first], batches):
             for rows in text_slices(batch["text"], SLICE_BYTES):
                 yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), capacity, end_id)
-                # Arrow would keep each outgrown copy of the remembered words for the worker's life.
-                pa.default_memory_pool().release_unused()
+        # Arrow would keep the memory of the remembered words for the rest of the worker's life.
+        del encode
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECES_SCHEMA)

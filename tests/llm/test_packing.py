@@ -41,6 +41,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     parts = [*"aZΣİß1'.  \t\n\r\x0b\x1c\x85\u00a0\u0301😀", "'s", "the", "<|endoftext|>"]
     for _ in range(10):
         texts = [None, "", *("".join(rng.choices(parts, k=25)) for _ in range(30))]
+        texts += [prose(rng, 200).title(), "Привет, Straße... Ǆak,."]
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         found = encode(pa.array(["skipped", *texts])[1:])
         assert found.counts.tolist() == list(map(len, expected))
