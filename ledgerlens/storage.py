@@ -65,6 +65,19 @@ def counted_checkpoint(rows: DataFrame, weight: Column | None = None) -> tuple[D
     return stored, observation.get["total"] or 0
 
 
+def columnar_checkpoint(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` as compressed Parquet, for wide rows of which most readers need little.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "table")
+    rows.write.parquet(path, compression="zstd")
+    files, folder = locate(spark, path)
+    files.deleteOnExit(folder)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path`` and the path in it, be it local, HDFS or a bucket."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
