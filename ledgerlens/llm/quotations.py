@@ -1,8 +1,9 @@
 """Conversations for chat training, rebuilt from messages that quote each other.
 
 Mail and forum replies repeat what they answer behind ``>`` marks, one mark per level. Those quotes
-are noise in training text, but they tell who answers whom. Every passage is normalised and hashed
-sentence by sentence, so a quote matches its original even if it was trimmed or wrapped anew.
+are noise in training text, but they tell who answers whom. Passages are normalised and hashed, so
+a quote matches its original even if it was wrapped anew. Most replies quote a whole message, which
+one hash finds; quotes that were trimmed or mixed are traced sentence by sentence.
 
 Only DataFrame functions are used. No step gathers all of a ``conv_id``, which may be a whole
 mailing list: windows run over slices of the message numbers, and chains of replies are followed
@@ -12,8 +13,8 @@ by pointer doubling.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import number_rows, quotient
-from ledgerlens.storage import checkpoint, counted_checkpoint
+from ledgerlens.llm.frames import MAX_BROADCAST_IDS, number_rows, quotient
+from ledgerlens.storage import checkpoint, columnar_checkpoint, counted_checkpoint
 
 SLICE_MESSAGES = 1024
 MAX_TURNS = 256
@@ -39,12 +40,37 @@ def _level(line: Column) -> Column:
     return F.length(F.translate(F.regexp_extract(line, QUOTE_MARKS, 0), " \t", ""))
 
 
+def _is_quoted(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t")).startswith(">")
+
+
 def own_text(text: str) -> Column:
     """A message without quoted lines, the lines that introduce them, or spare blank lines."""
-    unquoted = F.array_join(F.filter(_lines(text), lambda line: ~line.rlike(QUOTE_MARKS)), "\n")
+    unquoted = F.array_join(F.filter(_lines(text), lambda line: ~_is_quoted(line)), "\n")
     return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 
 
+def _bare_letters(text: Column | str) -> Column:
+    return F.replace(F.regexp_replace(F.lower(text), PUNCTUATION, ""), F.lit(" "))
+
+
+def _with_whole_keys(messages: DataFrame) -> DataFrame:
+    """Add whether a message ``quotes``, and as ``keys`` those of all its text at levels 0 and 1."""
+
+    def at_first_level(line: Column) -> Column:
+        return _is_quoted(line) & ~_is_quoted(F.substr(line, F.instr(line, ">") + 1))
+
+    def key(lines: Column) -> Column:
+        return F.xxhash64("conv_id", _bare_letters(F.array_join(lines, " ")))
+
+    own = F.filter("lines", lambda line: ~_is_quoted(line))
+    return messages.withColumn("lines", _lines("text")).select(
+        *messages.columns,
+        F.array(key(own), key(F.filter("lines", at_first_level))).alias("keys"),
+        F.exists("lines", _is_quoted).alias("quotes"),
+    )
+
+
 def _sentences(messages: DataFrame) -> DataFrame:
     """``(copy, level, key, length)``. A key hashes a ``conv_id`` and a sentence's bare letters."""
     levels = F.col("levels")
@@ -58,13 +84,13 @@ def _sentences(messages: DataFrame) -> DataFrame:
 
     passages = F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")
     parts = F.split("passage", ">", 2)
-    plain = F.replace(F.regexp_replace("sentence", PUNCTUATION, ""), F.lit(" "))
+    plain = _bare_letters("sentence")
     return (
         messages.select("copy", "conv_id", _lines("text").alias("lines"))
         .withColumn("levels", F.transform("lines", _level))
         .select("copy", "conv_id", F.explode(F.array_remove(passages, "")).alias("passage"))
         .select("copy", "conv_id", parts[0].cast("int").alias("level"), parts[1].alias("body"))
-        .withColumn("sentence", F.explode(F.split(F.lower("body"), SENTENCE_END)))
+        .withColumn("sentence", F.explode(F.split("body", SENTENCE_END)))
         .where(F.col("sentence").rlike(r"[\p{L}\p{N}]"))
         .select(
             "copy",
@@ -75,23 +101,23 @@ def _sentences(messages: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_parents(sentences: DataFrame, slice_messages: int) -> DataFrame:
+def _quoted_parents(passages: DataFrame, slice_messages: int) -> DataFrame:
     """For each message with a traceable quote, the ``quoted`` message that it answers.
 
-    A quoted sentence goes back to the latest earlier message that wrote it. The parent is the one
+    A quoted passage goes back to the latest earlier message that wrote it. The parent is the one
     with the most text at the shallowest level that can be traced.
     """
     written = F.when(F.col("level") == 0, F.col("message"))
     earlier = Window.partitionBy("key", "slice").orderBy("message")
-    sentences = checkpoint(sentences.withColumn("slice", quotient("message", slice_messages)))
-    quotes = sentences.withColumn(
+    passages = checkpoint(passages.withColumn("slice", quotient("message", slice_messages)))
+    quotes = passages.withColumn(
         "near", F.max(written).over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     ).where("level > 0")
 
-    # A sentence has one row per slice here, however many messages share it.
+    # A passage has one row per slice here, however many messages share it.
     before = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sentences.groupBy("key", "slice")
+        passages.groupBy("key", "slice")
         .agg(F.max(F.max(written)).over(before).alias("far"))
         .where("far IS NOT NULL")
     )
@@ -105,16 +131,36 @@ def _quoted_parents(sentences: DataFrame, slice_messages: int) -> DataFrame:
     )
 
 
+def _trace_quotes(messages: DataFrame, numbered: DataFrame, slice_messages: int) -> DataFrame:
+    """The ``quoted`` parent of each ``message``: by its whole quote, or else by its sentences."""
+    wholes = (
+        numbered.select("conv_id", "message", F.posexplode("keys").alias("level", "key"))
+        .where(F.col("key") != F.xxhash64("conv_id", F.lit("")))
+        .select("message", "level", "key", F.lit(1).alias("length"))
+    )
+    is_open = F.col("quotes") & F.isnull("quoted")
+    traced = numbered.join(_quoted_parents(wholes, slice_messages), "message", "left").select(
+        "copy", "message", "quoted", F.xxhash64("conv_id").alias("thread"), is_open.alias("open")
+    )
+    traced, still_open = counted_checkpoint(traced, F.col("open").cast("int"))
+    parents = traced.where("quoted IS NOT NULL").select("message", "quoted")
+    if not still_open:
+        return parents
+    if still_open <= MAX_BROADCAST_IDS:
+        threads = F.broadcast(traced.where("open").select("thread").distinct())
+        messages = messages.join(threads, F.xxhash64("conv_id") == F.col("thread"), "semi")
+    sentences = _sentences(messages).join(traced, "copy").where("level = 0 OR open")
+    return parents.union(_quoted_parents(sentences.select(*wholes.columns), slice_messages))
+
+
 def _link_replies(messages: DataFrame, follow_order: bool, slice_messages: int) -> DataFrame:
     """Each ``copy``'s ``message`` number, its ``parent``, and if that was found ``by_quote``."""
-    keys = messages.select("conv_id", "turn", "role", F.xxhash64("text").alias("digest"), "copy")
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "digest", "copy"]
-    numbered, _ = number_rows(keys, order, "message")
-    sentences = _sentences(messages).join(numbered.select("copy", "message"), "copy").drop("copy")
+    numbered, _ = number_rows(messages.drop("text"), order, "message")
     previous = numbered.selectExpr("message + 1 AS message", "struct(conv_id) AS previous")
     follows = F.lit(follow_order) & (F.col("previous") == F.struct("conv_id"))
     return (
-        numbered.join(_quoted_parents(sentences, slice_messages), "message", "left")
+        numbered.join(_trace_quotes(messages, numbered, slice_messages), "message", "left")
         .join(previous, "message", "left")
         .select(
             "copy",
@@ -199,8 +245,9 @@ def build_conversations(
         in ChatML.
     """
     # Until the last two steps, only numbers and hashes are shuffled.
-    copy = F.monotonically_increasing_id().alias("copy")
-    stored = checkpoint(messages.select("conv_id", "turn", "role", "text", copy))
+    identity = F.xxhash64("text").alias("digest"), F.monotonically_increasing_id().alias("copy")
+    identified = messages.select("conv_id", "turn", "role", "text", *identity)
+    stored = columnar_checkpoint(_with_whole_keys(identified))
     linked = checkpoint(_link_replies(stored, follow_order, slice_messages))
     places = _place_in_chains(linked, slice_messages)
     opening = F.struct(F.col("forks_from").alias("message"), F.lit(0).alias("position"))

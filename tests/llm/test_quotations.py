@@ -2,6 +2,7 @@
 
 import random
 
+from ledgerlens.llm import quotations
 from ledgerlens.llm.quotations import build_conversations
 from tests.llm.corpus import with_clashing_columns
 
@@ -44,12 +45,23 @@ def test_quotes_link_replies_and_are_removed(spark):
     assert "<|im_start|>user\nAnother list.<|im_end|>\n" in [row.text for row in found]
 
 
-def test_a_large_list_in_tiny_slices_gives_back_its_reply_tree(spark):
+def test_a_whole_quote_is_not_drawn_to_a_later_message_with_the_same_footer(spark):
+    footer = "This list is run by volunteers of the garden society."
+    texts = [f"Roses? {footer}", f"Ferns? {footer}", f"In March.\n > ROSES?\n> {footer}"]
+    texts += ["...", "Only marks are quoted.\n> !!!"]
+    rows = [(None, turn, "user", text) for turn, text in enumerate(texts)]
+    found = build_conversations(messages(spark, rows), follow_order=False).collect()
+    assert turns_of(found) == [[0, 2], [1], [3], [4]]
+
+
+def test_a_large_list_in_tiny_slices_gives_back_its_reply_tree(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "MAX_BROADCAST_IDS", 10)
     rng = random.Random(0)
     parents = [None] + [rng.choice([last, last, max(last - 6, 0), 0]) for last in range(149)]
     own = [f"Message number {turn}. Regards." for turn in range(150)]
+    quoted = [rng.choice([text, text.removesuffix(" Regards."), f"{text} Sic."]) for text in own]
     rows = [
-        (1, turn, "user", own[turn] if parent is None else f"{own[turn]}\n> {own[parent]}")
+        (1, turn, "user", own[turn] if parent is None else f"{own[turn]}\n> {quoted[parent]}")
         for turn, parent in enumerate(parents)
     ]
     chains = [[0]]
