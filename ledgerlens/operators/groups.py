@@ -97,10 +97,14 @@ class Groups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        sample_from: DataFrame | None = None,
+        skewed: bool = True,
     ) -> "Groups":
         """Group ``rows`` by ``keys``, in which nulls are equal. See ``lookup`` for sampling."""
-        (hot,) = HotKeys.find(keys, rows if sample_from is None else sample_from)
+        (hot,) = HotKeys.find(keys, rows if sample_from is None else sample_from, skewed=skewed)
         if not hot:
             return cls(hot.keys, rows)
         marked = hot.mark(rows)

@@ -10,7 +10,11 @@ from ledgerlens.storage import checkpoint
 
 
 def aggregate_as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], **figures: Running
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    skewed: bool = True,
+    **figures: Running,
 ) -> DataFrame:
     """Add to each probe aggregates over the events with its ``keys`` up to its ``position``.
 
@@ -18,13 +22,11 @@ def aggregate_as_of(
     ``events`` has and are null where no event precedes. Probes and events are sorted into one
     timeline, so the cost is their sum and not the number of pairs.
     """
-    timeline = checkpoint(
-        events.withColumn("_is_probe", F.lit(False)).unionByName(
-            probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
-        )
+    timeline = events.withColumn("_is_probe", F.lit(False)).unionByName(
+        probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
     return (
-        Groups.of(timeline, keys)
+        Groups.of(checkpoint(timeline) if skewed else timeline, keys, skewed=skewed)
         .with_running(["position", "_is_probe", "row_id"], **figures)
         .rows()
         .where("_is_probe")

@@ -20,6 +20,7 @@ from ledgerlens.operators.id_matching import (
 from ledgerlens.operators.lanes import near_rows
 from ledgerlens.operators.similar import LinkedRows, PartneredRows
 from ledgerlens.schema import MONEY_TOTAL, TRANSACTION_COLUMNS
+from ledgerlens.session import side_by_side
 from ledgerlens.storage import checkpoint
 
 ROW = ["side", "row_id"]
@@ -37,8 +38,12 @@ def reconcile_accounts(
     """
     books = books.select(*dict.fromkeys([*by, *ROW, *TRANSACTION_COLUMNS, *settings.within]))
     if settings.fuzzy_scope == "missing_id":
-        by_description = fuzzy_unmatched(books.where(~has_id()), settings, by)
-        return one_sided_findings(orphan_rows(books, by), by).union(by_description)
+        by_id, by_description = side_by_side(
+            books.sparkSession,
+            lambda: one_sided_findings(orphan_rows(books, by), by),
+            lambda: fuzzy_unmatched(books.where(~has_id()), settings, by),
+        )
+        return by_id.union(by_description)
     leftover = open_rows(books, by, settings.null_ids_match)
     if settings.fuzzy_scope != "unmatched_id":
         return one_sided_findings(leftover, by)

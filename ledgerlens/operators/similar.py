@@ -20,9 +20,9 @@ from ledgerlens.operators.text_links import Blocks, Needed, obvious_links
 from ledgerlens.storage import checkpoint
 
 
-def _gather_wordings(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+def _gather_wordings(placed: DataFrame, block: Sequence[str], skewed: bool) -> DataFrame:
     """Number each row's wording, and keep the text only on the row that reaches furthest."""
-    groups = Groups.of(placed, ["side", *block, "text"]).with_totals(
+    groups = Groups.of(placed, ["side", *block, "text"], skewed=skewed).with_totals(
         wording=F.min("row_id"), delegate=F.max_by("row_id", F.struct("reach", "row_id"))
     )
     return (
@@ -46,6 +46,7 @@ class LinkedRows:
         carry: Columns of the input that are passed on to the results.
         source: The input, stored so that it is computed only once.
         rows: Each comparable row, once per lane, with its ``wording`` and ``reach``.
+        skewed: Whether a block is large enough to hold a hot key.
         links: Pairs of similar wordings, with their delegates and ``score``.
     """
 
@@ -53,6 +54,7 @@ class LinkedRows:
     carry: tuple[str, ...]
     source: DataFrame
     rows: DataFrame
+    skewed: bool
     links: DataFrame | None = None
     needed: ClassVar[Needed] = "connecting"
 
@@ -70,11 +72,12 @@ class LinkedRows:
         source = checkpoint(books.withColumn("text", normal_form()))
         placed = in_lanes(source.where("text != ''"), window or settings.window)
         kept = dict.fromkeys(["side", "row_id", *block, *carry, "reach", "text"])
-        rows = checkpoint(_gather_wordings(placed.select(*kept), block))
+        blocks = Blocks.of(placed, block)
+        rows = checkpoint(_gather_wordings(placed.select(*kept), block, blocks.skewed))
         delegates = rows.where("row_id = delegate").withColumn("open", F.lit(True))
         members = rows.drop("delegate", "text", "profile")
-        unlinked = cls(block, tuple(carry), source.drop("text"), members)
-        links = unlinked._link(delegates, Blocks.of(delegates, block), settings.min_score)
+        unlinked = cls(block, tuple(carry), source.drop("text"), members, blocks.skewed)
+        links = unlinked._link(delegates, blocks.holding(delegates), settings.min_score)
         return replace(unlinked, links=checkpoint(links))
 
     def _link(self, delegates: DataFrame, blocks: Blocks, min_score: int) -> DataFrame:
@@ -101,7 +104,7 @@ class LinkedRows:
             )
         )
         return (
-            lookup(self.rows, furthest, keys)
+            lookup(self.rows, furthest, keys, skewed=self.skewed)
             .where(F.col("reach") + F.col("partner_reach") >= 0)
             .select(*self.block, "side", "row_id", "partner_id")
         )
@@ -157,6 +160,7 @@ class SimilarRows(LinkedRows):
             [*self.block, f"{side}_wording"],
             [f"{side}_row_id"],
             [f"{other}_wording"],
+            self.skewed,
         ).where(within_reach())
 
     def _carried(self, side: str) -> list[str]:
@@ -171,6 +175,7 @@ class SimilarRows(LinkedRows):
                 [*self.block, "bank_wording"],
                 ["ledger_row_id"],
                 ["bank_row_id"],
+                self.skewed,
             )
             .where(within_reach())
             .select(
@@ -203,7 +208,7 @@ class BestRows(SimilarRows):
             {"ledger_reach": "position", "ledger_row_id": "row_id"}
         )
         return (
-            aggregate_as_of(seekers, offers, keys, best=Running.min(F.col("offer")))
+            aggregate_as_of(seekers, offers, keys, self.skewed, best=Running.min(F.col("offer")))
             .where(F.col("best").isNotNull())
             .groupBy(F.col("row_id").alias("ledger_row_id"), *self._carried(LEDGER))
             .agg(F.min("best").alias("best"))

@@ -3,7 +3,8 @@
 Books are skewed by nature: a filler ID, the main account, the wording of daily takings. Every
 join here first looks for such hot keys in a small sample. Without any, it is the plain join. With
 some, only their rows are salted and spread over more tasks. The sample decides how the work is
-divided and never what the result is.
+divided and never what the result is. A caller that has counted its keys and found none hot passes
+``skewed=False``, which saves the sample.
 """
 
 from collections.abc import Sequence
@@ -67,8 +68,10 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def find(cls, keys: Sequence[str], *frames: DataFrame) -> list["HotKeys"]:
+    def find(cls, keys: Sequence[str], *frames: DataFrame, skewed: bool = True) -> list["HotKeys"]:
         """Sample all ``frames`` in one job and return the hot keys of each."""
+        if not skewed:
+            return [cls(tuple(keys), {}) for _ in frames]
         limit = piece_rows(frames[0].sparkSession)
         fraction = min(1.0, SAMPLES_PER_PIECE / limit)
         samples = [
@@ -152,6 +155,7 @@ def lookup(
     how: str = "inner",
     spread: Sequence[str] = ("row_id",),
     sample_from: DataFrame | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
@@ -161,7 +165,7 @@ def lookup(
         sample_from: A cheaper frame with the same keys, when ``rows`` is costly to compute.
     """
     _require_same_types(rows, table, on)
-    (hot,) = HotKeys.find(on, rows if sample_from is None else sample_from)
+    (hot,) = HotKeys.find(on, rows if sample_from is None else sample_from, skewed=skewed)
     if not hot:
         return rows.join(table, list(on), how)
     rows, table = hot.scatter(rows, spread, "_salt"), hot.replicate(table, "_salt")
@@ -174,6 +178,7 @@ def tiled_join(
     on: Sequence[str],
     left_spread: Sequence[str],
     right_spread: Sequence[str],
+    skewed: bool = True,
 ) -> DataFrame:
     """Inner join in which either side may have hot keys.
 
@@ -181,7 +186,7 @@ def tiled_join(
     becomes part of the join's condition, so the pairs that fail it are never produced.
     """
     _require_same_types(left, right, on)
-    hot_left, hot_right = HotKeys.find(on, left, right)
+    hot_left, hot_right = HotKeys.find(on, left, right, skewed=skewed)
     salts = []
     if hot_left:
         salts.append("_left_salt")

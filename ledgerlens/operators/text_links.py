@@ -11,7 +11,7 @@ reaches allow a match and one of them still needs a partner.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
@@ -46,13 +46,15 @@ PIECES_PER_TILE = 2
 Needed = Literal["every", "unbeaten", "connecting"]
 
 
-def _link_by_join(texts: DataFrame, block: Sequence[str], min_score: int) -> DataFrame:
+def _link_by_join(
+    texts: DataFrame, block: Sequence[str], min_score: int, skewed: bool
+) -> DataFrame:
     def half(side: str) -> DataFrame:
         renamed = (f"{column} AS {side}_{column}" for column in (*END_COLUMNS, "text"))
         return texts.where(is_side(side)).selectExpr(*block, *renamed, *profile_columns(side))
 
     return (
-        tiled_join(half(LEDGER), half(BANK), block, ["ledger_wording"], ["bank_wording"])
+        tiled_join(half(LEDGER), half(BANK), block, ["ledger_wording"], ["bank_wording"], skewed)
         .where(within_reach() & may_score_above(LEDGER, BANK, min_score))
         .select(*block, *ENDS, similarity("ledger_text", "bank_text").alias("score"))
         .where(F.col("score") > min_score)
@@ -157,31 +159,50 @@ def _link_in_tiles(
     return for_python(tiles, [*block, "tile"]).applyInArrow(link, layout)
 
 
+def _block_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that each block has of the book with ``smaller`` and with ``larger`` count."""
+    sizes = [F.count_if(is_side(side)) for side in (LEDGER, BANK)]
+    return rows.groupBy(*keys).agg(
+        F.least(*sizes).alias("smaller"), F.greatest(*sizes).alias("larger")
+    )
+
+
 @dataclass(frozen=True)
 class Blocks:
     """The groups of texts that agree in ``keys``. Their sizes choose the plan, never the result.
 
     Attributes:
+        skewed: Whether a block has enough rows for it, or any key within it, to be hot.
+        busy: Whether a block has enough rows to be crowded, should their texts differ.
         crowded: The keys of the crowded blocks, if there are any.
         banded: Whether one of them needs more than one tile.
     """
 
     keys: tuple[str, ...]
-    crowded: DataFrame | None
-    banded: bool
+    skewed: bool
+    busy: bool
+    crowded: DataFrame | None = None
+    banded: bool = False
 
     @classmethod
-    def of(cls, texts: DataFrame, keys: Sequence[str]) -> "Blocks":
-        sizes = [F.count_if(is_side(side)) for side in (LEDGER, BANK)]
-        crowded = (
-            texts.groupBy(*keys)
-            .agg(F.least(*sizes).alias("smaller"), F.greatest(*sizes).alias("larger"))
-            .where(F.col("smaller") > CROWDED_SHARE * piece_rows(texts.sparkSession))
-        )
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Blocks":
+        """Count the rows of each block, once for all the steps that work within blocks."""
+        limit = piece_rows(rows.sparkSession)
+        largest = F.max("smaller"), F.max(F.col("smaller") + F.col("larger"))
+        smaller, both = _block_sizes(rows, keys).agg(*map(F.zeroifnull, largest)).first()
+        return cls(tuple(keys), skewed=both > limit, busy=smaller > CROWDED_SHARE * limit)
+
+    def holding(self, texts: DataFrame) -> "Blocks":
+        """These blocks, with those marked that their distinct ``texts`` make crowded."""
+        if not self.busy:
+            return self
+        least = CROWDED_SHARE * piece_rows(texts.sparkSession)
+        crowded = _block_sizes(texts, self.keys).where(F.col("smaller") > least)
         (largest,) = crowded.agg(F.max("larger")).first()
         if largest is None:
-            return cls(tuple(keys), None, False)
-        return cls(tuple(keys), checkpoint(crowded.select(*keys)), largest > _tile_rows(texts))
+            return self
+        crowded = checkpoint(crowded.select(*self.keys))
+        return replace(self, crowded=crowded, banded=largest > _tile_rows(texts))
 
     def link(self, texts: DataFrame, min_score: int, needed: Needed) -> DataFrame:
         """The ledger and bank texts of one block that reach each other and read alike.
@@ -191,7 +212,7 @@ class Blocks:
         between two texts that are not ``open`` are not needed.
         """
         if self.crowded is None:
-            return _link_by_join(texts, self.keys, min_score)
+            return _link_by_join(texts, self.keys, min_score, self.skewed)
         sparse, dense = (
             lookup(texts, self.crowded, self.keys, how, ["wording"]) for how in ("anti", "semi")
         )
@@ -200,5 +221,5 @@ class Blocks:
             tiles = _in_tiles(dense, self.keys, min_score)
         else:
             tiles = dense.withColumn("tile", F.lit(0))
-        by_join = _link_by_join(checkpoint(sparse), self.keys, min_score)
+        by_join = _link_by_join(checkpoint(sparse), self.keys, min_score, self.skewed)
         return by_join.unionByName(_link_in_tiles(tiles, self.keys, min_score, needed))
