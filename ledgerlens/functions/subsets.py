@@ -11,52 +11,99 @@ MAX_PIECES = 4
 # Couples of amounts are formed in portions of at most this many.
 COUPLES_AT_ONCE = 1 << 21
 
+# Where solutions abound, one of the first amounts opens one. This many are tried before a search.
+QUICK_TRIES = 6
+
+# An odd multiplier whose products, cut to their top bits, serve as hashes.
+SCATTER = np.int64(0x61C8864680B583EB)
+
+# Choices of one or two amounts, as one array of indexes for each member, the smaller first.
+Parts = tuple[np.ndarray, ...]
+
 SOLUTIONS = pa.schema(dict.fromkeys(["payment", "row_id", "units", "pieces"], pa.int64()))
 
 
-def _parts(count: int, size: int, rows: int) -> Iterator[np.ndarray]:
-    """One column per choice of one or two places, in dictionary order and growing portions."""
-    places, start = np.arange(count), 0
-    if size == 1:
-        yield places[None, :]
-    while size == 2 and start < count - 1:
-        stop = start + max(1, min(rows + 4 * start, COUPLES_AT_ONCE // count))
-        first, second = np.nonzero(places[start:stop, None] < places)
-        yield np.stack([first + start, second])
-        start = stop
-
-
-def _earliest_of_size(amounts: np.ndarray, target: int, size: int) -> list[int]:
-    """A subset is a head and a tail. A head will do if the last fitting tail starts after it."""
-    if size == 1:
-        return [(amounts == target).argmax()]
-    count, tail_size = len(amounts), size // 2
-    for heads in _parts(count, size - tail_size, count if tail_size == 2 else 4):
-        missing = target - amounts[heads].sum(axis=0)
-        completed = np.zeros(len(missing), bool)
-        for tails in _parts(count, tail_size, count):
-            sums = amounts[tails].sum(axis=0)
-            by_sum = np.argsort(sums, kind="stable")
-            last = by_sum[np.searchsorted(sums[by_sum], missing, side="right") - 1]
-            completed |= (sums[last] == missing) & (tails[0, last] > heads[-1])
-        if completed.any():
-            head, rest = heads[:, completed.argmax()], missing[completed.argmax()]
-            tail = _earliest_of_size(amounts[head[-1] + 1 :], rest, tail_size)
-            return [*head, *(head[-1] + 1 + place for place in tail)]
+def _couples(rising: np.ndarray, least: np.ndarray, most: np.ndarray) -> Iterator[Parts]:
+    """Each amount with those before it that lie between its ``least`` and ``most``, in portions."""
+    starts = rising.searchsorted(least)
+    counts = np.minimum(rising.searchsorted(most, "right"), np.arange(len(rising))) - starts
+    if not len(coupled := np.flatnonzero(counts > 0)):
+        return
+    portion = np.cumsum(counts[coupled]) // COUPLES_AT_ONCE
+    for larger in np.split(coupled, np.flatnonzero(np.diff(portion)) + 1):
+        sizes = counts[larger]
+        shifts = np.repeat(starts[larger] + sizes - np.cumsum(sizes), sizes)
+        yield np.arange(len(shifts)) + shifts, np.repeat(larger, sizes)
+
+
+def _sift(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``values`` has any of ``wanted``, and a few more places."""
+    bits = len(wanted).bit_length() + 4
+    sieve = np.zeros(1 << bits, bool)
+    sieve[wanted * SCATTER >> 64 - bits] = True
+    return np.flatnonzero(sieve[values * SCATTER >> 64 - bits])
+
+
+def _in_some_solution(rising: np.ndarray, target: int, size: int) -> np.ndarray:
+    """Which amounts are among any three, or any four, that add up to ``target``.
+
+    The two largest of a solution must bear their share of the target, which few couples do. What
+    they leave is looked up among the single amounts or the couples below them.
+    """
+    used, rest = np.zeros(len(rising), bool), target - rising
+    for upper in _couples(rising, rest // (size - 1), rest - rising[: size - 2].sum()):
+        missing = rest[upper[1]] - rising[upper[0]]
+        couples = _couples(rising, missing.min() - rising, missing.max() - rising)
+        for lower in couples if size == 4 else [(np.arange(len(rising)),)]:
+            sums = sum(rising[member] for member in lower)
+            lows = _sift(sums, missing)
+            highs = _sift(missing, sums[lows])
+            totals, total = np.unique(np.append(sums[lows], missing[highs]), return_inverse=True)
+            of_low, of_high = total[: len(lows)], total[len(lows) :]
+            first_end, last_start = np.full(len(totals), len(rising)), np.zeros(len(totals), int)
+            np.minimum.at(first_end, of_low, lower[-1][lows])
+            np.maximum.at(last_start, of_high, upper[0][highs])
+            lows = lows[lower[-1][lows] < last_start[of_low]]
+            highs = highs[upper[0][highs] > first_end[of_high]]
+            for parts, fitting in (lower, lows), (upper, highs):
+                for member in parts:
+                    used[member[fitting]] = True
+    return used
+
+
+def _openings(rising: np.ndarray, places: np.ndarray, target: int, size: int) -> Iterator[int]:
+    """The amounts that the earliest solution may begin with, in the order of their ``places``."""
+    if size == 3:
+        yield from np.argsort(places)[:QUICK_TRIES]
+    first_copies = rising.searchsorted(rising[_in_some_solution(rising, target, size)])
+    if len(first_copies):
+        yield first_copies[places[first_copies].argmin()]
+
+
+def _earliest_of_size(rising: np.ndarray, places: np.ndarray, target: int, size: int) -> list[int]:
+    if size == 2:
+        larger = np.arange(*rising.searchsorted([(target + 1) // 2, target]))
+        smaller = rising.searchsorted(target - rising[larger])
+        fits = (smaller < larger) & (rising[smaller] + rising[larger] == target)
+        couples = zip(places[smaller[fits]].tolist(), places[larger[fits]].tolist())
+        return min(map(sorted, couples), default=[])
+    for first in _openings(rising, places, target, size):
+        later = places > places[first]
+        rest = _earliest_of_size(rising[later], places[later], target - rising[first], size - 1)
+        if rest:
+            return [int(places[first]), *rest]
     return []
 
 
 def earliest_subset(amounts: np.ndarray, target: int) -> list[int]:
-    """The places of two to four amounts: the fewest, and then the first in dictionary order."""
-    by_amount = np.argsort(amounts, kind="stable")
-    rising = amounts[by_amount]
-    needed = (np.arange(len(rising)) - rising.searchsorted(rising) < MAX_PIECES) & (rising < target)
-    places, rising = np.sort(by_amount[needed]), rising[needed]
+    """The places of two to four positive amounts: the fewest, then first in dictionary order."""
+    places = np.flatnonzero(amounts < target)
+    places = places[np.argsort(amounts[places], kind="stable")]
+    spare_copies = amounts[places[MAX_PIECES:]] == amounts[places[:-MAX_PIECES]]
+    places = np.delete(places, np.flatnonzero(spare_copies) + MAX_PIECES)
     for size in range(2, min(MAX_PIECES, len(places)) + 1):
-        rest = target - amounts[places]
-        usable = places[(rising[: size - 1].sum() <= rest) & (rest <= rising[1 - size :].sum())]
-        if len(usable) >= size and (found := _earliest_of_size(amounts[usable], target, size)):
-            return usable[found].tolist()
+        if found := _earliest_of_size(amounts[places], places, target, size):
+            return found
     return []
 
 

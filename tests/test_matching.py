@@ -138,6 +138,14 @@ def test_copies_are_compared_once(spark):
     assert SimilarRows.find(books(spark, copies, copies), MatchSettings()).links.count() == 1
 
 
+@pytest.mark.parametrize(("copies", "skewed"), [(3, False), (4, True)])
+def test_hot_keys_are_sought_once_a_block_could_hold_one(spark, tiny_pieces, copies, skewed):
+    rows = [entry(row_id) for row_id in range(copies)]
+    similar = SimilarRows.find(books(spark, rows, rows), MatchSettings())
+    assert similar.skewed == skewed
+    assert similar.pairs().count() == copies**2
+
+
 def greedy_matching(ledger: list[dict], bank: list[dict]) -> list[tuple]:
     queue = sorted(
         (-brute_force.score(left, right), left["row_id"], right["row_id"])
@@ -231,6 +239,22 @@ def test_subsets_are_the_same_in_portions_of_any_size(monkeypatch):
         assert subsets.earliest_subset(np.array(amounts), target) == best.get(target, [])
 
 
+@pytest.mark.parametrize("quick_tries", [0, 6])
+@pytest.mark.parametrize("unit", [1, 10**15])
+def test_bounds_on_amounts_lose_no_subset(monkeypatch, quick_tries, unit):
+    monkeypatch.setattr(subsets, "QUICK_TRIES", quick_tries)
+    chance = random.Random(1)
+    for count in range(16):
+        amounts = [round(2 ** chance.uniform(0, 7)) for _ in range(count)]
+        best = {}
+        for size in 2, 3, 4:
+            for places in combinations(range(count), size):
+                best.setdefault(sum(amounts[place] for place in places), list(places))
+        scaled = np.array(amounts, np.int64) * unit
+        for target in range(300):
+            assert subsets.earliest_subset(scaled, target * unit) == best.get(target, [])
+
+
 @pytest.mark.parametrize("piece_rows", [10_000, 1], ids=["in tasks", "by joins"])
 def test_a_lump_sum_pays_a_few_rows_or_a_run_of_them(spark, piece_rows):
     session = spark.newSession()
