@@ -6,7 +6,9 @@ at most the product of the two vectors' remaining masses. Candidates that cannot
 k-th best score even so are dropped, and the survivors are compacted before the next block.
 
 Spark cuts queries and candidates into blocks by the hash of their IDs, and a task searches one
-block of candidates for one block of queries. Nothing is broadcast or collected.
+block of candidates for one block of queries. Nothing is broadcast or collected. The candidate
+blocks go in growing waves, each bounded by the scores that the waves before it found, so the
+matches that leave the tasks grow with the logarithm of the blocks and not with their number.
 """
 
 from itertools import pairwise
@@ -22,7 +24,7 @@ from pyspark.sql.types import IntegralType
 from ledgerlens.llm.arrays import as_matrix, places_in, run_lengths
 from ledgerlens.llm.vectors import best_of_each, rank_matches, usable_vectors
 from ledgerlens.operators.skew import for_python, shuffle_partitions
-from ledgerlens.storage import counted_checkpoint
+from ledgerlens.storage import checkpoint, counted_checkpoint
 
 # The vector components of a block, at most, and at least where blocks are cut for parallelism.
 MAX_BLOCK_COMPONENTS = 1 << 21
@@ -30,6 +32,9 @@ MIN_BLOCK_COMPONENTS = 1 << 18
 
 DIMENSION_BLOCKS = 8
 
+# Each wave multiplies the candidate blocks that have been searched by this.
+WAVE_GROWTH = 8
+
 # So many queries and candidates are scored together, which fits the processor's cache.
 BATCH_QUERIES, STRIP_CANDIDATES = 64, 2048
 
@@ -83,6 +88,7 @@ def survivors(
 def _search_batch(
     queries: Vertical,
     query_ids: np.ndarray,
+    floors: np.ndarray,
     slack: np.ndarray,
     candidates: Vertical,
     ids: np.ndarray,
@@ -92,7 +98,7 @@ def _search_batch(
     cuts = [0]
     while cuts[-1] < len(ids):
         cuts.append(cuts[-1] + min(2 * cuts[-1] + 2 * k, STRIP_CANDIDATES))
-    floors = np.full(len(query_ids), -np.inf)
+    floors = floors.copy()
     best = [np.empty(0, int), np.empty(0, int), np.empty(0, queries.blocks[0].dtype)]
     for start, end in pairwise(cuts):
         ones, others, scores = survivors(queries, candidates.part(start, end), floors - slack)
@@ -107,7 +113,7 @@ def _search_batch(
 
 
 def search_tile(tile: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best of a tile's candidates for each of its queries."""
+    """For each of a tile's queries, the ``k`` best of the candidates that reach its ``floor``."""
     vectors, ids = as_matrix(tile["embedding"]), tile["vec_id"].to_numpy()
     asks, score_type = tile["is_query"].to_numpy(), vectors.dtype
     norms = np.linalg.norm(vectors, axis=1)
@@ -120,17 +126,25 @@ def search_tile(tile: pa.Table, k: int) -> pa.Table:
     # With the heaviest dimensions first, the remaining mass falls soonest.
     vectors = vectors[:, np.argsort(-np.abs(vectors).sum(axis=0), kind="stable")]
     queries, candidates = Vertical.of(vectors[asks]), Vertical.of(vectors[~asks])
-    query_ids, candidate_ids = ids[asks], ids[~asks]
+    query_ids, floors, candidate_ids = ids[asks], tile["floor"].to_numpy()[asks], ids[~asks]
 
     found = [[ids[:0], ids[:0], np.empty(0, vectors.dtype)]]
     for start in range(0, len(query_ids), BATCH_QUERIES):
         end = start + BATCH_QUERIES
-        batch = queries.part(start, end), query_ids[start:end], SLACK * reach[start:end]
-        found.append(_search_batch(*batch, candidates, candidate_ids, k))
+        batch = (values[start:end] for values in (query_ids, floors, SLACK * reach))
+        found.append(_search_batch(queries.part(start, end), *batch, candidates, candidate_ids, k))
     query_id, vec_id, score = map(np.concatenate, zip(*found))
     return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score.astype(score_type)})
 
 
+def _home(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+
+
+def _each(start: int, end: int) -> Column:
+    return F.explode(F.sequence(F.lit(start), F.lit(end - 1)))
+
+
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_components: int = MAX_BLOCK_COMPONENTS
 ) -> DataFrame:
@@ -154,23 +168,26 @@ def top_inner_products(
     query_blocks = max(1, ceil(asked / block_components))
     busy = min(shuffle_partitions(queries.sparkSession), stored // MIN_BLOCK_COMPONENTS)
     candidate_blocks = max(1, ceil(stored / block_components), busy // query_blocks)
-
-    def in_tiles(rows: DataFrame, is_query: bool) -> DataFrame:
-        """A row lies in one block of its own kind, and crosses every block of the other."""
-
-        def blocks(count: int, own: bool) -> Column:
-            home = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-            return home if own else F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        return rows.select(
-            blocks(query_blocks, is_query).alias("query_block"),
-            blocks(candidate_blocks, not is_query).alias("candidate_block"),
-            F.lit(is_query).alias("is_query"),
-            "vec_id",
-            F.col("embedding").cast(f"array<{score_type}>"),
-        )
-
-    both = in_tiles(queries, True).union(in_tiles(candidates, False))
-    tiles = for_python(both, ["query_block", "candidate_block"])
-    layout = f"query_id long, vec_id long, score {score_type}"
-    return rank_matches(tiles.applyInArrow(lambda tile: search_tile(tile, k), layout), k)
+    no_floor = F.lit(float("-inf"))
+
+    def search(bounded: DataFrame, start: int, end: int) -> DataFrame:
+        """A row lies in one block of its own kind, and crosses the wave's blocks of the other."""
+        vector = "vec_id", F.col("embedding").cast(f"array<{score_type}>")
+        asking = _home(query_blocks), _each(start, end), F.lit(True), F.coalesce("floor", no_floor)
+        offered = _each(0, query_blocks), _home(candidate_blocks), F.lit(False), no_floor
+        in_wave = candidates.where(_home(candidate_blocks).between(start, end - 1))
+        both = bounded.select(*asking, *vector).union(in_wave.select(*offered, *vector))
+        tile = "query_block", "candidate_block"
+        tiles = for_python(both.toDF(*tile, "is_query", "floor", "vec_id", "embedding"), tile)
+        layout = f"query_id long, vec_id long, score {score_type}"
+        return tiles.applyInArrow(lambda rows: search_tile(rows, k), layout)
+
+    searched = max(1, busy // query_blocks)
+    best = rank_matches(search(queries.withColumn("floor", no_floor), 0, searched), k)
+    while searched < candidate_blocks:
+        best, end = checkpoint(best), min(searched * WAVE_GROWTH, candidate_blocks)
+        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double"))
+        bounded = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+        best = rank_matches(best.drop("rank").union(search(bounded, searched, end)), k)
+        searched = end
+    return best

@@ -36,7 +36,7 @@ def test_the_bound_keeps_just_the_pairs_that_reach_the_floor():
 
 def test_integers_beyond_the_precision_of_doubles_score_exactly():
     vectors = 2**29 + np.random.default_rng(0).integers(0, 3, size=(60, 9))
-    tile = {"is_query": np.arange(61) == 60, "vec_id": np.arange(61) % 60}
+    tile = {"is_query": np.arange(61) == 60, "vec_id": np.arange(61) % 60, "floor": [-inf] * 61}
     found = search_tile(pa.table({**tile, "embedding": as_lists(vectors[tile["vec_id"]])}), 7)
     expected = [row[2:] for row in brute_force(vectors, range(1), 7)]
     assert list(zip(found["vec_id"].to_pylist(), found["score"].to_pylist())) == expected
@@ -52,6 +52,16 @@ def test_exact_search_in_many_tiles_with_ties_and_odd_rows(spark):
     assert sorted(found.collect()) == brute_force(vectors, range(0, 600, 10), 6)
 
 
+def test_a_floor_from_an_earlier_wave_keeps_ties_and_nothing_below():
+    tile = {
+        "vec_id": range(6),
+        "embedding": [[2], [3], [4], [5], [5], [6]],
+        "is_query": [True] + [False] * 5,
+        "floor": [10.0] * 6,
+    }
+    assert search_tile(pa.table(tile), 5)["vec_id"].to_pylist() == [5, 3, 4]
+
+
 def test_exact_search_with_few_candidates_or_none(spark):
     two, none = embeddings(spark, [(1, [2]), (2, [-3])], "int"), embeddings(spark, [], "int")
     assert sorted(top_inner_products(two, two, 5).collect()) == [(1, 1, 2, -6), (2, 1, 1, -6)]
