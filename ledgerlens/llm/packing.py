@@ -91,41 +91,68 @@ def solve_configurations(
     return basis, uses
 
 
+class _Shelves:
+    """Numbered items by their size. Bit s of ``stocked`` is set while one of size s is left."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.items: dict[int, list[int]] = {}
+        self.stocked = 0
+        for item, size in enumerate(sizes.tolist()):
+            self.put(item, size)
+
+    def put(self, item: int, size: int) -> None:
+        self.items.setdefault(size, []).append(item)
+        self.stocked |= 1 << size
+
+    def take(self, size: int) -> int:
+        if len(self.items[size]) == 1:
+            self.stocked ^= 1 << size
+        return self.items[size].pop()
+
+    def largest_up_to(self, size: int) -> int | None:
+        below = self.stocked & ((2 << size) - 1)
+        return below.bit_length() - 1 if below else None
+
+    def smallest_from(self, size: int) -> int | None:
+        above = self.stocked >> size
+        return size + (above & -above).bit_length() - 1 if above else None
+
+
 def _pack_large(lengths: np.ndarray, capacity: int, groups: int) -> np.ndarray:
-    """The sequence of each of the descending ``lengths``; -1 where rounding down left none."""
+    """The sequence of each of the descending ``lengths``; -1 where rounding down left none.
+
+    Each place of a configuration takes the longest piece that fits it and the sequence's spare
+    room. That leaves only shorter pieces for the later places, so all are filled, and the room
+    that rounding up had reserved gathers into gaps that small pieces can use.
+    """
     cardinality = ceil(len(lengths) / groups)
     rounded = lengths[np.arange(len(lengths)) // cardinality * cardinality]
-    sizes, first, counts = np.unique(rounded, return_index=True, return_counts=True)
+    sizes, counts = np.unique(rounded, return_counts=True)
     configurations, uses = solve_configurations(sizes, counts, capacity)
-    configuration = np.repeat(np.arange(len(uses)), np.maximum(uses + 1e-6, 0).astype(int))
-    sequences = np.full(len(lengths), -1)
-    for size in range(len(sizes)):
-        places = np.repeat(np.arange(len(configuration)), configurations[configuration, size])
-        places = places[: counts[size]]
-        sequences[first[size] :][: len(places)] = places
+    places = [np.repeat(sizes, configuration)[::-1].tolist() for configuration in configurations]
+    chosen = np.repeat(np.arange(len(uses)), np.maximum(uses + 1e-6, 0).astype(int))
+    waiting, sequences = _Shelves(lengths), np.full(len(lengths), -1)
+    for sequence, planned in enumerate(sorted((places[one] for one in chosen), reverse=True)):
+        spare = capacity - sum(planned)
+        for size in planned:
+            if (length := waiting.largest_up_to(size + spare)) is not None:
+                sequences[waiting.take(length)] = sequence
+                spare += size - length
     return sequences
 
 
 def _best_fit(lengths: np.ndarray, sequences: np.ndarray, capacity: int) -> None:
     """Put each piece whose sequence is -1 into the tightest gap that holds it, or a new one."""
     placed = sequences >= 0
-    gaps = capacity - np.bincount(sequences[placed], lengths[placed]).astype(int)
-    with_gap: dict[int, list[int]] = {}
-    for sequence, gap in enumerate(gaps.tolist()):
-        with_gap.setdefault(gap, []).append(sequence)
-    # Bit g is set while some sequence has a gap of g.
-    available, opened = sum(1 << gap for gap in with_gap), len(gaps)
+    filled = np.bincount(sequences[placed], lengths[placed]).astype(int)
+    gaps, opened = _Shelves(capacity - filled), len(filled)
     for piece, length in zip(np.flatnonzero(~placed).tolist(), lengths[~placed].tolist()):
-        if fitting := available >> length:
-            gap = length + (fitting & -fitting).bit_length() - 1
-            sequence = with_gap[gap].pop()
-            if not with_gap[gap]:
-                available ^= 1 << gap
-        else:
+        if (gap := gaps.smallest_from(length)) is None:
             gap, sequence, opened = capacity, opened, opened + 1
+        else:
+            sequence = gaps.take(gap)
         sequences[piece] = sequence
-        with_gap.setdefault(gap - length, []).append(sequence)
-        available |= 1 << (gap - length)
+        gaps.put(sequence, gap - length)
 
 
 def pack_lengths(

@@ -61,6 +61,12 @@ def test_configurations_find_the_packing_that_best_fit_misses():
     assert len(set(sequences)) == 60
 
 
+def test_room_that_rounding_reserved_is_not_wasted():
+    lengths = np.random.default_rng(0).lognormal(6, 1, 6000).astype(int) % 2000 + 40
+    sequences, _ = packing.pack_lengths(np.sort(lengths)[::-1], 2048)
+    assert len(set(sequences)) <= 1.0025 * lengths.sum() / 2048
+
+
 def test_sequences_hold_every_token_of_every_row(spark):
     rng = random.Random(0)
     texts = [*ODD_TEXTS[:-1], "x" * 5000, "a " * 63, "a " * 64]
