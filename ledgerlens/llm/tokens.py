@@ -1,7 +1,9 @@
 """Turning documents into pieces of token IDs that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from ledgerlens.llm.arrays import as_binary, bounds_of, owners_of, places_in, text_slices
 from ledgerlens.llm.words import Runs
@@ -27,7 +30,9 @@ TEXTS_PER_CALL = WORDS_PER_LINE = 128
 PROBE = " It's 12  o'clock,\tof the\nNew York\r\n\n- ( é\v\u0301e\fΣ ) . . "
 
 # Latin or Cyrillic letters, which are one unit to a tokenizer, and any stops, which are another.
-SIMPLE_WORD = r"^[A-Za-zÀ-ÖØ-öø-ɏА-я]+[.,]*$"
+LETTER, STOPS = "[A-Za-zÀ-ÖØ-öø-įı-ɏА-я]", '.,;:!?")#$%&*'
+SIMPLE_WORD = f"^{LETTER}+[{STOPS}]*$"
+LETTERS = re.findall(LETTER, "".join(map(chr, range(ord("я") + 1))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +40,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.uint32()))]
+    for first in range(0, len(texts), TEXTS_PER_CALL):
+        strings = texts.slice(first, TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+    return pa.concat_arrays(parts)
+
+
+def _simple_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """The quickest way to encode ``SIMPLE_WORD``s that gives this tokenizer's own IDs.
+
+    Most of a tokenizer's time goes into normalising and splitting. For these words that comes to
+    respelling each letter and setting the stops apart, after which whole lines of them go straight
+    to the model and are parted where units end. A trial on every letter decides if that is so.
+    """
+    in_full = partial(_encode, tokenizer)
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or normalizer is None or splitter is None:
+        return in_full
+    spelling = {
+        ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0]
+        for letter in LETTERS
+    }
+    unit_ends = [number for unit, number in tokenizer.get_vocab().items() if unit.endswith(suffix)]
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = WhitespaceSplit()
+
+    def directly(words: pa.Array) -> pa.ListArray:
+        cuts = [*range(0, len(words), WORDS_PER_LINE), len(words)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        respelt = [re.sub(f"[{STOPS}]+", r" \g<0>", line).translate(spelling) for line in lines]
+        ids = _encode(model, pa.array(respelt, pa.string())).flatten()
+        ends = np.flatnonzero(np.isin(ids, unit_ends)) + 1
+        units = bounds_of(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        # No word has more ends than units, so if the totals agree, each has just those.
+        if len(ends) != units[-1]:
+            return in_full(words)
+        return pa.ListArray.from_arrays(np.append(0, ends)[units].astype(np.int32), ids)
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    trial = [*LETTERS, *(f"a{letter}{letter}Z{STOPS}" for letter in LETTERS)]
+    trial += [before + part for part in (*STOPS, *added) for before in ("", "a")]
+    trial = pa.array([word for word in trial if re.match(SIMPLE_WORD, word)])
+    return directly if directly(trial).equals(in_full(trial)) else in_full
+
+
 class Encoder:
     """Encodes texts in a task.
 
@@ -45,42 +98,21 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         # Spark has given this task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(_encode, tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([PROBE + " ".join(token.content for token in added)])
         by_word = self._encode(pc.ascii_split_whitespace(probe).flatten())
         self._by_word = self._encode(probe).flatten().equals(by_word.flatten())
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab() if suffix else {}
-        self._unit_ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        self._encode_simple = _simple_encoder(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = self._encode(self._words)
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            strings = texts.slice(first, TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
-
-    def _encode_simple(self, words: pa.Array) -> pa.ListArray:
-        """Encode ``SIMPLE_WORD``s as lines, at half the cost, and part them where units end."""
-        if self._unit_ends and len(words):
-            cuts = [*range(0, len(words), WORDS_PER_LINE), len(words)]
-            ids = self._encode(pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ")).flatten()
-            ends = np.flatnonzero(np.isin(ids, self._unit_ends)) + 1
-            units = bounds_of(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
-            # No word has fewer units than expected, so if the totals agree, each has just those.
-            if len(ends) == units[-1]:
-                return pa.ListArray.from_arrays(np.append(0, ends)[units].astype(np.int32), ids)
-        return self._encode(words)
-
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The place of each of the distinct ``words`` in memory, where new ones are added."""
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:

@@ -48,6 +48,22 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
         assert found.values.tolist() == sum(expected, [])
 
 
+@pytest.mark.parametrize("added", [[], ["bab"]])
+def test_simple_words_of_any_letters_get_the_tokenizers_own_ids(added):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.TOKENIZER))
+    tokenizer.add_tokens(added)
+    rng = random.Random(0)
+    words = [
+        "".join(rng.choices(letters, k=rng.randint(1, 9)) + rng.choices(tokens.STOPS, k=stops))
+        for letters in (tokens.LETTERS, "abAéßİ")
+        for stops in [0, 1, 2, 4] * 750
+    ]
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    found = tokens.Encoder(tokenizer.to_str())(pa.array(words))
+    assert found.counts.tolist() == list(map(len, expected))
+    assert found.values.tolist() == sum(expected, [])
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=120), st.integers(1, 12))
 def test_any_lengths_are_packed_without_gaps_or_overflow(lengths, groups):
