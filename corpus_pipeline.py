@@ -15,6 +15,17 @@ from ledgerlens.llm.pii import mask_personal_data
 from ledgerlens.llm.quality import fit_quality_model
 from ledgerlens.storage import new_work_folder
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes of text at a time, unless it has its own limit.
+
+    A batch is copied several times outside the heap, and workers keep that memory between stages.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on those ``docs`` that have labels, rejects.
@@ -22,6 +33,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text is judged as an empty one, and repeated rows share their fate. If none of ``docs``
     has a label, all stay.
     """
+    _use_small_batches(spark)
     model = fit_quality_model(docs, queries.read(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= queries.MIN_QUALITY)
 
@@ -31,6 +43,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words and rows without an ID stay. Rows that repeat an ID stay or go together.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +52,7 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, and a null text stays null.
     """
+    _use_small_batches(spark)
     masked = mask_personal_data(docs.select("text", F.struct("*").alias("row")))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -63,6 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a lone end token. ``packing.assemble_sequences`` joins the pieces.
     """
+    _use_small_batches(spark)
     return pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
