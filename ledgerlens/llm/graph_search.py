@@ -3,6 +3,9 @@
 Each query keeps a beam of the nearest nodes that it has seen, and in every hop probes the unseen
 neighbours of those that have just entered it. Probes travel to the block that stores the node and
 are scored there on the original vector, so the graph is never broadcast or collected.
+
+How wide a beam must be depends on the vectors and on their number. So a sample of the queries is
+also answered exactly, and the search is widened until it finds enough of those answers.
 """
 
 from math import ceil
@@ -13,16 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import as_matrix, bounds_of, run_lengths
+from ledgerlens.llm.arrays import as_lists, as_matrix, bounds_of, run_lengths
+from ledgerlens.llm.exact_search import top_inner_products
 from ledgerlens.llm.frames import quotient
 from ledgerlens.llm.neighbour_graph import BLOCK_NODES, NeighbourGraph, directions
 from ledgerlens.llm.vectors import rank_matches
 from ledgerlens.operators.skew import HotKeys, for_python, lookup
 from ledgerlens.storage import checkpoint, counted_checkpoint
 
-# A search starts at the query's own node, if it has one, and at this many others.
+# A search starts at the query's own node, if it has one, and at this many others at least.
 ENTRIES = 64
 
+# Recall is measured on this many queries, where cosines that differ only by rounding are a tie.
+SAMPLE_QUERIES = 256
+ROUNDING = 1e-12
+
 # ``probes`` holds the nodes to score next, in one list per block.
 BEAMS_SCHEMA = """query_id long, embedding array<double>, nodes array<long>, scores array<double>,
     seen array<long>, probes array<array<long>>"""
@@ -86,13 +94,16 @@ def advance(beam: pa.Table, answers: pa.Table, width: int) -> pa.Table:
     return advanced
 
 
-def _enter(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+def _enter(graph: NeighbourGraph, queries: DataFrame, entries: int) -> DataFrame:
     """Empty beams. Nodes are numbered at random, so any run of them is a sample."""
-    entries = min(ENTRIES, graph.size)
     first = F.pmod(F.xxhash64("query_id"), F.lit(graph.size // entries)) * entries
-    sample, own = F.sequence(first, first + (entries - 1)), F.col("node")
-    probes = F.when(~F.array_contains(sample, own), F.array(sample, F.array(own)))
-    asked = directions(queries).withColumnRenamed("vec_id", "query_id")
+    last, own = first + (entries - 1), F.col("node")
+    sample = F.transform(
+        F.sequence(first - first % BLOCK_NODES, last, F.lit(BLOCK_NODES)),
+        lambda start: F.sequence(F.greatest(start, first), F.least(start + BLOCK_NODES - 1, last)),
+    )
+    probes = F.when(~own.between(first, last), F.concat(sample, F.array(F.array(own))))
+    asked = queries.withColumnRenamed("vec_id", "query_id")
     homes = graph.nodes.select("embedding", "node")
     return lookup(asked, homes, ["embedding"], "left", ["query_id"]).select(
         "query_id",
@@ -100,7 +111,7 @@ def _enter(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
         F.array().cast("array<long>").alias("nodes"),
         F.array().cast("array<double>").alias("scores"),
         F.array().cast("array<long>").alias("seen"),
-        probes.otherwise(F.array(sample)).alias("probes"),
+        probes.otherwise(sample).alias("probes"),
     )
 
 
@@ -139,13 +150,54 @@ def _matches(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
     return lookup(found, ids, ["node"], spread=["query_id"]).where("vec_id != query_id")
 
 
+def _search(
+    graph: NeighbourGraph, queries: DataFrame, k: int, width: int, entries: int
+) -> DataFrame:
+    """Hop until no query has a probe left. That ends, since none probes a node twice."""
+    pending = F.size("probes")
+    beams, probes = counted_checkpoint(_enter(graph, queries, entries), pending)
+    while probes:
+        beams, probes = counted_checkpoint(_hop(graph, beams, width), pending)
+    return checkpoint(rank_matches(_matches(graph, beams, k), k))
+
+
+def _exact_sample(graph: NeighbourGraph, queries: DataFrame, k: int) -> DataFrame:
+    """For a sample of the queries, how many neighbours are ``due`` and their ``least`` cosine."""
+
+    @F.arrow_udf("array<double>")
+    def unit(embeddings: pa.Array) -> pa.Array:
+        vectors = _scaled(as_matrix(embeddings))
+        return as_lists(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+    sample = queries.orderBy(F.xxhash64("vec_id", F.lit("sample")), "vec_id").limit(SAMPLE_QUERIES)
+    units = (rows.withColumn("embedding", unit("embedding")) for rows in (sample, graph.vectors))
+    return checkpoint(
+        top_inner_products(*units, k)
+        .groupBy("query_id")
+        .agg(F.count("*").alias("due"), F.min("score").alias("least"))
+    )
+
+
+def _assured_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The recall on an ``_exact_sample``, less two standard errors; 1 if nothing is due."""
+    hits = F.count_if(F.col("score") >= F.col("least") - ROUNDING)
+    return (
+        exact.join(found, "query_id", "left")
+        .groupBy("query_id", "due")
+        .agg((hits / F.col("due")).alias("recall"))
+        .selectExpr("coalesce(avg(recall) - 2 * sqrt(try_divide(var_pop(recall), count(*))), 1)")
+        .first()[0]
+    )
+
+
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 288, max_hops: int = 5
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 288, min_recall: float = 0.9
 ) -> DataFrame:
     """For each query, the ``k`` nearest indexed vectors found, other than that of its own ID.
 
-    ``queries`` follow the rules of ``build_neighbour_graph`` and need not be indexed. Recall rises
-    with ``beam`` and ``max_hops``; queries that are not indexed start far off and need more hops.
+    ``queries`` follow the rules of ``build_neighbour_graph`` and need not be indexed. ``beam`` is
+    doubled until the recall on a sample of them reaches ``min_recall``. The entries are doubled
+    with it, which reaches parts of the graph that no edge leads to, and at last every node.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and as ``score`` the cosine of the original
@@ -155,9 +207,11 @@ def nearest_neighbours(
     if not graph.size:
         layout = "query_id long, rank int, vec_id long, score double"
         return queries.sparkSession.createDataFrame([], layout)
-    beams = checkpoint(_enter(graph, queries))
-    for _ in range(max_hops):
-        beams, probes = counted_checkpoint(_hop(graph, beams, max(beam, k + 1)), F.size("probes"))
-        if not probes:
-            break
-    return rank_matches(_matches(graph, beams, k), k)
+    queries = checkpoint(directions(queries))
+    exact = _exact_sample(graph, queries, k)
+    width, entries = max(beam, k + 1), min(ENTRIES, graph.size)
+    while True:
+        found = _search(graph, queries, k, width, entries)
+        if entries == graph.size or _assured_recall(found, exact) >= min_recall:
+            return found
+        width, entries = 2 * width, min(2 * entries, graph.size)

@@ -11,6 +11,7 @@ size, so a pass is linear in the edges. Only 8-bit codes of the vectors travel.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +156,7 @@ def _descend(nodes: DataFrame, degree: int, proposals: int) -> DataFrame:
 
 
 def build_neighbour_graph(
-    rows: DataFrame, degree: int = 32, max_passes: int = 12, converged: float = 0.3, seed: int = 0
+    rows: DataFrame, degree: int = 32, converged: float = 0.01, seed: int = 0
 ) -> NeighbourGraph:
     """Index ``rows`` (``vec_id``, ``embedding``); other columns are ignored.
 
@@ -163,9 +164,9 @@ def build_neighbour_graph(
     no part. Of rows that repeat an ID, the lowest vector counts. A shorter vector is padded with
     zeros.
 
-    The descent ends once a pass replaces at most the share ``converged`` of the edges; a search
-    makes up for the neighbours that are still missing then. Each pass is stored, so losing an
-    executor repeats at most part of one.
+    The descent ends once a pass replaces at most the share ``converged`` of the edges, which
+    it must come to because an edge only gives way to a nearer one. Each pass is stored, so losing
+    an executor repeats at most part of one.
     """
     vectors = checkpoint(directions(rows))
     (dimensions,) = vectors.agg(F.max(F.size("embedding"))).first()
@@ -191,7 +192,7 @@ def build_neighbour_graph(
         F.array_repeat(F.lit(True), degree).alias("fresh"),
     )
     replaced = F.size(F.array_remove("fresh", False))
-    for number in range(max_passes):
+    for number in count():
         improved = _descend(nodes, degree, PROPOSALS if number else 1)
         nodes, changes = counted_checkpoint(improved, replaced)
         if changes <= converged * size * degree:

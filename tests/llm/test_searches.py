@@ -105,6 +105,45 @@ def test_graph_search_recalls_neighbours_among_copies_and_odd_rows(spark, small_
     assert [row.score for row in found] == pytest.approx(cosines, abs=1e-14)
 
 
+def graph_of(spark, vectors: np.ndarray, neighbours: list) -> neighbour_graph.NeighbourGraph:
+    rows = [
+        (node // graph_search.BLOCK_NODES, node, vector, neighbours[node])
+        for node, vector in enumerate(vectors.tolist())
+    ]
+    layout = "block long, node long, embedding array<double>, neighbours array<long>"
+    nodes = spark.createDataFrame(rows, layout).localCheckpoint()
+    indexed = nodes.selectExpr("node AS vec_id", "embedding")
+    return neighbour_graph.NeighbourGraph(nodes, indexed, len(rows))
+
+
+def test_graph_search_follows_a_long_path_to_its_end(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "ENTRIES", 1)
+    angles = np.arange(16) / 10
+    arc = np.column_stack([np.cos(angles), np.sin(angles)])
+    graph = graph_of(spark, arc, [[max(node - 1, 0), min(node + 1, 15)] for node in range(16)])
+    asking = embeddings(spark, [(query, [1.0, 0.0]) for query in range(100, 104)])
+    found = graph_search.nearest_neighbours(graph, asking, 1, min_recall=0)
+    assert [row.vec_id for row in found.collect()] == [0] * 4
+
+
+def test_graph_search_widens_until_it_finds_what_no_edge_leads_to(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "BLOCK_NODES", 64)
+    vectors = np.random.default_rng(0).normal(size=(200, 8))
+    graph = graph_of(spark, vectors, [[node] for node in range(200)])
+    found = graph_search.nearest_neighbours(graph, graph.vectors.where("vec_id < 20"), 3, beam=4)
+    expected = brute_force(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), range(20), 3)
+    assert sorted(row[:3] for row in found.collect()) == [row[:3] for row in expected]
+
+
+def test_the_descent_goes_on_until_the_edges_are_the_nearest(spark):
+    vectors = np.random.default_rng(0).normal(size=(1500, 6))
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    nodes = neighbour_graph.build_neighbour_graph(table, degree=8).nodes.orderBy("node").collect()
+    units = np.array([row.embedding / np.linalg.norm(row.embedding) for row in nodes])
+    nearest = brute_force(units, range(1500), 8)
+    assert np.mean([other in nodes[node].neighbours for node, _, other, _ in nearest]) >= 0.93
+
+
 def test_graph_search_with_few_candidates_or_none(spark):
     two = embeddings(spark, [(1, [2.0, 0.0]), (2, [2.0, 0.0])])
     asking = embeddings(spark, [(1, [2.0, 0.0]), (7, [0.0, 1.0])])
