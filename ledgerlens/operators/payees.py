@@ -4,7 +4,8 @@ A description is reduced to a *name* by dropping numbers and boilerplate. Names
 misspelt, cut, reordered or extended form of a more common name are then merged into that one.
 
 Every step works on distinct texts. A name of any length has as many keys as letters. Each key leads
-to the commonest name that has it, and that one candidate is verified, so no step forms all pairs.
+first to the commonest name that has it. Where that leaves a name unsettled, it is compared with all
+that are spelt within a letter of it. Names that stand inside another are looked up whole.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from ledgerlens.functions.similarity import similarity
 from ledgerlens.functions.text import normal_form, words
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.groups import Groups
-from ledgerlens.operators.skew import lookup
+from ledgerlens.operators.skew import lookup, tiled_join
 from ledgerlens.storage import checkpoint
 
 LETTERS = r"\p{L}+"
@@ -122,12 +123,10 @@ def _spellings() -> Column:
 def _keys(names: DataFrame, beginnings: Column) -> DataFrame:
     """One row for each name and ``key`` of each ``kind``."""
     tokens = F.col("words")
-    following = F.slice(tokens, 2, F.size(tokens))
     kinds = {
         "spelling": _spellings(),
         "beginning": beginnings,
         "first_word": F.array(F.xxhash64(tokens[0])),
-        "word_pair": F.transform(following, lambda word, place: F.xxhash64(tokens[place], word)),
     }
     listed = [F.struct(F.lit(kind), keys) for kind, keys in kinds.items()]
     return (
@@ -138,8 +137,8 @@ def _keys(names: DataFrame, beginnings: Column) -> DataFrame:
     )
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    """For each name's keys, the commonest name with that key and its ``share`` of the rows."""
+def _shared_keys(names: DataFrame) -> DataFrame:
+    """Each name's keys that lead to others, with the commonest ``source`` and its ``share``."""
     cuts = F.sequence(F.lit(0), F.length("name") - 1)
     beginnings = F.transform(cuts, lambda length: F.xxhash64(F.substring("name", 1, length)))
     sources = (
@@ -148,22 +147,68 @@ def _candidates(names: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("rows", "brevity", "name_id")).alias("source"),
             F.expr("max(rows) / sum(rows) AS share"),
+            F.count("*").alias("holders"),
         )
     )
     variants = checkpoint(_keys(names, F.array(F.xxhash64("name"))))
+    keys = lookup(variants, sources, ["kind", "key"], spread=["name_id"])
+    return keys.where("holders > 1 OR source.name_id != name_id")
+
+
+def _commonest_sources(keys: DataFrame) -> DataFrame:
+    """The first candidate under each key, which is the only one that can hold most of its rows."""
     return (
-        lookup(variants, sources, ["kind", "key"], spread=["name_id"])
-        .where("source.rows >= rows AND source.name_id != name_id")
+        keys.where("source.rows >= rows AND source.name_id != name_id")
         .groupBy("name_id", F.col("source.name_id").alias("source_id"), "kind")
         .agg(F.max("share").alias("share"))
     )
 
 
-def _variant_edges(names: DataFrame, settings: PayeeSettings) -> DataFrame:
-    """An edge from each name to the commonest one that it is a variant of.
+def _contained_sources(names: DataFrame) -> DataFrame:
+    """Every name of several words that is a run of the words of another, and at least as common."""
+    spelt, size = names.withColumn("words", F.split("name", " ")), F.size("words")
+    (in_use,) = spelt.where(size > 1).agg(F.collect_set(size)).first()
+    shorter = F.filter(F.lit(sorted(in_use)).cast("array<int>"), lambda length: length < size)
+    hashes = F.transform(
+        F.sequence(F.lit(1), size - F.col("length") + 1),
+        lambda start: F.xxhash64(F.array_join(F.slice("words", start, "length"), " ")),
+    )
+    runs = spelt.withColumn("length", F.explode(shorter)).select(
+        "name_id", "rows", F.explode(F.array_distinct(hashes)).alias("source_id")
+    )
+    sources = names.selectExpr("name_id AS source_id", "rows AS source_rows")
+    return (
+        lookup(runs, sources, ["source_id"], spread=["name_id"])
+        .where("source_rows >= rows")
+        .selectExpr("name_id", "source_id", "'run' AS kind", "double(NULL) AS share")
+    )
 
-    Where even that is a one-off, nothing says which spelling is right, and all are linked.
-    """
+
+def _other_spellings(keys: DataFrame, links: DataFrame, settings: PayeeSettings) -> DataFrame:
+    """All names under a name's spelling keys that could add to its ``links`` or outrank them."""
+    spellings = keys.where("kind = 'spelling'")
+    settled = (
+        links.where(F.col("source_rows") > settings.one_off_rows)
+        .groupBy("name_id")
+        .agg(F.max("source_rows").alias("best_rows"))
+    )
+    seekers = (
+        spellings.join(settled, "name_id", "left")
+        .withColumn("least_rows", F.expr("coalesce(best_rows + 1, rows)"))
+        .where("source.rows >= least_rows")
+        .select("key", "name_id", "least_rows")
+    )
+    sources = spellings.selectExpr("key", "name_id AS source_id", "rows AS source_rows")
+    return (
+        tiled_join(seekers, sources, ["key"], ["name_id"], ["source_id"])
+        .where("source_rows >= least_rows AND source_id != name_id")
+        .selectExpr("name_id", "source_id", "'spelling' AS kind", "double(NULL) AS share")
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, names: DataFrame, settings: PayeeSettings) -> DataFrame:
+    """The ``candidates`` in which the name is a variant of the source."""
     name, source, rows = F.col("name"), F.col("source"), F.col("rows")
     kind, share, score = F.col("kind"), F.col("share"), F.col("score")
     rare = (rows <= settings.typo_share * F.col("source_rows")) | (rows <= settings.one_off_rows)
@@ -178,12 +223,26 @@ def _variant_edges(names: DataFrame, settings: PayeeSettings) -> DataFrame:
         .otherwise(extended)
     )
     sources = names.selectExpr("name_id AS source_id", "name AS source", "rows AS source_rows")
-    best = F.max(F.struct("source_rows", "source_id")).over(Window.partitionBy("name_id"))
     return (
-        lookup(checkpoint(_candidates(names)), sources, ["source_id"], spread=["name_id"])
+        lookup(checkpoint(candidates), sources, ["source_id"], spread=["name_id"])
         .join(names, "name_id")
         .withColumn("score", similarity(normal_form(name), normal_form(source)))
         .where(verified)
+        .select("name_id", "source_id", "source_rows")
+    )
+
+
+def _variant_edges(names: DataFrame, settings: PayeeSettings) -> DataFrame:
+    """An edge from each name to the commonest one that it is a variant of.
+
+    Where even that is a one-off, nothing says which spelling is right, and all are linked.
+    """
+    keys = checkpoint(_shared_keys(names))
+    likeliest = _commonest_sources(keys).union(_contained_sources(names))
+    links = checkpoint(_verified(likeliest, names, settings))
+    best = F.max(F.struct("source_rows", "source_id")).over(Window.partitionBy("name_id"))
+    return (
+        links.union(_verified(_other_spellings(keys, links, settings), names, settings))
         .withColumn("best", best)
         .where(f"source_id = best.source_id OR best.source_rows <= {settings.one_off_rows}")
         .selectExpr("name_id AS first", "source_id AS second")

@@ -233,6 +233,28 @@ def test_names_of_any_length_take_any_slip_and_lookalikes_stay_apart(spark, righ
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
 
+def test_commoner_names_under_the_same_keys_do_not_hide_a_payee(spark):
+    # Payees made up for the test. "Akme" shares one key with "Acme", and "Amex" has it too.
+    counts = {
+        "Pacific Timber Supply": 20,
+        "Pacific Timber Supply Seattle": 1,
+        "Pacific Timber Holdings": 50,
+        "Northern Timber Supply": 50,
+        "Acme Alloys": 20,
+        "Akme Alloys": 1,
+        "Amex Alloys": 50,
+    }
+    texts = [text for text, count in counts.items() for _ in range(count)]
+    rows = [entry(row_id, description=text) for row_id, text in enumerate(texts)]
+    no_boilerplate = payees.PayeeSettings(boilerplate_share=1)
+    groups = payees.payee_name_groups(books(spark, rows, []), no_boilerplate)
+    assert dict(values(groups, "description", "payee")) == {
+        **{text: text.lower() for text in counts},
+        "Pacific Timber Supply Seattle": "pacific timber supply",
+        "Akme Alloys": "acme alloys",
+    }
+
+
 def test_rows_that_match_by_id_mostly_get_the_same_payee(spark, medium_dir):
     payee = dict(values(CATALOG["payee_name_groups"](spark, medium_dir), "description", "payee"))
     pairs = [
