@@ -6,11 +6,13 @@ together. A misspelling that was never seen still shares most n-grams with the w
 
 A few insults in a long text would vanish in a plain average, so the average is weighted by each
 n-gram's salience: how surely it is commoner in toxic texts. Spark counts that, and reduces every
-example to its salient n-grams. Only those entries, whose number is bounded, are collected.
+example to its salient n-grams. Every one of those gets a vector. If their entries are few, they are
+collected for training; otherwise they stay in Spark, which sums the gradient of each step.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -21,13 +23,16 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.arrays import bounds_of, owners_of, text_slices
 from ledgerlens.llm.examples import training_examples
 from ledgerlens.llm.subwords import BUCKETS, Bags
-from ledgerlens.storage import counted_checkpoint
+from ledgerlens.storage import checkpoint, counted_checkpoint
 
 MAX_EXAMPLES = 40_000
 
-# The vocabulary ends at this many n-grams, or where the examples hold this many entries of them.
-MAX_VOCABULARY = 32_768
-MAX_ENTRIES = 4_000_000
+# Examples with more entries than this are trained on in Spark, in parts of about the second size.
+COLLECTED_ENTRIES = 4_000_000
+PARTITION_ENTRIES = 2_000_000
+
+# Gradients lie within 1 of zero. Spark adds them as multiples of this, so order cannot matter.
+GRADIENT_UNIT = 2.0**-60
 
 PARTITION_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
@@ -64,6 +69,11 @@ def _weighted_sums(
     )
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     vocabulary: Vocabulary
@@ -76,9 +86,7 @@ class ToxicityModel:
     ) -> np.ndarray:
         """The softmax over harmless and toxic. Averaging commutes with the linear layer."""
         by_gram = self.embeddings @ self.output
-        logits = _weighted_sums(text, gram, shares, by_gram, count) + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        return _softmax(_weighted_sums(text, gram, shares, by_gram, count) + self.bias)
 
     def score(self, text: Column | str) -> Column:
         """The probability that each whole text is toxic; a null text scores as an empty one."""
@@ -94,8 +102,11 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def _choose_vocabulary(examples: DataFrame) -> Vocabulary:
-    """Count n-grams by label. What is collected has at most one row per hash bucket."""
+def _choose_vocabulary(examples: DataFrame) -> tuple[Vocabulary, int]:
+    """All salient n-grams, and how many entries of them the examples hold at most.
+
+    What is collected has at most one row per hash bucket.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -118,13 +129,13 @@ def _choose_vocabulary(examples: DataFrame) -> Vocabulary:
     # The lower end of Wilson's interval for the share of toxic texts.
     margin = DEVIATIONS * np.sqrt(toxic * (1 - toxic / total) + squared / 4)
     excess = ((toxic + squared / 2 - margin) / (total + squared) - usual) / (1 - usual)
-    best = np.lexsort([buckets, -excess])[:MAX_VOCABULARY]
-    best = best[(excess[best] > 0) & (np.cumsum(total[best]) <= MAX_ENTRIES)]
-    return Vocabulary(buckets[best], excess[best] ** 2)
+    best = np.lexsort([buckets, -excess])
+    best = best[excess[best] > 0]
+    return Vocabulary(buckets[best], excess[best] ** 2), int(total[best].sum())
 
 
-def _collect_bags(examples: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """Each example's label and salient n-grams, in an order that no partitioning affects."""
+def _bags(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each example's label and salient n-grams, and a ``key`` that no partitioning affects."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,20 +150,56 @@ def _collect_bags(examples: DataFrame, vocabulary: Vocabulary) -> pa.Table:
 
     keyed = examples.withColumn("key", F.xxhash64("text", "label"))
     layout = "key long, label int, grams array<int>, shares array<float>"
-    return keyed.mapInArrow(reduce, layout).toArrow().sort_by("key")
+    return keyed.mapInArrow(reduce, layout)
 
 
-def _train(model: ToxicityModel, bags: pa.Table, steps: int, rate: float) -> None:
-    """Lower the cross-entropy by Adam, moving the embeddings and the softmax layer together."""
+def _unpack(bags: pa.Table) -> tuple[np.ndarray, ...]:
+    """Text, n-gram and share of each entry, and each text's true probabilities."""
     grams, shares = bags["grams"].combine_chunks(), bags["shares"].combine_chunks()
     text, gram = owners_of(np.diff(grams.offsets)), grams.flatten().to_numpy().astype(np.int64)
-    shares, truth = shares.flatten().to_numpy(), np.eye(2)[bags["label"].to_numpy()]
+    return text, gram, shares.flatten().to_numpy(), np.eye(2)[bags["label"].to_numpy()]
+
+
+def _slopes(
+    bags: tuple[np.ndarray, ...], count: int, logits: np.ndarray, bias: np.ndarray
+) -> np.ndarray:
+    """What ``bags`` add to the gradient over ``count`` examples: by n-gram, and last by bias."""
+    text, gram, shares, truth = bags
+    predicted = _softmax(_weighted_sums(text, gram, shares, logits, len(truth)) + bias)
+    errors = (predicted - truth) / count
+    return np.vstack([_weighted_sums(gram, text, shares, errors, len(logits)), errors.sum(axis=0)])
+
+
+def _summed_slopes(bags: DataFrame, count: int, logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The ``_slopes`` of stored bags. What is collected has at most one row per n-gram."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = np.zeros((len(logits) + 1, 2), np.int64)
+        for batch in batches:
+            part = _slopes(_unpack(pa.table(batch)), count, logits, bias)
+            units += np.rint(part / GRADIENT_UNIT).astype(np.int64)
+        moved = np.flatnonzero(units.any(axis=1))
+        yield pa.record_batch({"row": moved, "harmless": units[moved, 0], "toxic": units[moved, 1]})
+
+    sums = (
+        bags.mapInArrow(add_up, "row long, harmless long, toxic long")
+        .groupBy("row")
+        .agg(F.sum("harmless"), F.sum("toxic"))
+        .toArrow()
+    )
+    rows, *by_label = (column.to_numpy() for column in sums.columns)
+    slopes = np.zeros((len(logits) + 1, 2))
+    slopes[rows] = np.column_stack(by_label) * GRADIENT_UNIT
+    return slopes
+
+
+def _train(model: ToxicityModel, slopes_at: Callable, steps: int, rate: float) -> None:
+    """Lower the cross-entropy by Adam, moving the embeddings and the softmax layer together."""
     parameters = model.embeddings, model.output, model.bias
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, steps + 1):
-        errors = (model.probabilities(text, gram, shares, len(truth)) - truth) / len(truth)
-        by_gram = _weighted_sums(gram, text, shares, errors, len(model.embeddings))
-        gradients = by_gram @ model.output.T, model.embeddings.T @ by_gram, errors.sum(axis=0)
+        slopes = slopes_at(model.embeddings @ model.output, model.bias)
+        gradients = slopes[:-1] @ model.output.T, model.embeddings.T @ slopes[:-1], slopes[-1]
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -179,14 +226,23 @@ def fit_toxicity_model(
     chosen = training_examples(docs, labels, label, max_examples).select("text", "label")
     examples, size = counted_checkpoint(chosen.distinct(), F.octet_length("text"))
     examples = examples.coalesce(max(1, ceil(size / PARTITION_BYTES)))
-    vocabulary = _choose_vocabulary(examples)
-    bags = _collect_bags(examples, vocabulary)
+    vocabulary, entries = _choose_vocabulary(examples)
+    bags = _bags(examples, vocabulary)
+    if entries <= COLLECTED_ENTRIES:
+        collected = bags.toArrow().sort_by("key")
+        by_label = np.bincount(collected["label"].to_numpy(), minlength=2)
+        slopes_at = partial(_slopes, _unpack(collected), len(collected)) if len(collected) else None
+    else:
+        parts = bags.repartition(ceil(entries / PARTITION_ENTRIES), "key")
+        stored = checkpoint(parts.sortWithinPartitions("key"))
+        by_label = np.array(stored.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+        slopes_at = partial(_summed_slopes, stored, by_label.sum())
     model = ToxicityModel(
         vocabulary,
         np.zeros((len(vocabulary.buckets), dimensions)),
         np.random.default_rng(seed).normal(size=(dimensions, 2)) / np.sqrt(dimensions),
-        np.log1p(np.bincount(bags["label"].to_numpy(), minlength=2)),
+        np.log1p(by_label),
     )
-    if len(bags):
-        _train(model, bags, steps, rate)
+    if slopes_at:
+        _train(model, slopes_at, steps, rate)
     return model

@@ -2,13 +2,14 @@
 
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import queries, toxicity
 from ledgerlens.llm.examples import training_examples
 from ledgerlens.llm.quality import (
     FourierFeatures,
@@ -126,6 +127,34 @@ def test_toxicity_carries_over_to_unseen_misspellings(spark):
     assert ((0 <= scores[101:]) & (scores[101:] < 0.5)).all()
 
 
+def test_every_salient_gram_gets_a_vector(spark):
+    # Insults made up for the test: thousands that are common, and one that is rarer.
+    rng = random.Random(0)
+    tirade = " ".join("".join(rng.choices("бвгджзклмнпрстфх", k=9)) for _ in range(3000))
+    figures = " ".join(map(str, range(100_000, 103_000)))
+    marked = [(f"{figures} {number}", 0) for number in range(200)]
+    marked += [(f"{tirade} {number}", 1) for number in range(60)]
+    marked += [(f"zwixbrak {number}", 1) for number in range(30)]
+    model = fit_on(spark, fit_toxicity_model, marked)
+    assert np.isin(Bags.of(pa.array(["zwixbrak"])).grams, model.vocabulary.buckets).mean() > 0.9
+    harmless, toxic = scores_of(spark, model, ["100001", "zwixbrak"])
+    assert harmless < 0.5 <= toxic
+
+
+def test_toxicity_trains_alike_on_examples_too_large_to_collect(spark, monkeypatch):
+    rng = random.Random(0)
+    marked = [(prose(rng, 60), 0) for _ in range(120)]
+    marked += [(insulting(rng, prose(rng, 60), INSULTS), 1) for _ in range(60)]
+    fit = partial(fit_toxicity_model, steps=4)
+    collected = fit_on(spark, fit, marked)
+    monkeypatch.setattr(toxicity, "COLLECTED_ENTRIES", 0)
+    monkeypatch.setattr(toxicity, "PARTITION_ENTRIES", 500)
+    spread = fit_on(spark, fit, marked)
+    assert collected.embeddings.any()
+    for name in "embeddings", "output", "bias":
+        assert np.allclose(getattr(spread, name), getattr(collected, name))
+
+
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
 def test_no_examples_and_one_label(spark, fit):
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "doc_id long, mark int")
