@@ -3,8 +3,8 @@
 Texts that score high differ in few characters. Cut into more segments than that, a ledger text
 therefore has a segment which stands unchanged in each of its lookalikes, and an equi-join on
 segments finds them. Most of that join's pairs would come from boilerplate such as "invo", so a text
-leaves out those of its segments that the bank has far more often than its typical one. That loses a
-lookalike only if more than half of the segments, and all the telling ones, were changed.
+puts off those of its segments that the bank has far more often than its typical one. It looks them
+up last, and only if the telling ones found nothing.
 
 The method is the same at every size, and no segment's bank texts are capped.
 """
@@ -28,10 +28,14 @@ from ledgerlens.storage import checkpoint
 BOILERPLATE_FACTOR = 16
 
 
+def _most_edits(length: Column, min_score: int) -> Column:
+    """How many insertions and deletions can lie between a text and a lookalike."""
+    return F.floor(length * (2 * (199 - 2 * min_score)) / (2 * min_score + 1)).cast("int")
+
+
 def _segment_length(length: Column, min_score: int) -> Column:
     """Short enough for more segments than a lookalike can have insertions and deletions."""
-    edits = F.floor(length * (2 * (199 - 2 * min_score)) / (2 * min_score + 1))
-    return F.greatest(F.floor(length / (edits + 1)), F.lit(1)).cast("int")
+    return F.greatest(F.floor(length / (_most_edits(length, min_score) + 1)), F.lit(1)).cast("int")
 
 
 def _with_segments(texts: DataFrame, step: Column) -> DataFrame:
@@ -50,19 +54,41 @@ def segment_index(targets: DataFrame, min_score: int) -> DataFrame:
     return _with_segments(targets.withColumn("size", F.explode(sizes)), F.lit(1))
 
 
-def telling_segments(seekers: DataFrame, index: DataFrame, min_score: int) -> DataFrame:
-    """The segments to look up for each text that has any in the ``index``, with their ``turn``."""
-    sized = seekers.withColumn("size", _segment_length(F.length("text"), min_score))
+def _counted_segments(seekers: DataFrame, index: DataFrame, min_score: int) -> DataFrame:
+    """Each text's ``segments``, rarest first, and the count above which they are ``common``."""
+    length = F.length("text")
+    sized = seekers.withColumns(
+        {"size": _segment_length(length, min_score), "edits": _most_edits(length, min_score)}
+    )
     own = _with_segments(sized, F.col("size"))
     counted = lookup(own, index.groupBy("segment").count(), ["segment"], "left", ["text_id"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "segment"))).alias("segments")
     limit = BOILERPLATE_FACTOR * (F.expr("segments[size(segments) DIV 2].count") + 1)
-    telling = F.filter("segments", lambda one: one["count"].between(1, limit))
     return (
         counted.fillna({"count": 0})
-        .groupBy("text_id", "profile")
+        .groupBy("text_id", "profile", "edits")
         .agg(rarest_first)
-        .select("text_id", "profile", F.posexplode(telling["segment"]).alias("turn", "segment"))
+        .withColumn("common", limit)
+    )
+
+
+def telling_segments(seekers: DataFrame, index: DataFrame, min_score: int) -> DataFrame:
+    """The segments to try first for each text that has any in the ``index``, and their ``turn``."""
+    telling = F.filter("segments", lambda one: one["count"].between(1, F.col("common")))
+    return _counted_segments(seekers, index, min_score).select(
+        "text_id", "profile", F.posexplode(telling["segment"]).alias("turn", "segment")
+    )
+
+
+def common_segments(seekers: DataFrame, index: DataFrame, min_score: int) -> DataFrame:
+    """The segments that complete the search after the ``telling_segments``.
+
+    An edit changes at most one segment, so one more of them than there can be edits is enough.
+    """
+    needed = F.slice("segments", 1, F.col("edits") + 1)
+    common = F.filter(needed, lambda one: one["count"] > F.col("common"))
+    return _counted_segments(seekers, index, min_score).select(
+        "text_id", "profile", F.explode(common["segment"]).alias("segment")
     )
 
 
@@ -93,8 +119,8 @@ def _best_lookalikes(
 def approx_late_matches(books: DataFrame, min_score: int = 90) -> DataFrame:
     """For open ledger rows, an open bank row of any date that scores above ``min_score``.
 
-    Every pair returned qualifies. A row is always found if the bank has its text word for word, or
-    with at most half of the edits that the score allows.
+    Every pair returned qualifies, and every row that has a lookalike gets one. That is the same
+    text if the bank has it word for word, and otherwise need not be the best.
     """
     if not 0 < min_score < 100:
         raise ValueError("min_score must lie between 0 and 100")
@@ -116,8 +142,11 @@ def approx_late_matches(books: DataFrame, min_score: int = 90) -> DataFrame:
     # One lookalike is enough, so a text that finds one by its rarest segment goes no further.
     early = checkpoint(_best_lookalikes(probes.where("turn = 0"), index, texts, min_score))
     remaining = probes.where("turn > 0").join(early, "text_id", "anti")
+    told = checkpoint(early.union(_best_lookalikes(remaining, index, texts, min_score)))
+    unmatched = seekers.drop("first").join(told, "text_id", "anti")
+    last = checkpoint(common_segments(unmatched, index, min_score))
     identical = targets.select("text_id", "text", F.lit(100), "first")
-    found = early.union(_best_lookalikes(remaining, index, texts, min_score)).union(identical)
+    found = told.union(_best_lookalikes(last, index, texts, min_score)).union(identical)
     return lookup(rows.where(is_ledger()), found, ["text"]).select(
         F.col("row_id").alias("ledger_row_id"),
         F.col("first.row_id").alias("bank_row_id"),

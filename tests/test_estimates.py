@@ -127,6 +127,16 @@ def test_late_matches_search_a_crowded_bucket_to_its_end(spark):
     assert values(found, "ledger_row_id", "bank_row_id") == [(n, n) for n in range(700)]
 
 
+def test_late_matches_find_a_lookalike_that_shares_only_a_frequent_payee(spark):
+    # Made-up codes. A letter is added to each stretch of the last, which leaves only "acme" whole.
+    chance = random.Random(0)
+    codes = ["".join(chance.choices("stuvwxyz", k=14)) for _ in range(40)] + ["bxdfghxijklxmnopq"]
+    bank = [entry(row_id, description=f"acme {code}") for row_id, code in enumerate(codes)]
+    ledger = [entry(0, description="acme bdfghijklmnopq")]
+    found = lookalikes.approx_late_matches(books(spark, ledger, bank))
+    assert values(found, "ledger_row_id", "bank_row_id", "score") == [(0, 40, 93)]
+
+
 def test_late_matches_compare_a_tiny_share_of_unrelated_texts(spark):
     chance, size = random.Random(0), 3000
 
