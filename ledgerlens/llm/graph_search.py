@@ -21,8 +21,8 @@ from ledgerlens.llm.exact_search import top_inner_products
 from ledgerlens.llm.frames import quotient
 from ledgerlens.llm.neighbour_graph import BLOCK_NODES, NeighbourGraph, directions
 from ledgerlens.llm.vectors import rank_matches
-from ledgerlens.operators.skew import HotKeys, for_python, lookup
-from ledgerlens.storage import checkpoint, counted_checkpoint
+from ledgerlens.operators.skew import HotKeys, for_python, lookup, piece_rows
+from ledgerlens.storage import checkpoint, counted_checkpoint, loop_checkpoint
 
 # A search starts at the query's own node, if it has one, and at this many others at least.
 ENTRIES = 64
@@ -31,6 +31,9 @@ ENTRIES = 64
 SAMPLE_QUERIES = 256
 ROUNDING = 1e-12
 
+# Beams are stored after every hop, about this many to a file at least.
+BEAMS_PER_FILE = 16
+
 # ``probes`` holds the nodes to score next, in one list per block.
 BEAMS_SCHEMA = """query_id long, embedding array<double>, nodes array<long>, scores array<double>,
     seen array<long>, probes array<array<long>>"""
@@ -115,11 +118,11 @@ def _enter(graph: NeighbourGraph, queries: DataFrame, entries: int) -> DataFrame
     )
 
 
-def _hop(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
+def _hop(graph: NeighbourGraph, beams: DataFrame, width: int, skewed: bool) -> DataFrame:
     floor = F.coalesce(F.get("scores", width - 1), F.lit(float("-inf"))).alias("floor")
     probes = beams.select("query_id", "embedding", floor, F.explode("probes").alias("probed"))
     probes = probes.withColumn("block", quotient(F.col("probed")[0], BLOCK_NODES))
-    (busy,) = HotKeys.find(["block"], probes)
+    (busy,) = HotKeys.find(["block"], probes, skewed=skewed)
     # Blocks are random samples of the nodes, so none holds much more than its share of a beam.
     limit = min(width, ceil(2 * width * BLOCK_NODES / graph.size) + 8)
     answers = (
@@ -151,13 +154,14 @@ def _matches(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
 
 
 def _search(
-    graph: NeighbourGraph, queries: DataFrame, k: int, width: int, entries: int
+    graph: NeighbourGraph, queries: DataFrame, asked: int, k: int, width: int, entries: int
 ) -> DataFrame:
     """Hop until no query has a probe left. That ends, since none probes a node twice."""
-    pending = F.size("probes")
+    pending, files = F.size("probes"), asked // BEAMS_PER_FILE + 1
+    skewed = asked > piece_rows(queries.sparkSession)
     beams, probes = counted_checkpoint(_enter(graph, queries, entries), pending)
     while probes:
-        beams, probes = counted_checkpoint(_hop(graph, beams, width), pending)
+        beams, probes = loop_checkpoint(_hop(graph, beams, width, skewed).coalesce(files), pending)
     return checkpoint(rank_matches(_matches(graph, beams, k), k))
 
 
@@ -207,11 +211,11 @@ def nearest_neighbours(
     if not graph.size:
         layout = "query_id long, rank int, vec_id long, score double"
         return queries.sparkSession.createDataFrame([], layout)
-    queries = checkpoint(directions(queries))
+    queries, asked = counted_checkpoint(directions(queries))
     exact = _exact_sample(graph, queries, k)
     width, entries = max(beam, k + 1), min(ENTRIES, graph.size)
     while True:
-        found = _search(graph, queries, k, width, entries)
+        found = _search(graph, queries, asked, k, width, entries)
         if entries == graph.size or _assured_recall(found, exact) >= min_recall:
             return found
         width, entries = 2 * width, min(2 * entries, graph.size)

@@ -31,8 +31,8 @@ from ledgerlens.llm.arrays import (
 )
 from ledgerlens.llm.frames import number_rows, quotient
 from ledgerlens.llm.vectors import best_of_each, usable_vectors
-from ledgerlens.operators.skew import HotKeys, for_python, shuffle_partitions
-from ledgerlens.storage import checkpoint, counted_checkpoint
+from ledgerlens.operators.skew import HotKeys, for_python, piece_rows, shuffle_partitions
+from ledgerlens.storage import checkpoint, loop_checkpoint
 
 BLOCK_NODES = 4096
 
@@ -123,12 +123,12 @@ def adopt(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     return nodes
 
 
-def _visits(nodes: DataFrame, degree: int) -> DataFrame:
+def _visits(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     """Each node, with its code and its worst score, at every ``host`` it shares an edge with."""
     floor = F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf")).cast("float"))
     carried = "code", floor.alias("floor")
     edges = nodes.select("node", *carried, F.inline(F.arrays_zip("neighbours", "fresh")))
-    (hubs,) = HotKeys.find(["neighbours"], edges)
+    (hubs,) = HotKeys.find(["neighbours"], edges, skewed=size > piece_rows(nodes.sparkSession))
     edges = hubs.scatter(edges, ["node"], "lane")
     reverse = edges.selectExpr("neighbours AS host", "lane", "node", "fresh", "floor", "code")
     ends = hubs.replicate(nodes.select(F.col("node").alias("neighbours"), *carried), "lane")
@@ -136,13 +136,13 @@ def _visits(nodes: DataFrame, degree: int) -> DataFrame:
     return reverse.union(forward.selectExpr("node", "0", "neighbours", "fresh", "floor", "code"))
 
 
-def _descend(nodes: DataFrame, degree: int, proposals: int) -> DataFrame:
+def _descend(nodes: DataFrame, size: int, degree: int, proposals: int) -> DataFrame:
     def local_joins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for visits in whole_runs(batches, "host", "lane"):
             yield meet(visits, 2 * degree, proposals)
 
     offers = (
-        _visits(nodes, degree)
+        _visits(nodes, size, degree)
         .repartition(shuffle_partitions(nodes.sparkSession), "host", "lane")
         .sortWithinPartitions("host", "lane")
         .mapInArrow(local_joins, "node long, other long, score float")
@@ -182,7 +182,9 @@ def build_neighbour_graph(
         F.sequence(F.lit(1), F.lit(degree)),
         lambda place: F.pmod(F.xxhash64("node", place), F.lit(max(size, 1))),
     )
-    nodes = nodes.select(
+    # Partitions beyond the number of blocks would be stored empty, and each read by several tasks.
+    blocks = size // BLOCK_NODES + 1
+    nodes = nodes.coalesce(blocks).select(
         quotient("node", BLOCK_NODES).alias("block"),
         "node",
         "embedding",
@@ -193,8 +195,8 @@ def build_neighbour_graph(
     )
     replaced = F.size(F.array_remove("fresh", False))
     for number in count():
-        improved = _descend(nodes, degree, PROPOSALS if number else 1)
-        nodes, changes = counted_checkpoint(improved, replaced)
+        improved = _descend(nodes, size, degree, PROPOSALS if number else 1)
+        nodes, changes = loop_checkpoint(improved.coalesce(blocks), replaced)
         if changes <= converged * size * degree:
             break
     return NeighbourGraph(nodes.select("block", "node", "embedding", "neighbours"), vectors, size)

@@ -65,6 +65,21 @@ def counted_checkpoint(rows: DataFrame, weight: Column | None = None) -> tuple[D
     return stored, observation.get["total"] or 0
 
 
+def loop_checkpoint(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    """A ``counted_checkpoint`` of one pass of a loop, which hands on nothing but the rows.
+
+    Spark estimates the size of a join as the product of its sides, and a plain checkpoint keeps
+    that estimate. Where each pass joins the last with itself, the number's digits multiply from
+    pass to pass until it fills the memory. Rows that went through an RDD have no estimate.
+    """
+    spark, computed = rows.sparkSession, rows._jdf.rdd()
+    # The JVM's own RDD keeps the rows from being pickled.
+    plain = DataFrame(spark._jsparkSession.createDataFrame(computed, rows._jdf.schema()), spark)
+    stored, total = counted_checkpoint(plain, weight)
+    computed.cleanShuffleDependencies(False)
+    return stored, total
+
+
 def columnar_checkpoint(rows: DataFrame) -> DataFrame:
     """A ``checkpoint`` as compressed Parquet, for wide rows of which most readers need little.
 

@@ -144,6 +144,31 @@ def test_the_descent_goes_on_until_the_edges_are_the_nearest(spark):
     assert np.mean([other in nodes[node].neighbours for node, _, other, _ in nearest]) >= 0.93
 
 
+def bits_of_size_estimate(rows) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()
+
+
+def test_size_estimates_do_not_pile_up_over_the_passes_of_the_descent(spark):
+    vectors = np.random.default_rng(0).normal(size=(100, 6))
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    assert bits_of_size_estimate(neighbour_graph.build_neighbour_graph(table, degree=4).nodes) <= 64
+
+
+def test_size_estimates_do_not_pile_up_over_the_hops_of_a_search(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "ENTRIES", 1)
+    asking = embeddings(spark, [(query, [1.0, 0.0]) for query in range(100, 120)])
+
+    def after_a_path_of(length: int) -> int:
+        angles = np.arange(length) / 10 + 0.1
+        arc = np.column_stack([np.cos(angles), np.sin(angles)])
+        graph = graph_of(spark, arc, [[max(node - 1, 0)] for node in range(length)])
+        found = graph_search.nearest_neighbours(graph, asking, 1, min_recall=0)
+        assert [row.vec_id for row in found.collect()] == [0] * 20
+        return bits_of_size_estimate(found)
+
+    assert after_a_path_of(5) == after_a_path_of(2)
+
+
 def test_graph_search_with_few_candidates_or_none(spark):
     two = embeddings(spark, [(1, [2.0, 0.0]), (2, [2.0, 0.0])])
     asking = embeddings(spark, [(1, [2.0, 0.0]), (7, [0.0, 1.0])])
