@@ -5,7 +5,7 @@ misspelt, cut, reordered or extended form of a more common name are then merged
 
 Every step works on distinct texts. A name of any length has as many keys as letters. Each key leads
 first to the commonest name that has it. Where that leaves a name unsettled, it is compared with all
-that are spelt within a letter of it. Names that stand inside another are looked up whole.
+that are spelt within a letter of it. Names that stand inside another are found by their opening.
 """
 
 from dataclasses import dataclass
@@ -23,10 +23,14 @@ from ledgerlens.operators.skew import lookup, tiled_join
 from ledgerlens.storage import checkpoint
 
 LETTERS = r"\p{L}+"
+CODE_POINTS = 0x110000
 
 # A word and a short number, which is a name such as "Studio 54" if no other word belongs to it.
 NUMBERED_WORD = r"(?<!\p{L})\p{L}++ \d\d?(?![^ ,;])"
 
+# A name's opening is its first words: the most that it has of these.
+OPENING_WIDTHS = [2 * 4**step for step in range(8)]
+
 
 @dataclass(frozen=True)
 class PayeeSettings:
@@ -50,14 +54,15 @@ class PayeeSettings:
     one_off_rows: int = 2
 
 
-def _wording() -> dict[str, Column]:
-    """What matters of a description, spelt as it comes back from a bank's capitals."""
-    folded = F.regexp_replace(F.upper("description"), r"\p{M}", "")
-    return {
-        "phrase": F.array_join(words(folded, LETTERS), " "),
-        "numbered": F.regexp_extract(F.lower(folded), NUMBERED_WORD, 0),
-        "ends_in_word": folded.rlike(r"\p{L}\z"),
+def _with_wording(descriptions: DataFrame) -> DataFrame:
+    """Add what matters of a description, spelt as it comes back from a bank's capitals."""
+    wording = {
+        "phrase": F.array_join(words("folded", LETTERS), " "),
+        "numbered": F.regexp_extract(F.lower("folded"), NUMBERED_WORD, 0),
+        "ends_in_word": F.substring("folded", -1, 1).rlike(LETTERS),
     }
+    folded = F.regexp_replace(F.upper("description"), r"\p{M}", "")
+    return descriptions.withColumn("folded", folded).withColumns(wording).drop("folded")
 
 
 def learn_boilerplate(phrases: DataFrame, settings: PayeeSettings) -> DataFrame:
@@ -70,12 +75,14 @@ def learn_boilerplate(phrases: DataFrame, settings: PayeeSettings) -> DataFrame:
     uses = phrases.withColumn("word", each_word)
     frequencies = uses.groupBy("word").count()
     least = settings.boilerplate_share * phrases.count()
+    # Count and initial as one number, whose minimum Spark finds without sorting the phrases.
+    rarity = F.col("count") * CODE_POINTS + F.ascii("word")
     return (
         lookup(uses, frequencies, ["word"], spread=["phrase"])
         .groupBy("phrase", "rows")
-        .agg(F.min_by("word", F.struct("count", "word")).alias("rarest"))
+        .agg(F.min(rarity).alias("rarest"))
         .withColumn("word", each_word)
-        .groupBy("word", F.substring("rarest", 1, 1))
+        .groupBy("word", F.col("rarest") % CODE_POINTS)
         .agg(F.count("*").alias("phrases"), F.sum("rows").alias("rows"))
         .groupBy("word")
         .agg(F.sum("phrases").alias("phrases"), F.expr("max(rows) / sum(rows) AS with_one_payee"))
@@ -113,68 +120,83 @@ def _spellings() -> Column:
         return F.transform(shorter, lambda other: whole - hashed(word) + other)
 
     def all_words(whole: Column) -> Column:
-        spelt = F.filter("words", lambda word: word.rlike(LETTERS))
+        spelt = F.filter(F.array_distinct("words"), lambda word: word.rlike(LETTERS))
         return F.flatten(F.transform(spelt, lambda word: one_short(whole, word)))
 
     keys = F.aggregate("words", F.lit(0).cast("long"), lambda a, b: a + hashed(b), all_words)
-    return F.array_append(keys, F.xxhash64(F.array_join("words", "")))
+    return F.array_distinct(F.array_append(keys, F.xxhash64(F.array_join("words", ""))))
 
 
-def _keys(names: DataFrame, beginnings: Column) -> DataFrame:
-    """One row for each name and ``key`` of each ``kind``."""
-    tokens = F.col("words")
-    kinds = {
-        "spelling": _spellings(),
-        "beginning": beginnings,
-        "first_word": F.array(F.xxhash64(tokens[0])),
-    }
-    listed = [F.struct(F.lit(kind), keys) for kind, keys in kinds.items()]
-    return (
-        names.withColumns({"words": F.split("name", " "), "brevity": -F.length("name")})
-        .select("name_id", "rows", "brevity", F.inline(F.array(listed)).alias("kind", "keys"))
-        .withColumn("key", F.explode(F.array_distinct("keys")))
-        .drop("keys")
-    )
+def _commonest() -> Column:
+    return F.max(F.struct("rows", "brevity", "name_id"))
 
 
-def _shared_keys(names: DataFrame) -> DataFrame:
-    """Each name's keys that lead to others, with the commonest ``source`` and its ``share``."""
-    cuts = F.sequence(F.lit(0), F.length("name") - 1)
-    beginnings = F.transform(cuts, lambda length: F.xxhash64(F.substring("name", 1, length)))
-    sources = (
-        _keys(names, beginnings)
-        .groupBy("kind", "key")
-        .agg(
-            F.max(F.struct("rows", "brevity", "name_id")).alias("source"),
-            F.expr("max(rows) / sum(rows) AS share"),
-            F.count("*").alias("holders"),
-        )
+def _shared_keys(names: DataFrame, key: Column) -> DataFrame:
+    """Each name's keys that lead to others, with the commonest ``source`` and ``all_rows``."""
+    keys = names.withColumn("words", F.split("name", " ")).select(
+        "name_id", "rows", "brevity", key.alias("key")
+    )
+    totals = {"source": _commonest(), "all_rows": F.sum("rows")}
+    return Groups.of(keys, ["key"]).with_totals(**totals).where("all_rows > rows").rows()
+
+
+def _completions(names: DataFrame) -> DataFrame:
+    """Each name that others begin with, with their commonest as ``source`` and ``all_rows``."""
+    # Bytes can be cut without counting characters, and a cut inside a character equals no name.
+    beginnings = (
+        names.withColumn("bytes", F.col("name").cast("binary"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("bytes") - 1)))
+        .where("cut > 0")
+        .selectExpr("name_id", "rows", "brevity", "xxhash64(substring(bytes, 1, cut)) AS cut_id")
+    )
+    cut_names = names.selectExpr("name_id AS cut_id", "rows AS cut_rows")
+    return (
+        lookup(beginnings, cut_names, ["cut_id"], spread=["name_id"])
+        .groupBy("cut_id", "cut_rows")
+        .agg(_commonest(), F.sum("rows"))
+        .toDF("name_id", "rows", "source", "all_rows")
     )
-    variants = checkpoint(_keys(names, F.array(F.xxhash64("name"))))
-    keys = lookup(variants, sources, ["kind", "key"], spread=["name_id"])
-    return keys.where("holders > 1 OR source.name_id != name_id")
 
 
-def _commonest_sources(keys: DataFrame) -> DataFrame:
+def _commonest_sources(keys: DataFrame, kind: str) -> DataFrame:
     """The first candidate under each key, which is the only one that can hold most of its rows."""
-    return (
-        keys.where("source.rows >= rows AND source.name_id != name_id")
-        .groupBy("name_id", F.col("source.name_id").alias("source_id"), "kind")
-        .agg(F.max("share").alias("share"))
+    return keys.where("source.rows >= rows AND source.name_id != name_id").select(
+        "name_id",
+        F.col("source.name_id").alias("source_id"),
+        F.lit(kind).alias("kind"),
+        F.expr("source.rows / all_rows AS share"),
     )
 
 
 def _contained_sources(names: DataFrame) -> DataFrame:
-    """Every name of several words that is a run of the words of another, and at least as common."""
-    spelt, size = names.withColumn("words", F.split("name", " ")), F.size("words")
-    (in_use,) = spelt.where(size > 1).agg(F.collect_set(size)).first()
-    shorter = F.filter(F.lit(sorted(in_use)).cast("array<int>"), lambda length: length < size)
-    hashes = F.transform(
-        F.sequence(F.lit(1), size - F.col("length") + 1),
-        lambda start: F.xxhash64(F.array_join(F.slice("words", start, "length"), " ")),
+    """Every name of several words that is a run of the words of another, and at least as common.
+
+    A long name has too many runs to spell them all out. Those of the few ``OPENING_WIDTHS`` are
+    looked up first, and tell where a name of which length can stand.
+    """
+
+    def run(start: Column | str | int, length: Column | str) -> Column:
+        return F.xxhash64(F.array_join(F.slice("words", start, length), " "))
+
+    spelt = names.withColumn("words", F.split("name", " ")).withColumn("size", F.size("words"))
+    widths = F.filter(F.lit(OPENING_WIDTHS), lambda width: width <= F.col("size"))
+    openings = (
+        spelt.where("size > 1")
+        .groupBy(run(1, F.array_max(widths)).alias("opening"), F.col("size").alias("length"))
+        .agg(F.max("rows").alias("most_rows"))
+    )
+    starts = (
+        spelt.withColumn("width", F.explode(F.lit(OPENING_WIDTHS)))
+        .where("width < size")
+        .withColumn("start", F.explode(F.expr("sequence(1, size - width + 1)")))
+        .select("name_id", "rows", "size", "start", run("start", "width").alias("opening"))
     )
-    runs = spelt.withColumn("length", F.explode(shorter)).select(
-        "name_id", "rows", F.explode(F.array_distinct(hashes)).alias("source_id")
+    runs = checkpoint(
+        lookup(starts, openings, ["opening"], spread=["name_id", "start"])
+        .where("most_rows >= rows AND length < size AND start + length - 1 <= size")
+        .join(spelt.select("name_id", "words"), "name_id")
+        .select("name_id", "rows", run("start", "length").alias("source_id"))
+        .distinct()
     )
     sources = names.selectExpr("name_id AS source_id", "rows AS source_rows")
     return (
@@ -184,9 +206,8 @@ def _contained_sources(names: DataFrame) -> DataFrame:
     )
 
 
-def _other_spellings(keys: DataFrame, links: DataFrame, settings: PayeeSettings) -> DataFrame:
+def _other_spellings(spellings: DataFrame, links: DataFrame, settings: PayeeSettings) -> DataFrame:
     """All names under a name's spelling keys that could add to its ``links`` or outrank them."""
-    spellings = keys.where("kind = 'spelling'")
     settled = (
         links.where(F.col("source_rows") > settings.one_off_rows)
         .groupBy("name_id")
@@ -222,11 +243,12 @@ def _verified(candidates: DataFrame, names: DataFrame, settings: PayeeSettings)
         .when(kind == "first_word", extended & (share >= 0.5))
         .otherwise(extended)
     )
+    scored = (F.when(kind == "spelling", normal_form(text)) for text in (name, source))
     sources = names.selectExpr("name_id AS source_id", "name AS source", "rows AS source_rows")
     return (
         lookup(checkpoint(candidates), sources, ["source_id"], spread=["name_id"])
         .join(names, "name_id")
-        .withColumn("score", similarity(normal_form(name), normal_form(source)))
+        .withColumn("score", similarity(*scored))
         .where(verified)
         .select("name_id", "source_id", "source_rows")
     )
@@ -237,12 +259,20 @@ def _variant_edges(names: DataFrame, settings: PayeeSettings) -> DataFrame:
 
     Where even that is a one-off, nothing says which spelling is right, and all are linked.
     """
-    keys = checkpoint(_shared_keys(names))
-    likeliest = _commonest_sources(keys).union(_contained_sources(names))
+    spellings = checkpoint(_shared_keys(names, F.explode(_spellings())))
+    first_words = _shared_keys(names, F.xxhash64(F.col("words")[0]))
+    likeliest = (
+        _commonest_sources(spellings, "spelling")
+        .union(_commonest_sources(_completions(names), "beginning"))
+        .union(_commonest_sources(first_words, "first_word"))
+        .union(_contained_sources(names))
+        .groupBy("name_id", "source_id", "kind")
+        .agg(F.max("share").alias("share"))
+    )
     links = checkpoint(_verified(likeliest, names, settings))
     best = F.max(F.struct("source_rows", "source_id")).over(Window.partitionBy("name_id"))
     return (
-        links.union(_verified(_other_spellings(keys, links, settings), names, settings))
+        links.union(_verified(_other_spellings(spellings, links, settings), names, settings))
         .withColumn("best", best)
         .where(f"source_id = best.source_id OR best.source_rows <= {settings.one_off_rows}")
         .selectExpr("name_id AS first", "source_id AS second")
@@ -263,16 +293,17 @@ def payee_name_groups(books: DataFrame, settings: PayeeSettings = PayeeSettings(
             total(on_side(BANK, "amount")).alias("bank_total"),
         )
         .where(F.col("description").rlike(LETTERS))
-        .withColumns(_wording())
+        .transform(_with_wording)
     )
-    wording = list(_wording())
+    wording = ["phrase", "numbered", "ends_in_word"]
     wordings = descriptions.groupBy(*wording).agg(F.expr("sum(ledger_rows + bank_rows) AS rows"))
-    named = checkpoint(_with_names(wordings, settings))
+    named = checkpoint(_with_names(checkpoint(wordings), settings))
     names = checkpoint(
         named.groupBy("name").agg(
             F.sum("rows").alias("rows"),
             F.min("may_be_cut").alias("may_be_cut"),
             F.xxhash64("name").alias("name_id"),
+            (-F.length("name")).alias("brevity"),
         )
     )
     components = connected_components(_variant_edges(names, settings)).toDF("name_id", "component")

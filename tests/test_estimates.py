@@ -3,6 +3,8 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 
@@ -265,6 +267,56 @@ def test_commoner_names_under_the_same_keys_do_not_hide_a_payee(spark):
     }
 
 
+@pytest.fixture
+def looked_up(monkeypatch) -> list[int]:
+    """The number of rows in each lookup that the grouping of payees makes."""
+    counts, lookup = [], payees.lookup
+
+    def counting(rows, *args, **options):
+        counts.append(rows.count())
+        return lookup(rows, *args, **options)
+
+    monkeypatch.setattr(payees, "lookup", counting)
+    return counts
+
+
+def long_wordings() -> dict[str, str]:
+    """Payees of 2 to 119 words, made up for the test, and a longer wording of every tenth."""
+    words = list(map("".join, product(ascii_lowercase, repeat=3)))
+    unused = iter(random.Random(0).sample(words, len(words)))
+    names = [" ".join(islice(unused, size)) for size in range(2, 120)]
+    longer = {f"{next(unused)} {name} {next(unused)}": name for name in names[::10]}
+    return {name: name for name in names} | longer
+
+
+def test_long_descriptions_take_work_in_proportion_to_their_letters(spark, looked_up):
+    wordings = long_wordings()
+    texts = [*wordings, *wordings.values()]
+    rows = [entry(row_id, description=text) for row_id, text in enumerate(texts)]
+    groups = payees.payee_name_groups(books(spark, rows, []))
+    assert dict(values(groups, "description", "payee")) == wordings
+    assert max(looked_up) <= 2 * sum(map(len, wordings))
+
+
+def test_every_name_inside_another_is_found_among_names_that_open_alike(spark):
+    rng = random.Random(0)
+    words = rng.choices(["ab", "é", "ю"], k=140)
+    sizes = 1, 2, 3, 7, 8, 9, 31, 32, 33, 127, 128, 129
+    runs = (words[start : start + size] for start in range(8) for size in sizes)
+    counts = {" ".join(run): rng.randint(1, 3) for run in runs}
+    names = spark.createDataFrame(list(counts.items()), "name string, rows long")
+    names = names.selectExpr("*", "xxhash64(name) AS name_id").localCheckpoint()
+    ids = dict(values(names, "name", "name_id"))
+    expected = [
+        (ids[name], ids[source])
+        for name, source in product(counts, repeat=2)
+        if source != name and " " in source and counts[source] >= counts[name]
+        if f" {source} " in f" {name} "
+    ]
+    found = values(payees._contained_sources(names), "name_id", "source_id")
+    assert sorted(found) == sorted(expected)
+
+
 def test_rows_that_match_by_id_mostly_get_the_same_payee(spark, medium_dir):
     payee = dict(values(CATALOG["payee_name_groups"](spark, medium_dir), "description", "payee"))
     pairs = [
