@@ -25,8 +25,9 @@ NEAR_COPY_KEY = ("amount", "account_id")
 
 def duplicate_findings(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One finding per group of ``copies``, under the ID of its first row even if that is null."""
+    # Spark sorts by these keys, and does so fastest where the first tells most rows apart.
     groups = (
-        books.groupBy(*by, "side", *COPY_KEY)
+        books.groupBy(*COPY_KEY, "side", *by)
         .agg(F.min_by("txn_id", "row_id").alias("txn_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )

@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerlens.books import stack_books
+from ledgerlens.operators.duplicates import duplicate_findings
 from ledgerlens.operators.id_matching import orphan_rows
 from ledgerlens.queries import CATALOG
 from ledgerlens.sources.tables import read_bank, read_books, read_ledger
 from ledgerlens.storage import CHECKPOINT_DIR, new_work_folder, shared_folder
 from tests.compare import plan_of
-from tests.rows import values
+from tests.rows import books, entry, values
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
@@ -24,6 +25,12 @@ def test_one_shuffle_matches_both_books_by_id(spark, small_dir):
         assert plan_of(CATALOG[name](spark, small_dir)).count("Exchange") == 1
 
 
+def test_copies_are_sorted_by_their_time_first(spark):
+    copies = duplicate_findings(books(spark, [entry(1), entry(2)], [entry(1)]))
+    assert plan_of(copies).count("Sort [txn_ts") == 2
+    assert values(copies, "finding_type", "copies") == [("Duplicate in Ledger", 2)]
+
+
 def test_books_bucketed_by_id_are_matched_without_a_shuffle(spark, small_dir, tmp_path):
     for name, read in ("ledger", read_ledger), ("bank", read_bank):
         writer = read(spark, small_dir).write.bucketBy(4, "txn_id")
