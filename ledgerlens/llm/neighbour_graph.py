nearest_embeddings: slim the shuffles of each graph-building pass

Symptom: Building the neighbour graph took most of the query's CPU, mainly to shuffle and sort rows rather than to compare vectors.
Evidence: On 51,282 vectors each of 8 passes sorted 1.6 million edges and 3.3 million visits by two keys, sent every mutual neighbour and mutual offer twice, and carried full vectors that it never read.
Fix: A pass sends mutual neighbours and offers once, sorts visits by one number, finds the ends of edges in a hash join whose task count grows with the graph, and leaves the vectors out until the end.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1446 -> 1261 s, shuffle 6.51 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 16628 -> 11268 s, shuffle 165.55 -> 142.78 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 303 -> 202 MB; with hot keys, at 0.6 GB of input CPU 1253 -> 1177 s, shuffle 5.26 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 203 -> 270 MB.

@@ -31,11 +31,20 @@ from ledgerlens.llm.arrays import (
 )
 from ledgerlens.llm.frames import number_rows, quotient
 from ledgerlens.llm.vectors import best_of_each, usable_vectors
-from ledgerlens.operators.skew import HotKeys, for_python, piece_rows, shuffle_partitions
+from ledgerlens.operators.skew import (
+    MAX_PIECES,
+    HotKeys,
+    for_python,
+    piece_rows,
+    shuffle_partitions,
+)
 from ledgerlens.storage import checkpoint, loop_checkpoint
 
 BLOCK_NODES = 4096
 
+# Edges look up their far ends by a hash join, whose tasks hold about this many nodes at most.
+JOINED_NODES = 16_384
+
 # A visitor proposes to this many of the nearest others in each room; in the first pass, when
 # every proposal is welcome, only to the nearest.
 PROPOSALS = 2
@@ -68,15 +77,16 @@ def encode(vectors: np.ndarray) -> np.ndarray:
 
 def meet(visits: pa.Table, room_size: int, proposals: int) -> pa.RecordBatch:
     """The local join: offers ``(node, other, score)`` between the visitors of each host."""
-    host, lane, node = (visits[name].to_numpy() for name in ("host", "lane", "node"))
+    venue, node = visits["venue"].to_numpy(), visits["node"].to_numpy()
     fresh, floor = visits["fresh"].to_numpy(), visits["floor"].to_numpy()
     codes = from_binary(visits["code"], np.int8).reshape(len(visits), -1).astype(np.float32)
     scale = 1 / np.linalg.norm(codes, axis=1)
 
-    # A mutual neighbour arrives twice and is seated once.
-    order = np.lexsort([~fresh, scramble((node + (host << 20)).view(np.uint64)), lane, host])
+    # A mutual neighbour may arrive twice and is seated once.
+    host = venue // MAX_PIECES
+    order = np.lexsort([~fresh, scramble((node + (host << 20)).view(np.uint64)), venue])
     order = order[bounds_of(run_lengths(host[order], node[order]))[:-1]]
-    guests = run_lengths(host[order], lane[order])
+    guests = run_lengths(venue[order])
     rooms = -(-guests // room_size)
     seat, room = np.divmod(places_in(guests), np.repeat(rooms, guests))
     seated = np.full((rooms.sum(), seat.max() + 1), -1)
@@ -92,9 +102,12 @@ def meet(visits: pa.Table, room_size: int, proposals: int) -> pa.RecordBatch:
     room, seat = np.nonzero(present)
     pairs = []
     for _ in range(proposals):
-        chosen = scores.argmax(axis=2)[room, seat]
+        choices = scores.argmax(axis=2)
+        chosen = choices[room, seat]
         one, other, score = seated[room, seat], seated[room, chosen], scores[room, seat, chosen]
-        pairs += (one, other, score), (other, one, score)
+        # The chosen is told too, unless the choice is mutual.
+        told = choices[room, chosen] != seat
+        pairs += (one, other, score), (other[told], one[told], score[told])
         scores[room, seat, chosen] = scores[room, chosen, seat] = -np.inf
     one, other, score = map(np.concatenate, zip(*pairs))
     better = score > floor[one]
@@ -124,27 +137,45 @@ def adopt(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
 
 
 def _visits(nodes: DataFrame, size: int, degree: int) -> DataFrame:
-    """Each node, with its code and its worst score, at every ``host`` it shares an edge with."""
+    """Each node, with its code and its worst score, at every host it shares an edge with.
+
+    A ``venue`` is one lane of one host. As a single number, it lets Spark use its radix sort.
+    """
+    spark = nodes.sparkSession
     floor = F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf")).cast("float"))
-    carried = "code", floor.alias("floor")
-    edges = nodes.select("node", *carried, F.inline(F.arrays_zip("neighbours", "fresh")))
-    (hubs,) = HotKeys.find(["neighbours"], edges, skewed=size > piece_rows(nodes.sparkSession))
-    edges = hubs.scatter(edges, ["node"], "lane")
-    reverse = edges.selectExpr("neighbours AS host", "lane", "node", "fresh", "floor", "code")
-    ends = hubs.replicate(nodes.select(F.col("node").alias("neighbours"), *carried), "lane")
-    forward = edges.drop("code", "floor").join(ends, ["neighbours", "lane"])
-    return reverse.union(forward.selectExpr("node", "0", "neighbours", "fresh", "floor", "code"))
+    nodes = nodes.withColumn("floor", floor).withColumnRenamed("fresh", "marks")
+    edges = nodes.select("*", F.posexplode("neighbours").alias("place", "host"))
+    edges = edges.select("node", "host", F.get("marks", "place").alias("fresh"), "floor", "code")
+    (hubs,) = HotKeys.find(["host"], edges, skewed=size > piece_rows(spark))
+    first_lane = F.col("host") * MAX_PIECES
+    venue, visit = (first_lane + F.col("lane")).alias("venue"), ("node", "fresh", "floor", "code")
+
+    reverse = hubs.scatter(edges, ["node"], "lane").select(venue, *visit)
+    ends = hubs.replicate(nodes.withColumn("host", F.col("node")), "lane")
+    ends = ends.select(venue, "node", "floor", "code", "neighbours", "marks")
+    tasks = max(shuffle_partitions(spark), size // JOINED_NODES + 1)
+    forward = (
+        reverse.selectExpr("venue", "node AS host", "fresh")
+        .repartition(tasks, "venue")
+        .join(ends.repartition(tasks, "venue").hint("shuffle_hash"), "venue")
+    )
+    # Most neighbours are mutual. One whose own edge takes it to the host's first lane, and is
+    # at least as fresh, need not be sent there again.
+    own_mark = F.get("marks", F.array_position("neighbours", F.col("host")).cast("int") - 1)
+    is_there = (F.col("lane") == 0) & (own_mark >= F.col("fresh")).eqNullSafe(True)
+    forward = hubs.scatter(forward, ["node"], "lane").where(~is_there)
+    return reverse.union(forward.select(first_lane, *visit))
 
 
 def _descend(nodes: DataFrame, size: int, degree: int, proposals: int) -> DataFrame:
     def local_joins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for visits in whole_runs(batches, "host", "lane"):
+        for visits in whole_runs(batches, "venue"):
             yield meet(visits, 2 * degree, proposals)
 
     offers = (
         _visits(nodes, size, degree)
-        .repartition(shuffle_partitions(nodes.sparkSession), "host", "lane")
-        .sortWithinPartitions("host", "lane")
+        .repartition(shuffle_partitions(nodes.sparkSession), "venue")
+        .sortWithinPartitions("venue")
         .mapInArrow(local_joins, "node long, other long, score float")
         .withColumn("block", quotient("node", BLOCK_NODES))
     )
@@ -171,7 +202,7 @@ def build_neighbour_graph(
     vectors = checkpoint(directions(rows))
     (dimensions,) = vectors.agg(F.max(F.size("embedding"))).first()
     random_order = [F.xxhash64("embedding", F.lit(seed)), "embedding"]
-    nodes, size = number_rows(vectors.select("embedding").distinct(), random_order, "node")
+    numbered, size = number_rows(vectors.select("embedding").distinct(), random_order, "node")
 
     @F.arrow_udf("binary")
     def code_of(embeddings: pa.Array) -> pa.Array:
@@ -184,10 +215,9 @@ def build_neighbour_graph(
     )
     # Partitions beyond the number of blocks would be stored empty, and each read by several tasks.
     blocks = size // BLOCK_NODES + 1
-    nodes = nodes.coalesce(blocks).select(
+    nodes = numbered.coalesce(blocks).select(
         quotient("node", BLOCK_NODES).alias("block"),
         "node",
-        "embedding",
         code_of("embedding").alias("code"),
         anyone.alias("neighbours"),
         F.array_repeat(F.lit(float("-inf")).cast("float"), degree).alias("scores"),
@@ -199,4 +229,7 @@ def build_neighbour_graph(
         nodes, changes = loop_checkpoint(improved.coalesce(blocks), replaced)
         if changes <= converged * size * degree:
             break
-    return NeighbourGraph(nodes.select("block", "node", "embedding", "neighbours"), vectors, size)
+    # The passes need only the codes, so the vectors join their nodes at the end.
+    nodes = nodes.join(numbered, "node").select("block", "node", "embedding", "neighbours")
+    stored, _ = loop_checkpoint(nodes, F.lit(1))
+    return NeighbourGraph(stored, vectors, size)

@@ -9,7 +9,7 @@ import pytest
 from ledgerlens.llm import graph_search, neighbour_graph, queries
 from ledgerlens.llm.arrays import as_lists
 from ledgerlens.llm.exact_search import Vertical, search_tile, survivors, top_inner_products
-from ledgerlens.operators.skew import PIECE_ROWS
+from ledgerlens.operators.skew import MAX_PIECES, PIECE_ROWS, HotKeys
 from tests.compare import assert_same_table
 from tests.llm.corpus import embeddings, run_sql
 
@@ -144,6 +144,52 @@ def test_the_descent_goes_on_until_the_edges_are_the_nearest(spark):
     assert np.mean([other in nodes[node].neighbours for node, _, other, _ in nearest]) >= 0.93
 
 
+@pytest.mark.parametrize("lanes", [1, 4])
+def test_a_mutual_neighbour_visits_again_only_for_another_lane_or_a_fresher_edge(
+    spark, monkeypatch, lanes
+):
+    rng = np.random.default_rng(0)
+    neighbours = [[0, *(1 + rng.permutation(9)[:5]).tolist()] for _ in range(10)]
+    marks = (rng.random((10, 6)) < 0.5).tolist()
+    nodes = spark.createDataFrame(
+        [(node, b"1", neighbours[node], [0.5] * 6, marks[node]) for node in range(10)],
+        "node long, code binary, neighbours array<long>, scores array<float>, fresh array<boolean>",
+    )
+    hashes = dict(nodes.selectExpr("node", "xxhash64(node)").collect())
+    hub = {hashes[0]: lanes} if lanes > 1 else {}
+    monkeypatch.setattr(HotKeys, "find", lambda keys, *_, skewed: [HotKeys(tuple(keys), hub)])
+
+    edges = [(node, *edge) for node in range(10) for edge in zip(neighbours[node], marks[node])]
+    reverse = {
+        (end * MAX_PIECES + (0 if end else hashes[node] % lanes), node): fresh
+        for node, end, fresh in edges
+    }
+    forward = {(node * MAX_PIECES, end): fresh for node, end, fresh in edges}
+    needed = [(seat, fresh) for seat, fresh in forward.items() if fresh > reverse.get(seat, -1)]
+    visits = neighbour_graph._visits(nodes, 10, 6).collect()
+    assert len(visits) == len(reverse) + len(needed) < 2 * len(edges)
+    seats = [((row.venue, row.node), row.fresh) for row in visits]
+    assert sorted(seats) == sorted([*reverse.items(), *needed])
+
+
+def test_two_visitors_who_choose_each_other_get_one_offer_each():
+    codes = [bytes(code) for code in ([127, 0], [127, 10], [0, 127])]
+    visits = {"venue": [0] * 3, "node": [1, 2, 3], "fresh": [True] * 3, "floor": [-inf] * 3}
+    offers = neighbour_graph.meet(pa.table({**visits, "code": codes}), 8, 1).to_pydict()
+    assert sorted(zip(offers["node"], offers["other"])) == [(1, 2), (2, 1), (2, 3), (3, 2)]
+
+
+def test_unusable_rows_and_repeated_ids_leave_the_graph_as_it_is(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(40, 4)).tolist()))
+    odd = [rows[3], (4, [99.0]), (-50, [0.0, -0.0]), (-60, []), *UNUSABLE]
+    clean, mixed = (
+        sorted(neighbour_graph.build_neighbour_graph(embeddings(spark, table), 8).nodes.collect())
+        for table in (rows, [*rows, *odd])
+    )
+    assert mixed == clean
+    assert sorted(row.embedding for row in mixed) == sorted(vector for _, vector in rows)
+
+
 def bits_of_size_estimate(rows) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()
 
