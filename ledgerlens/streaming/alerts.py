stream_duplicate_alerts: stop redoing state work for every key

Symptom: Each scheduled run cost more than the one before, although the deliveries were equally large.
Evidence: On 2.8 million rows the state stage took 17, 27 and 37 CPU seconds in three runs: each restart replayed all earlier keys from the changelog. The store also looked each key up twice, only to count it.
Fix: A run that catches up and stops saves a snapshot, and keys are no longer counted for Spark's progress report. A job that keeps running still uses the changelog, old checkpoints resume, and session settings still win.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 1183 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6883 -> 4509 s, shuffle 20.87 -> 20.86 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 18.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1458 -> 1162 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -19,7 +19,7 @@ from ledgerlens.operators.similar import SimilarRows
 from ledgerlens.operators.skew import lookup
 from ledgerlens.sources.loads import LOAD_NO, HistoryTable
 from ledgerlens.storage import checkpoint
-from ledgerlens.streaming.job import StreamJob, narrow_to
+from ledgerlens.streaming.job import ROCKSDB, StreamJob, narrow_to
 
 
 class DuplicateAlerts(StreamJob):
@@ -36,6 +36,16 @@ class DuplicateAlerts(StreamJob):
             "received_ts timestamp_ntz, first_row_id long, copy_no long",
         )
 
+    def state_settings(self, keeps_running: bool) -> dict[str, str]:
+        return {
+            **super().state_settings(keeps_running),
+            # Nearly every row adds a key. A run that only catches up leaves them as a snapshot,
+            # because the next would have to insert all the keys of a changelog again.
+            f"{ROCKSDB}.changelogCheckpointing.enabled": str(keeps_running).lower(),
+            # Counting the keys for Spark's progress report would look each one up a second time.
+            f"{ROCKSDB}.trackTotalNumberOfRows": "false",
+        }
+
     def transform(self, feed: DataFrame) -> DataFrame:
         first = F.min_by("row_id", F.struct("received_ts", "row_id"))
         groups = feed.groupBy(*self.keys).agg(F.count("*").alias("size"), first.alias("first"))

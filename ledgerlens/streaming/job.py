@@ -12,12 +12,14 @@ BOOK_FEEDS = ("ledger_entries", "bank_entries")
 
 MAX_LISTED_VALUES = 1000
 
+ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+
 # Jobs remember every key for good, which needs a state store that can spill to disk.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{ROCKSDB}.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -72,16 +74,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last complete batch."""
 
+    def state_settings(self, keeps_running: bool) -> dict[str, str]:
+        """How Spark is to keep the job's state, where the session does not say."""
+        return STATE_ON_DISK
+
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process ``feed`` every ``interval``, or by default until it has caught up.
 
         State is kept in RocksDB unless the session names another store.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        settings = feed.sparkSession.conf
-        unset = [name for name in STATE_ON_DISK if settings.get(name, None) is None]
+        settings, wanted = feed.sparkSession.conf, self.state_settings(bool(interval))
+        unset = [name for name in wanted if settings.get(name, None) is None]
         for name in unset:
-            settings.set(name, STATE_ON_DISK[name])
+            settings.set(name, wanted[name])
         try:
             # The query takes a copy of the session's settings as it starts.
             return (

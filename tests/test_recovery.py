@@ -88,6 +88,31 @@ def test_a_stream_resumes_after_a_stop_while_the_bank_lags(
     assert_same_table(restarted.read(), run_sql(sql_of(query), awkward_dir))
 
 
+def test_duplicate_alerts_resume_from_a_changelog_and_leave_none_to_replay(spark, tmp_path):
+    def saved_as(version: int) -> set[str]:
+        files = (tmp_path / "progress/state").rglob(f"{version}.*")
+        return {file.suffix for file in files} - {".crc"}
+
+    blank = partial(entry, amount=None, description=None, txn_ts=None)
+    job = DuplicateAlerts(spark, str(tmp_path))
+    deliver(job, [entry(1), blank(2)], [entry(1)])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DuplicateAlerts, "state_settings", StreamJob.state_settings)
+        catch_up(job)
+    deliver(job, [blank(3), entry(4, description="")], [])
+    catch_up(job)
+    deliver(job, [entry(5), entry(5), blank(6)], [blank(2)])
+    catch_up(job)
+
+    assert [saved_as(version) for version in (1, 2, 3)] == [{".changelog"}, {".zip"}, {".zip"}]
+    assert values(job.read(), "side", "row_id", "first_row_id", "copy_no") == [
+        ("ledger", 3, 2, 2),
+        ("ledger", 5, 1, 2),
+        ("ledger", 5, 1, 3),
+        ("ledger", 6, 2, 3),
+    ]
+
+
 def test_an_older_file_that_arrives_later_changes_nothing(spark, awkward_dir, tmp_path):
     read_lines = partial(read_table, spark, awkward_dir, "export_lines")
     job = ExportAuditor(spark, str(tmp_path), read_lines, AUDIT_TIME)
