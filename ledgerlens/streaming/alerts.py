stream_duplicate_alerts: sample a batch only if a group is large

Symptom: Every stored batch was read once more to look for hot keys, although the stream had just counted each group.
Evidence: On 2.8 million rows in three batches, the samples were 6 of 22 stages and 3 of 10 exchanges, and found no hot key.
Fix: Large groups are counted while the batch is stored. Only a batch that has one is sampled, and its hot keys are spread as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 1183 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6883 -> 4509 s, shuffle 20.87 -> 20.86 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 18.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1458 -> 1162 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,9 +16,9 @@ from ledgerlens.operators.duplicates import COPY_KEY
 from ledgerlens.operators.groups import Groups, Running
 from ledgerlens.operators.risk import RiskModel, risk_features
 from ledgerlens.operators.similar import SimilarRows
-from ledgerlens.operators.skew import lookup
+from ledgerlens.operators.skew import lookup, piece_rows
 from ledgerlens.sources.loads import LOAD_NO, HistoryTable
-from ledgerlens.storage import checkpoint
+from ledgerlens.storage import checkpoint, counted_checkpoint
 from ledgerlens.streaming.job import ROCKSDB, StreamJob, narrow_to
 
 
@@ -53,10 +53,13 @@ class DuplicateAlerts(StreamJob):
         return arrivals.unionByName(groups.where("size > 1"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        # The stream has counted every group, so the batch is sampled only if one could be hot.
+        is_large = F.col("size") > piece_rows(batch.sparkSession)
+        batch, large_groups = counted_checkpoint(batch, is_large.cast("int"))
         # A group's size includes this batch, so its new rows are numbered back from the last.
         latest_first = [F.desc("received_ts"), F.desc("row_id")]
         numbered = (
-            Groups.of(checkpoint(batch), self.keys)
+            Groups.of(batch, self.keys, skewed=large_groups > 0)
             .with_totals(copies=F.max("size"), first_row_id=F.max("first"))
             .where("copies > 1 AND size IS NULL")
             .with_running(latest_first, from_last=Running.sum(F.lit(1)))

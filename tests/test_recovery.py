@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerlens.operators.skew import HotKeys
 from ledgerlens.plans.intake import CurrentRecords
 from ledgerlens.plans.register import FindingsRegister
 from ledgerlens.queries import sql_of
@@ -113,6 +114,26 @@ def test_duplicate_alerts_resume_from_a_changelog_and_leave_none_to_replay(spark
     ]
 
 
+def test_duplicate_alerts_sample_a_batch_only_if_a_group_is_large(
+    spark, tmp_path, monkeypatch, tiny_pieces
+):
+    find, sampled = HotKeys.find, []
+
+    def noting_find(keys, *frames, skewed):
+        sampled.append(skewed)
+        return find(keys, *frames, skewed=skewed)
+
+    monkeypatch.setattr(HotKeys, "find", noting_find)
+    blanks = [entry(row, amount=None, description=None, txn_ts=None) for row in range(1, 31)]
+    job = DuplicateAlerts(spark, str(tmp_path))
+    for rows in [], blanks[:1], blanks[1:3], blanks[3:]:
+        deliver(job, rows, [])
+        catch_up(job)
+    assert sampled == [False, False, False, True]
+    alerts = values(job.read(), "row_id", "first_row_id", "copy_no")
+    assert alerts == [(row, 1, row) for row in range(2, 31)]
+
+
 def test_an_older_file_that_arrives_later_changes_nothing(spark, awkward_dir, tmp_path):
     read_lines = partial(read_table, spark, awkward_dir, "export_lines")
     job = ExportAuditor(spark, str(tmp_path), read_lines, AUDIT_TIME)
