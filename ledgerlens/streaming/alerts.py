stream_duplicate_alerts: free local state once a batch is saved

Symptom: Runs that had ended kept their state stores on the executors' disks. With 211 partitions, one backfill passed 2.3 GB and was stopped.
Evidence: On 2.8 million rows, disk peaked at 0.94 and 1.24 GB in two runs. Spark closes such stores only in its periodic maintenance, and the next run cannot reuse them.
Fix: A run that only catches up closes each store on commit, so a backlog of several batches fetches the snapshot for each. A job that keeps running keeps its stores open.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 1183 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6883 -> 4509 s, shuffle 20.87 -> 20.86 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 18.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1458 -> 1162 s, shuffle 3.51 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -42,6 +42,8 @@ class DuplicateAlerts(StreamJob):
             # Nearly every row adds a key. A run that only catches up leaves them as a snapshot,
             # because the next would have to insert all the keys of a changelog again.
             f"{ROCKSDB}.changelogCheckpointing.enabled": str(keeps_running).lower(),
+            # The next run cannot reuse the stores, which would go on taking the executors' disk.
+            "spark.sql.streaming.stateStore.unloadOnCommit": str(not keeps_running).lower(),
             # Counting the keys for Spark's progress report would look each one up a second time.
             f"{ROCKSDB}.trackTotalNumberOfRows": "false",
         }

@@ -114,6 +114,16 @@ def test_duplicate_alerts_resume_from_a_changelog_and_leave_none_to_replay(spark
     ]
 
 
+def test_duplicate_alerts_leave_no_local_store_once_they_have_caught_up(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    earlier = set(local.glob("StateStoreId*"))
+    job = DuplicateAlerts(spark, str(tmp_path))
+    deliver(job, [entry(1), entry(2)], [])
+    catch_up(job)
+    assert set(local.glob("StateStoreId*")) <= earlier
+    assert values(job.read(), "row_id", "first_row_id") == [(2, 1)]
+
+
 def test_duplicate_alerts_sample_a_batch_only_if_a_group_is_large(
     spark, tmp_path, monkeypatch, tiny_pieces
 ):
