@@ -9,6 +9,9 @@ CLOCK = r"((?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
 YEAR_FIRST = rf"\A(?!0000)(\d{{4}})([-/.])(\d\d?)\2(\d\d?){CLOCK}\z"
 YEAR_LAST = rf"\A(\d\d?)([-/.])(\d\d?)\2(?!0000)(\d{{4}}){CLOCK}\z"
 
+# Anywhere in a text. Starting at the separator and looking back is cheaper than trying each digit.
+DAY_FIRST_WITHIN = r"[-/.](?<=(?:1[3-9]|[2-9]\d).)\d\d?[-/.]\d{4}"
+
 NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *+\z"
 
 
@@ -17,6 +20,11 @@ def shows_day_first(text: Column) -> Column:
     return F.regexp_extract(text, YEAR_LAST, 1).try_cast("int") > 12
 
 
+def may_show_day_first(line: Column) -> Column:
+    """A test of an unparsed line that holds at least if one of its fields ``shows_day_first``."""
+    return line.rlike(DAY_FIRST_WITHIN)
+
+
 def date_order(text: Column, day_first: bool) -> Column:
     """The order in which ``read_time`` takes a date's parts: ``ymd``, ``mdy`` or ``dmy``."""
     year_last = "dmy" if day_first else "mdy"

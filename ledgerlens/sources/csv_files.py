@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.fields import null_if_marker, parse_time, split_record
-from ledgerlens.functions.notations import date_order, read_amount, read_time, shows_day_first
+from ledgerlens.functions.notations import (
+    date_order,
+    may_show_day_first,
+    read_amount,
+    read_time,
+    shows_day_first,
+)
 from ledgerlens.functions.times import utc_now
 from ledgerlens.operators.skew import lookup
 from ledgerlens.schema import (
@@ -47,29 +53,30 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     write_output(fields.toDF(*headers.values()), path, "csv", **DIALECT)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under each first line. One that ends in CRLF is given with its carriage return.
+def _files_by_header(
+    spark: SparkSession, path: str, seek_day_first: bool
+) -> tuple[dict[str, list[str]], bool]:
+    """The files under each first line and, if that is sought, whether any ``may_show_day_first``.
 
-    One row per file is collected, which is no more than Spark lists to plan the scan.
+    A first line that ends in CRLF is given with its carriage return. One row per file is
+    collected, which is no more than Spark lists to plan the scan.
     """
+    text = F.col("value")
+    in_first_block = (F.col("_metadata.file_block_start") == 0) & ~text.isin("", "\r")
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("read_order"),
-        "value",
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("read_order"),
+        (F.lit(seek_day_first) & may_show_day_first(text)).alias("hint"),
+        text,
     )
-    header = r"\A\ufeff?([^\r]*+(?:\r\z)?)"
-    first = F.row_number().over(Window.partitionBy("file").orderBy("read_order"))
+    header = F.regexp_extract(F.min_by(text, "read_order"), r"\A\ufeff?([^\r]*+(?:\r\z)?)", 1)
+    # With a set among the aggregates, Spark groups the lines by hash and does not sort them.
+    found = sorted(lines.groupBy("file").agg(header, F.collect_set("hint")).collect())
     files = defaultdict(list)
-    for file, line in sorted(
-        lines.where((F.col("offset") == 0) & ~F.col("value").isin("", "\r"))
-        .withColumn("place", first)
-        .where("place = 1")
-        .select("file", F.regexp_extract("value", header, 1))
-        .collect()
-    ):
-        files[line].append(file)
-    return files
+    for file, line, _ in found:
+        if line is not None:
+            files[line].append(file)
+    return files, any(True in hints for _, _, hints in found)
 
 
 def _column_names(header: str, file: str, wanted: Mapping[str, str]) -> list[str]:
@@ -123,10 +130,13 @@ def _read_layout(
 
 
 def _read_records(
-    spark: SparkSession, path: str, wanted: Mapping[str, str], multiline: bool
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, list[str]],
+    wanted: Mapping[str, str],
+    multiline: bool,
 ) -> DataFrame:
     """The records of all files, each bound by its own header."""
-    headers = _files_by_header(spark, path) or {"": [path]}
     layouts = [
         _read_layout(
             spark,
@@ -181,13 +191,14 @@ def scan_transactions_csv(
             ``raw_record``, so that validation can tell an unreadable value from a missing one.
             ``date_order`` then says how a date without a ``time_format`` was read.
         day_first: Whether dates that end with the year start with the day. By default they do
-            if any of them starts with a number above 12, which takes a pass to find out.
+            if any of them starts with a number above 12.
 
     Raises:
         SchemaError: The header of a file, which is named, lacks or repeats a required column.
     """
     wanted = {**TRANSACTION_HEADERS, **({"row_id": row_id_header} if row_id_header else {})}
-    records = _read_records(spark, path, wanted, multiline)
+    headers, hinted = _files_by_header(spark, path, day_first is None and not time_format)
+    records = _read_records(spark, path, headers or {"": [path]}, wanted, multiline)
     if row_id_header:
         records = records.drop("_file", "_offset")
         records = records.withColumn("row_id", F.col("row_id").cast("long"))
@@ -196,9 +207,10 @@ def scan_transactions_csv(
 
     well_formed = F.isnull("raw_record")
     text = {column: F.when(well_formed, null_if_marker(column)) for column in TRANSACTION_HEADERS}
-    if day_first is None and not time_format:
+    if hinted:
+        # The hint may come from another column. This read ends at the first date that proves it.
         day_first = not records.where(shows_day_first(text["txn_ts"])).isEmpty()
-    sent = text["txn_ts"]
+    sent, day_first = text["txn_ts"], bool(day_first)
     txn_ts = parse_time(sent, time_format) if time_format else read_time(sent, day_first)
     order = F.when(F.lit(not time_format), date_order(sent, day_first)).alias("date_order")
     extras = [column.replace("`", "``") for column in records.columns if column not in RESERVED]

@@ -81,6 +81,37 @@ def test_notations_are_worked_out_from_the_text(spark, tmp_path, telling, ambigu
     ]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    ("last_record", "order", "parses"),
+    [
+        ("12/31/2024,1,x,", "mdy", 0),
+        ("2024/12/31 23:59,1,x,", "mdy", 0),
+        ("12/31/2024,1,due 31/12/2024,", "mdy", 1),
+        ("31/12/2024,1,one field,too,many", "mdy", 1),
+        ('"13-1-2024 5:06",1,x,', "dmy", 1),
+        ("99.99.2024,1,x,", "dmy", 1),
+    ],
+)
+def test_records_are_parsed_for_their_date_order_only_if_a_line_hints_at_day_first(
+    spark, tmp_path, monkeypatch, multiline, last_record, order, parses
+):
+    frame_type, parsed = type(spark.range(0)), []
+    is_empty = frame_type.isEmpty
+    monkeypatch.setattr(frame_type, "isEmpty", lambda rows: parsed.append(1) or is_empty(rows))
+    (tmp_path / "a.csv").write_text(f"\n{HEADER},,,\nN/A,1,,TX1\nN/A,1,,TX1\n")
+    (tmp_path / "b.csv").write_text(HEADER + "03/04/2024,2,x,\n" * 300 + last_record)
+    (tmp_path / "c.csv").write_text("\n\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = scan_transactions_csv(spark, str(tmp_path), multiline=multiline, keep_raw=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert values(rows.where("amount = 2"), "date_order") == [(order,)] * 300
+    assert values(rows.where("row_id < 3"), "txn_ts", "date_order") == [(None, None)] * 3
+    assert len(parsed) == parses
+
+
 def test_each_file_has_its_own_header_and_line_ends(spark, tmp_path):
     texts = {
         "a b.csv": f'{HEADER}2024-01-01,1,"a\r\nb",TX1\n',
