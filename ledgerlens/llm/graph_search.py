nearest_embeddings: match equal vectors by their hash first

Symptom: Finding each query's own node, and the IDs behind each node, took seconds of CPU for few rows.
Evidence: Three stages sorted 51,282 rows by the whole vector, which Spark rebuilds for every comparison. Together they took 12.5 and 12.2 JVM CPU seconds in two runs.
Fix: Both joins and the window lead with the vector's hash. The vector stays in the key, so a collision cannot change a result.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1446 -> 1261 s, shuffle 6.51 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 16628 -> 11268 s, shuffle 165.55 -> 142.78 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 303 -> 202 MB; with hot keys, at 0.6 GB of input CPU 1253 -> 1177 s, shuffle 5.26 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 203 -> 270 MB.

@@ -34,6 +34,10 @@ ROUNDING = 1e-12
 # Beams are stored after every hop, about this many to a file at least.
 BEAMS_PER_FILE = 16
 
+# Spark rebuilds both arrays of doubles each time it compares two in a sort. With their hash in
+# front, it compares only those that are likely to be equal.
+VECTOR_KEY = ["hash", "embedding"]
+
 # ``probes`` holds the nodes to score next, in one list per block.
 BEAMS_SCHEMA = """query_id long, embedding array<double>, nodes array<long>, scores array<double>,
     seen array<long>, probes array<array<long>>"""
@@ -49,6 +53,10 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists, recursive=True).to_numpy()
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash", F.xxhash64("embedding"))
+
+
 def answer(probes: pa.Table, block: pa.Table, limit: int) -> pa.Table:
     """Score the probed nodes of one block, and return the best that would enter each beam."""
     block = block.sort_by("node")
@@ -108,7 +116,7 @@ def _enter(graph: NeighbourGraph, queries: DataFrame, entries: int) -> DataFrame
     probes = F.when(~own.between(first, last), F.concat(sample, F.array(F.array(own))))
     asked = queries.withColumnRenamed("vec_id", "query_id")
     homes = graph.nodes.select("embedding", "node")
-    return lookup(asked, homes, ["embedding"], "left", ["query_id"]).select(
+    return lookup(_hashed(asked), _hashed(homes), VECTOR_KEY, "left", ["query_id"]).select(
         "query_id",
         "embedding",
         F.array().cast("array<long>").alias("nodes"),
@@ -142,11 +150,12 @@ def _matches(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
     head = beams.select(
         "query_id", F.get("scores", k).alias("least"), F.inline(F.arrays_zip("nodes", "scores"))
     ).where("least IS NULL OR scores >= least")
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    copies = Window.partitionBy(VECTOR_KEY).orderBy("vec_id")
     ids = (
-        graph.vectors.withColumn("place", F.row_number().over(copies))
+        _hashed(graph.vectors)
+        .withColumn("place", F.row_number().over(copies))
         .where(F.col("place") <= k + 1)
-        .join(graph.nodes, "embedding")
+        .join(_hashed(graph.nodes), VECTOR_KEY)
         .select("node", "vec_id")
     )
     found = head.selectExpr("query_id", "nodes AS node", "scores AS score")

@@ -10,7 +10,7 @@ from ledgerlens.llm import graph_search, neighbour_graph, queries
 from ledgerlens.llm.arrays import as_lists
 from ledgerlens.llm.exact_search import Vertical, search_tile, survivors, top_inner_products
 from ledgerlens.operators.skew import MAX_PIECES, PIECE_ROWS, HotKeys
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, plan_of
 from tests.llm.corpus import embeddings, run_sql
 
 UNUSABLE = [(-10, None), (-20, [1.0, None]), (-30, [nan]), (-40, [1.0, -inf]), (None, [9.0])]
@@ -215,6 +215,16 @@ def test_size_estimates_do_not_pile_up_over_the_hops_of_a_search(spark, monkeypa
     assert after_a_path_of(5) == after_a_path_of(2)
 
 
+def test_vectors_are_matched_by_hash_first_and_the_sign_of_zero_does_not_count(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [-0.0, 1.0])]
+    graph = neighbour_graph.build_neighbour_graph(embeddings(spark, [*rows, rows[0], *UNUSABLE]))
+    found = graph_search.nearest_neighbours(graph, embeddings(spark, [rows[0], *UNUSABLE]), 2)
+    assert sorted(found.collect()) == [(1, 1, 2, 1.0), (1, 2, 3, 0.0)]
+    plan = plan_of(graph_search._matches(graph, graph_search._enter(graph, graph.vectors, 1), 2))
+    by_vector = [line for line in plan.splitlines() if "Sort [" in line and "embedding" in line]
+    assert by_vector and all("Sort [hash" in line for line in by_vector)
+
+
 def test_graph_search_with_few_candidates_or_none(spark):
     two = embeddings(spark, [(1, [2.0, 0.0]), (2, [2.0, 0.0])])
     asking = embeddings(spark, [(1, [2.0, 0.0]), (7, [0.0, 1.0])])
